@@ -1,0 +1,83 @@
+"""Term weights of a corpus, as a long table of (document, term, weight)."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from openbell.functions.text import index_words
+from openbell.operators.joins import broadcast_if_small, lookup_join
+from openbell.sources.scratch import stage
+
+MAX_TERMS = 5000
+# Up to this many stop words go into the plan as a set; a longer list is joined.
+MAX_INLINE_STOP_WORDS = 2000
+
+
+@dataclass(frozen=True)
+class TermIndex:
+    """How often each document holds each term of the vocabulary."""
+
+    key: str
+    counts: DataFrame
+    n_documents: int
+
+    def vocabulary(self) -> DataFrame:
+        """term, total_count, doc_count and the smoothed inverse document frequency idf."""
+        return (
+            self.counts.groupBy("term")
+            .agg(F.sum("term_count").alias("total_count"), F.count("*").alias("doc_count"))
+            .withColumn("idf", F.log((1 + self.n_documents) / (1 + F.col("doc_count"))) + 1)
+        )
+
+    def weights(self) -> DataFrame:
+        """key, term, term_count and weight: sublinear TF-IDF, scaled so that each document has length 1."""
+        raw = (1 + F.log("term_count")) * F.col("idf")
+        # A document has no more rows than the vocabulary has terms.
+        length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(self.key)))
+        with_idf = lookup_join(self.counts, self.vocabulary().select("term", "idf"), ["term"])
+        return with_idf.select(self.key, "term", "term_count", (raw / length).alias("weight"))
+
+
+def index_terms(
+    documents: DataFrame, key: str, text: str, stop_words: DataFrame, max_terms: int = MAX_TERMS
+) -> TermIndex:
+    """Choose the most frequent words and word pairs that occur in two documents or more, and count them.
+
+    The texts are tokenised once. Choosing the vocabulary shuffles one row per term and task: a term
+    is in two documents exactly if its smallest and greatest key differ, so no (document, term)
+    pairs are formed until the rare terms, which are nearly all, have been left behind.
+    """
+    words = stage(_without_stop_words(documents.select(key, index_words(text).alias("words")), key, stop_words))
+    terms = _words_and_pairs(words, key)
+    vocabulary = (
+        terms.groupBy("term")
+        .agg(F.count("*").alias("total_count"), (F.min(key) < F.max(key)).alias("shared"))
+        .where("shared")
+        .orderBy(F.desc("total_count"), "term")
+        .limit(max_terms)
+        .select("term")
+    )
+    counts = terms.join(broadcast_if_small(vocabulary), "term").groupBy(key, "term").agg(F.count("*").alias("term_count"))
+    return TermIndex(key, stage(counts), words.count())
+
+
+def _without_stop_words(documents: DataFrame, key: str, stop_words: DataFrame) -> DataFrame:
+    listed = [row["word"] for row in stop_words.select("word").dropna().take(MAX_INLINE_STOP_WORDS + 1)]
+    if len(listed) <= MAX_INLINE_STOP_WORDS:
+        return documents.withColumn("words", F.filter("words", lambda word: ~word.isin(listed)))
+    kept = (
+        documents.select(key, F.posexplode("words").alias("position", "word"))
+        .join(broadcast_if_small(stop_words), "word", "left_anti")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("words"))
+    )
+    return documents.select(key).join(kept, key, "left")
+
+
+def _words_and_pairs(documents: DataFrame, key: str) -> DataFrame:
+    followers = F.slice("words", 2, F.array_size("words"))
+    neighbours = documents.select(key, F.inline(F.arrays_zip("words", followers)).alias("word", "follower"))
+    pair = F.concat("word", F.lit(" "), "follower")
+    return neighbours.select(key, F.stack(F.lit(2), "word", pair).alias("term")).where("term is not null")
