@@ -1,0 +1,94 @@
+"""Examples prepared for growing trees: every feature coarsened to a few values per split."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from openbell.learning.examples import Split, as_arrays, as_matrix
+from openbell.operators.ranks import running_totals
+from openbell.sources.scratch import checkpoint
+
+BINS = 32
+
+TASK_ROWS_SETTING = "spark.openbell.maxRowsPerTask"
+DEFAULT_MAX_ROWS_PER_TASK = 250_000
+
+_SAMPLE_ROWS = "split_no bigint, training boolean, key bigint, features array<float>, target double"
+
+
+@dataclass(frozen=True)
+class Samples:
+    """Each split's rows, as (split_no, training, key, features, target), and how many it has."""
+
+    rows: DataFrame
+    n_features: int
+    sizes: Sequence[int]
+
+
+def max_rows_per_task(spark: SparkSession) -> int:
+    """The most rows that a task may hold in memory; larger sets are split by Spark aggregations."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_MAX_ROWS_PER_TASK)))
+
+
+def prepare_samples(examples: DataFrame, n_features: int, splits: Sequence[Split]) -> Samples:
+    """Copy the examples into the splits that use them, rounding features up to the edge of their bin.
+
+    Edges are exact quantiles of the split's training rows, so validation rows shape nothing and
+    reruns agree. A rule ``value <= edge`` treats a raw value and its rounded one alike.
+    """
+    examples = examples.withColumn("features", F.col("features").cast("array<float>"))
+    edges = _bin_edges(examples, n_features, splits)
+
+    def coarsen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for split_no, split in enumerate(splits):
+                used = batch.filter(np.isin(batch["part"], [*split.training, *split.validation]))
+                columns = zip(edges[split_no], as_matrix(used["features"], n_features).T)
+                rounded = [cuts.take(cuts.searchsorted(values), mode="clip") for cuts, values in columns]
+                yield pa.record_batch(
+                    {
+                        "split_no": np.full(len(used), split_no),
+                        "training": np.isin(used["part"], split.training),
+                        "key": used["key"],
+                        "features": as_arrays(np.column_stack(rounded)),
+                        "target": used["target"],
+                    }
+                )
+
+    sizes = Observation()
+    counters = [F.count_if(F.col("split_no") == no).alias(str(no)) for no in range(len(splits))]
+    rows = checkpoint(examples.mapInArrow(coarsen, _SAMPLE_ROWS).observe(sizes, *counters))
+    return Samples(rows, n_features, [sizes.get[str(no)] for no in range(len(splits))])
+
+
+def _bin_edges(examples: DataFrame, n_features: int, splits: Sequence[Split]) -> list[list[np.ndarray]]:
+    """Per split and feature: the least value, and those at which the running count passes a quantile."""
+    counts = {f"n{no}": F.count_if(F.col("part").isin(*split.training)) for no, split in enumerate(splits)}
+    values = (
+        examples.select("part", F.posexplode("features").alias("feature", "value"))
+        .groupBy("feature", "value")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
+    steps = BINS - 1
+    is_edge = [
+        F.expr(
+            f"if({n} = 0, false, {n}_before = 0"
+            f" or {steps} * ({n}_before + {n}) div {n}_total > {steps} * {n}_before div {n}_total)"
+        )
+        for n in counts
+    ]
+    found = (
+        running_totals(values, ["value"], list(counts), ["feature"])
+        .select("feature", "value", F.posexplode(F.array(*is_edge)).alias("split_no", "is_edge"))
+        .where("is_edge")
+        .groupBy("split_no", "feature")
+        .agg(F.sort_array(F.collect_list("value")))
+    )
+    edges = [[np.zeros(1, np.float32)] * n_features for _ in splits]
+    for split_no, feature, cuts in found.collect():
+        edges[split_no][feature] = np.array(cuts, np.float32)
+    return edges
