@@ -1,7 +1,7 @@
 """Getting text and table cells out of HTML, and objects out of JSON.
 
-Tags are handled by regular expressions in the JVM. Only entities are decoded in Python, because
-Spark has no function for them.
+Spark has no function that decodes HTML entities, so the last step from markup to text runs in
+Python on Arrow batches.
 """
 
 import html
@@ -10,21 +10,26 @@ import re
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
-from openbell.functions.strings import WHITE_SPACE, trim_space
+from openbell.functions.strings import WHITE_SPACE
 
 # A quoted attribute value may hold ">".
 _QUOTED_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')"""
 _REST_OF_TAG = rf"(?:[^>=]++|{_QUOTED_VALUE}|=)*+>"
-_TAG = rf"<(?:/?[A-Za-z]|[!?]){_REST_OF_TAG}"
-_HIDDEN = rf"<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s>]){_REST_OF_TAG}.*?(?:</\1\s*>|\z))"
+_ANY_TAG = rf"(?:/?[A-Za-z]|[!?]){_REST_OF_TAG}"
+_COMMENT_OR_CODE = rf"(?is:!--.*?(?:-->|\Z)|(script|style)(?=[\s>]){_REST_OF_TAG}.*?(?:</\1\s*>|\Z))"
+_TAG, _HIDDEN, _MARKUP = f"<{_ANY_TAG}", f"<{_COMMENT_OR_CODE}", f"<(?:{_COMMENT_OR_CODE}|{_ANY_TAG})"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _decode_entities(texts: pd.Series) -> pd.Series:
-    return texts.map(html.unescape, na_action="ignore")
+def _readable(page: str) -> str:
+    text = html.unescape(re.sub(_MARKUP, " ", page)).replace("\t", " ")
+    return re.sub("\n\n\n+", "\n\n", re.sub("  +", " ", text)).strip(WHITE_SPACE)
+
+
+def _readable_texts(pages: pd.Series) -> pd.Series:
+    return pages.map(_readable, na_action="ignore")
 
 
 def _visible_text(fragment: str) -> str:
@@ -37,10 +42,7 @@ def _visible_texts(rows: pd.Series) -> pd.Series:
 
 def plain_text(page: Column | str) -> Column:
     """Reduce a page to its readable text, with single spaces and at most one empty line in a row."""
-    decode = F.pandas_udf(_decode_entities, StringType())
-    text = decode(F.regexp_replace(page, f"(?is){_HIDDEN}|{_TAG}", " "))
-    text = F.regexp_replace(text, r"[ \t]{2,}|\t", " ")
-    return trim_space(F.regexp_replace(text, r"\n{3,}", "\n\n"))
+    return F.pandas_udf(_readable_texts, "string")(page)
 
 
 def _element(name: str, condition: str = "") -> str:
@@ -65,7 +67,7 @@ def data_table(page: Column | str, table_id: str) -> Column:
 def cell_texts(fragment: Column | str, cell_tag: str) -> Column:
     """The texts of the ``th`` or ``td`` cells: the trimmed pieces between inner tags, run together."""
     # Marked so that the optimiser does not copy the call into every filter on its result.
-    decode = F.pandas_udf(_visible_texts, ArrayType(StringType())).asNondeterministic()
+    decode = F.pandas_udf(_visible_texts, "array<string>").asNondeterministic()
     return decode(elements(fragment, cell_tag))
 
 

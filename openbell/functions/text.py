@@ -1,36 +1,51 @@
-"""Words, sentences, readability and sections of a text.
+"""Tokens, sentences, readability and sections of a text. Every function reads the whole text."""
 
-Each measure is one linear scan of the whole text by a regular expression in the JVM.
-"""
+import re
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from openbell.functions.strings import trim_space
+from openbell.functions.strings import WHITE_SPACE
+from openbell.functions.words import Words, split_words
 
-_WORD_CHAR = r"[\p{L}\p{N}_]"
-# A whole run of word characters in which something other than a decimal digit occurs.
-_TOKEN = rf"(?<!\p{{Nd}})\p{{Nd}}*+{_WORD_CHAR}++"
 _SENTENCE = r"(?U)[^.!?\s][^.!?]*+"
-
 # Endings that add a syllable without making a word hard to read.
-_INFLECTION = rf"(?:ing|ed|es|ly)(?!{_WORD_CHAR})"
-_VOWELS = "[aeiouy]++"
-_BETWEEN_VOWELS = rf"[{_WORD_CHAR}&&[^aeiouy]]++"
-# Three groups of vowels and the rest of the word, unless the third group is just a silent final e.
-_THREE_SYLLABLES = (
-    rf"(?<![aeiouy]){_VOWELS}{_BETWEEN_VOWELS}{_VOWELS}{_BETWEEN_VOWELS}{_VOWELS}(?:{_WORD_CHAR}++|(?<!e))"
-)
+_INFLECTION = re.compile(r"(?:ing|ed|es|ly)$")
+_VOWEL_GROUP = re.compile("[aeiouy]+")
+
+
+def is_token(word: str) -> bool:
+    """Tone and readability are measured on all words but pure numbers."""
+    return not word.isdecimal()
+
+
+def is_complex(token: str) -> bool:
+    """Tell whether a token has three or more syllables, not counting an inflection or a silent final e."""
+    stem = _INFLECTION.sub("", token)
+    return len(_VOWEL_GROUP.findall(stem)) - stem.endswith("e") >= 3
+
 
+def token_profile(text: Column | str, listed: Callable[[str], bool] = lambda _: False) -> Column:
+    """A struct of n_words, n_complex, and the tokens that pass ``listed``, in reading order."""
 
-def tokens(text: Column | str) -> Column:
-    """The lower-cased words of a text in any script, without pure numbers: what tone is counted on."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
+    def profile(tokens: Words) -> pa.Array:
+        chosen = tokens.where(listed)
+        fields = {
+            "n_words": np.diff(tokens.offsets()),
+            "n_complex": np.diff(tokens.where(is_complex).offsets()),
+            "listed": pa.ListArray.from_arrays(chosen.offsets(), chosen.spellings.take(chosen.word_nos)),
+        }
+        return pa.record_batch(fields).to_struct_array()
 
+    @F.arrow_udf("struct<n_words: bigint, n_complex: bigint, listed: array<string>>")
+    def profile_tokens(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([profile(tokens) for tokens in split_words(texts, is_token)])
 
-def index_words(text: Column | str) -> Column:
-    """The lower-cased words and numbers of at least two characters: what term weights are built on."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD_CHAR + "{2,}+"), 0)
+    return profile_tokens(text)
 
 
 def sentence_count(text: Column | str) -> Column:
@@ -38,37 +53,32 @@ def sentence_count(text: Column | str) -> Column:
     return F.regexp_count(text, F.lit(_SENTENCE)).cast("bigint")
 
 
-def complex_word_count(text: Column | str) -> Column:
-    """The number of words with three or more syllables, not counting an inflection."""
-    stems = F.regexp_replace(F.lower(text), _INFLECTION, "")
-    return F.regexp_count(stems, F.lit(_THREE_SYLLABLES)).cast("bigint")
-
-
 def gunning_fog(words: Column, sentences: Column, complex_words: Column) -> Column:
     """The Gunning Fog index, roughly the years of schooling a text asks for; null without words."""
     return F.round(0.4 * (F.try_divide(words, sentences) + F.try_divide(100 * complex_words, words)), 4)
 
 
-def heading_end(text: Column, heading: str, after: int) -> Column:
-    """Where the first heading that starts beyond position ``after`` ends, else the last; null if none.
+def section(text: Column | str, heading: str, ending: str, after: int, min_chars: int) -> Column:
+    """The trimmed text under a heading, ignoring case; empty if the heading does not occur.
 
-    Positions are summed from the lengths of the matches and of the gaps between them. That counts
-    code points, whereas ``regexp_instr`` counts a character beyond 16 bits twice.
+    The first heading that starts beyond position ``after`` counts, or else the last one. The section
+    runs to the first ending at least ``min_chars`` further on. Spark's pattern functions can neither
+    start at a position nor stop at a match, so they would scan each text six times.
     """
-    matches = F.regexp_extract_all(text, F.lit(heading), 0)
-    steps = F.arrays_zip(F.split(text, heading).alias("gap"), matches.alias("match"))
-
-    def advance(found: Column, step: Column) -> Column:
-        start = found["end"] + F.length(step["gap"])
-        further = F.struct(start.alias("start"), (start + F.length(step["match"])).alias("end"))
-        return F.when((found["start"] > after) | step["match"].isNull(), found).otherwise(further)
-
-    nothing = F.struct(F.lit(-1).alias("start"), F.lit(0).alias("end"))
-    return F.aggregate(steps, nothing, advance, lambda found: F.when(found["start"] >= 0, found["end"]))
-
-
-def section_from(text: Column, start: Column, ending: str, min_chars: int) -> Column:
-    """The text from ``start`` to the first ending at least ``min_chars`` on; empty without a start."""
-    opening = F.substr(text, start + 1, F.lit(min_chars))
-    remainder = F.get(F.split(F.substr(text, start + 1 + min_chars), ending, 2), 0)
-    return F.coalesce(trim_space(F.concat(opening, remainder)), F.lit(""))
+    headings, endings = re.compile(heading, re.IGNORECASE), re.compile(ending, re.IGNORECASE)
+
+    def cut(body: str) -> str:
+        opening = None
+        for opening in headings.finditer(body):
+            if opening.start() > after:
+                break
+        if opening is None:
+            return ""
+        closing = endings.search(body, opening.end() + min_chars)
+        return body[opening.end() : closing.start() if closing else None].strip(WHITE_SPACE)
+
+    @F.pandas_udf("string")
+    def cut_section(texts: pd.Series) -> pd.Series:
+        return texts.map(cut, na_action="ignore")
+
+    return cut_section(text)

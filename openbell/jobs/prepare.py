@@ -34,8 +34,7 @@ def clean_listings(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     deals = workspace.master.read() if keep_master else merge_master_listings(spark, data_dir, workspace.folder)
-    cleaned = cleaning.clean(deals, workspace.raw)
-    written = workspace.clean.replace(cleaned.withColumn("exchange_indicators", cleaning.exchange_indicators(cleaned)))
+    written = workspace.clean.replace(cleaning.clean(deals, workspace.raw))
     if log.isEnabledFor(logging.INFO):
         log.info("Dropped %d incomplete listings.", deals.count() - written.count())
     log_counts(written, "sector", "Listings per sector")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.learning.examples import Split, as_arrays, as_matrix
@@ -59,10 +59,9 @@ def prepare_samples(examples: DataFrame, n_features: int, splits: Sequence[Split
                     }
                 )
 
-    sizes = Observation()
-    counters = [F.count_if(F.col("split_no") == no).alias(str(no)) for no in range(len(splits))]
-    rows = checkpoint(examples.mapInArrow(coarsen, _SAMPLE_ROWS).observe(sizes, *counters))
-    return Samples(rows, n_features, [sizes.get[str(no)] for no in range(len(splits))])
+    rows = checkpoint(examples.mapInArrow(coarsen, _SAMPLE_ROWS))
+    sizes = dict(rows.groupBy("split_no").count().collect())
+    return Samples(rows, n_features, [sizes.get(no, 0) for no in range(len(splits))])
 
 
 def _bin_edges(examples: DataFrame, n_features: int, splits: Sequence[Split]) -> list[list[np.ndarray]]:

@@ -1,12 +1,14 @@
 """Filling gaps, and turning categories into numbers."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openbell.operators.joins import lookup_join
+from openbell.operators.joins import Step, lookup, lookup_join
 from openbell.operators.quantiles import column_quantiles, group_quantiles
+from openbell.session import run_together
 
 
 def fill_with_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,21 +28,17 @@ def fill_with_group_medians(rows: DataFrame, column: str, by: Sequence[str]) ->
     return lookup_join(rows, medians, by).withColumns(filled).drop("_median")
 
 
-def with_target_encoding(
-    rows: DataFrame, categories: Sequence[str], target: str, learn_from: DataFrame | None = None
-) -> DataFrame:
-    """Add ``<category>_encoded``, the mean target of the row's category.
+def target_encoder(known: DataFrame, categories: Sequence[str], target: str) -> Step:
+    """Learn each category's mean target, to add as ``<category>_encoded``.
 
-    The means come from ``learn_from``, by default the rows themselves; pass the training rows to
-    keep later targets out of the codes. A null or unseen category gets the overall mean.
+    Learn from the training rows to keep later targets out of the codes. A null or unseen category
+    gets the overall mean.
     """
-    known = rows if learn_from is None else learn_from
-    overall = known.agg(F.avg(target)).first()[0]
-    for category in categories:
-        code = f"{category}_encoded"
-        means = known.groupBy(category).agg(F.avg(target).alias(code))
-        rows = lookup_join(rows, means, [category]).withColumn(code, F.coalesce(code, F.lit(overall)))
-    return rows
+    codes = {category: f"{category}_encoded" for category in categories}
+    means = [partial(lookup, known.groupBy(name).agg(F.avg(target).alias(code)), [name]) for name, code in codes.items()]
+    (overall,), *lookups = run_together(known.sparkSession, known.agg(F.avg(target)).first, *means)
+    defaulted = {code: F.coalesce(code, F.lit(overall)) for code in codes.values()}
+    return lambda rows: reduce(DataFrame.transform, lookups, rows).withColumns(defaulted)
 
 
 def one_hot(rows: DataFrame, category: str, prefix: str, max_levels: int) -> Column:

@@ -1,13 +1,16 @@
 """Lookup, as-of and day-range joins that neither multiply rows nor pile a hot key on one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from openbell.sources.scratch import checkpoint
 
+# What an operator returns once it has computed its side tables: a lazy step for ``DataFrame.transform``.
+Step = Callable[[DataFrame], DataFrame]
+
 BROADCAST_SETTING = "spark.openbell.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -31,12 +34,11 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
 
 
 def _checkpoint_and_measure(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Compute a table once, and tell from the same pass whether it is small enough to broadcast."""
-    size = Observation()
-    row_bytes = sum(_bytes_of(table[field.name], field.dataType) for field in table.schema)
-    table = checkpoint(table.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")))
+    """Compute a table once, and tell whether it is small enough to broadcast."""
+    table = checkpoint(table)
+    size = table.agg(F.sum(sum(_bytes_of(table[field.name], field.dataType) for field in table.schema))).first()[0]
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    return table, size.get["bytes"] <= limit
+    return table, (size or 0) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -45,36 +47,46 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if small else table.hint("merge")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach a table with one row per key to rows among which a key may be very frequent.
+def lookup(table: DataFrame, on: Sequence[str], how: str = "left") -> Step:
+    """Prepare to attach a table with one row per key to rows among which a key may be very frequent.
 
-    A table that measures small is broadcast, so ``rows`` are not shuffled at all. Otherwise only
+    A table that measures small is broadcast, so the rows are not shuffled at all. Otherwise only
     the entries of the ``HOT_KEYS`` most frequent keys are broadcast, and the rows of all other
     keys meet their entries in a shuffle, which is then even.
     """
     on = list(on)
     table, small = _checkpoint_and_measure(table)
-    if small:
+
+    def join_by_broadcast(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(table), on, how)
 
-    frequency = rows.groupBy(F.struct(*on).alias("_hot_key")).count()
-    hot_keys = F.broadcast(checkpoint(frequency.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot_key")))
-    is_hot = F.struct(*on) == F.col("_hot_key")
-    hot_entries = F.broadcast(table.join(hot_keys, is_hot, "left_semi"))
-    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, on, how)
-    others = rows.join(hot_keys, is_hot, "left_anti").join(table.hint("merge"), on, how)
-    return hot.unionByName(others)
+    def join_hot_keys_apart(rows: DataFrame) -> DataFrame:
+        frequency = rows.groupBy(*on).count().orderBy(F.desc("count"))
+        hot_keys = F.broadcast(checkpoint(frequency.limit(HOT_KEYS).select(F.xxhash64(*on).alias("_hash"))))
+        # The hash is never null, and as the first join key it lets Spark sort by a number that seldom ties.
+        rows, entries = (side.withColumn("_hash", F.xxhash64(*on)) for side in (rows, table))
+        hot_entries = broadcast_if_small(entries.join(hot_keys, "_hash", "left_semi"))
+        hot = rows.join(hot_keys, "_hash", "left_semi").join(hot_entries, ["_hash", *on], how)
+        others = rows.join(hot_keys, "_hash", "left_anti").join(entries.hint("merge"), ["_hash", *on], how)
+        return hot.unionByName(others).drop("_hash")
+
+    return join_by_broadcast if small else join_hot_keys_apart
 
 
-def as_of_join(
+def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Prepare a ``lookup`` and apply it."""
+    return lookup(table, on, how)(rows)
+
+
+def as_of_lookup(
     rows: DataFrame,
     history: DataFrame,
     row_date: str,
     history_date: str,
     by: Sequence[str] = (),
     same_day: bool = True,
-) -> DataFrame:
-    """Attach to each row the last entry of ``history`` up to its date, or nulls if there is none.
+) -> Step:
+    """Prepare to attach to each row the last entry of ``history`` up to its date, or nulls if there is none.
 
     ``history`` has one entry per ``by`` and day, and an entry is taken whole, nulls included. The
     days asked for are sorted in among the entries and take the last one before them. Since they
@@ -94,7 +106,7 @@ def as_of_join(
         .where(is_question)
         .select(*by, F.col("_day").alias(row_date), "_answer.*")
     )
-    return lookup_join(rows, answers, [*by, row_date])
+    return lookup(answers, [*by, row_date])
 
 
 def day_range_join(

@@ -1,39 +1,52 @@
-"""Matching the words of texts against word lists.
+"""Matching the tokens of texts against word lists.
 
 A lexicon is a table of (category, word) with the words in upper case. Texts stay where they were
-read: their tokens stream past the lexicon, and only one short row per text is shuffled.
+read. A sieve of fixed size drops nearly all other tokens there, and the rest are joined with the
+lexicon, so the lexicon may be of any size.
 """
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.functions.text import tokens
+from openbell.functions.text import token_profile
 from openbell.operators.joins import broadcast_if_small
 
+SIEVE_SLOTS = 2**19
+
+
+def _sieve(words: DataFrame) -> Callable[[str], bool]:
+    """A test that all of the words pass and few others do: a Bloom filter with a single hash."""
+    taken = np.zeros(SIEVE_SLOTS, bool)
+    slots = words.select(F.crc32(F.col("word").cast("binary")) % len(taken)).dropna().distinct()
+    taken[slots.toArrow().column(0).to_numpy()] = True
+    return lambda token: taken[zlib.crc32(token.upper().encode()) % len(taken)]
+
 
 def _matches(texts: DataFrame, text: str, words: DataFrame) -> DataFrame:
-    """The tokens found among ``words``, with _position and word_count, and at least one row per text."""
+    """Join each text's likely tokens, by _position, with ``words``. Every text keeps at least one row."""
     carried = [name for name in texts.columns if name != text]
+    words = broadcast_if_small(words)
     return (
-        texts.select(*carried, tokens(text).alias("_tokens"))
-        .withColumn("word_count", F.array_size("_tokens").cast("bigint"))
-        .select(*carried, "word_count", F.posexplode_outer("_tokens").alias("_position", "_token"))
-        .join(broadcast_if_small(words), F.upper("_token") == F.col("word"), "left")
-        .where("word is not null or coalesce(_position, 0) = 0")
+        texts.select(*carried, token_profile(text, _sieve(words)).alias("_profile"))
+        .selectExpr(*carried, "_profile.n_words as word_count", "_profile.n_complex", "_profile.listed")
+        .select(*carried, "word_count", "n_complex", F.posexplode_outer("listed").alias("_position", "_token"))
+        .join(words, F.upper("_token") == F.col("word"), "left")
     )
 
 
 def category_ratios(texts: DataFrame, text: str, lexicon: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Replace each text by its word_count and, per category, the share ``<category>_ratio`` of its words.
+    """Replace each text by word_count, n_complex and, per category, the share ``<category>_ratio`` of its words.
 
     The other columns are kept and must identify the text. A text without words has null ratios.
     """
     memberships = lexicon.groupBy("word").agg(*[F.bool_or(F.col("category") == c).alias(c) for c in categories])
     return (
         _matches(texts, text, memberships)
-        .groupBy(*[name for name in texts.columns if name != text], "word_count")
+        .groupBy(*[name for name in texts.columns if name != text], "word_count", "n_complex")
         .agg(*[F.try_divide(F.count_if(c), F.col("word_count")).alias(f"{c}_ratio") for c in categories])
     )
 

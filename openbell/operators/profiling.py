@@ -48,19 +48,21 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_every_label(moments.join(quantiles, "column_name", "left"), "column_name", columns, counts=["n"])
 
 
-def estimate_distinct(rows: DataFrame, subjects: dict[str, Sequence[str]]) -> DataFrame:
+def estimate_distinct(rows: DataFrame, subjects: dict[str, Sequence[str]], weight: str | None = None) -> DataFrame:
     """Estimate in one scan how many distinct values each subject, a set of columns, takes.
 
     Gives subject, the exact n_values and distinct_estimate. Values with a null in them are ignored.
+    ``weight`` names the column that says how many values a row stands for.
     """
     entries = []
     for subject, columns in subjects.items():
         # Sketching hashes lets several columns, and the empty string, count as a value.
         fingerprint = F.when(~F.array_contains(F.array(*map(F.isnull, columns)), True), F.xxhash64(*columns))
+        n_values = F.sum(F.when(fingerprint.isNotNull(), F.col(weight) if weight else 1))
         entries.append(
             F.struct(
                 F.lit(subject).alias("subject"),
-                F.count(fingerprint).alias("n_values"),
+                F.coalesce(n_values, F.lit(0)).alias("n_values"),
                 F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _SKETCH_BITS)).alias("distinct_estimate"),
             )
         )

@@ -20,22 +20,23 @@ _WHISKER_REACH = 1.5
 _FENCE_SLACK = 1e-9
 
 
-def quantile(probability: Probability, weight: str = "n") -> Column:
+def quantile(probability: Probability, weight: str = "n", over: str = "") -> Column:
     """The aggregate that reads a quantile off a ``distribution``; null if there are no values.
 
     It interpolates linearly at position p * (n - 1) of the sorted values. The position is worked
     out in whole numbers, so a quantile that falls on a value is exactly that value, and filters
-    and bins that compare with it do not depend on rounding.
+    and bins that compare with it do not depend on rounding. An SQL ``over`` clause turns the
+    aggregate into a window function.
     """
     share = Fraction(str(probability))
     steps = f"{share.numerator} * ({weight}_total - 1)"
 
     def value_at(index: str) -> str:
-        return f"double(max(if({weight} > 0 and {weight}_before <= {index}, value, null)))"
+        return f"double(max(if({weight} > 0 and {weight}_before <= {index}, value, null)) {over})"
 
     lower = value_at(f"{steps} div {share.denominator}")
     upper = value_at(f"{steps} div {share.denominator} + 1")
-    return F.expr(f"{lower} + ({upper} - {lower}) * (max({steps} % {share.denominator}) / {share.denominator})")
+    return F.expr(f"{lower} + ({upper} - {lower}) * (max({steps} % {share.denominator}) {over} / {share.denominator})")
 
 
 def group_quantiles(

@@ -19,10 +19,12 @@ def running_totals(rows: DataFrame, order: Sequence[str], weights: Sequence[str]
     ``order`` must tell the rows of a group apart. Each range is summed on its own and then shifted
     by the sums of the ranges before it.
     """
-    # Range bounds come from a sample, so the ranges have to be fixed before they are used twice.
-    ranges = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = checkpoint(rows)
+    if ranges.rdd.getNumPartitions() > 1:
+        # Range bounds come from a sample, so the ranges have to be fixed before they are used twice.
+        ranges = checkpoint(ranges.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     if ranges.rdd.getNumPartitions() <= 1:
-        # Spark has measured the rows and found that they fit one range, which needs no shifting.
+        # Spark has sized the rows to one partition, so there is nothing to shift and nothing to shuffle.
         return ranges.coalesce(1).withColumns(_sums(weights, Window.partitionBy(*by), order)).drop("_range")
 
     ranges = ranges.withColumn("_slice", F.struct(*by, "_range"))

@@ -1,7 +1,8 @@
 """How far each document's term weights are from those of its group.
 
-A document is compared with the sum of its peers' vectors, which points the same way as their
-mean. That takes one aggregate and one join, and never pairs documents with each other.
+Documents carry a unit ``vector`` of (term_no, weight). Each is compared with the sum of its peers'
+vectors, which points the same way as their mean. That takes one aggregate and one join, and never
+pairs documents with each other.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,39 +14,46 @@ from openbell.sources.scratch import stage
 
 SMALLEST_DISTANCE = 1e-12
 
+# Every document gets one entry of weight 0 under this term. It keeps documents without terms in
+# the result, and its totals count the documents.
+_PRESENCE = -1
+
+
+def _entries(documents: DataFrame, *carried: str) -> DataFrame:
+    term_nos = F.array_append("vector.term_no", _PRESENCE).alias("term_no")
+    weights = F.array_append("vector.weight", 0.0).alias("weight")
+    return documents.select(*carried, F.inline(F.arrays_zip(term_nos, weights)))
+
 
 def _distance(cosine: Column) -> Column:
-    """One minus the cosine, where a document that shares no term with its peers has no cosine."""
+    """One minus the cosine, where a zero vector has no cosine and is as far away as can be."""
     return zero_below(1 - F.coalesce(cosine, F.lit(0.0)), SMALLEST_DISTANCE)
 
 
-def distance_from_group(documents: DataFrame, weights: DataFrame, key: str, group: str) -> DataFrame:
-    """Add group_docs, the group's size, and distance, the cosine distance from the group's mean.
-
-    ``weights`` holds unit vectors as (key, term, weight). A document alone in its group scores 0.
-    """
-    entries = stage(weights.select(key, "term", "weight").join(documents.select(key, group), key))
-    total = F.col("_total")
+def distance_from_group(documents: DataFrame, key: str, group: str) -> DataFrame:
+    """Per document: key, group, group_docs, and the cosine distance from the group's mean; 0 if it is alone."""
+    entries = _entries(documents, key, group)
     # A group has no more rows here than the vocabulary has terms.
-    length = F.sqrt(F.sum(total * total).over(Window.partitionBy(group)))
-    directions = (
-        entries.groupBy(group, "term")
-        .agg(F.sum("weight").alias("_total"))
-        .select(group, "term", (total / length).alias("_direction"))
+    whole = Window.partitionBy(group)
+    length = F.sqrt(F.sum(F.col("total") * F.col("total")).over(whole))
+    centres = (
+        entries.groupBy("term_no", group)
+        .agg(F.sum("weight").alias("total"), F.count("*").alias("docs"))
+        .select("term_no", group, F.try_divide("total", length).alias("centre"), F.max("docs").over(whole).alias("docs"))
     )
-    cosines = (
-        lookup_join(entries, directions, [group, "term"])
-        .groupBy(key)
-        .agg(F.sum(F.col("weight") * F.col("_direction")).alias("_cosine"))
+    cosine = F.sum(F.col("weight") * F.col("centre"))
+    return (
+        lookup_join(entries, centres, ["term_no", group])
+        .groupBy(key, group)
+        .agg(
+            F.max("docs").alias("group_docs"),
+            F.when(F.max("docs") == 1, 0.0).otherwise(_distance(cosine)).alias("distance"),
+        )
     )
-    sizes = documents.groupBy(group).agg(F.count("*").alias("group_docs"))
-    distance = F.when(F.col("group_docs") == 1, 0.0).otherwise(_distance(F.col("_cosine")))
-    scored = lookup_join(documents, sizes, [group]).join(cosines, key, "left")
-    return scored.select(*documents.columns, "group_docs", distance.alias("distance"))
 
 
-def distance_from_past(documents: DataFrame, weights: DataFrame, key: str, group: str, date: str) -> DataFrame:
-    """Add earlier_docs and distance, the cosine distance from the mean of the group's earlier days.
+def distance_from_past(documents: DataFrame, key: str, group: str, date: str) -> DataFrame:
+    """Per document: key, group, date, earlier_docs, and the cosine distance from the mean of those.
 
     Documents are summed per day first, so every running sum is bounded by the calendar. The past
     vector is never built for each day: a document needs it only at its own terms, and its squared
@@ -56,29 +64,26 @@ def distance_from_past(documents: DataFrame, weights: DataFrame, key: str, group
         earlier = Window.partitionBy(*partition).orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
-    entries = stage(weights.select(key, "term", "weight").join(documents.select(key, group, date), key))
-    term_days = stage(
-        entries.groupBy(group, "term", date)
-        .agg(F.sum("weight").alias("_today"))
-        .withColumn("_past", sum_of_earlier_days("_today", group, "term"))
+    entries, term_day = _entries(documents, key, group, date), ["term_no", date, group]
+    totals = stage(
+        entries.groupBy(*term_day)
+        .agg(F.sum("weight").alias("today"), F.count("*").alias("docs"))
+        .withColumn("past", sum_of_earlier_days("today", "term_no", group))
     )
     products = (
-        lookup_join(entries, term_days.drop("_today"), [group, "term", date])
-        .groupBy(key)
-        .agg(F.sum(F.col("weight") * F.col("_past")).alias("_product"))
+        lookup_join(entries, totals.select(*term_day, "past"), term_day)
+        .groupBy(key, group, date)
+        .agg(F.sum(F.col("weight") * F.col("past")).alias("product"))
     )
-    growth = term_days.groupBy(group, date).agg(F.expr("sum((2 * _past + _today) * _today)").alias("_growth"))
     days = (
-        documents.groupBy(group, date)
-        .count()
-        .join(growth, [group, date], "left")
+        totals.groupBy(group, date)
+        .agg(F.max("docs").alias("docs"), F.expr("sum((2 * past + today) * today)").alias("growth"))
         .select(
             group,
             date,
-            sum_of_earlier_days("count", group).alias("earlier_docs"),
-            F.sqrt(sum_of_earlier_days("_growth", group)).alias("_past_length"),
+            sum_of_earlier_days("docs", group).alias("earlier_docs"),
+            F.sqrt(sum_of_earlier_days("growth", group)).alias("past_length"),
         )
     )
-    distance = F.when(F.col("earlier_docs") > 0, _distance(F.try_divide("_product", "_past_length")))
-    scored = lookup_join(documents, days, [group, date]).join(products, key, "left")
-    return scored.select(*documents.columns, "earlier_docs", distance.alias("distance"))
+    distance = F.when(F.col("earlier_docs") > 0, _distance(F.try_divide("product", "past_length")))
+    return lookup_join(products, days, [group, date]).select(key, group, date, "earlier_docs", distance.alias("distance"))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from openbell.functions.numbers import clip
-from openbell.operators.encoding import one_hot, with_target_encoding
+from openbell.operators.encoding import one_hot, target_encoder
+from openbell.operators.joins import Step
 from openbell.operators.quantiles import column_quantiles
 from openbell.plans import master, sectors
 from openbell.sources.raw import RawTables
@@ -26,38 +27,42 @@ MAX_EXCHANGES = 20
 CLEAN = master.MASTER | dict.fromkeys([TARGET, *ENCODED], "double")
 
 
-def complete_deals(deals: DataFrame) -> DataFrame:
-    """Keep the deals that have a date, a price and a first close, without which there is no return."""
-    return deals.dropna(subset=REQUIRED).fillna({"lead_underwriter": UNKNOWN_UNDERWRITER})
+def complete_deals(deals: DataFrame, tables: RawTables, columns: Collection[str] = CLEAN.keys()) -> DataFrame:
+    """Keep the deals with a date, a price and a first close, classified if the wanted ``columns`` need it.
+
+    The result is staged, because every statistic that follows scans a few of its columns.
+    """
+    needed = {*columns, "underpricing", *[category for code, category in ENCODED.items() if code in columns]}
+    listings = deals.dropna(subset=REQUIRED).fillna({"lead_underwriter": UNKNOWN_UNDERWRITER})
+    if "sector" in needed:
+        listings = sectors.classify(listings, tables["sector_rules"])
+    return stage(listings.select(*[name for name in listings.columns if name in needed]))
 
 
-def clean(deals: DataFrame, tables: RawTables, columns: Collection[str] = CLEAN.keys()) -> DataFrame:
-    """Clean the master table, running only the steps that the wanted ``columns`` depend on.
+def cleaner(complete: DataFrame, columns: Collection[str] = CLEAN.keys()) -> Step:
+    """Learn the medians, clipping bounds and category codes that the wanted ``columns`` need.
 
-    The complete, classified deals are staged, because every statistic scans a few of their columns.
+    The return is clipped so that a few moonshots cannot dominate a mean or a fit.
     """
+    to_fill = [name for name in MEDIAN_FILLED if name in columns]
     categories = [category for code, category in ENCODED.items() if code in columns]
-    wanted = {*columns, *categories, *([TARGET] if categories else [])}
-
-    listings = complete_deals(deals)
-    if "sector" in wanted:
-        listings = sectors.classify(listings, tables["sector_rules"])
-    listings = stage(listings.select(*[name for name in listings.columns if name in {*wanted, "underpricing"}]))
-
-    if wanted & {TARGET, *MEDIAN_FILLED}:
-        listings = _fill_and_winsorise(listings, [name for name in MEDIAN_FILLED if name in wanted])
-    if categories:
-        listings = with_target_encoding(listings, categories, TARGET)
-    return listings.select(*[name for name in CLEAN if name in columns])
-
-
-def _fill_and_winsorise(listings: DataFrame, to_fill: list[str]) -> DataFrame:
-    """Fill sizes with their medians, and clip the return so that a few moonshots cannot dominate a fit."""
-    found = column_quantiles(listings, {"underpricing": WINSOR_TAILS, **dict.fromkeys(to_fill, [0.5])})
-    low, high = found["underpricing"]
-    log.info("Returns are clipped to [%s, %s].", low, high)
-    filled = {name: F.coalesce(name, F.lit(found[name][0])) for name in to_fill}
-    return listings.withColumns({TARGET: clip(F.col("underpricing"), low, high), **filled})
+    if not (to_fill or categories or TARGET in columns):
+        return lambda rows: rows
+
+    found = column_quantiles(complete, {"underpricing": WINSOR_TAILS, **dict.fromkeys(to_fill, [0.5])})
+    log.info("Returns are clipped to [%s, %s].", *found["underpricing"])
+    values = {name: F.coalesce(name, F.lit(found[name][0])) for name in to_fill}
+    values[TARGET] = clip(F.col("underpricing"), *found["underpricing"])
+    if not categories:
+        return lambda rows: rows.withColumns(values)
+    encode = target_encoder(complete.withColumns(values), categories, TARGET)
+    return lambda rows: encode(rows.withColumns(values))
+
+
+def clean(deals: DataFrame, tables: RawTables) -> DataFrame:
+    """Clean the master table, and add the exchange's one-hot encoding as exchange_indicators."""
+    complete = complete_deals(deals, tables)
+    return complete.transform(cleaner(complete)).select(*CLEAN, exchange_indicators(complete).alias("exchange_indicators"))
 
 
 def exchange_indicators(listings: DataFrame) -> Column:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openbell.functions.numbers import clip
-from openbell.functions.text import tokens
+from openbell.functions.text import is_token
 from openbell.operators.profiling import estimate_distinct
+from openbell.operators.terms import counts_per_batch
 from openbell.plans.cleaning import WINSOR_TAILS
 
 # An estimated quantile is off by at most one in this many positions of the sorted values.
@@ -40,9 +41,9 @@ def sector_year_quartiles(features: DataFrame, accuracy: int = QUANTILE_ACCURACY
 
 def distinct_counts(listings: DataFrame, bars: DataFrame, files: DataFrame) -> DataFrame:
     """How many distinct categories, tickers, bar days and tokens the raw inputs hold."""
-    words = files.select(F.explode(tokens("body")).alias("token"))
+    words = counts_per_batch(files, "body", is_token)
     return (
         estimate_distinct(listings, {name: [name] for name in _CATEGORIES})
         .unionByName(estimate_distinct(bars, {"bar_ticker": ["ticker"], "bar_day": ["ticker", "trade_date"]}))
-        .unionByName(estimate_distinct(words, {"token": ["token"]}))
+        .unionByName(estimate_distinct(words, {"token": ["term"]}, weight="total_count"))
     )

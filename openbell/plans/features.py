@@ -1,14 +1,15 @@
 """The feature table: cleaned listings with calendar, market, deal and prospectus features."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openbell.functions.strings import name_key
 from openbell.operators.encoding import fill_with_group_medians, fill_with_medians
-from openbell.operators.joins import lookup_join
+from openbell.operators.joins import Step, lookup
 from openbell.plans import cleaning, market, master, prospectuses
 from openbell.plans.calendar import DEAL_KEY
 from openbell.plans.market import MARKET_FEATURES
@@ -29,13 +30,9 @@ CALENDAR_FEATURES = dict.fromkeys(
     ["ipo_year", "ipo_quarter", "ipo_month", "ipo_dayofweek", "is_quarter_end_month", "days_from_filing_to_pricing"],
     "int",
 )
-DEAL_FEATURES = {
-    "log_offer_size": "double",
-    "log_shares_offered": "double",
-    "underwriter_rank": "double",
-    "top_tier_underwriter": "double",
-    "is_spac": "int",
-}
+_LOG_SIZES = ["log_offer_size", "log_shares_offered"]
+_RANK_FEATURES = ["underwriter_rank", "top_tier_underwriter"]
+DEAL_FEATURES = dict.fromkeys(_LOG_SIZES + _RANK_FEATURES, "double") | {"is_spac": "int"}
 FEATURES = (
     cleaning.CLEAN
     | CALENDAR_FEATURES
@@ -50,8 +47,8 @@ FEATURES = (
 _DERIVED_FROM = {
     **dict.fromkeys(CALENDAR_FEATURES, ["ipo_date", "filing_date"]),
     **dict.fromkeys([*MARKET_FEATURES, "hot_market_dummy"], ["ipo_date"]),
-    **dict.fromkeys(["log_offer_size", "log_shares_offered"], cleaning.MEDIAN_FILLED),
-    **dict.fromkeys(["underwriter_rank", "top_tier_underwriter"], ["lead_underwriter"]),
+    **dict.fromkeys(_LOG_SIZES, cleaning.MEDIAN_FILLED),
+    **dict.fromkeys(_RANK_FEATURES, ["lead_underwriter"]),
     "is_spac": ["company_name"],
     **dict.fromkeys(GATED_SCORES, [*DEAL_KEY, "full_text_path"]),
     UNIQUENESS: ["listing_id", *DEAL_KEY, "sector"],
@@ -84,14 +81,17 @@ def with_spac_flag(listings: DataFrame) -> DataFrame:
     return listings.withColumn("is_spac", F.when(F.lower("company_name").rlike(f"(?U){SPAC_NAME}"), 1).otherwise(0))
 
 
-def with_underwriter_rank(listings: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Add the lead underwriter's best listed rank, and a top-tier flag that is 0 for the unranked."""
-    best = ranks.groupBy(name_key("underwriter").alias("_underwriter")).agg(
-        F.max("prestige_rank").cast("double").alias("underwriter_rank")
-    )
-    ranked = lookup_join(listings.withColumn("_underwriter", name_key("lead_underwriter")), best, ["_underwriter"])
+def underwriter_rank(ranks: DataFrame) -> Step:
+    """Prepare to add the lead underwriter's best listed rank, and a top-tier flag that is 0 for the unranked."""
+    by_name = ranks.groupBy(name_key("underwriter").alias("_name"))
+    with_rank = lookup(by_name.agg(F.max("prestige_rank").cast("double").alias("underwriter_rank")), ["_name"])
     top_tier = F.when(F.col("underwriter_rank") >= TOP_TIER_RANK, 1.0).otherwise(0.0)
-    return ranked.withColumn("top_tier_underwriter", top_tier).drop("_underwriter")
+
+    def add_rank(listings: DataFrame) -> DataFrame:
+        ranked = with_rank(listings.withColumn("_name", name_key("lead_underwriter")))
+        return ranked.withColumn("top_tier_underwriter", top_tier).drop("_name")
+
+    return add_rank
 
 
 def fill_feature_gaps(features: DataFrame) -> DataFrame:
@@ -107,54 +107,50 @@ def optional_input(tables: RawTables, name: str) -> DataFrame:
     return literal_table(tables.spark, [], RAW_TABLES[name])
 
 
+def _feature_groups(
+    listings: DataFrame, tables: RawTables, columns: Collection[str], market_series: DataFrame | None = None
+) -> list[Callable[[], Step]]:
+    """For each group of features among the wanted ``columns``, the function that prepares its step."""
+
+    def market_state() -> Step:
+        if market_series is not None:
+            return market.market_state(listings, market_series)
+        return market.market_state(listings, market.daily_series(optional_input(tables, "index_closes")))
+
+    def gated_scores() -> Step:
+        scores = prospectuses.file_scores(tables["prospectus_files"], tables["tone_dictionary"])
+        return partial(prospectuses.with_gated_scores, gated=stage(prospectuses.gated_scores(scores)))
+
+    def uniqueness() -> Step:
+        scored = prospectuses.sector_uniqueness(listings, tables["prospectus_files"], tables["stop_words"])
+        return lambda rows: rows.join(scored.select("listing_id", UNIQUENESS), "listing_id", "left")
+
+    groups = [
+        (CALENDAR_FEATURES, lambda: with_calendar_features),
+        (MARKET_FEATURES, market_state),
+        (["hot_market_dummy"], lambda: market.hot_market(listings)),
+        (_LOG_SIZES, lambda: with_log_sizes),
+        (_RANK_FEATURES, lambda: underwriter_rank(optional_input(tables, "underwriter_ranks"))),
+        (["is_spac"], lambda: with_spac_flag),
+        (GATED_SCORES, gated_scores),
+        ([UNIQUENESS], uniqueness),
+    ]
+    return [prepare for provided, prepare in groups if any(name in columns for name in provided)]
+
+
+def _apply(listings: DataFrame, preparations: Sequence[Callable[[], Step]]) -> DataFrame:
+    """Compute all side tables at once, since none depends on another, and then attach them in one pass."""
+    return reduce(DataFrame.transform, run_together(listings.sparkSession, *preparations), listings)
+
+
 def add_features(
     listings: DataFrame,
     tables: RawTables,
     columns: Collection[str] = FEATURES.keys(),
     market_series: DataFrame | None = None,
 ) -> DataFrame:
-    """Extend cleaned listings to the wanted ``columns``, reading only the inputs that these need.
-
-    The deal and market lookups, the tone scores and the term weights do not depend on each other,
-    and are computed at the same time.
-    """
-    wanted = set(columns)
-
-    def deal_and_market() -> DataFrame:
-        rows = listings
-        if "hot_market_dummy" in wanted:
-            rows = market.with_hot_market(rows)
-        if wanted & MARKET_FEATURES.keys():
-            series = market_series
-            if series is None:
-                series = market.daily_series(optional_input(tables, "index_closes"))
-            rows = market.with_market_state(rows, series)
-        if wanted & {"underwriter_rank", "top_tier_underwriter"}:
-            rows = with_underwriter_rank(rows, optional_input(tables, "underwriter_ranks"))
-        if wanted & {"log_offer_size", "log_shares_offered"}:
-            rows = with_log_sizes(rows)
-        if "is_spac" in wanted:
-            rows = with_spac_flag(rows)
-        return with_calendar_features(rows) if wanted & CALENDAR_FEATURES.keys() else rows
-
-    def tone_and_fog() -> DataFrame | None:
-        if not wanted & GATED_SCORES.keys():
-            return None
-        scores = prospectuses.file_scores(tables["prospectus_files"], tables["tone_dictionary"])
-        return stage(prospectuses.gated_scores(scores))
-
-    def uniqueness() -> DataFrame | None:
-        if UNIQUENESS not in wanted:
-            return None
-        scored = prospectuses.sector_uniqueness(listings, tables["prospectus_files"], tables["stop_words"])
-        return scored.select("listing_id", UNIQUENESS)
-
-    features, gated, distances = run_together(tables.spark, deal_and_market, tone_and_fog, uniqueness)
-    if gated is not None:
-        features = prospectuses.with_gated_scores(features, gated)
-    if distances is not None:
-        features = features.join(distances, "listing_id", "left")
-    return features.select(*columns)
+    """Extend cleaned listings to the wanted ``columns``, reading only the inputs that these need."""
+    return _apply(listings, _feature_groups(listings, tables, columns, market_series)).select(*columns)
 
 
 def add_text_features(listings: DataFrame, tables: RawTables) -> DataFrame:
@@ -178,4 +174,6 @@ def feature_table(tables: RawTables, columns: Collection[str] = FEATURES.keys())
     deals = master.deals(tables["listings"])
     if cleaned_columns & master.TEXT_PATHS.keys():
         deals = master.with_text_paths(deals, tables["prospectus_files"])
-    return add_features(cleaning.clean(deals, tables, cleaned_columns), tables, columns)
+    listings = cleaning.complete_deals(deals, tables, cleaned_columns)
+    preparations = [partial(cleaning.cleaner, listings, cleaned_columns), *_feature_groups(listings, tables, columns)]
+    return _apply(listings, preparations).select(*columns)

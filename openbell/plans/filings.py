@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from openbell.functions.dates import parse_iso_date
 from openbell.functions.markup import is_json_object, parse_json_object, plain_text
-from openbell.functions.text import heading_end, section_from
+from openbell.functions.text import section
 from openbell.operators.dedup import first_per_key
-from openbell.operators.joins import as_of_join, lookup_join
+from openbell.operators.joins import as_of_lookup
+from openbell.sources.scratch import checkpoint
 
 CIK_DIGITS = 10
 REGISTRATION_FORMS = ["S-1", "S-1/A", "F-1", "F-1/A"]
@@ -29,26 +30,21 @@ _INDEX_ARRAYS = {
     "accessionNumber": "accession_number",
     "primaryDocument": "primary_doc",
 }
-_SECTION_FLAGS = "(?iUd)"
 
 
 def issuer_lookup(directory: DataFrame) -> DataFrame:
     """One row per upper-cased ticker, from its first valid entry: ticker, cik and title."""
-
-    def field(name: str, json_type: str) -> Column:
-        value = F.try_variant_get("entry", f"$.{name}", "variant")
-        return F.when(F.schema_of_variant(value) == json_type, value.cast("string"))
-
     entries = directory.select(
         "chunk_id", F.posexplode(parse_json_object("body", "map<string, variant>")).alias("position", "label", "entry")
-    ).select(
+    )
+    # A field's JSON spelling tells a string from a number.
+    valid = entries.selectExpr(
         "chunk_id",
         "position",
-        F.upper(field("ticker", "STRING")).alias("ticker"),
-        field("cik_str", "BIGINT").alias("cik"),
-        F.try_variant_get("entry", "$.title", "string").alias("title"),
-    )
-    valid = entries.where(F.col("ticker").isNotNull() & F.col("cik").rlike(rf"^\d{{1,{CIK_DIGITS}}}$"))
+        "if(startswith(to_json(entry:ticker), '\"'), upper(entry:ticker::string), null) as ticker",
+        "to_json(entry:cik_str) as cik",
+        "entry:title::string as title",
+    ).where(F.col("ticker").isNotNull() & F.col("cik").rlike(rf"^\d{{1,{CIK_DIGITS}}}$"))
     first = first_per_key(valid, ["ticker"], ["chunk_id", "position"])
     return first.select("ticker", F.lpad("cik", CIK_DIGITS, "0").alias("cik"), "title")
 
@@ -76,7 +72,7 @@ def latest_registrations(
     registrations = entries.where(F.col("form_type").isin(REGISTRATION_FORMS))
     one_per_day = first_per_key(registrations, ["cik", "filing_date"], ["entry_no"]).drop("entry_no")
     dated = deals.select("listing_id", "ticker", "ipo_date").dropna(subset=["ipo_date"])
-    with_issuer = lookup_join(dated, issuers.select("ticker", "cik"), ["ticker"])
+    with_issuer = checkpoint(dated.join(issuers.select("ticker", "cik"), "ticker", "left"))
     url = F.concat(
         F.lit(f"{archive_url}/"),
         F.col("cik").cast("bigint").cast("string"),
@@ -85,7 +81,7 @@ def latest_registrations(
         F.lit("/"),
         "primary_doc",
     )
-    chosen = as_of_join(with_issuer, one_per_day, "ipo_date", "filing_date", by=["cik"], same_day=False)
+    chosen = with_issuer.transform(as_of_lookup(with_issuer, one_per_day, "ipo_date", "filing_date", ["cik"], same_day=False))
     return chosen.select("listing_id", "ticker", "ipo_date", "cik", *_INDEX_ARRAYS.values(), url.alias("url"))
 
 
@@ -102,12 +98,5 @@ def plain_texts(downloads: DataFrame) -> DataFrame:
 
 def with_sections(texts: DataFrame) -> DataFrame:
     """Add risk_factors and mda, cut out of plain_text; a section without a heading is empty."""
-    text = F.col("plain_text")
-    starts = {
-        name: heading_end(text, _SECTION_FLAGS + heading, CONTENTS_CHARS) for name, (heading, _) in SECTIONS.items()
-    }
-    sections = {
-        name: section_from(text, F.col(name), _SECTION_FLAGS + ending, MIN_SECTION_CHARS)
-        for name, (_, ending) in SECTIONS.items()
-    }
-    return texts.withColumns(starts).withColumns(sections)
+    limits = (CONTENTS_CHARS, MIN_SECTION_CHARS)
+    return texts.withColumns({name: section("plain_text", *patterns, *limits) for name, patterns in SECTIONS.items()})

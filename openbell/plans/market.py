@@ -11,10 +11,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.operators.joins import as_of_join, lookup_join
-from openbell.operators.quantiles import group_quantiles
+from openbell.operators.joins import Step, as_of_lookup, lookup
+from openbell.operators.quantiles import quantile
 from openbell.plans.prices import latest_closes
-from openbell.sources.scratch import checkpoint
 
 INDEX_SYMBOLS = {"vix_close": "^VOL", "nasdaq_close": "^CMP"}
 SERIES_START, SERIES_END = date(2018, 10, 1), date(2024, 12, 31)
@@ -52,12 +51,12 @@ def rolling_stats(series: DataFrame, lookback: int = LOOKBACK_ROWS) -> DataFrame
     )
 
 
-def with_market_state(listings: DataFrame, series: DataFrame, lookback: int = LOOKBACK_ROWS) -> DataFrame:
-    """Add the market features of the last trading day up to each listing, and that day as market_date."""
+def market_state(listings: DataFrame, series: DataFrame, lookback: int = LOOKBACK_ROWS) -> Step:
+    """Prepare to add the market features of the last trading day up to each listing, and that day as market_date."""
     states = rolling_stats(series, lookback).withColumnsRenamed(
         {"trade_date": "market_date", "vix_close": "vix_at_pricing"}
     )
-    return as_of_join(listings, states.select("market_date", *MARKET_FEATURES), "ipo_date", "market_date")
+    return as_of_lookup(listings, states.select("market_date", *MARKET_FEATURES), "ipo_date", "market_date")
 
 
 def daily_listing_counts(listings: DataFrame) -> DataFrame:
@@ -71,11 +70,15 @@ def with_trailing_counts(daily_counts: DataFrame, days: int = HOT_WINDOW_DAYS) -
     return daily_counts.withColumn("trailing_count", F.sum("n_listings").over(window))
 
 
-def with_hot_market(listings: DataFrame, days: int = HOT_WINDOW_DAYS, cut: Fraction = HOT_QUANTILE) -> DataFrame:
-    """Add trailing_count, its ``cut`` quantile over all listings as threshold, and hot_market_dummy."""
-    activity = checkpoint(with_trailing_counts(daily_listing_counts(listings), days))
-    found = group_quantiles(activity, "trailing_count", {"threshold": cut}, weight="n_listings").first()
-    threshold = F.lit(found["threshold"]).cast("double")
-    hot = F.coalesce(F.col("trailing_count") >= threshold, F.lit(False))
-    counted = lookup_join(listings, activity.drop("n_listings"), ["ipo_date"])
-    return counted.withColumns({"threshold": threshold, "hot_market_dummy": hot.cast("int")})
+def hot_market(listings: DataFrame, days: int = HOT_WINDOW_DAYS, cut: Fraction = HOT_QUANTILE) -> Step:
+    """Prepare to add trailing_count, its ``cut`` quantile over all listings as threshold, and hot_market_dummy."""
+    by_count = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    activity = (
+        with_trailing_counts(daily_listing_counts(listings.dropna(subset=["ipo_date"])), days)
+        .selectExpr("ipo_date", "trailing_count as value", "n_listings as n", "sum(n_listings) over () as n_total")
+        .withColumn("n_before", F.sum("n").over(by_count) - F.col("n"))
+        .select("ipo_date", F.col("value").alias("trailing_count"), quantile(cut, over="over ()").alias("threshold"))
+    )
+    hot = F.when(F.col("trailing_count") >= F.col("threshold"), 1).otherwise(0)
+    with_activity = lookup(activity, ["ipo_date"])
+    return lambda rows: with_activity(rows).withColumn("hot_market_dummy", hot)

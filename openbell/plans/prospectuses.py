@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openbell.operators import uniqueness
-from openbell.operators.tfidf import TermIndex, index_terms
+from openbell.operators.terms import Vocabulary, fit_vocabulary
 from openbell.plans import text_files, tone
 from openbell.plans.calendar import DEAL_KEY
 from openbell.plans.text_files import FULL_TEXT, MDA, RISK_FACTORS, of_section
+from openbell.sources.scratch import checkpoint
 
 # A text must be longer than this, and for tone have at least this many words, to be more than a stub.
 MIN_CHARS = 500
@@ -62,30 +63,47 @@ def with_gated_scores(listings: DataFrame, gated: DataFrame) -> DataFrame:
     )
 
 
-def term_index(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> TermIndex:
-    """Index the corpus: the full text of every listing that has one."""
-    return index_terms(_with_full_text(listings, files), "listing_id", "body", stop_words)
+def _full_texts(files: DataFrame) -> DataFrame:
+    name = F.col("file_name")
+    return files.select("file_name", "body").where(~name.endswith(RISK_FACTORS) & ~name.endswith(MDA))
 
 
-def _with_full_text(listings: DataFrame, files: DataFrame) -> DataFrame:
-    name = F.col("file_name")
-    full_texts = files.where(~name.endswith(RISK_FACTORS) & ~name.endswith(MDA))
-    return listings.withColumn("file_name", text_files.file_name(FULL_TEXT)).join(full_texts, "file_name")
+def vocabulary(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> Vocabulary:
+    """Fit the vocabulary on the corpus: the full text of every listing that has one."""
+    listed = listings.select(text_files.file_name(FULL_TEXT).alias("file_name"))
+    return fit_vocabulary(_full_texts(files).join(listed, "file_name", "left_semi"), "body", stop_words)
+
+
+def with_vectors(listings: DataFrame, files: DataFrame, terms: Vocabulary) -> DataFrame:
+    """The listings that have a full text, with its term vector. Texts become vectors before they are joined."""
+    named = listings.withColumn("file_name", text_files.file_name(FULL_TEXT))
+    # Spark would judge the vectors by the compressed size of the texts, and might broadcast them.
+    return terms.with_vectors(_full_texts(files), "body").join(named.hint("merge"), "file_name")
+
+
+def term_weights(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The corpus's vectors as a long table of listing_id, term, term_count and weight."""
+    terms = vocabulary(listings, files, stop_words)
+    numbered = terms.terms.select(["term"]).append_column("term_no", [range(len(terms.terms))])
+    entries = with_vectors(listings, files, terms).select("listing_id", F.inline("vector"))
+    spelled = entries.join(listings.sparkSession.createDataFrame(numbered), "term_no", "left")
+    return spelled.select("listing_id", "term", "term_count", "weight")
+
+
+def _documents(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> DataFrame:
+    vectors = with_vectors(listings, files, vocabulary(listings, files, stop_words))
+    return checkpoint(vectors.select("listing_id", "sector", "ipo_date", "vector"))
 
 
 def sector_uniqueness(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> DataFrame:
     """For each listing with a full text: how far its wording is from its sector's average."""
-    documents = _with_full_text(listings, files).select("listing_id", "sector")
-    weights = term_index(listings, files, stop_words).weights()
-    scored = uniqueness.distance_from_group(documents, weights, "listing_id", "sector")
+    scored = uniqueness.distance_from_group(_documents(listings, files, stop_words), "listing_id", "sector")
     return scored.withColumnsRenamed({"group_docs": "sector_docs", "distance": UNIQUENESS})
 
 
 def past_uniqueness(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> DataFrame:
     """As ``sector_uniqueness``, but against only the sector's prospectuses of earlier days."""
-    documents = _with_full_text(listings, files).select("listing_id", "sector", "ipo_date")
-    weights = term_index(listings, files, stop_words).weights()
-    scored = uniqueness.distance_from_past(documents, weights, "listing_id", "sector", "ipo_date")
+    scored = uniqueness.distance_from_past(_documents(listings, files, stop_words), "listing_id", "sector", "ipo_date")
     return scored.withColumnRenamed("distance", "past_uniqueness")
 
 
@@ -111,9 +129,8 @@ def text_feature_table(listings: DataFrame, scores: DataFrame) -> DataFrame:
 
 def tone_audit(stored: DataFrame, files: DataFrame, dictionary: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     """Recompute every stored negative-tone ratio from its text, and tell whether the two agree."""
-    name = F.col("file_name")
-    fresh = tone.tone_ratios(files.where(~name.endswith(RISK_FACTORS) & ~name.endswith(MDA)), dictionary).select(
-        name.alias("full_text_path"), F.col("lm_negative_ratio").alias("recomputed_ratio"), "word_count"
+    fresh = tone.tone_ratios(_full_texts(files), dictionary).selectExpr(
+        "file_name as full_text_path", "lm_negative_ratio as recomputed_ratio", "word_count"
     )
     agrees = F.coalesce(F.abs(F.col("stored_ratio") - F.col("recomputed_ratio")) < tolerance, F.lit(False))
     return (

@@ -1,10 +1,12 @@
 """Giving every listing a sector, since the calendar labels only a few."""
 
-from pyspark.sql import Column, DataFrame
+import itertools
+import re
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from openbell.operators.dedup import first_per_key
-from openbell.operators.joins import lookup_join
 
 DEFAULT_SECTOR = "Industrials"
 # Labels that name no sector, and the spellings of a missing label in exported tables.
@@ -12,7 +14,9 @@ PLACEHOLDER_SECTORS = ["Unknown", "Other/Diversified"]
 MISSING_LABELS = ["nan", "None"]
 
 # Every name rule may be tried on every name, so the rules are compiled into the plan.
-MAX_NAME_RULES = 2000
+MAX_NAME_RULES = 10_000
+
+_REFERS_TO_GROUP = re.compile(r"\\[1-9k]|\(\?P?<\w")
 
 
 def classify(listings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -33,7 +37,7 @@ def classify(listings: DataFrame, rules: DataFrame) -> DataFrame:
         F.lit([DEFAULT_SECTOR, "default"]),
     )
     return (
-        lookup_join(listings.withColumn("_ticker", F.lower("ticker")), overrides, ["_ticker"])
+        listings.join(overrides, F.lower("ticker") == F.col("_ticker"), "left")
         .withColumn("_decision", decision)
         .withColumns({"sector": F.col("_decision")[0], "decided_by": F.col("_decision")[1]})
         .drop("_ticker", "_override", "_decision")
@@ -41,9 +45,20 @@ def classify(listings: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _name_decisions(rules: DataFrame) -> list[Column]:
-    """For each rule in order: its [sector, layer] if the company name matches it, else null."""
+    """In rule order: [sector, layer] if the company name matches, else null.
+
+    Neighbouring rules with the same outcome become one pattern, unless that would renumber groups
+    that a rule refers to.
+    """
     ordered = rules.orderBy("rule_id").take(MAX_NAME_RULES + 1)
     if len(ordered) > MAX_NAME_RULES:
         raise ValueError(f"More than {MAX_NAME_RULES} name rules; join the patterns of each sector with '|'.")
-    name = F.col("company_name")
-    return [F.when(name.rlike(f"(?iUd){rule.match_text}"), F.lit([rule.sector, rule.layer])) for rule in ordered]
+
+    def outcome(rule: Row) -> tuple:
+        return rule.sector, rule.layer, rule.rule_id if _REFERS_TO_GROUP.search(rule.match_text) else None
+
+    decisions = []
+    for (sector, layer, _), alike in itertools.groupby(ordered, outcome):
+        pattern = "|".join(f"(?iUd:{rule.match_text})" for rule in alike)
+        decisions.append(F.when(F.col("company_name").rlike(pattern), F.lit([sector, layer])))
+    return decisions

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.functions.text import complex_word_count, gunning_fog, sentence_count, tokens
+from openbell.functions.text import gunning_fog, is_token, sentence_count, token_profile
 from openbell.operators.lexicon import category_ratios
+from openbell.operators.terms import term_frequencies
 from openbell.sources.literals import for_every_label
 
 FLAGGED_TONES = ["negative", "positive", "uncertainty", "litigious", "constraining"]
@@ -47,33 +48,22 @@ def category_sizes(dictionary: DataFrame, n_examples: int = 5) -> DataFrame:
 
 
 def token_counts(files: DataFrame) -> DataFrame:
-    """Per token: its occurrences in all texts, and the number of files that hold it.
-
-    Each file's distinct tokens are found within its row, so the only shuffle is that of the totals.
-    """
-    both = F.stack(F.lit(2), F.lit(False), "tokens", F.lit(True), F.array_distinct("tokens"))
-    return (
-        files.select(tokens("body").alias("tokens"))
-        .select(both.alias("once_per_file", "tokens"))
-        .select("once_per_file", F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.count_if(~F.col("once_per_file")).alias("occurrences"), F.count_if("once_per_file").alias("n_files"))
-    )
+    """Per token: its occurrences in all texts, and the number of files that hold it."""
+    return term_frequencies(files, "body", is_token).toDF("token", "occurrences", "n_files")
 
 
 def tone_ratios(files: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per file: word_count and the share of its words in each tone category."""
-    return category_ratios(files.select("file_name", "body"), "body", lexicon(dictionary), CATEGORIES)
+    return category_ratios(files.select("file_name", "body"), "body", lexicon(dictionary), CATEGORIES).drop("n_complex")
 
 
 def readability(files: DataFrame) -> DataFrame:
     """Per file: n_words, n_sentences, n_complex and gunning_fog."""
-    return files.select(
-        "file_name",
-        F.array_size(tokens("body")).cast("bigint").alias("n_words"),
-        sentence_count("body").alias("n_sentences"),
-        complex_word_count("body").alias("n_complex"),
-    ).withColumn("gunning_fog", gunning_fog(F.col("n_words"), F.col("n_sentences"), F.col("n_complex")))
+    return (
+        files.select("file_name", token_profile("body").alias("tokens"), sentence_count("body").alias("n_sentences"))
+        .select("file_name", "tokens.n_words", "n_sentences", "tokens.n_complex")
+        .withColumn("gunning_fog", gunning_fog(F.col("n_words"), F.col("n_sentences"), F.col("n_complex")))
+    )
 
 
 def text_scores(files: DataFrame, dictionary: DataFrame, fog_for: Column | None = None) -> DataFrame:
@@ -82,13 +72,7 @@ def text_scores(files: DataFrame, dictionary: DataFrame, fog_for: Column | None
     ``fog_for`` picks the files whose readability is worth measuring; by default all are.
     """
     prose = F.col("body") if fog_for is None else F.when(fog_for, F.col("body"))
-    counted = files.select(
-        "file_name",
-        "body",
-        F.length("body").alias("n_chars"),
-        sentence_count(prose).alias("n_sentences"),
-        complex_word_count(prose).alias("n_complex"),
-    )
+    counted = files.select("file_name", "body", F.length("body").alias("n_chars"), sentence_count(prose).alias("n_sentences"))
     fog = gunning_fog(F.col("word_count"), F.col("n_sentences"), F.col("n_complex"))
     scored = category_ratios(counted, "body", lexicon(dictionary), CATEGORIES)
     return scored.select("file_name", "n_chars", *TONE, fog.alias("gunning_fog"))

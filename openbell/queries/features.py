@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.operators.encoding import with_target_encoding
+from openbell.operators.encoding import target_encoder
 from openbell.plans import cleaning, estimates, features, market, master, sectors
 from openbell.plans.cleaning import ENCODED, TARGET
 from openbell.plans.market import MARKET_FEATURES
@@ -41,8 +41,8 @@ def train_only_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = list(ENCODED.values())
     listings = feature_columns(spark, data_dir, "listing_id", "ipo_date", TARGET, *categories)
     listings = listings.withColumn("split", period())
-    encoded = with_target_encoding(listings, categories, TARGET, learn_from=listings.where("split = 'train'"))
-    return encoded.select("listing_id", "split", *ENCODED)
+    encode = target_encoder(listings.where("split = 'train'"), categories, TARGET)
+    return listings.transform(encode).select("listing_id", "split", *ENCODED)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +58,15 @@ def market_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_features_at_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market state on each listing's day, or on the last trading day before it."""
     series = market.daily_series(RawTables(spark, data_dir)["index_closes"])
-    listings = market.with_market_state(feature_columns(spark, data_dir, "listing_id", "ipo_date"), series)
-    return listings.select("listing_id", "ipo_date", "market_date", *MARKET_FEATURES)
+    listings = feature_columns(spark, data_dir, "listing_id", "ipo_date")
+    return listings.transform(market.market_state(listings, series)).select(*listings.columns, "market_date", *MARKET_FEATURES)
 
 
 def hot_market_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing's trailing 90-day listing count is in the top third."""
-    listings = market.with_hot_market(feature_columns(spark, data_dir, "listing_id", "ipo_date"))
-    return listings.select("listing_id", "ipo_date", "trailing_count", "threshold", "hot_market_dummy")
+    listings = feature_columns(spark, data_dir, "listing_id", "ipo_date")
+    flagged = listings.transform(market.hot_market(listings))
+    return flagged.select(*listings.columns, "trailing_count", "threshold", "hot_market_dummy")
 
 
 def deal_features(spark: SparkSession, data_dir: str) -> DataFrame:

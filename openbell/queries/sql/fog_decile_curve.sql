@@ -1,2 +1,3 @@
 -- uses: decile_curves
-SELECT * EXCLUDE (feature, spearman_rho) FROM decile_curves WHERE feature = 'gunning_fog'
+WITH curves AS MATERIALIZED (FROM decile_curves)
+SELECT * EXCLUDE (feature, spearman_rho) FROM curves WHERE feature = 'gunning_fog'

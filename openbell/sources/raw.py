@@ -20,7 +20,7 @@ CSV_HEADER_ALIASES = {
 }
 
 # Tables whose rows take far longer to parse than to read, with the unique key to spread them by.
-_SLOW_TO_PARSE = {"prospectus_files": "file_name", "calendar_pages": "page_id"}
+_SLOW_TO_PARSE = {"prospectus_files": "file_name", "calendar_pages": "page_id", "issuer_directory": "chunk_id"}
 
 
 class MissingInputError(FileNotFoundError):

@@ -15,7 +15,7 @@ from openbell.sources.literals import literal_table
 from openbell.sources.schemas import Schema, ddl
 from openbell.sources.scratch import checkpoint
 
-# Standard CSV that keeps quotes, padding and line breaks inside values, and tells null from empty.
+# Standard CSV that keeps quotes, padding and line breaks inside values. An empty field is null.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',

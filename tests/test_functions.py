@@ -1,20 +1,21 @@
 """Column functions, on odd values and against literal Python versions."""
 
 import math
-import random
 import re
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from openbell.functions import dates, distributions, markup, numbers, strings, text
+from openbell.functions import dates, distributions, markup, numbers, strings, text, words
 from openbell.plans import filings
 from tests import brute_force
-from tests.support import table
+from tests.support import by_key, table
 
 NAN, INF = math.nan, math.inf
 
@@ -73,8 +74,7 @@ def test_plain_text(spark):
 def test_long_texts_do_not_overflow_the_pattern_matcher(spark):
     page = "<p " + 'a="b" ' * 50_000 + ">x<!--" + "-" * 500_000 + "--><script>" + "<" * 500_000 + "</script>y"
     assert applied(spark, markup.plain_text, [page]) == ["x y"]
-    assert applied(spark, text.tokens, ["7" * 300_000 + " a"]) == [["a"]]
-    assert applied(spark, text.complex_word_count, ["a" * 300_000 + " " + "ba" * 150_000]) == [1]
+    assert applied(spark, lambda html: markup.data_table(html, "main"), [f"{page}<table>{'z' * 500_000}"]) == ["z" * 500_000]
 
 
 def test_the_data_table_is_found_by_id_or_comes_first(spark):
@@ -113,37 +113,43 @@ def test_text_measures_follow_their_definitions(spark, draw):
     bodies = ["".join(draw.choices(_PIECES, k=draw.randrange(40))) for _ in range(500)]
 
     def measures(body):
-        return F.struct(text.tokens(body), text.sentence_count(body), text.complex_word_count(body))
+        return F.struct(text.token_profile(body, lambda _: True), text.sentence_count(body))
 
     for body, found in zip(bodies, applied(spark, measures, bodies)):
         sentences = sum(bool(piece.strip()) for piece in re.split("[.!?]+", body))
-        assert tuple(found) == (_tokens(body), sentences, sum(map(_is_complex, _tokens(body)))), body
+        tokens = _tokens(body)
+        assert found == ((len(tokens), sum(map(_is_complex, tokens)), tokens), sentences), body
 
 
-def test_tokens_and_index_words_treat_numbers_differently(spark):
-    check(spark, text.tokens, {"Our firm's Q3: 15%": ["our", "firm", "s", "q3"]})
-    check(spark, text.index_words, {"Our firm's Q3: 15% 𝛼 𝛼𝛽": ["our", "firm", "q3", "15", "𝛼𝛽"]})
+def test_tokens_of_null_and_invalid_texts(spark):
+    def tokens(body):
+        return text.token_profile(body.cast("string"), lambda _: True)["listed"]
 
+    # The broken byte is made up for the test.
+    bodies = {b"Our firm's Q3: 15%": ["our", "firm", "s", "q3"], b"bro\xffken": ["bro", "ken"], None: []}
+    check(spark, tokens, bodies, "binary")
 
-def _section(body: str, heading: str, ending: str) -> str:
-    found = list(re.finditer(heading, body, re.IGNORECASE))
-    late = [match for match in found if match.start() > filings.CONTENTS_CHARS]
-    if not found:
-        return ""
-    start = (late[0] if late else found[-1]).end()
-    end = re.compile(ending, re.IGNORECASE).search(body, start + filings.MIN_SECTION_CHARS)
-    return body[start : end and end.start()].strip()
 
+def test_large_batches_are_split_between_texts(monkeypatch):
+    monkeypatch.setattr(words, "_SLICE_BYTES", 10)
+    slices = list(words.split_words(pa.array(["a b", "", "c " * 20, "d", "e f g h i j"]), str.isalpha))
+    assert len(slices) > 1
+    assert [count for found in slices for count in np.diff(found.offsets())] == [2, 0, 20, 1, 6]
 
-def test_sections_follow_their_definition(spark):
-    headings = ["Item 1A. Risk\xa0Factors", "RISK FACTORS", "Management's Discussion and Analysis", "ITEM 2", "item 7"]
-    pieces = [*headings, "📈" * 499, "x" * 3000, " ", "\n"]
-    draw = random.Random(1)
-    bodies = ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(150)]
-    bodies += ["📈" * n + headings[0] + "📈" * 999 + "ITEM 2 ITEM 3 RISK FACTORS z" for n in (9995, 10_000, 10_001)]
-    for row in filings.with_sections(table(spark, "plain_text string", zip(bodies))).collect():
-        for name, patterns in filings.SECTIONS.items():
-            assert row[name] == _section(row["plain_text"], *patterns)
+
+def test_sections_skip_the_table_of_contents(spark):
+    early, late, filler = "📈" * 10_000, "📈" * 10_001, "📈" * 999
+    risk_factors = {
+        "no heading": "",
+        "Risk Factors 9 ... RISK\xa0FACTORS the last one\n": "the last one",
+        f"{early}Item 1A. Risk Factors a RISK FACTORS b RISK FACTORS c": "b RISK FACTORS c",
+        f"{late}Item 1A. Risk Factors a RISK FACTORS b": "a RISK FACTORS b",
+        f"risk factors{filler}ITEM 2 item 3 rest": f"{filler}ITEM 2",
+        f"risk factors {filler}Management’s Discussion and Analysis rest": filler,
+    }
+    found = filings.with_sections(table(spark, "plain_text string", zip(risk_factors)))
+    assert by_key(found, "plain_text", "risk_factors") == risk_factors
+    assert sorted(by_key(found, "plain_text", "mda").values()) == ["", "", "", "", "", "rest"]
 
 
 @pytest.mark.parametrize(

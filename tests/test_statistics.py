@@ -141,7 +141,7 @@ def test_gaps_take_the_group_median_and_then_the_overall_one(rows, sample, eithe
 def test_target_encoding_learns_only_from_the_given_rows(spark, either_size):
     given = [(1, "a", 1.0), (2, "a", 3.0), (3, "A", 5.0), (4, None, 7.0), (5, "a", 100.0), (6, "new", 100.0)]
     rows = table(spark, "no int; c string; y double", given)
-    encoded = encoding.with_target_encoding(rows, ["c"], "y", learn_from=rows.where("no <= 4"))
+    encoded = rows.transform(encoding.target_encoder(rows.where("no <= 4"), ["c"], "y"))
     assert by_key(encoded, "no", "c_encoded") == {1: 2.0, 2: 2.0, 3: 5.0, 4: 4.0, 5: 2.0, 6: 4.0}
 
 
