@@ -37,7 +37,8 @@ class Words:
     def pairs(self) -> "Words":
         """The pairs of words that follow each other within a text, spelled with a space between."""
         firsts, n_words = np.flatnonzero(self.text_nos[:-1] == self.text_nos[1:]), len(self.spellings)
-        coded = pa.array(self.word_nos[firsts].astype(np.int64) * n_words + self.word_nos[firsts + 1]).dictionary_encode()
+        numbered = self.word_nos[firsts].astype(np.int64) * n_words + self.word_nos[firsts + 1]
+        coded = pa.array(numbered).dictionary_encode()
         halves = [self.spellings.take(half) for half in np.divmod(coded.dictionary.to_numpy(), n_words)]
         spellings = pc.binary_join_element_wise(*halves, " ")
         return Words(self.n_texts, spellings, self.text_nos[firsts], coded.indices.to_numpy())

@@ -21,7 +21,9 @@ log = logging.getLogger(__name__)
 _MART = {"figure_no": "int", "dataset": "string", "row_count": "bigint"}
 
 
-def _publish_all(workspace: Workspace, folder: str, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def _publish_all(
+    workspace: Workspace, folder: str, builders: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
     """Build and write several results at once, and return each as read back."""
 
     def publish(name: str) -> DataFrame:
@@ -114,7 +116,9 @@ def train_and_compare_models(
         "text_dependence": attribution.text_dependence(comparison.attributions),
         **{f"{name}_search": fitted.search for name, fitted in comparison.fitted.items() if fitted.search is not None},
     }
-    return run_together(spark, *[partial(workspace.publish, f"models/{name}", rows) for name, rows in results.items()])[0]
+    writes = [partial(workspace.publish, f"models/{name}", rows) for name, rows in results.items()]
+    scores, *_ = run_together(spark, *writes)
+    return scores
 
 
 def run_main_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

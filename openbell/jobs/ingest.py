@@ -88,8 +88,8 @@ def _texts_to_store(listings: DataFrame, documents: DataFrame) -> DataFrame:
     downloads = filings.latest_downloads(documents).join(wanted.select("url").distinct(), "url")
     texts = filings.with_sections(filings.plain_texts(downloads))
     sections = {FULL_TEXT: "plain_text", RISK_FACTORS: "risk_factors", MDA: "mda"}
-    named = F.stack(F.lit(len(sections)), *[part for suffix, text in sections.items() for part in (file_name(suffix), text)])
-    return lookup_join(wanted, texts, ["url"], "inner").select(named.alias("file_name", "body"))
+    named = F.map_from_arrays(F.array(*map(file_name, sections)), F.array(*sections.values()))
+    return lookup_join(wanted, texts, ["url"], "inner").select(F.explode(named).alias("file_name", "body"))
 
 
 def _filing_summary(listings: DataFrame) -> DataFrame:

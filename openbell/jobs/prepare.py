@@ -55,7 +55,8 @@ def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | No
     series = None
     if workspace.market.exists() or "index_closes" in workspace.raw:
         series = workspace.market.read_or_build(lambda: workspace.run(build_market_series))
-    return workspace.features.replace(features.add_features(_cleaned(workspace), workspace.inputs(), market_series=series))
+    extended = features.add_features(_cleaned(workspace), workspace.inputs(), market_series=series)
+    return workspace.features.replace(extended)
 
 
 def build_text_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,13 +18,13 @@ def permutation_importance(
     its number. That is a true permutation of all rows, and one join of it serves every feature.
     The result is empty if the targets are all equal.
     """
-    scored = examples.select("key", "features", F.col("target").alias("actual"), predict(F.col("features")).alias("predicted"))
-    rows = number_rows(scored, ["key"], "place")
+    scored = examples.selectExpr("key", "features", "target as actual")
+    rows = number_rows(scored.withColumn("predicted", predict(F.col("features"))), ["key"], "place")
     base_r2, variance = rows.agg(r_squared(), F.var_pop("actual")).first()
     if base_r2 is None:
         rows = rows.limit(0)
 
-    repeated = rows.select("key", F.col("features").alias("lent"), F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("repeat"))
+    repeated = rows.selectExpr("key", "features as lent", f"explode(sequence(1, {repeats})) as repeat")
     lenders = number_shuffled(repeated, "key", seed, "place", ["repeat"]).select("repeat", "place", "lent")
     mixed = F.concat(
         F.slice("features", 1, F.col("position")),

@@ -1,4 +1,4 @@
-"""Splitting tree nodes of any size with Spark aggregations, one level of all trees at a time.
+"""Choosing the splits of tree nodes of any size in Spark, one level of many trees at a time.
 
 Nodes are numbered like a heap: the root is 1, and the children of n are 2n and 2n + 1.
 """
@@ -23,38 +23,38 @@ class TreeLimits:
     l2: float = 0.0
 
 
-def best_splits(rows: DataFrame, node: Sequence[str], features: Sequence[int], limits: TreeLimits) -> DataFrame:
-    """Find each node's least-squares split among rows of (features, response, weight).
+def best_splits(tallies: DataFrame, node: Sequence[str], min_leaf_rows: Column, l2: Column) -> DataFrame:
+    """Find each node's least-squares split.
 
-    Gives the node's value, the split's feature and threshold, and its sides' left_value and
-    right_value; these four are null if no split helps. Features have few distinct values, so each
-    task reduces its rows to a small histogram per node before anything is shuffled.
+    ``tallies`` says, in any number of pieces, how many of a node's rows (size) with what sum of
+    responses (total) have the value ``threshold`` in a ``feature``. Features have few distinct
+    values, so the pieces add up to a small histogram per node before they are shuffled.
+
+    The result has the node's value, and the split's feature, threshold, left_value and right_value,
+    which are null if no split helps.
     """
-    histograms = (
-        rows.select(*node, "weight", "response", F.posexplode("features").alias("feature", "threshold"))
-        .where(F.col("feature").isin(*features) & (F.col("weight") > 0))
-        .groupBy(*node, "feature", "threshold")
-        .agg(F.sum("weight").alias("size"), F.sum(F.col("weight") * F.col("response")).alias("total"))
+    histograms = tallies.groupBy(*node, "feature", "threshold").agg(
+        F.sum("size").alias("size"), F.sum("total").alias("total")
     )
     whole = Window.partitionBy(*node, "feature")
-    left = whole.orderBy("threshold")
-    sides = histograms.withColumns(
-        {f"{side}_{sum_}": F.sum(sum_).over(rows_in) for side, rows_in in (("left", left), ("node", whole)) for sum_ in ("size", "total")}
-    ).withColumns({f"right_{sum_}": F.col(f"node_{sum_}") - F.col(f"left_{sum_}") for sum_ in ("size", "total")})
+    sides = {}
+    for measure in ("size", "total"):
+        in_node, on_left = F.sum(measure).over(whole), F.sum(measure).over(whole.orderBy("threshold"))
+        sides |= {f"node_{measure}": in_node, f"left_{measure}": on_left, f"right_{measure}": in_node - on_left}
 
     def value(side: str) -> Column:
-        return F.try_divide(f"{side}_total", F.col(f"{side}_size") + limits.l2)
+        return F.try_divide(f"{side}_total", F.col(f"{side}_size") + l2)
 
     def score(side: str) -> Column:
         return value(side) * F.col(f"{side}_total")
 
     merit = score("left") + score("right")
-    allowed = (F.least("left_size", "right_size") >= limits.min_leaf_rows) & (merit > score("node") * MIN_IMPROVEMENT)
+    allowed = (F.least("left_size", "right_size") >= min_leaf_rows) & (merit > score("node") * MIN_IMPROVEMENT)
     split = F.struct("feature", "threshold", value("left").alias("left_value"), value("right").alias("right_value"))
     best = F.min_by(split, F.when(allowed, F.struct(-merit, "feature", "threshold")))
-    return sides.groupBy(*node).agg(F.max(value("node")).alias("value"), best.alias("split")).select(*node, "value", "split.*")
-
-
-def child_node() -> Column:
-    """The child that a row, joined with its node's split, moves to; null if the node is not split."""
-    return 2 * F.col("node") + (F.get("features", "feature") > F.col("threshold")).cast("int")
+    return (
+        histograms.withColumns(sides)
+        .groupBy(*node)
+        .agg(F.max(value("node")).alias("value"), best.alias("split"))
+        .select(*node, "value", "split.*")
+    )

@@ -1,0 +1,171 @@
+"""What the trees so far leave unexplained, for several boosting fits on the same rows.
+
+``PartitionedResiduals`` leaves the rows spread over the cluster, and grows one level of every fit's
+next tree with each Spark aggregation. ``BlockResiduals`` does the same work for rows that fit one
+task. Both give the same trees.
+"""
+
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from openbell.learning.examples import as_arrays, as_matrix
+from openbell.learning.nodes import ROOT, TreeLimits, best_splits
+from openbell.learning.samples import BINS
+from openbell.learning.trees import BinnedRows, Tree, histograms
+from openbell.sources.scratch import checkpoint
+
+# Each row holds a fixed ticket below this prime. Multiplying all tickets by a random factor draws a
+# new sample that does not depend on where the rows are.
+PRIME = 2**31 - 1
+
+_TREES_PER_CHECKPOINT = 10
+_TALLIES = "fit_no bigint, node bigint, feature bigint, threshold float, size double, total double"
+
+# The training RMSE, and the validation RMSE and MAE, which are NaN without validation rows.
+Errors = tuple[float, float, float]
+
+
+def ticket() -> Column:
+    """A row's ticket in the draws of all trees."""
+    return F.pmod(F.xxhash64("key"), F.lit(PRIME))
+
+
+@dataclass(frozen=True)
+class Draw:
+    """The rows and features that one tree learns from, and the step to which its responses are rounded."""
+
+    factor: int
+    row_share: float
+    features: np.ndarray
+    step: float
+    limits: TreeLimits
+
+    def sample(self, training: np.ndarray, tickets: np.ndarray) -> np.ndarray:
+        """The indexes of the drawn rows."""
+        return np.flatnonzero(training & (tickets * self.factor % PRIME < self.row_share * PRIME))
+
+    def response(self, residuals: np.ndarray) -> np.ndarray:
+        """What the tree is fitted to."""
+        return np.rint(residuals / self.step) * self.step
+
+
+class BlockResiduals:
+    """The residuals of rows that one task holds."""
+
+    def __init__(self, rows: pa.Table, edges: np.ndarray, n_fits: int):
+        rows = rows.sort_by("key")
+        self._features = as_matrix(rows["features"], len(edges))
+        self._binned = BinnedRows(self._features, edges)
+        self._training, self._tickets, target = (np.asarray(rows[name]) for name in ("training", "ticket", "target"))
+        self.base = float(target[self._training].mean())
+        self._residuals = np.tile(target - self.base, (n_fits, 1))
+
+    def grow(self, draws: Mapping[int, Draw]) -> dict[int, Tree]:
+        """Fit the next tree of each of some fits."""
+        trees = {}
+        for no, draw in draws.items():
+            sample = draw.sample(self._training, self._tickets)
+            trees[no] = self._binned.grow(sample, draw.response(self._residuals[no]), draw.features, draw.limits)
+        return trees
+
+    def subtract(self, trees: Mapping[int, Tree]) -> dict[int, Errors]:
+        """Take a tree's predictions off the residuals of each of some fits, and measure what is left."""
+        errors = {}
+        for no, tree in trees.items():
+            self._residuals[no] -= tree.predict(self._features)
+            own, held = self._residuals[no][self._training], self._residuals[no][~self._training]
+            n_held = len(held) or math.nan
+            errors[no] = math.sqrt(own @ own / len(own)), math.sqrt(held @ held / n_held), np.abs(held).sum() / n_held
+        return errors
+
+
+class PartitionedResiduals:
+    """The residuals of rows that are spread over the cluster, as an array column with one entry per fit."""
+
+    def __init__(self, rows: DataFrame, edges: np.ndarray, n_fits: int):
+        self.base = rows.where("training").agg(F.avg("target")).first()[0]
+        residuals = F.array_repeat(F.col("target") - self.base, n_fits)
+        self._rows = rows.select("training", "ticket", "features", residuals.alias("residuals"))
+        self._edges, self._n_fits, self._n_updates = edges, n_fits, 0
+
+    def grow(self, draws: Mapping[int, Draw]) -> dict[int, Tree]:
+        """Fit the next tree of each of some fits. Only the chosen splits are fetched, 2^depth per tree at most."""
+        limits = [draws[no].limits if no in draws else TreeLimits(0, 0) for no in range(self._n_fits)]
+        min_leaf_rows = F.lit([limit.min_leaf_rows for limit in limits])[F.col("fit_no")]
+        l2 = F.lit([limit.l2 for limit in limits])[F.col("fit_no")]
+        nodes = {no: {ROOT: (0, math.inf, 0.0)} for no in draws}
+
+        for depth in range(max(limit.max_depth for limit in limits)):
+            growing = {no: draws[no] for no in draws if depth < limits[no].max_depth and max(nodes[no]) >= 2**depth}
+            if not growing:
+                break
+            tallies = self._tally(growing, {no: Tree.from_nodes(nodes[no]) for no in growing})
+            for found in best_splits(tallies, ["fit_no", "node"], min_leaf_rows, l2).collect():
+                tree = nodes[found.fit_no]
+                tree[found.node] = (0, math.inf, found.value)
+                if found.feature is not None:
+                    tree[found.node] = (found.feature, found.threshold, found.value)
+                    tree[2 * found.node] = (0, math.inf, found.left_value)
+                    tree[2 * found.node + 1] = (0, math.inf, found.right_value)
+        return {no: Tree.from_nodes(nodes[no]) for no in draws}
+
+    def _tally(self, draws: Mapping[int, Draw], trees: Mapping[int, Tree]) -> DataFrame:
+        """Per partition, the histograms of the deepest nodes of each fit's unfinished tree."""
+        edges, n_fits = self._edges, self._n_fits
+        first_open = {no: tree.node.searchsorted(2**tree.depth) for no, tree in trees.items()}
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = {}
+            for batch in batches:
+                features, residuals = as_matrix(batch["features"], len(edges)), as_matrix(batch["residuals"], n_fits)
+                binned = BinnedRows(features, edges)
+                for no, draw in draws.items():
+                    slots = trees[no].leaves(features) - first_open[no]
+                    rows = draw.sample(slots >= 0, np.asarray(batch["ticket"]))
+                    cells, response = binned.cells(rows, draw.features), draw.response(residuals[rows, no])
+                    n_open = len(trees[no].node) - first_open[no]
+                    sums[no] = sums.get(no, 0) + histograms(cells, response, slots[rows], n_open)
+            for no, (sizes, totals) in sums.items():
+                slot, cell = sizes.nonzero()
+                node, feature = trees[no].node[first_open[no] + slot], draws[no].features[cell // BINS]
+                place = {"fit_no": np.full(len(node), no), "node": node, "feature": feature}
+                counted = {"threshold": edges[feature, cell % BINS], "size": sizes[slot, cell]}
+                yield pa.record_batch(place | counted | {"total": totals[slot, cell]})
+
+        return self._rows.where("training").mapInArrow(tally, _TALLIES)
+
+    def subtract(self, trees: Mapping[int, Tree]) -> dict[int, Errors]:
+        """Take a tree's predictions off the residuals of each of some fits, and measure what is left.
+
+        The rows are cached, and checkpointed every few trees, so a lost executor costs only those.
+        """
+        n_features, n_fits = len(self._edges), self._n_fits
+
+        @F.arrow_udf("array<double>")
+        def remaining(features: pa.Array, residuals: pa.Array) -> pa.Array:
+            left = as_matrix(residuals, n_fits).copy()
+            for no, tree in trees.items():
+                left[:, no] -= tree.predict(as_matrix(features, n_features))
+            return as_arrays(left)
+
+        before, updated = self._rows, self._rows.withColumn("residuals", remaining("features", "residuals"))
+        self._n_updates += 1
+        self._rows = updated.persist() if self._n_updates % _TREES_PER_CHECKPOINT else checkpoint(updated)
+        per_fit = self._rows.select("training", F.posexplode("residuals").alias("fit_no", "error")).groupBy("fit_no")
+        measured = per_fit.agg(
+            F.expr("sqrt(avg(error * error) filter (where training))"),
+            F.expr("coalesce(sqrt(avg(error * error) filter (where not training)), double('NaN'))"),
+            F.expr("coalesce(avg(abs(error)) filter (where not training), double('NaN'))"),
+        ).collect()
+        before.unpersist()
+        return {no: tuple(errors) for no, *errors in measured if no in trees}
+
+    def close(self) -> None:
+        """Free the cached rows."""
+        self._rows.unpersist()

@@ -22,11 +22,19 @@ _SAMPLE_ROWS = "split_no bigint, training boolean, key bigint, features array<fl
 
 @dataclass(frozen=True)
 class Samples:
-    """Each split's rows, as (split_no, training, key, features, target), and how many it has."""
+    """All splits' rows as (split_no, training, key, features, target), with their sizes and bin edges.
+
+    ``edges`` is indexed by split, feature and bin; a feature with few values repeats its last edge.
+    """
 
     rows: DataFrame
-    n_features: int
     sizes: Sequence[int]
+    edges: np.ndarray
+
+    @property
+    def n_features(self) -> int:
+        """The length of each row's features."""
+        return self.edges.shape[1]
 
 
 def max_rows_per_task(spark: SparkSession) -> int:
@@ -61,10 +69,10 @@ def prepare_samples(examples: DataFrame, n_features: int, splits: Sequence[Split
 
     rows = checkpoint(examples.mapInArrow(coarsen, _SAMPLE_ROWS))
     sizes = dict(rows.groupBy("split_no").count().collect())
-    return Samples(rows, n_features, [sizes.get(no, 0) for no in range(len(splits))])
+    return Samples(rows, [sizes.get(no, 0) for no in range(len(splits))], edges)
 
 
-def _bin_edges(examples: DataFrame, n_features: int, splits: Sequence[Split]) -> list[list[np.ndarray]]:
+def _bin_edges(examples: DataFrame, n_features: int, splits: Sequence[Split]) -> np.ndarray:
     """Per split and feature: the least value, and those at which the running count passes a quantile."""
     counts = {f"n{no}": F.count_if(F.col("part").isin(*split.training)) for no, split in enumerate(splits)}
     values = (
@@ -87,7 +95,7 @@ def _bin_edges(examples: DataFrame, n_features: int, splits: Sequence[Split]) ->
         .groupBy("split_no", "feature")
         .agg(F.sort_array(F.collect_list("value")))
     )
-    edges = [[np.zeros(1, np.float32)] * n_features for _ in splits]
+    edges = np.zeros((len(splits), n_features, BINS), np.float32)
     for split_no, feature, cuts in found.collect():
-        edges[split_no][feature] = np.array(cuts, np.float32)
+        edges[split_no, feature] = np.pad(cuts, (0, BINS - len(cuts)), "edge")
     return edges

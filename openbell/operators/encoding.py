@@ -35,8 +35,12 @@ def target_encoder(known: DataFrame, categories: Sequence[str], target: str) ->
     gets the overall mean.
     """
     codes = {category: f"{category}_encoded" for category in categories}
-    means = [partial(lookup, known.groupBy(name).agg(F.avg(target).alias(code)), [name]) for name, code in codes.items()]
-    (overall,), *lookups = run_together(known.sparkSession, known.agg(F.avg(target)).first, *means)
+
+    def means(category: str) -> Step:
+        return lookup(known.groupBy(category).agg(F.avg(target).alias(codes[category])), [category])
+
+    per_category = [partial(means, category) for category in categories]
+    (overall,), *lookups = run_together(known.sparkSession, known.agg(F.avg(target)).first, *per_category)
     defaulted = {code: F.coalesce(code, F.lit(overall)) for code in codes.values()}
     return lambda rows: reduce(DataFrame.transform, lookups, rows).withColumns(defaulted)
 

@@ -31,9 +31,13 @@ def running_totals(rows: DataFrame, order: Sequence[str], weights: Sequence[str]
     slices = ranges.groupBy(*by, "_range", "_slice").agg(*[F.sum(weight).alias(weight) for weight in weights])
     across = _sums(weights, Window.partitionBy(*by), ["_range"])
     shifts = slices.select("_slice", *[total.alias(name) for name, total in across.items()])
-    inside = Window.partitionBy("_slice").orderBy(*order)
-    shifted = {f"{weight}_before": F.col(f"{weight}_before") + _sum_before(weight, inside) for weight in weights}
-    return ranges.join(broadcast_if_small(shifts), "_slice").withColumns(shifted).drop("_range", "_slice")
+    inside = Window.partitionBy("_range", *by).orderBy(*order)
+    return (
+        ranges.join(broadcast_if_small(shifts), "_slice")
+        .repartitionById(ranges.rdd.getNumPartitions(), F.col("_range"))
+        .withColumns({f"{name}_before": F.col(f"{name}_before") + _sum_before(name, inside) for name in weights})
+        .drop("_range", "_slice")
+    )
 
 
 def _sum_before(weight: str, ordered: WindowSpec) -> Column:

@@ -57,7 +57,8 @@ class Vocabulary:
                 places = pc.index_in(terms.spellings, spellings).fill_null(-1).to_numpy()[terms.word_nos]
                 text_nos.append(terms.text_nos[places >= 0])
                 term_nos.append(places[places >= 0])
-            held, counts = Words(words.n_texts, spellings, np.concatenate(text_nos), np.concatenate(term_nos)).distinct()
+            known = Words(words.n_texts, spellings, np.concatenate(text_nos), np.concatenate(term_nos))
+            held, counts = known.distinct()
             raw = (1 + np.log(counts)) * idf[held.word_nos]
             lengths = np.sqrt(np.bincount(held.text_nos, raw * raw))
             entries = {"term_no": held.word_nos, "term_count": counts, "weight": raw / lengths[held.text_nos]}

@@ -39,7 +39,8 @@ def distance_from_group(documents: DataFrame, key: str, group: str) -> DataFrame
     centres = (
         entries.groupBy("term_no", group)
         .agg(F.sum("weight").alias("total"), F.count("*").alias("docs"))
-        .select("term_no", group, F.try_divide("total", length).alias("centre"), F.max("docs").over(whole).alias("docs"))
+        .withColumns({"centre": F.try_divide("total", length), "docs": F.max("docs").over(whole)})
+        .drop("total")
     )
     cosine = F.sum(F.col("weight") * F.col("centre"))
     return (
@@ -86,4 +87,5 @@ def distance_from_past(documents: DataFrame, key: str, group: str, date: str) ->
         )
     )
     distance = F.when(F.col("earlier_docs") > 0, _distance(F.try_divide("product", "past_length")))
-    return lookup_join(products, days, [group, date]).select(key, group, date, "earlier_docs", distance.alias("distance"))
+    scored = lookup_join(products, days, [group, date])
+    return scored.select(key, group, date, "earlier_docs", distance.alias("distance"))

@@ -62,7 +62,8 @@ def cleaner(complete: DataFrame, columns: Collection[str] = CLEAN.keys()) -> Ste
 def clean(deals: DataFrame, tables: RawTables) -> DataFrame:
     """Clean the master table, and add the exchange's one-hot encoding as exchange_indicators."""
     complete = complete_deals(deals, tables)
-    return complete.transform(cleaner(complete)).select(*CLEAN, exchange_indicators(complete).alias("exchange_indicators"))
+    indicators = exchange_indicators(complete).alias("exchange_indicators")
+    return complete.transform(cleaner(complete)).select(*CLEAN, indicators)
 
 
 def exchange_indicators(listings: DataFrame) -> Column:

@@ -1,6 +1,6 @@
 """From a listing's ticker to its issuer, its last registration, and that document's text and sections."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openbell.functions.dates import parse_iso_date
@@ -81,7 +81,8 @@ def latest_registrations(
         F.lit("/"),
         "primary_doc",
     )
-    chosen = with_issuer.transform(as_of_lookup(with_issuer, one_per_day, "ipo_date", "filing_date", ["cik"], same_day=False))
+    last_filed = as_of_lookup(with_issuer, one_per_day, "ipo_date", "filing_date", ["cik"], same_day=False)
+    chosen = with_issuer.transform(last_filed)
     return chosen.select("listing_id", "ticker", "ipo_date", "cik", *_INDEX_ARRAYS.values(), url.alias("url"))
 
 

@@ -264,7 +264,7 @@ def rank_correlations(features: DataFrame) -> DataFrame:
     points = checkpoint(rounded.unpivot([RETURN], RANK_CORRELATED, "feature", "x").dropna())
     rho = F.when(F.col("n") >= MIN_CORRELATED_ROWS, F.col("spearman_rho"))
     tail = p_value(distributions.two_sided_correlation_tail, rho, F.col("n"))
-    tested = spearman(points, "x", RETURN, ["feature"]).select("feature", "n", rho.alias("spearman_rho"), tail.alias("p_value"))
+    tested = spearman(points, "x", RETURN, ["feature"]).withColumns({"spearman_rho": rho, "p_value": tail})
     return for_every_label(tested, "feature", RANK_CORRELATED, counts=["n"])
 
 

@@ -51,7 +51,8 @@ def refresh(stored: DataFrame, calendar: DataFrame) -> DataFrame:
 
     A scraped value replaces the stored one, but a gap in the scrape erases nothing.
     """
-    dated = calendar.dropna(subset=["ipo_date"]).withColumns({"_spelling": F.col("ticker"), "ticker": F.upper("ticker")})
+    respelled = {"_spelling": F.col("ticker"), "ticker": F.upper("ticker")}
+    dated = calendar.dropna(subset=["ipo_date"]).withColumns(respelled)
     values = [name for name in CALENDAR if name not in DEAL_KEY]
     new = first_per_key(dated, DEAL_KEY, ["_spelling"]).select(*DEAL_KEY, F.struct(*values).alias("_new"))
     old = stored.select(*DEAL_KEY, "listing_id", "filing_date", F.struct(*values).alias("_old"))

@@ -23,6 +23,7 @@ from openbell.learning.samples import Samples, prepare_samples
 from openbell.operators.quantiles import column_quantiles
 from openbell.plans.cleaning import TARGET
 from openbell.sources.literals import for_every_label, literal_table
+from openbell.sources.schemas import Schema
 from openbell.sources.scratch import checkpoint, stage
 
 TEST_FROM = date(2024, 1, 1)
@@ -72,7 +73,8 @@ def period(date_column: str = "ipo_date", test_from: date = TEST_FROM) -> Column
 def select_features(table: DataFrame, target: str = TARGET) -> list[str]:
     """The numeric columns that a model may use."""
     numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-    return [name for name in numeric if name not in (*NOT_FEATURES, target) and not name.startswith(NOT_FEATURE_PREFIXES)]
+    excluded = (*NOT_FEATURES, target)
+    return [name for name in numeric if name not in excluded and not name.startswith(NOT_FEATURE_PREFIXES)]
 
 
 def time_folds(rows: DataFrame, date_column: str = "ipo_date") -> DataFrame:
@@ -83,7 +85,9 @@ def time_folds(rows: DataFrame, date_column: str = "ipo_date") -> DataFrame:
 class Experiment:
     """A feature table set up for modelling. What several models share is computed once, on first use."""
 
-    def __init__(self, table: DataFrame, target: str = TARGET, date_column: str = "ipo_date", test_from: date = TEST_FROM):
+    def __init__(
+        self, table: DataFrame, target: str = TARGET, date_column: str = "ipo_date", test_from: date = TEST_FROM
+    ):
         self.spark = table.sparkSession
         self.date_column = date_column
         self.features = select_features(table, target)
@@ -139,9 +143,10 @@ class Experiment:
 
     def score(self, predicted: Column, rows: DataFrame | None = None) -> DataFrame:
         """The test rows' listing_id, date, actual, predicted and residual."""
-        return (self.test_rows() if rows is None else rows).select(
-            "listing_id", self.date_column, F.col("target").alias("actual"), predicted.cast("double").alias("predicted")
-        ).withColumn("residual", F.col("actual") - F.col("predicted"))
+        rows = self.test_rows() if rows is None else rows
+        scored = rows.withColumns({"actual": F.col("target"), "predicted": predicted.cast("double")})
+        residual = (F.col("actual") - F.col("predicted")).alias("residual")
+        return scored.select("listing_id", self.date_column, "actual", "predicted", residual)
 
 
 @dataclass(frozen=True)
@@ -156,7 +161,7 @@ class Fitted:
     search: DataFrame | None = None
 
 
-def _unfitted(experiment: Experiment, search: Mapping[str, str] | None = None) -> Fitted:
+def _unfitted(experiment: Experiment, search: Schema | None = None) -> Fitted:
     nothing = experiment.score(F.lit(None)).limit(0)
     return Fitted(None, nothing, literal_table(experiment.spark, [], search) if search else None)
 
@@ -185,18 +190,16 @@ def tune_ridge(experiment: Experiment) -> Fitted:
         return [score for score in scores if score is not None]
 
     if not (experiment.has_folds and fold_scores(RIDGE_ALPHAS[0])):
-        unfitted = _unfitted(experiment, _RIDGE_SEARCH)
-        return replace(unfitted, predictions=unfitted.predictions.withColumn("alpha", F.lit(None).cast("double")))
+        return _unfitted(experiment, _RIDGE_SEARCH)
     mean_r2 = {alpha: fmean(fold_scores(alpha)) for alpha in RIDGE_ALPHAS}
     best = max(RIDGE_ALPHAS, key=mean_r2.get)
     model = products.fit(_ALL_TRAINING.training, alpha=best)
     search = [(no, alpha, mean_r2[alpha], alpha == best) for no, alpha in enumerate(RIDGE_ALPHAS)]
-    predictions = experiment.score(model.prediction()).withColumn("alpha", F.lit(best))
-    return Fitted(model, predictions, literal_table(experiment.spark, search, _RIDGE_SEARCH))
+    return Fitted(model, experiment.score(model.prediction()), literal_table(experiment.spark, search, _RIDGE_SEARCH))
 
 
 def _search_table(
-    experiment: Experiment, schema: Mapping[str, str], cv_mae: Mapping[tuple, float], chosen: tuple, predictions: DataFrame
+    experiment: Experiment, schema: Schema, cv_mae: Mapping[tuple, float], chosen: tuple, predictions: DataFrame
 ) -> DataFrame:
     """List each setting with its cross-validated error, and the chosen one also with its test error."""
     test_mae = predictions.agg(F.avg(F.abs("residual"))).first()[0]
@@ -296,7 +299,7 @@ def learning_curve(experiment: Experiment, settings: Boosting = STANDARD_BOOSTIN
 
 def all_predictions(models: Mapping[str, Fitted]) -> DataFrame:
     """The test predictions of several models in one table, with the model's name first."""
-    named = [fitted.predictions.drop("alpha").select(F.lit(name).alias("model"), "*") for name, fitted in models.items()]
+    named = [fitted.predictions.select(F.lit(name).alias("model"), "*") for name, fitted in models.items()]
     return reduce(DataFrame.unionByName, named)
 
 
@@ -304,4 +307,4 @@ def compare(experiment: Experiment, models: Mapping[str, Fitted]) -> DataFrame:
     """One row per model with its errors on the test rows, ranked by the mean absolute error."""
     scores = for_every_label(metrics.evaluate(checkpoint(all_predictions(models)), ["model"]), "model", models)
     rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("mae"), "model"))
-    return scores.select("model", *experiment.size_columns(), "mae", "rmse", "r2", "spearman_rho", rank.alias("mae_rank"))
+    return scores.select("model", *experiment.size_columns(), *scores.columns[1:], rank.alias("mae_rank"))

@@ -77,7 +77,7 @@ def vocabulary(listings: DataFrame, files: DataFrame, stop_words: DataFrame) ->
 def with_vectors(listings: DataFrame, files: DataFrame, terms: Vocabulary) -> DataFrame:
     """The listings that have a full text, with its term vector. Texts become vectors before they are joined."""
     named = listings.withColumn("file_name", text_files.file_name(FULL_TEXT))
-    # Spark would judge the vectors by the compressed size of the texts, and might broadcast them.
+    # Spark would estimate the vectors from the compressed size of the texts, and might broadcast them.
     return terms.with_vectors(_full_texts(files), "body").join(named.hint("merge"), "file_name")
 
 
@@ -137,5 +137,6 @@ def tone_audit(stored: DataFrame, files: DataFrame, dictionary: DataFrame, toler
         stored.select("listing_id", "full_text_path", F.col("lm_negative_ratio").alias("stored_ratio"))
         .dropna(subset=["stored_ratio"])
         .join(fresh, "full_text_path", "left")
-        .select("listing_id", "full_text_path", "stored_ratio", "recomputed_ratio", "word_count", agrees.alias("agrees"))
+        .select("listing_id", "full_text_path", "stored_ratio", "recomputed_ratio", "word_count")
+        .withColumn("agrees", agrees)
     )

@@ -147,11 +147,11 @@ def hot_cold_sector_medians(features: DataFrame, n_sectors: int = 8) -> DataFram
 
 def extreme_listings(features: DataFrame, n_listings: int = 15) -> DataFrame:
     """The listings with the best and with the worst returns."""
+    listings = features.select("listing_id", "ticker", "company_name", "sector", RETURN).dropna(subset=[RETURN])
 
     def side(name: str, order: Column) -> DataFrame:
-        leading = features.dropna(subset=[RETURN]).orderBy(order, "listing_id").limit(n_listings)
-        place = _place(order, "listing_id").alias("place")
-        return leading.select(F.lit(name).alias("side"), place, "listing_id", "ticker", "company_name", "sector", RETURN)
+        leading = listings.orderBy(order, "listing_id").limit(n_listings)
+        return leading.select(F.lit(name).alias("side"), _place(order, "listing_id").alias("place"), "*")
 
     return side("top", F.desc(RETURN)).unionByName(side("bottom", F.asc(RETURN)))
 

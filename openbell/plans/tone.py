@@ -72,7 +72,8 @@ def text_scores(files: DataFrame, dictionary: DataFrame, fog_for: Column | None
     ``fog_for`` picks the files whose readability is worth measuring; by default all are.
     """
     prose = F.col("body") if fog_for is None else F.when(fog_for, F.col("body"))
-    counted = files.select("file_name", "body", F.length("body").alias("n_chars"), sentence_count(prose).alias("n_sentences"))
+    sizes = {"n_chars": F.length("body"), "n_sentences": sentence_count(prose)}
+    counted = files.select("file_name", "body").withColumns(sizes)
     fog = gunning_fog(F.col("word_count"), F.col("n_sentences"), F.col("n_complex"))
     scored = category_ratios(counted, "body", lexicon(dictionary), CATEGORIES)
     return scored.select("file_name", "n_chars", *TONE, fog.alias("gunning_fog"))

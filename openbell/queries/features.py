@@ -59,7 +59,8 @@ def market_features_at_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market state on each listing's day, or on the last trading day before it."""
     series = market.daily_series(RawTables(spark, data_dir)["index_closes"])
     listings = feature_columns(spark, data_dir, "listing_id", "ipo_date")
-    return listings.transform(market.market_state(listings, series)).select(*listings.columns, "market_date", *MARKET_FEATURES)
+    with_state = listings.transform(market.market_state(listings, series))
+    return with_state.select(*listings.columns, "market_date", *MARKET_FEATURES)
 
 
 def hot_market_flags(spark: SparkSession, data_dir: str) -> DataFrame:

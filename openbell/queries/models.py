@@ -44,8 +44,9 @@ def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned ridge model's predictions for the test period."""
-    predictions = models.tune_ridge(_experiment(spark, data_dir)).predictions
-    return predictions.select("listing_id", "ipo_date", "alpha", "actual", "predicted", "residual")
+    ridge = models.tune_ridge(_experiment(spark, data_dir))
+    alpha = ridge.search.where("chosen").select("alpha").scalar().alias("alpha")
+    return ridge.predictions.select("listing_id", "ipo_date", alpha, "actual", "predicted", "residual")
 
 
 def random_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH chosen AS (
 ),
 fragments AS (
     SELECT page_id, 0 AS row_no,
-           regexp_extract_all(regexp_extract(markup, '(?is)<thead.*?</thead>'), '(?is)<th\b[^>]*>(.*?)</th>', 1) AS cells
+           regexp_extract_all(regexp_extract(markup, '(?is)<thead.*?</thead>'),
+                              '(?is)<th\b[^>]*>(.*?)</th>', 1) AS cells
     FROM chosen
     UNION ALL
     SELECT page_id, place - 1, regexp_extract_all(tr, '(?is)<td\b[^>]*>(.*?)</td>', 1)

@@ -9,7 +9,8 @@ WITH untagged AS (
 ),
 decoded AS (
     SELECT url,
-           array_to_string([coalesce(characters[x], x) FOR x IN regexp_extract_all(body, '&#?\w+;|[^&]+|&')], '') AS body
+           array_to_string([coalesce(characters[x], x) FOR x IN regexp_extract_all(body, '&#?\w+;|[^&]+|&')], '')
+               AS body
     FROM untagged
 )
 SELECT url,

@@ -14,14 +14,16 @@ WITH matched AS (
 ),
 located AS (
     SELECT *,
-           [list_sum([length(piece) FOR piece IN gaps[:k] || headings[:k]]) FOR k IN range(1, len(headings) + 1)] AS ends,
+           [list_sum([length(piece) FOR piece IN gaps[:k] || headings[:k]]) FOR k IN range(1, len(headings) + 1)]
+               AS ends,
            coalesce([ends[k] FOR k IN range(1, len(ends) + 1) IF ends[k] - length(headings[k]) > 10000][1], ends[-1])
                ::BIGINT AS opening
     FROM matched
 ),
 cut AS (
     SELECT url, section,
-           substr(plain_text, opening + 1, 1000 + length(regexp_split_to_array(substr(spaced, opening + 1001), ending)[1]))
+           substr(plain_text, opening + 1,
+                  1000 + length(regexp_split_to_array(substr(spaced, opening + 1001), ending)[1]))
                .regexp_replace('^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS body
     FROM located
 )

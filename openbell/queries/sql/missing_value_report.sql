@@ -5,7 +5,8 @@ WITH described AS (
     FROM (DESCRIBE listings)
 ),
 counted AS (
-    UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (offer_price, shares_offered, offer_size_m, first_day_return_pct))),
+    UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (offer_price, shares_offered, offer_size_m,
+                                                        first_day_return_pct))),
                     count(*) - count(nullif(COLUMNS('offer|_pct')::VARCHAR, 'nan'))
              FROM listings)
     ON COLUMNS(*) INTO NAME column_name VALUE n_missing

@@ -8,7 +8,6 @@ WITH strongest AS (
     UNION ALL
     SELECT 'underpricing', 0
 )
-SELECT feature_a, feature_b, a.place AS rank_a, b.place AS rank_b, correlation
-FROM column_correlations
-JOIN strongest a ON a.feature = feature_a
-JOIN strongest b ON b.feature = feature_b
+SELECT a.feature AS feature_a, b.feature AS feature_b, a.place AS rank_a, b.place AS rank_b, correlation
+FROM (SELECT s AS a, unnest((SELECT list(t) FROM strongest t)) AS b FROM strongest s)
+LEFT JOIN column_correlations c ON c.feature_a = a.feature AND c.feature_b = b.feature

@@ -78,7 +78,8 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     Columns are found by header, ignoring order, case and underscores. An absent column and a value
     that does not fit its type become null; an absent ``listing_id`` follows the order of the lines.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    # Only documents may span lines, because allowing it keeps Spark from splitting a large file.
+    text = spark.read.csv(path, header=True, escape='"', multiLine="html" in schema or "body" in schema)
     headers = {_header_key(header): header for header in text.columns}
 
     def column(name: str, sql_type: str) -> Column:

@@ -6,6 +6,7 @@ Everything goes to the shared folder named by ``spark.checkpoint.dir``.
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="openbell-")
-        if not in_use:
+        if not in_use or urlsplit(folder).path.strip("./") not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -5,6 +5,7 @@ Readers see the earlier contents until then, and a job may read the very table t
 Nothing is deleted here; ``superseded_folders`` tells a retention job what it may remove.
 """
 
+import posixpath
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,8 +126,10 @@ class PartitionedTable(_VersionedFolder):
     def superseded_folders(self) -> list[str]:
         """List the folders that new readers will never use."""
         written = self._partition_folders()
-        current = dict(written)
-        return [folder for name, folder in written if folder != current[name]]
+        current = set(dict(written).values())
+        in_use = {posixpath.dirname(folder) for folder in current}
+        stale = [folder for _, folder in written if folder not in current and posixpath.dirname(folder) in in_use]
+        return stale + [version for version in self._versions()[:-1] if version not in in_use]
 
     def _partition_folders(self) -> list[tuple[str, str]]:
         """Pair every completely written partition's name with its folder, oldest first."""

@@ -22,7 +22,7 @@ def _maintained(workspace: Workspace, name: str, schema: Schema) -> PartitionedT
 
 
 def _run(writer: DataStreamWriter, table: PartitionedTable | StoredTable) -> DataFrame:
-    writer.option("checkpointLocation", f"{table.path}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{table.path}/_checkpoint").awaitTermination()
     return table.read() if table.exists() else literal_table(table.spark, [], table.schema)
 
 

@@ -74,7 +74,8 @@ def test_plain_text(spark):
 def test_long_texts_do_not_overflow_the_pattern_matcher(spark):
     page = "<p " + 'a="b" ' * 50_000 + ">x<!--" + "-" * 500_000 + "--><script>" + "<" * 500_000 + "</script>y"
     assert applied(spark, markup.plain_text, [page]) == ["x y"]
-    assert applied(spark, lambda html: markup.data_table(html, "main"), [f"{page}<table>{'z' * 500_000}"]) == ["z" * 500_000]
+    unclosed = "z" * 500_000
+    assert applied(spark, lambda html: markup.data_table(html, "main"), [f"{page}<table>{unclosed}"]) == [unclosed]
 
 
 def test_the_data_table_is_found_by_id_or_comes_first(spark):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from openbell.plans import calendar, features, filings, market, master, prices, prospectuses, quality, sectors
+from openbell.sources.literals import literal_table
 from tests.support import by_key, configured, moment, raw, table
 
 DAY = date(2021, 3, 5)
@@ -176,7 +177,8 @@ def test_price_metrics(spark):
         ("EARLY", after(-3), 5.0, moment(1)),
         ("NONE", after(-4), 5.0, moment(1)),
     ]
-    listed = deals(spark, {"ticker": "GAPS"}, {"ticker": "ZERO", "offer_price": 0.0}, {"ticker": "EARLY"}, {"ticker": "NONE"})
+    offers = {"GAPS": 10.0, "ZERO": 0.0, "EARLY": 10.0, "NONE": 10.0, "UNPRICED": None}
+    listed = deals(spark, *[{"ticker": ticker, "offer_price": offer} for ticker, offer in offers.items()])
     found = prices.price_metrics(listed, raw(spark, "price_bars", bars))
     assert by_key(found, "ticker", *list(prices.PRICE_METRICS)[3:]) == {
         "GAPS": (12.0, 0.2, 0.5, None, "ok"),
@@ -189,7 +191,7 @@ def test_price_metrics(spark):
 def test_a_gap_in_the_index_empties_every_window_that_holds_it(spark):
     closes = [1.0, 2.0, 8.0, None, 3.0, 0.0, 1.0, 1.0, 1.0]
     rows = [(after(2 * no), None, close) for no, close in enumerate(closes)]
-    found = market.rolling_stats(table(spark, "trade_date date; vix_close double; nasdaq_close double", rows), lookback=2)
+    found = market.rolling_stats(literal_table(spark, rows, market.MARKET_SERIES), lookback=2)
     sums = [row["nasdaq_30d_return"] for row in found.orderBy("trade_date").collect()]
     assert sums == [None, None, pytest.approx(math.log(8)), None, None, None, None, None, 0.0]
 

@@ -26,7 +26,8 @@ def test_csv_keeps_every_value_but_the_empty_text(spark, tmp_path):
     schema = {"text": "string", "no": "int", "number": "double", "day": "date"}
     texts = ['a, "b"', "Crédit 📈", " padded\t", "two\nlines", "c\r\nd\re", "back\\", '\\"', "#x", "NULL", " ", None]
     numbers = [0.1 + 0.2, -1e-300, 1.7e308, math.inf, None]
-    rows = literal_table(spark, [(text, no, numbers[no % 5], date(2021, 3, 5)) for no, text in enumerate(texts)], schema)
+    values = [(text, no, numbers[no % 5], date(2021, 3, 5)) for no, text in enumerate(texts)]
+    rows = literal_table(spark, values, schema)
     stored = StoredTable(spark, str(tmp_path), schema, "csv")
     assert records(stored.replace(rows).orderBy("no")) == records(rows)
     assert stored.replace(rows.withColumn("text", F.lit(""))).dropna(subset=["text"]).count() == 0
@@ -106,7 +107,7 @@ def test_hand_kept_csv_files(spark, tmp_path):
 def test_both_dictionary_layouts(spark, tmp_path, text):
     (tmp_path / "tone_dictionary.csv").write_text(text)
     found = tone.lexicon(RawTables(spark, str(tmp_path))["tone_dictionary"])
-    assert by_key(found, "word", "category") == {"LOSS": "lm_negative", "MUST": "lm_modal_strong", "MAY": "lm_modal_weak"}
+    assert sorted(found.collect()) == [("lm_modal_strong", "MUST"), ("lm_modal_weak", "MAY"), ("lm_negative", "LOSS")]
 
 
 def test_intermediate_data_goes_to_the_configured_folder(spark):

@@ -45,7 +45,7 @@ def test_a_large_group_is_spread_over_tasks(spark):
         numbered = ranks.number_rows(spark.range(16_000), ["id"], "place")
         loads = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("place = id + 1"))).collect()
     assert sum(load for _, load in loads) == 16_000
-    assert max(load for _, load in loads) < 16_000 / 3
+    assert max(load for _, load in loads) < 16_000 / 10
 
 
 def test_shuffled_numbers_do_not_depend_on_the_layout(rows, sample):
@@ -76,7 +76,8 @@ def test_box_statistics(rows, sample, either_size):
     for group, x in sample.dropna().groupby("g").x:
         q1, median, q3 = x.quantile([0.25, 0.5, 0.75])
         inside = x[x.between(q1 - 1.5 * (q3 - q1) - 1e-9, q3 + 1.5 * (q3 - q1) + 1e-9)]
-        assert found.pop(group) == pytest.approx((len(x), q1, median, q3, min(inside), max(inside), len(x) - len(inside)))
+        expected = (len(x), q1, median, q3, min(inside), max(inside), len(x) - len(inside))
+        assert found.pop(group) == pytest.approx(expected)
     assert not found
 
 

@@ -41,8 +41,8 @@ def corpus():
     pieces = ["Risk", "risk.", "the", "of", "a", "42", "cash-flow", "é𝛼", "debt", "growth", "x_y"]
     bodies = [" ".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(30)] + ["debt of the risk"] * 10
     rows = [(no, draw.choice("aab"), date(2021, 1, draw.randint(1, 6)), body) for no, body in enumerate(bodies)]
-    rows += [(90, "lone", date(2021, 1, 1), "risk"), (91, "mute", date(2021, 1, 1), ""), (92, "mute", date(2021, 1, 2), "a")]
-    return rows
+    first, second = date(2021, 1, 1), date(2021, 1, 2)
+    return [*rows, (90, "lone", first, "risk"), (91, "mute", first, ""), (92, "mute", second, "a")]
 
 
 def dense_weights(corpus, max_terms):
