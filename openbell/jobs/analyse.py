@@ -62,7 +62,7 @@ def hypothesis_test_report(spark: SparkSession, data_dir: str, output_dir: str |
     workspace = Workspace(spark, data_dir, output_dir)
     features = stored_features(workspace)
     text_features = workspace.text_features.read_or_build(
-        lambda: workspace.text_features.replace(add_text_features(features, workspace.inputs()))
+        lambda: workspace.text_features.replace(add_text_features(features, workspace.inputs())), workspace.clean
     )
     results = hypotheses.run_all(features, text_features)
     report = hypotheses.format_report(results.collect())
@@ -111,6 +111,7 @@ def train_and_compare_models(
     results = {
         "comparison": comparison.scores,
         "predictions": models.all_predictions(comparison.fitted),
+        "monthly_drift": models.monthly_drift(models.all_predictions(comparison.fitted), date_column),
         "attributions": comparison.attributions,
         "leading_features": attribution.leading_features(comparison.attributions),
         "text_dependence": attribution.text_dependence(comparison.attributions),

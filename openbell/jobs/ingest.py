@@ -47,7 +47,7 @@ def merge_calendar_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     table = workspace.refreshed
     scraped = workspace.calendar.read_or_build(lambda: workspace.run(build_listing_calendar))
     if not table.exists():
-        table.replace(master.deals(workspace.raw["listings"]).withColumn("change", F.lit("unchanged")))
+        table.replace(master.deals(workspace.raw.or_empty("listings")).withColumn("change", F.lit("unchanged")))
     merged = table.replace(master.with_new_ids(stage(master.refresh(table.read(), scraped))))
     return merged.withColumn("listing_id", F.when(F.col("change") != "inserted", F.col("listing_id")))
 

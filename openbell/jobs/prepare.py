@@ -69,5 +69,5 @@ def build_text_feature_table(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stored_features(workspace: Workspace) -> DataFrame:
-    """Read the feature table, building it first if there is none."""
-    return workspace.features.read_or_build(lambda: workspace.run(build_feature_table))
+    """Read the feature table, building it first if there is none or the listings have been cleaned since."""
+    return workspace.features.read_or_build(lambda: workspace.run(build_feature_table), workspace.clean)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from openbell.operators.joins import broadcast_if_small
 from openbell.sources.schemas import RAW_TABLES
-from openbell.sources.scratch import stage
 from openbell.sources.store import PartitionedTable
 
 _FILES = RAW_TABLES["prospectus_files"]
@@ -16,10 +16,6 @@ class TextStore:
     def __init__(self, spark: SparkSession, path: str):
         self._added = PartitionedTable(spark, path, {**_FILES, "n_chars": "bigint", "generation": "int"})
 
-    def has_additions(self) -> bool:
-        """Tell whether any text has been added."""
-        return bool(self._added.partitions())
-
     def add(self, texts: DataFrame) -> DataFrame:
         """Store rows of file_name and body, hiding older texts of those names; return them with n_chars."""
         generation = len(self._added.partitions()) + 1
@@ -33,11 +29,11 @@ class TextStore:
     def on_top_of(self, original: DataFrame) -> DataFrame:
         """The original and the added texts together, the newest under each name.
 
-        Repeated names are found from the names alone. They are few, so the texts are not shuffled.
+        Repeated names are found from the names alone. While they are few, the texts are not shuffled.
         """
-        if not self.has_additions():
+        if not self._added.partitions():
             return original
         every = original.withColumn("generation", F.lit(0)).unionByName(self._added.read().drop("n_chars"))
         names = every.groupBy("file_name").agg(F.min("generation").alias("oldest"), F.max("generation").alias("newest"))
-        repeated = stage(names.where("oldest < newest"))
+        repeated = broadcast_if_small(names.where("oldest < newest").drop("oldest"))
         return every.join(repeated, "file_name", "left").where("newest is null or generation = newest").select(*_FILES)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from openbell.jobs.text_store import TextStore
 from openbell.plans.calendar import CALENDAR
 from openbell.plans.cleaning import CLEAN
 from openbell.plans.features import FEATURES
@@ -14,7 +15,6 @@ from openbell.sources.raw import RawTables
 from openbell.sources.schemas import LISTINGS, Schema
 from openbell.sources.scratch import new_folder
 from openbell.sources.store import StoredTable
-from openbell.sources.text_store import TextStore
 
 
 class Workspace:
@@ -50,6 +50,4 @@ class Workspace:
         tables = self.raw
         if self.refreshed.exists():
             tables = tables.substituting(listings=self.refreshed.read().select(*LISTINGS))
-        if self.texts.has_additions():
-            tables = tables.substituting(prospectus_files=self.texts.on_top_of(tables["prospectus_files"]))
-        return tables
+        return tables.substituting(prospectus_files=self.texts.on_top_of(tables.or_empty("prospectus_files")))

@@ -1,6 +1,5 @@
 """The feature table: cleaned listings with calendar, market, deal and prospectus features."""
 
-import logging
 from collections.abc import Callable, Collection, Sequence
 from functools import partial, reduce
 
@@ -15,13 +14,9 @@ from openbell.plans.calendar import DEAL_KEY
 from openbell.plans.market import MARKET_FEATURES
 from openbell.plans.prospectuses import GATED_SCORES, UNIQUENESS
 from openbell.session import run_together
-from openbell.sources.literals import literal_table
 from openbell.sources.raw import RawTables
-from openbell.sources.schemas import RAW_TABLES
 from openbell.sources.scratch import stage
 
-log = logging.getLogger(__name__)
-
 TOP_TIER_RANK = 8
 # Words in a lower-cased company name that mark a blank-check company.
 SPAC_NAME = r"acqui(?:sition|re)|blank\s+check|spac\b"
@@ -99,14 +94,6 @@ def fill_feature_gaps(features: DataFrame) -> DataFrame:
     return fill_with_group_medians(fill_with_medians(features, list(MARKET_FEATURES)), "underwriter_rank", ["sector"])
 
 
-def optional_input(tables: RawTables, name: str) -> DataFrame:
-    """Read an input that the features can do without; if it is missing, warn and use no rows."""
-    if name in tables:
-        return tables[name]
-    log.warning("Input %s is missing; the features that need it are null.", name)
-    return literal_table(tables.spark, [], RAW_TABLES[name])
-
-
 def _feature_groups(
     listings: DataFrame, tables: RawTables, columns: Collection[str], market_series: DataFrame | None = None
 ) -> list[Callable[[], Step]]:
@@ -115,7 +102,7 @@ def _feature_groups(
     def market_state() -> Step:
         if market_series is not None:
             return market.market_state(listings, market_series)
-        return market.market_state(listings, market.daily_series(optional_input(tables, "index_closes")))
+        return market.market_state(listings, market.daily_series(tables.or_empty("index_closes")))
 
     def gated_scores() -> Step:
         scores = prospectuses.file_scores(tables["prospectus_files"], tables["tone_dictionary"])
@@ -130,7 +117,7 @@ def _feature_groups(
         (MARKET_FEATURES, market_state),
         (["hot_market_dummy"], lambda: market.hot_market(listings)),
         (_LOG_SIZES, lambda: with_log_sizes),
-        (_RANK_FEATURES, lambda: underwriter_rank(optional_input(tables, "underwriter_ranks"))),
+        (_RANK_FEATURES, lambda: underwriter_rank(tables.or_empty("underwriter_ranks"))),
         (["is_spac"], lambda: with_spac_flag),
         (GATED_SCORES, gated_scores),
         ([UNIQUENESS], uniqueness),

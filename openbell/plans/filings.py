@@ -7,7 +7,7 @@ from openbell.functions.dates import parse_iso_date
 from openbell.functions.markup import is_json_object, parse_json_object, plain_text
 from openbell.functions.text import section
 from openbell.operators.dedup import first_per_key
-from openbell.operators.joins import as_of_lookup
+from openbell.operators.joins import as_of_lookup, lookup_join
 from openbell.sources.scratch import checkpoint
 
 CIK_DIGITS = 10
@@ -91,6 +91,14 @@ def latest_downloads(documents: DataFrame) -> DataFrame:
     return first_per_key(documents.where("http_status = 200 and html is not null"), ["url"], [F.desc("fetched_at")])
 
 
+def coverage(registrations: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Per listing year, how many listings get as far as an issuer, a registration and a downloaded document."""
+    downloaded = lookup_join(registrations, downloads.select("url", "fetched_at"), ["url"])
+    steps = {"n_listings": "*", "n_with_issuer": "cik", "n_with_filing": "filing_date", "n_downloaded": "fetched_at"}
+    years = downloaded.groupBy(F.year("ipo_date").alias("ipo_year"))
+    return years.agg(*[F.count(column).alias(name) for name, column in steps.items()])
+
+
 def plain_texts(downloads: DataFrame) -> DataFrame:
     """The readable text of each download: url, plain_text and n_chars."""
     texts = downloads.select("url", plain_text("html").alias("plain_text"))

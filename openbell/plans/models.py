@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from openbell.functions.distributions import f_tail, reported
 from openbell.learning import metrics
 from openbell.learning.boosting import Boosting, Fit, boost
 from openbell.learning.examples import Split, as_examples, expanding_splits, feature_array, with_time_folds
@@ -50,6 +51,9 @@ _FOLDS = expanding_splits(N_FOLDS)
 _ALL_TRAINING = Split(range(N_FOLDS + 1))
 _REFIT = len(_FOLDS)
 
+_COEFFICIENTS = {"model": "string", "feature": "string"} | dict.fromkeys(
+    ["weight", "standard_error", "t_statistic", "p_value"], "double"
+)
 _RIDGE_SEARCH = {"alpha_no": "int", "alpha": "double", "mean_r2": "double", "chosen": "boolean"}
 _SCORES = {"n_train": "bigint", "n_test": "bigint", "cv_mae": "double", "chosen": "boolean", "test_mae": "double"}
 _FOREST_SETTINGS = {"n_trees": "int", "max_depth": "int"}
@@ -181,6 +185,18 @@ def fit_least_squares(experiment: Experiment) -> dict[str, Fitted]:
     return {name: Fitted(model, experiment.score(model.prediction())) for name, model in models.items()}
 
 
+def coefficient_table(experiment: Experiment, least_squares: Mapping[str, Fitted]) -> DataFrame:
+    """Each weight with its standard error and two-sided t test, which are null for constant or dependent features."""
+    products, training, rows = experiment.products, _ALL_TRAINING.training, []
+    for name, model in ((name, fitted.model) for name, fitted in least_squares.items() if fitted.model):
+        errors, freedom = products.standard_errors(model, training), products.count(training) - model.rank
+        for feature, weight in model.weights.items():
+            t = weight / errors[feature] if errors.get(feature) else None
+            tail = None if t is None else reported(f_tail(t * t, 1, freedom))
+            rows.append((name, feature, weight, errors.get(feature), t, tail))
+    return literal_table(experiment.spark, rows, _COEFFICIENTS)
+
+
 def tune_ridge(experiment: Experiment) -> Fitted:
     """Choose the penalty with the best mean validation R2, and refit with it."""
     products = experiment.products
@@ -303,6 +319,12 @@ def all_predictions(models: Mapping[str, Fitted]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def monthly_drift(predictions: DataFrame, date_column: str = "ipo_date") -> DataFrame:
+    """Per model and test month in ``all_predictions``: the listings, their mean residual and the errors."""
+    months = predictions.groupBy("model", F.trunc(date_column, "month").alias("month_start"))
+    return months.agg(F.count("*").alias("n_listings"), F.avg("residual").alias("bias"), *metrics.error_measures())
+
+
 def compare(experiment: Experiment, models: Mapping[str, Fitted]) -> DataFrame:
     """One row per model with its errors on the test rows, ranked by the mean absolute error."""
     scores = for_every_label(metrics.evaluate(checkpoint(all_predictions(models)), ["model"]), "model", models)

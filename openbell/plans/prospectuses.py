@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openbell.operators import uniqueness
+from openbell.operators.joins import broadcast_if_small
 from openbell.operators.terms import Vocabulary, fit_vocabulary
 from openbell.plans import text_files, tone
 from openbell.plans.calendar import DEAL_KEY
@@ -69,9 +70,14 @@ def _full_texts(files: DataFrame) -> DataFrame:
 
 
 def vocabulary(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> Vocabulary:
-    """Fit the vocabulary on the corpus: the full text of every listing that has one."""
-    listed = listings.select(text_files.file_name(FULL_TEXT).alias("file_name"))
-    return fit_vocabulary(_full_texts(files).join(listed, "file_name", "left_semi"), "body", stop_words)
+    """Fit the vocabulary on the corpus: the full text of every listing that has one.
+
+    Far fewer texts lack a listing than have one. Leaving those out by name spares the texts a
+    shuffle long after the names of all listings have become too many to broadcast.
+    """
+    texts, listed = _full_texts(files), listings.select(text_files.file_name(FULL_TEXT).alias("file_name"))
+    unlisted = broadcast_if_small(texts.select("file_name").join(listed, "file_name", "left_anti"))
+    return fit_vocabulary(texts.join(unlisted, "file_name", "left_anti"), "body", stop_words)
 
 
 def with_vectors(listings: DataFrame, files: DataFrame, terms: Vocabulary) -> DataFrame:

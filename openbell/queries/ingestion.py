@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from openbell.operators.profiling import missing_values
-from openbell.plans import calendar, estimates, filings, master, prices, text_files
+from openbell.plans import aftermarket, calendar, estimates, filings, market, master, prices, text_files
 from openbell.sources.raw import RawTables
 
 
@@ -34,6 +34,12 @@ def latest_filing_before_listing(spark: SparkSession, data_dir: str) -> DataFram
     return filings.latest_registrations(deals, issuers, entries)
 
 
+def filing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, where listings are lost on the way from ticker to downloaded prospectus."""
+    downloads = filings.latest_downloads(RawTables(spark, data_dir)["filing_documents"])
+    return filings.coverage(latest_filing_before_listing(spark, data_dir), downloads)
+
+
 def filing_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded prospectus as plain text."""
     return filings.plain_texts(filings.latest_downloads(RawTables(spark, data_dir)["filing_documents"]))
@@ -57,6 +63,12 @@ def listing_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.select(*prices.LISTING_KEY, "trade_date", "day_offset", "close_price")
 
 
+def aftermarket_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of the return beyond the composite index's, for each day after listing."""
+    series = market.daily_series(RawTables(spark, data_dir)["index_closes"])
+    return aftermarket.excess_return_curve(listing_price_windows(spark, data_dir), series)
+
+
 def reconcile_first_day_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar's quoted return beside the one from the bars, with the better of the two."""
     tables = RawTables(spark, data_dir)

@@ -37,6 +37,17 @@ def ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.all_predictions(models.fit_least_squares(_experiment(spark, data_dir)))
 
 
+def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of both least-squares models, with standard errors and p-values."""
+    experiment = _experiment(spark, data_dir)
+    return models.coefficient_table(experiment, models.fit_least_squares(experiment))
+
+
+def ols_residual_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bias and errors of both least-squares models in each month of the test period."""
+    return models.monthly_drift(ols_predictions(spark, data_dir))
+
+
 def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated R2 of fifty ridge penalties, and which is chosen."""
     return models.tune_ridge(_experiment(spark, data_dir)).search

@@ -20,6 +20,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names directly inside a folder; a missing folder has none."""
     system, location = _locate(spark, folder)

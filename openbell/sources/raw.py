@@ -1,5 +1,6 @@
 """The raw inputs of a study, as Parquet tables, CSV files or a folder of texts."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -11,6 +12,8 @@ from openbell.sources import files
 from openbell.sources.literals import literal_table
 from openbell.sources.schemas import RAW_TABLES, Schema, ddl
 
+log = logging.getLogger(__name__)
+
 # Other headers under which hand-kept CSV files carry a column.
 CSV_HEADER_ALIASES = {
     "exchange_name": "exchange",
@@ -56,6 +59,13 @@ class RawTables:
             return read_text_folder(self.spark, path)
         return _over_all_cores(rows, _SLOW_TO_PARSE[name]) if name in _SLOW_TO_PARSE else rows
 
+    def or_empty(self, name: str) -> DataFrame:
+        """Read an input that a job can do without; if it is missing, warn and use no rows."""
+        if name in self:
+            return self[name]
+        log.warning("Input %s is missing; going on as if it were empty.", name)
+        return literal_table(self.spark, [], RAW_TABLES[name])
+
     def substituting(self, **tables: DataFrame) -> "RawTables":
         """Return the same inputs with some of them taken from the given frames."""
         return RawTables(self.spark, self.folder, {**self.substitutes, **tables})

@@ -76,12 +76,15 @@ class StoredTable(_VersionedFolder):
         """Read the table with its declared schema."""
         return self._load([self.current_folder()])
 
-    def read_or_build(self, build: Callable[[], object]) -> DataFrame:
-        """Read the table, first running the job that writes it if none has so far."""
-        if not self.exists():
+    def read_or_build(self, build: Callable[[], object], not_older_than: "StoredTable | None" = None) -> DataFrame:
+        """Read the table, first running the job that writes it if it is missing or older than its source."""
+        if not self.exists() or (not_older_than and not_older_than._written_at() > self._written_at()):
             build()
         return self.read()
 
+    def _written_at(self) -> int:
+        return files.modified_at(self.spark, f"{self.current_folder()}/_SUCCESS") if self.exists() else 0
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's contents, and return them as read back."""
         return self._load([self._write_version(rows.select(*self.schema))])

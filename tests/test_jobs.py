@@ -74,6 +74,15 @@ def test_features_do_without_market_ranks_and_texts(spark, tmp_path, caplog):
         assert message in caplog.text
 
 
+def test_a_study_can_start_from_calendar_pages_alone(spark, tmp_path):
+    html = "<table><thead><tr><th>Symbol</th><th>Date</th></tr></thead><tr><td>aa</td><td>2021-03-05</td></tr></table>"
+    pages = [{"page_id": 1, "scrape_year": 2021, "html": html}]
+    inputs = input_folder(tmp_path / "in", calendar_pages=pages, listings=None, prospectus_files=None)
+    ingest.merge_calendar_refresh(spark, inputs, str(tmp_path / "out"))
+    found = prepare.merge_master_listings(spark, inputs, str(tmp_path / "out"))
+    assert by_key(found, "listing_id", "ticker") == {1: "AA"}
+
+
 def test_features_need_the_dictionary(spark, tmp_path):
     with pytest.raises(MissingInputError, match="tone_dictionary"):
         prepare.build_feature_table(spark, input_folder(tmp_path, listings=[LISTING], tone_dictionary=None))

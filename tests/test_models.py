@@ -50,6 +50,30 @@ def test_least_squares(experiment, comparison, periods):
         assert predictions(comparison.fitted[name], test) == pytest.approx(expected, abs=1e-10)
 
 
+def test_coefficients_have_the_textbook_standard_errors(features):
+    used = ["vix_at_pricing", "is_spac", "ipo_year"]
+    extra = {"constant": F.lit(1), "twice_the_year": 2 * F.col("ipo_year")}
+    experiment = models.Experiment(features.select("listing_id", "ipo_date", TARGET, *used).withColumns(extra))
+    table = models.coefficient_table(experiment, models.fit_least_squares(experiment)).where("model = 'ols_full'")
+    found = by_key(table, "feature", "weight", "standard_error", "p_value")
+
+    train = experiment.rows.where("split = 'train'").toPandas()
+    x = np.c_[train[used], np.ones(len(train))]
+    weights, (squared_error,), *_ = np.linalg.lstsq(x, train.target)
+    errors = np.sqrt(squared_error / (len(x) - 4) * np.linalg.inv(x.T @ x).diagonal())
+    for name, weight, error in zip(used[:2], weights, errors):
+        assert found[name] == pytest.approx((weight, error, 2 * brute_force.t_tail(abs(weight / error), len(x) - 4)))
+    assert {found[name][1:] for name in ("ipo_year", *extra)} == {(None, None)}
+
+
+def test_monthly_drift(comparison):
+    predicted = models.all_predictions(comparison.fitted)
+    rows = predicted.toPandas()
+    expected = rows.residual.groupby([rows.model, [day.replace(day=1) for day in rows.ipo_date]]).mean()
+    found = models.monthly_drift(predicted).collect()
+    assert {(row.model, row.month_start): row.bias for row in found} == pytest.approx(expected.to_dict())
+
+
 def test_ridge(experiment, comparison, periods):
     train, test = periods
     x, y, block = train[experiment.features].values, train.target.values, len(train) // 6

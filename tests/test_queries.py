@@ -55,6 +55,6 @@ def test_estimated_distinct_counts(spark, small_dir):
     for subject in found.keys() - exact.keys():
         value = {"bar_ticker": "ticker", "bar_day": "(ticker, trade_date)"}.get(subject, subject)
         source = f"{small_dir}/{'price_bars' if subject.startswith('bar_') else 'listings'}.parquet"
-        exact[subject] = duckdb.read_parquet(source).aggregate(f"count({value}), count(DISTINCT {value})").fetchone()
+        (exact[subject],) = duckdb.sql(f"SELECT count({value}), count(DISTINCT {value}) FROM '{source}'").fetchall()
     assert len(found) == 9
     assert found == {subject: (n, pytest.approx(distinct, rel=0.03)) for subject, (n, distinct) in exact.items()}

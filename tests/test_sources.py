@@ -8,13 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from openbell.jobs.text_store import TextStore
 from openbell.operators.dedup import first_per_key
 from openbell.plans import text_files, tone
 from openbell.sources import scratch
 from openbell.sources.literals import literal_table
 from openbell.sources.raw import MissingInputError, RawTables
 from openbell.sources.store import PartitionedTable, StoredTable
-from openbell.sources.text_store import TextStore
 from tests.support import by_key, raw, records, table
 
 
@@ -47,6 +47,17 @@ def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_write(spark,
     assert len(stored.superseded_folders()) == 2
 
 
+def test_a_table_is_built_when_missing_or_older_than_its_source(spark, tmp_path):
+    source, derived = (StoredTable(spark, str(tmp_path / name), {"id": "bigint"}) for name in ("source", "derived"))
+
+    def size(if_built: int) -> int:
+        return derived.read_or_build(lambda: derived.replace(spark.range(if_built)), source).count()
+
+    assert [size(1), size(2)] == [1, 1]
+    source.replace(spark.range(1))
+    assert [size(3), size(4)] == [3, 3]
+
+
 def test_an_upsert_rewrites_only_the_months_it_touches(spark, tmp_path):
     stored = PartitionedTable(spark, str(tmp_path), {"day": "date", "value": "int"})
     january, february = date(2021, 1, 5), date(2021, 2, 5)
