@@ -3,23 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date formats with the exact shape of each, since Spark's parsers also take near misses.
-_SHAPES = {
-    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
-    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
-    "MMM d, yyyy": r"[A-Z][a-z]{2} \d\d?, \d{4}",
-}
-
-
-def _parse(text: Column, date_format: str) -> Column:
-    return F.when(text.rlike(rf"\A{_SHAPES[date_format]}\z"), F.try_to_date(text, date_format))
+# Spark's parsers also take near misses, so a text must first have the exact shape of its format.
+_ISO_SHAPE = r"\A\d{4}-\d\d-\d\d\z"
+_OTHER_SHAPES = {"MM/dd/yyyy": r"\A\d\d/\d\d/\d{4}\z", "MMM d, yyyy": r"\A[A-Z][a-z]{2} \d\d?, \d{4}\z"}
 
 
 def parse_iso_date(text: Column) -> Column:
     """Read ``2021-03-05``; other texts and impossible days are null."""
-    return _parse(text, "yyyy-MM-dd")
+    return F.regexp_extract(text, _ISO_SHAPE, 0).try_cast("date")
 
 
 def parse_date(text: Column) -> Column:
     """Read ``2021-03-05``, ``03/05/2021`` or ``Mar 5, 2021``; other texts and impossible days are null."""
-    return F.coalesce(*[_parse(text, date_format) for date_format in _SHAPES])
+    others = [F.when(text.rlike(shape), F.try_to_date(text, spelling)) for spelling, shape in _OTHER_SHAPES.items()]
+    return F.coalesce(parse_iso_date(text), *others)

@@ -48,7 +48,8 @@ def doubled_normal_tail(z: float) -> float:
 
 def two_sided_correlation_tail(r: float, n: float) -> float:
     """P(|R| > |r|) among n independent pairs, by Student's t with n - 2 degrees of freedom."""
-    r = min(abs(r), 1.0)
+    if abs(r) > 1 - 10 * _PRECISION:
+        return 0.0
     return _beta_share((n - 2) / 2, 0.5, (1 - r) * (1 + r), r * r)
 
 

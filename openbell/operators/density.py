@@ -43,11 +43,8 @@ def kernel_density(
     spread = rows.groupBy(*by).agg(
         F.count(value).alias("n"), (F.stddev_samp(value) * F.count(value) ** -0.2).alias("bandwidth")
     )
-    grids = checkpoint(
-        extent.where("_distinct > 1")
-        .join(spread, list(by))
-        .withColumns({"_start": first_x, "_step": (last_x - first_x) / (n_points - 1)})
-    )
+    spacing = {"_start": first_x, "_step": (last_x - first_x) / (n_points - 1)}
+    grids = checkpoint(lookup_join(extent.where("_distinct > 1"), spread, by).withColumns(spacing))
 
     bandwidth, last_point = F.col("bandwidth"), F.lit(n_points - 1)
     x = F.col("_start") + F.col("point_no") * F.col("_step")

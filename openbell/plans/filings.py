@@ -11,6 +11,7 @@ from openbell.operators.joins import as_of_lookup, lookup_join
 from openbell.sources.scratch import checkpoint
 
 CIK_DIGITS = 10
+# The forms that register a first offering, domestic or foreign, and their amendments.
 REGISTRATION_FORMS = ["S-1", "S-1/A", "F-1", "F-1/A"]
 ARCHIVE_URL = "https://filings.example/data"
 

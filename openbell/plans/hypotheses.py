@@ -27,11 +27,13 @@ from openbell.sources.scratch import checkpoint
 log = logging.getLogger(__name__)
 
 SIGNIFICANCE = 0.05
+# Words in a lower-cased sector that mark it as technology.
 TECH_SECTOR = "tech|software|semiconductor|internet|information"
 BOOTSTRAP_REPLICATES = 10_000
 BOOTSTRAP_SEED = 42
 TERCILES = ("low", "mid", "high")
 
+# The columns of the smaller linear model, and those that the larger one adds.
 FINANCIAL_REGRESSORS = [
     "log_offer_size",
     "underwriter_rank",
@@ -55,6 +57,7 @@ TEXT_REGRESSORS = [
 ]
 FEW_ROWS = 50
 
+# The columns whose rank correlation with the return is tested.
 RANK_CORRELATED = [
     "lm_negative_ratio",
     "lm_positive_ratio",

@@ -9,15 +9,16 @@ from pyspark.sql.types import NumericType
 from openbell.operators.binning import equal_width_bins, histogram, with_quantile_bins
 from openbell.operators.correlation import column_correlations, correlation_matrix, spearman
 from openbell.operators.density import kernel_density
-from openbell.operators.joins import lookup_join
 from openbell.operators.profiling import describe
 from openbell.operators.quantiles import box_statistics, group_quantiles, trim_tails
 from openbell.plans.cleaning import TARGET
 from openbell.plans.market import MARKET_FEATURES
 from openbell.plans.prospectuses import UNIQUENESS
+from openbell.session import run_together
 from openbell.sources.scratch import checkpoint
 
 RETURN = "underpricing"
+# The columns that the summary table and the tone, correlation, scatter and bin figures show.
 MAIN_TONES = ["lm_negative_ratio", "lm_positive_ratio", "lm_uncertainty_ratio", "lm_litigious_ratio"]
 DESCRIBED = [RETURN, TARGET, *MAIN_TONES]
 CORRELATED = [
@@ -176,7 +177,10 @@ def _decile_curves(points: DataFrame) -> DataFrame:
 def tone_decile_curves(features: DataFrame) -> DataFrame:
     """Return quartiles across the deciles of each main tone, for the middle 80% of returns."""
     points = _trimmed_points(features, MAIN_TONES, 0.1, 0.9)
-    return lookup_join(_decile_curves(points), spearman(points, "x", RETURN, ["feature"]).drop("n"), ["feature"])
+    curves, trends = run_together(
+        points.sparkSession, lambda: _decile_curves(points), lambda: spearman(points, "x", RETURN, ["feature"])
+    )
+    return curves.join(trends.drop("n"), "feature")
 
 
 def vix_decile_curve(features: DataFrame) -> DataFrame:

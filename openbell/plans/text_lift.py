@@ -21,6 +21,7 @@ from openbell.session import run_together
 from openbell.sources.literals import for_every_label, literal_table
 from openbell.sources.scratch import stage
 
+# The deal and market features that the text features have to improve on.
 BASELINE_FEATURES = [
     "ipo_year",
     "ipo_quarter",

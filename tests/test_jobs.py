@@ -1,9 +1,12 @@
 """The batch jobs: what they write, and how they behave when rerun or stopped."""
 
+import itertools
 import logging
+import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from openbell import cli
@@ -119,12 +122,43 @@ def test_the_main_analysis_gathers_all_sections(spark, small_dir, study_dir):
     assert findings["cross_validation", "full", "n_features"] == 18
 
 
-def test_a_stopped_study_resumes_to_the_same_result(spark, tiny_dir, tmp_path, monkeypatch):
-    unbroken = study.run_study_end_to_end(spark, tiny_dir, str(tmp_path / "unbroken"))
-    counts = by_key(unbroken, "stage", "row_count", "rows_with_text")
-    assert counts["refresh"][0] == counts["master"][0] == len(sql_result(tiny_dir, "merge_calendar_refresh"))
-    assert counts["master"][1] > len(sql_result(tiny_dir, "merge_master_listings")["full_text_path"].drop_null())
-    assert counts["features"] == counts["clean"]
+@pytest.fixture(scope="module")
+def unbroken(spark, tiny_dir, tmp_path_factory):
+    """The stage counts and the feature table of a study that ran through."""
+    folder = tmp_path_factory.mktemp("unbroken")
+    return study.run_study_end_to_end(spark, tiny_dir, str(folder)), latest(spark, folder / "features")
+
+
+def test_later_stages_see_the_new_listings_and_texts(tiny_dir, tmp_path, unbroken):
+    extended = str(shutil.copytree(tiny_dir, tmp_path / "in", copy_function=shutil.copyfile))
+    refreshed = sorted(records(sql_result(tiny_dir, "merge_calendar_refresh")), key=lambda row: str(row["ipo_date"]))
+    new_ids = itertools.count(max(row["listing_id"] or 0 for row in refreshed) + 1)
+    for row in sorted(refreshed, key=lambda row: row["ticker"]):
+        row["listing_id"] = row["listing_id"] or next(new_ids)
+    write_raw(tmp_path / "in/listings.parquet", "listings", refreshed)
+
+    files = {row["file_name"]: row["body"] for row in records(pq.read_table(f"{tiny_dir}/prospectus_files.parquet"))}
+    full_texts = {row["url"]: row["plain_text"] for row in records(sql_result(extended, "filing_plain_text"))}
+    sections = {row["url"]: row for row in records(sql_result(extended, "filing_sections"))}
+    for row in records(sql_result(extended, "latest_filing_before_listing")):
+        stem, url = f"{row['ticker']}_{row['ipo_date']}", row["url"]
+        if f"{stem}.txt" not in files and url in full_texts:
+            files[f"{stem}.txt"] = full_texts[url]
+            files |= {f"{stem}_{name}.txt": sections[url][name] for name in ("risk_factors", "mda")}
+    named = [{"file_name": name, "body": body} for name, body in files.items()]
+    write_raw(tmp_path / "in/prospectus_files.parquet", "prospectus_files", named)
+
+    counts, features = unbroken
+    assert_same_rows(features, sql_result(extended, "build_feature_table"))
+    found = by_key(counts, "stage", "row_count", "rows_with_text")
+    for stage, job in [("filings", "attach_filings"), ("master", "merge_master_listings"), ("clean", "clean_listings")]:
+        paths = sql_result(extended, job)["full_text_path"]
+        assert found[stage] == (len(paths), len(paths.drop_null()))
+    assert found["prices"] == (len(sql_result(extended, "listing_price_metrics")), None)
+
+
+def test_a_stopped_study_resumes_to_the_same_result(spark, tiny_dir, tmp_path, monkeypatch, unbroken):
+    counts, features = unbroken
 
     def stop_after_writing(*arguments):
         ingest.attach_filings(*arguments)
@@ -133,8 +167,8 @@ def test_a_stopped_study_resumes_to_the_same_result(spark, tiny_dir, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setitem(study.STAGES, "filings", stop_after_writing)
         study.run_study_end_to_end(spark, tiny_dir, str(tmp_path / "resumed"))
-    assert_same_rows(study.run_study_end_to_end(spark, tiny_dir, str(tmp_path / "resumed")), unbroken)
-    assert_same_rows(latest(spark, tmp_path / "resumed/features"), latest(spark, tmp_path / "unbroken/features"))
+    assert_same_rows(study.run_study_end_to_end(spark, tiny_dir, str(tmp_path / "resumed")), counts)
+    assert_same_rows(latest(spark, tmp_path / "resumed/features"), features)
     assert len(list(tmp_path.glob("resumed/calendar/version-*"))) == 1
 
 
