@@ -1,6 +1,7 @@
 """Every query and job on the sample tables, against its plain SQL or its stated error bounds."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -9,13 +10,27 @@ from openbell import cli, plain_sql
 from tests.support import assert_same_rows, by_key, records, sql_result
 
 COMMANDS = cli.commands()
+WITH_SQL = [name for name in plain_sql.names() if name in COMMANDS]
 
 
-@pytest.mark.parametrize("name", [name for name in plain_sql.names() if name in COMMANDS])
-def test_result_equals_its_plain_sql(spark, tiny_dir, name):
+@pytest.fixture(scope="module")
+def results(spark, tiny_dir, request):
+    """Start the selected commands a few at a time; on tiny tables each alone would leave most cores idle."""
+
+    def run(name):
+        return COMMANDS[name](spark, tiny_dir).toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_result_equals_its_plain_sql(results, tiny_dir, name):
     expected = sql_result(tiny_dir, name)
     assert len(expected) > 0
-    assert_same_rows(COMMANDS[name](spark, tiny_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.fixture(scope="module")
