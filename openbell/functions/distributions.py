@@ -23,12 +23,13 @@ def p_value(tail: Callable[..., float], *arguments: Column) -> Column:
     """Apply one of the tails below to the statistics of each row; null if any of them is null."""
 
     @F.pandas_udf(DoubleType())
-    def apply(rows: pd.DataFrame) -> pd.Series:
+    def tail_probability(rows: pd.DataFrame) -> pd.Series:
         known = rows.dropna()
         tails = [reported(tail(*row)) for row in known.itertuples(index=False)]
         return pd.Series(tails, known.index, float).reindex(rows.index)
 
-    return apply(F.struct(*[value.cast("double").alias(f"argument_{i}") for i, value in enumerate(arguments)]))
+    named = [value.cast("double").alias(f"argument_{no}") for no, value in enumerate(arguments)]
+    return tail_probability(F.struct(*named))
 
 
 def reported(probability: float) -> float:

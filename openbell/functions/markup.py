@@ -13,18 +13,25 @@ from pyspark.sql import functions as F
 
 from openbell.functions.strings import WHITE_SPACE
 
-# A quoted attribute value may hold ">".
+# These patterns are valid in both Java and Python. A quoted attribute value may hold ">".
 _QUOTED_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')"""
-_REST_OF_TAG = rf"(?:[^>=]++|{_QUOTED_VALUE}|=)*+>"
+_REST_OF_TAG = rf"(?:[^<>=]++|{_QUOTED_VALUE}|=)*+>"
 _ANY_TAG = rf"(?:/?[A-Za-z]|[!?]){_REST_OF_TAG}"
 _COMMENT_OR_CODE = rf"(?is:!--.*?(?:-->|\Z)|(script|style)(?=[\s>]){_REST_OF_TAG}.*?(?:</\1\s*>|\Z))"
-_TAG, _HIDDEN, _MARKUP = f"<{_ANY_TAG}", f"<{_COMMENT_OR_CODE}", f"<(?:{_COMMENT_OR_CODE}|{_ANY_TAG})"
+_TAG = f"<{_ANY_TAG}"
+_HIDDEN = f"<{_COMMENT_OR_CODE}"
+_MARKUP = f"<(?:{_COMMENT_OR_CODE}|{_ANY_TAG})"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _decoded(text: str) -> str:
+    """Decode entities. A number far beyond any character would make Python refuse the whole text."""
+    return html.unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 def _readable(page: str) -> str:
-    text = html.unescape(re.sub(_MARKUP, " ", page)).replace("\t", " ")
+    text = _decoded(re.sub(_MARKUP, " ", page)).replace("\t", " ")
     return re.sub("\n\n\n+", "\n\n", re.sub("  +", " ", text)).strip(WHITE_SPACE)
 
 
@@ -33,7 +40,7 @@ def _readable_texts(pages: pd.Series) -> pd.Series:
 
 
 def _visible_text(fragment: str) -> str:
-    return "".join(html.unescape(piece).strip(WHITE_SPACE) for piece in re.split(_TAG, fragment))
+    return "".join(_decoded(piece).strip(WHITE_SPACE) for piece in re.split(_TAG, fragment))
 
 
 def _visible_texts(rows: pd.Series) -> pd.Series:
@@ -58,8 +65,8 @@ def elements(fragment: Column | str, name: str) -> Column:
 def data_table(page: Column | str, table_id: str) -> Column:
     """The contents of the table with the given id, else of the first table, else null."""
     wanted = rf"(?-i:{re.escape(table_id)})"
-    has_id = rf"""(?=(?:{_QUOTED_VALUE}|(?!\sid\s*=)[^>])*+\sid\s*=\s*(?:"{wanted}"|'{wanted}'|{wanted}[\s>]))"""
-    shown = F.regexp_replace(page, f"(?is){_HIDDEN}", "<!>")
+    has_id = rf"""(?=(?:{_QUOTED_VALUE}|(?!\sid\s*=)[^<>])*+\sid\s*=\s*(?:"{wanted}"|'{wanted}'|{wanted}[\s>]))"""
+    shown = F.regexp_replace(page, _HIDDEN, "<!>")
     named = F.regexp_extract_all(shown, F.lit(_element("table", has_id)), 1)
     return F.coalesce(F.get(named, 0), F.get(elements(shown, "table"), 0))
 

@@ -47,7 +47,7 @@ class Vocabulary:
     stop_words: DataFrame
 
     def with_vectors(self, documents: DataFrame, text: str) -> DataFrame:
-        """Replace each text by its vector: an array of (term_no, term_count, weight), of length 1 or empty."""
+        """Replace each text by its sparse unit vector, as the parallel arrays term_nos, term_counts and weights."""
         documents, keep = _index_word_filter(documents, text, self.stop_words)
         spellings, idf = self.terms["term"].combine_chunks(), self.terms["idf"].to_numpy()
 
@@ -61,15 +61,17 @@ class Vocabulary:
             held, counts = known.distinct()
             raw = (1 + np.log(counts)) * idf[held.word_nos]
             lengths = np.sqrt(np.bincount(held.text_nos, raw * raw))
-            entries = {"term_no": held.word_nos, "term_count": counts, "weight": raw / lengths[held.text_nos]}
-            return pa.ListArray.from_arrays(held.offsets(), pa.record_batch(entries).to_struct_array())
+            entries = {"term_nos": held.word_nos, "term_counts": counts, "weights": raw / lengths[held.text_nos]}
+            per_text = {name: pa.ListArray.from_arrays(held.offsets(), values) for name, values in entries.items()}
+            return pa.record_batch(per_text).to_struct_array()
 
-        @F.arrow_udf("array<struct<term_no: int, term_count: bigint, weight: double>>")
+        @F.arrow_udf("struct<term_nos: array<int>, term_counts: array<bigint>, weights: array<double>>")
         def weigh_terms(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([vectors(words) for words in split_words(texts, keep)])
 
         # Marked so that the optimiser does not copy the call into a filter on its result.
-        return documents.withColumn("vector", weigh_terms.asNondeterministic()(text)).drop(text)
+        weighed = documents.withColumn("_vector", weigh_terms.asNondeterministic()(text))
+        return weighed.select("*", "_vector.*").drop(text, "_vector")
 
 
 def fit_vocabulary(documents: DataFrame, text: str, stop_words: DataFrame, max_terms: int = MAX_TERMS) -> Vocabulary:

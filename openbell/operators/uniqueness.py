@@ -1,8 +1,8 @@
 """How far each document's term weights are from those of its group.
 
-Documents carry a unit ``vector`` of (term_no, weight). Each is compared with the sum of its peers'
-vectors, which points the same way as their mean. That takes one aggregate and one join, and never
-pairs documents with each other.
+Documents carry a unit vector as the arrays term_nos and weights. Each is compared with the sum of
+its peers' vectors, which points the same way as their mean. That takes one aggregate and one join,
+and never pairs documents with each other.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +20,8 @@ _PRESENCE = -1
 
 
 def _entries(documents: DataFrame, *carried: str) -> DataFrame:
-    term_nos = F.array_append("vector.term_no", _PRESENCE).alias("term_no")
-    weights = F.array_append("vector.weight", 0.0).alias("weight")
+    term_nos = F.array_append("term_nos", _PRESENCE).alias("term_no")
+    weights = F.array_append("weights", 0.0).alias("weight")
     return documents.select(*carried, F.inline(F.arrays_zip(term_nos, weights)))
 
 

@@ -76,11 +76,11 @@ def with_spac_flag(listings: DataFrame) -> DataFrame:
     return listings.withColumn("is_spac", F.when(F.lower("company_name").rlike(f"(?U){SPAC_NAME}"), 1).otherwise(0))
 
 
-def underwriter_rank(ranks: DataFrame) -> Step:
-    """Prepare to add the lead underwriter's best listed rank, and a top-tier flag that is 0 for the unranked."""
+def underwriter_rank(ranks: DataFrame, unranked_flag: float | None = 0.0) -> Step:
+    """Prepare to add the lead underwriter's best listed rank, and a 0 or 1 flag for the top tier."""
     by_name = ranks.groupBy(name_key("underwriter").alias("_name"))
     with_rank = lookup(by_name.agg(F.max("prestige_rank").cast("double").alias("underwriter_rank")), ["_name"])
-    top_tier = F.when(F.col("underwriter_rank") >= TOP_TIER_RANK, 1.0).otherwise(0.0)
+    top_tier = F.coalesce((F.col("underwriter_rank") >= TOP_TIER_RANK).cast("double"), F.lit(unranked_flag))
 
     def add_rank(listings: DataFrame) -> DataFrame:
         ranked = with_rank(listings.withColumn("_name", name_key("lead_underwriter")))

@@ -1,4 +1,7 @@
-"""The study's hypotheses about first-day returns, each tested on the feature table."""
+"""The study's hypotheses about first-day returns, each tested on the feature table.
+
+``target`` names the column of returns, and ``alpha`` the level at which a null hypothesis is rejected.
+"""
 
 import logging
 import math
@@ -6,7 +9,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from openbell.functions import distributions
@@ -131,8 +134,8 @@ HYPOTHESES = {
 }
 
 
-def _decided(result: DataFrame) -> DataFrame:
-    return result.withColumn("reject_h0", F.col("p_value") < SIGNIFICANCE)
+def _decided(result: DataFrame, alpha: float) -> DataFrame:
+    return result.withColumn("reject_h0", F.col("p_value") < alpha)
 
 
 def _beside(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -141,37 +144,40 @@ def _beside(first: DataFrame, second: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
 
-def _with_terciles(features: DataFrame, column: str) -> DataFrame:
+def _with_terciles(features: DataFrame, column: str, target: str) -> DataFrame:
     """The listings that have a column, labelled by its third; a value on a cut goes below."""
-    rows = checkpoint(features.select(column, TARGET).dropna())
+    rows = checkpoint(features.select(column, target).dropna())
     cuts = column_quantiles(rows, {column: [Fraction(1, 3), Fraction(2, 3)]})[column]
     cuts_below = sum((F.col(column) > F.lit(cut)).cast("int") for cut in cuts)
     return rows.withColumn("tercile", F.get(F.lit(list(TERCILES)), cuts_below))
 
 
-def tech_returns(features: DataFrame) -> DataFrame:
+def tech_returns(features: DataFrame, target: str = TARGET, alpha: float = SIGNIFICANCE) -> DataFrame:
     """H1. effect_size is 1 - 2U / pairs, so it is negative when technology listings earn more."""
-    rows = features.select(F.lower("sector").rlike(TECH_SECTOR).alias("is_tech"), TARGET)
-    return _decided(
-        compare_two_samples(rows, TARGET, "is_tech").selectExpr(
-            "n_a as n_tech",
-            "n_b as n_other",
-            "median_a as tech_median",
-            "median_b as other_median",
-            "u_statistic as statistic",
-            "p_greater as p_value",
-            "0 - rank_biserial as effect_size",
-            "ks_statistic",
-            "ks_p_value",
-        )
+    rows = features.select(F.lower("sector").rlike(TECH_SECTOR).alias("is_tech"), target)
+    compared = compare_two_samples(rows, target, "is_tech").selectExpr(
+        "n_a as n_tech",
+        "n_b as n_other",
+        "median_a as tech_median",
+        "median_b as other_median",
+        "u_statistic as statistic",
+        "p_greater as p_value",
+        "0 - rank_biserial as effect_size",
+        "ks_statistic",
+        "ks_p_value",
     )
+    return _decided(compared, alpha)
 
 
 def hot_market_returns(
-    features: DataFrame, replicates: int = BOOTSTRAP_REPLICATES, seed: int = BOOTSTRAP_SEED
+    features: DataFrame,
+    target: str = TARGET,
+    alpha: float = SIGNIFICANCE,
+    replicates: int = BOOTSTRAP_REPLICATES,
+    seed: int = BOOTSTRAP_SEED,
 ) -> DataFrame:
     """H2, with a 95% interval for the hot median minus the cold one."""
-    rows = features.select((F.col("hot_market_dummy") == 1).alias("is_hot"), TARGET)
+    rows = features.select((F.col("hot_market_dummy") == 1).alias("is_hot"), target)
     names = {
         "n_a": "n_hot",
         "n_b": "n_cold",
@@ -179,51 +185,51 @@ def hot_market_returns(
         "median_b": "cold_median",
         "difference": "statistic",
     }
-    return _decided(bootstrap_median_difference(rows, TARGET, "is_hot", replicates, seed).withColumnsRenamed(names))
+    compared = bootstrap_median_difference(rows, target, "is_hot", replicates, seed)
+    return _decided(compared.withColumnsRenamed(names), alpha)
 
 
-def negative_tone(features: DataFrame) -> DataFrame:
+def negative_tone(features: DataFrame, target: str = TARGET, alpha: float = SIGNIFICANCE) -> DataFrame:
     """H3, with a Kruskal-Wallis test across the terciles of tone as a check that assumes no direction."""
-    rows = _with_terciles(features, "lm_negative_ratio")
+    rows = _with_terciles(features, "lm_negative_ratio", target)
     rho = F.when(F.col("n") >= 3, F.col("spearman_rho"))
-    trend = spearman(rows, "lm_negative_ratio", TARGET).select(
+    trend = spearman(rows, "lm_negative_ratio", target).select(
         "n", rho.alias("statistic"), p_value(distributions.correlation_tail, rho, F.col("n")).alias("p_value")
     )
-    return _decided(_beside(trend, kruskal_wallis(rows, TARGET, "tercile").toDF("kw_statistic", "kw_p_value")))
-
+    return _decided(_beside(trend, kruskal_wallis(rows, target, "tercile").toDF("kw_statistic", "kw_p_value")), alpha)
 
-def _returns_where(group: str, label: str) -> Column:
-    return F.when(F.col(group) == label, F.col(TARGET))
 
-
-def volatility_spread(features: DataFrame) -> DataFrame:
+def volatility_spread(features: DataFrame, target: str = TARGET, alpha: float = SIGNIFICANCE) -> DataFrame:
     """H4, with each tercile's size and sample standard deviation."""
-    rows = _with_terciles(features, "vix_at_pricing")
+    rows = _with_terciles(features, "vix_at_pricing", target)
+    returns = {name: F.when(F.col("tercile") == name, F.col(target)) for name in TERCILES}
     groups = rows.agg(
         F.count("*").alias("n"),
-        *[F.count(_returns_where("tercile", name)).alias(f"n_{name}") for name in TERCILES],
-        *[F.stddev_samp(_returns_where("tercile", name)).alias(f"std_{name}") for name in TERCILES],
+        *[F.count(returns[name]).alias(f"n_{name}") for name in TERCILES],
+        *[F.stddev_samp(returns[name]).alias(f"std_{name}") for name in TERCILES],
     )
-    return _decided(_beside(groups, levene(rows, TARGET, "tercile")))
+    return _decided(_beside(groups, levene(rows, target, "tercile")), alpha)
 
 
-def underwriter_spread(features: DataFrame) -> DataFrame:
+def underwriter_spread(features: DataFrame, target: str = TARGET, alpha: float = SIGNIFICANCE) -> DataFrame:
     """H5, with each tier's size and population standard deviation."""
-    tiers = ("top", "other")
-    rows = features.select(F.when(F.col("top_tier_underwriter") == 1, "top").otherwise("other").alias("tier"), TARGET)
+    rows = features.select(F.when(F.col("top_tier_underwriter") == 1, "top").otherwise("other").alias("tier"), target)
+    returns = {name: F.when(F.col("tier") == name, F.col(target)) for name in ("top", "other")}
     groups = rows.agg(
-        *[F.count(_returns_where("tier", name)).alias(f"n_{name}") for name in tiers],
-        *[F.stddev_pop(_returns_where("tier", name)).alias(f"{name}_std") for name in tiers],
+        *[F.count(returns[name]).alias(f"n_{name}") for name in returns],
+        *[F.stddev_pop(returns[name]).alias(f"{name}_std") for name in returns],
     )
-    return _decided(_beside(groups, levene(rows, TARGET, "tier")))
+    return _decided(_beside(groups, levene(rows, target, "tier")), alpha)
 
 
-def text_likelihood_ratio(features: DataFrame, text_features: DataFrame) -> tuple[DataFrame, dict[str, LinearModel]]:
+def text_likelihood_ratio(
+    features: DataFrame, text_features: DataFrame, target: str = TARGET, alpha: float = SIGNIFICANCE
+) -> tuple[DataFrame, dict[str, LinearModel]]:
     """H6. Returns the test's row and both fitted models, 'fin' and 'full', if there are rows enough."""
     regressors = {"fin": FINANCIAL_REGRESSORS, "full": FINANCIAL_REGRESSORS + TEXT_REGRESSORS}
     texts = text_features.select("listing_id", *TEXT_REGRESSORS)
-    rows = features.select("listing_id", TARGET, *FINANCIAL_REGRESSORS).join(texts, "listing_id").dropna()
-    examples = checkpoint(as_examples(rows, "listing_id", regressors["full"], TARGET, F.lit(0)))
+    rows = features.select("listing_id", target, *FINANCIAL_REGRESSORS).join(texts, "listing_id").dropna()
+    examples = checkpoint(as_examples(rows, "listing_id", regressors["full"], target, F.lit(0)))
     products = cross_products(examples, regressors["full"])
     n = products.count([0])
     if n < FEW_ROWS:
@@ -241,7 +247,7 @@ def text_likelihood_ratio(features: DataFrame, text_features: DataFrame) -> tupl
             result[f"{name}_bic"] = deviance[name] + math.log(n) * model.rank
         statistic, df_diff = deviance["fin"] - deviance["full"], models["full"].rank - models["fin"].rank
         tail = distributions.reported(distributions.chi_square_tail(statistic, df_diff))
-        result |= {"statistic": statistic, "df_diff": df_diff, "p_value": tail, "reject_h0": tail < SIGNIFICANCE}
+        result |= {"statistic": statistic, "df_diff": df_diff, "p_value": tail, "reject_h0": tail < alpha}
     return literal_table(features.sparkSession, [result], _LIKELIHOOD_RATIO), models
 
 
@@ -271,15 +277,17 @@ def rank_correlations(features: DataFrame) -> DataFrame:
     return for_every_label(tested, "feature", RANK_CORRELATED, counts=["n"])
 
 
-def run_all(features: DataFrame, text_features: DataFrame) -> DataFrame:
+def run_all(
+    features: DataFrame, text_features: DataFrame, target: str = TARGET, alpha: float = SIGNIFICANCE
+) -> DataFrame:
     """Run the six tests at once, and give one row for each; what cannot be computed is null."""
     tests = {
-        "H1": lambda: tech_returns(features),
-        "H2": lambda: hot_market_returns(features),
-        "H3": lambda: negative_tone(features).withColumn("effect_size", F.col("statistic")),
-        "H4": lambda: volatility_spread(features),
-        "H5": lambda: underwriter_spread(features),
-        "H6": lambda: text_likelihood_ratio(features, text_features)[0],
+        "H1": lambda: tech_returns(features, target, alpha),
+        "H2": lambda: hot_market_returns(features, target, alpha),
+        "H3": lambda: negative_tone(features, target, alpha).withColumn("effect_size", F.col("statistic")),
+        "H4": lambda: volatility_spread(features, target, alpha),
+        "H5": lambda: underwriter_spread(features, target, alpha),
+        "H6": lambda: text_likelihood_ratio(features, text_features, target, alpha)[0],
     }
     found = run_together(features.sparkSession, *[lambda test=test: test().first().asDict() for test in tests.values()])
     rows = [

@@ -38,19 +38,16 @@ TEXT_FEATURE_MARKS = ("lm_", "fog", "uniqueness", "word_count")
 
 RIDGE_ALPHAS = [10 ** (-3 + 7 * no / 49) for no in range(50)]
 
+# Deep enough for a billion leaves; reported as depth 0.
+UNLIMITED_DEPTH = 30
 FOREST_SIZES = (100, 300)
-# The last depth stands for no limit, and is reported as 0.
-FOREST_DEPTHS = (5, 10, 30)
+FOREST_DEPTHS = (5, 10, UNLIMITED_DEPTH)
 FOREST_MIN_LEAF_ROWS = 5
 
 SEARCH_TRIALS = 60
 PATIENCE = 50
 STANDARD_BOOSTING = Boosting(n_trees=300, learning_rate=0.05, limits=TreeLimits(max_depth=5, min_leaf_rows=20))
 
-_FOLDS = expanding_splits(N_FOLDS)
-_ALL_TRAINING = Split(range(N_FOLDS + 1))
-_REFIT = len(_FOLDS)
-
 _COEFFICIENTS = {"model": "string", "feature": "string"} | dict.fromkeys(
     ["weight", "standard_error", "t_statistic", "p_value"], "double"
 )
@@ -81,19 +78,26 @@ def select_features(table: DataFrame, target: str = TARGET) -> list[str]:
     return [name for name in numeric if name not in excluded and not name.startswith(NOT_FEATURE_PREFIXES)]
 
 
-def time_folds(rows: DataFrame, date_column: str = "ipo_date") -> DataFrame:
+def time_folds(rows: DataFrame, date_column: str = "ipo_date", n_folds: int = N_FOLDS) -> DataFrame:
     """Assign the rows whose split is 'train' to expanding validation folds."""
-    return with_time_folds(rows.where("split = 'train'"), date_column, "listing_id", N_FOLDS)
+    return with_time_folds(rows.where("split = 'train'"), date_column, "listing_id", n_folds)
 
 
 class Experiment:
     """A feature table set up for modelling. What several models share is computed once, on first use."""
 
     def __init__(
-        self, table: DataFrame, target: str = TARGET, date_column: str = "ipo_date", test_from: date = TEST_FROM
+        self,
+        table: DataFrame,
+        target: str = TARGET,
+        date_column: str = "ipo_date",
+        test_from: date = TEST_FROM,
+        n_folds: int = N_FOLDS,
     ):
         self.spark = table.sparkSession
         self.date_column = date_column
+        self.folds = expanding_splits(n_folds)
+        self.all_parts = range(n_folds + 1)
         self.features = select_features(table, target)
         self.text_features = [name for name in self.features if any(mark in name for mark in TEXT_FEATURE_MARKS)]
         self.financial_features = [name for name in self.features if name not in self.text_features]
@@ -123,12 +127,12 @@ class Experiment:
     @property
     def has_folds(self) -> bool:
         """Whether there are enough training rows to give every fold one."""
-        return self.sizes["n_train"] > N_FOLDS
+        return self.sizes["n_train"] > len(self.folds)
 
     @cached_property
     def examples(self) -> DataFrame:
         """The training rows, with their validation fold as the part. No test row is among them."""
-        folded = time_folds(self.rows, self.date_column)
+        folded = time_folds(self.rows, self.date_column, len(self.folds))
         return as_examples(folded, "listing_id", self.features, "target", F.col("validation_fold"))
 
     @cached_property
@@ -139,7 +143,7 @@ class Experiment:
     @cached_property
     def samples(self) -> Samples:
         """What the tree models are fitted from: the folds, and then all training rows."""
-        return prepare_samples(self.examples, len(self.features), [*_FOLDS, _ALL_TRAINING])
+        return prepare_samples(self.examples, len(self.features), [*self.folds, Split(self.all_parts)])
 
     def test_rows(self) -> DataFrame:
         """The rows of the test period."""
@@ -181,13 +185,13 @@ def fit_least_squares(experiment: Experiment) -> dict[str, Fitted]:
     feature_sets = {"ols_financial": experiment.financial_features, "ols_full": experiment.features}
     if not experiment.sizes["n_train"]:
         return dict.fromkeys(feature_sets, _unfitted(experiment))
-    models = {name: experiment.products.fit(_ALL_TRAINING.training, used) for name, used in feature_sets.items()}
+    models = {name: experiment.products.fit(experiment.all_parts, used) for name, used in feature_sets.items()}
     return {name: Fitted(model, experiment.score(model.prediction())) for name, model in models.items()}
 
 
 def coefficient_table(experiment: Experiment, least_squares: Mapping[str, Fitted]) -> DataFrame:
     """Each weight with its standard error and two-sided t test, which are null for constant or dependent features."""
-    products, training, rows = experiment.products, _ALL_TRAINING.training, []
+    products, training, rows = experiment.products, experiment.all_parts, []
     for name, model in ((name, fitted.model) for name, fitted in least_squares.items() if fitted.model):
         errors, freedom = products.standard_errors(model, training), products.count(training) - model.rank
         for feature, weight in model.weights.items():
@@ -202,14 +206,15 @@ def tune_ridge(experiment: Experiment) -> Fitted:
     products = experiment.products
 
     def fold_scores(alpha: float) -> list[float]:
-        scores = (products.r_squared(products.fit(fold.training, alpha=alpha), fold.validation) for fold in _FOLDS)
+        fitted = [(products.fit(fold.training, alpha=alpha), fold) for fold in experiment.folds]
+        scores = [products.r_squared(model, fold.validation) for model, fold in fitted]
         return [score for score in scores if score is not None]
 
     if not (experiment.has_folds and fold_scores(RIDGE_ALPHAS[0])):
         return _unfitted(experiment, _RIDGE_SEARCH)
     mean_r2 = {alpha: fmean(fold_scores(alpha)) for alpha in RIDGE_ALPHAS}
     best = max(RIDGE_ALPHAS, key=mean_r2.get)
-    model = products.fit(_ALL_TRAINING.training, alpha=best)
+    model = products.fit(experiment.all_parts, alpha=best)
     search = [(no, alpha, mean_r2[alpha], alpha == best) for no, alpha in enumerate(RIDGE_ALPHAS)]
     return Fitted(model, experiment.score(model.prediction()), literal_table(experiment.spark, search, _RIDGE_SEARCH))
 
@@ -248,10 +253,10 @@ def tune_forest(experiment: Experiment) -> Fitted:
     by_setting = {(size, depth): error for size, depth, error in sorted(errors.collect())}
     size, depth = min(by_setting, key=by_setting.get)
 
-    model = forests.forest(_REFIT, size, depth)
+    model = forests.forest(len(experiment.folds), size, depth)
     test = model.with_predictions(experiment.test_rows(), "listing_id", feature_array(experiment.features))
     predictions = checkpoint(experiment.score(F.col("predicted"), test))
-    shown = {(size, depth % max(FOREST_DEPTHS)): error for (size, depth), error in by_setting.items()}
+    shown = {(size, 0 if depth == UNLIMITED_DEPTH else depth): error for (size, depth), error in by_setting.items()}
     search = _search_table(experiment, _FOREST_SETTINGS, shown, min(shown, key=shown.get), predictions)
     return Fitted(model, predictions, search)
 
@@ -284,15 +289,15 @@ def tune_boosting(experiment: Experiment, trials: int = SEARCH_TRIALS) -> Fitted
     """
     if not experiment.has_folds:
         return _unfitted(experiment, _BOOSTING_SETTINGS | _SCORES)
-    random = np.random.default_rng(SEED)
+    random, n_folds = np.random.default_rng(SEED), len(experiment.folds)
     candidates = [draw_boosting_settings(random) for _ in range(trials)]
-    outcomes = boost(experiment.samples, [Fit(fold, settings) for settings in candidates for fold in range(N_FOLDS)])
-    by_trial = [outcomes[start : start + N_FOLDS] for start in range(0, len(outcomes), N_FOLDS)]
+    outcomes = boost(experiment.samples, [Fit(fold, settings) for settings in candidates for fold in range(n_folds)])
+    by_trial = [outcomes[start : start + n_folds] for start in range(0, len(outcomes), n_folds)]
     errors = [fmean(fold.validation_mae[fold.best_size] for fold in folds) for folds in by_trial]
     best = errors.index(min(errors))
 
     final = replace(candidates[best], n_trees=max(fold.n_trees for fold in by_trial[best]), patience=None)
-    (refit,) = boost(experiment.samples, [Fit(_REFIT, final, keep_model=True)])
+    (refit,) = boost(experiment.samples, [Fit(n_folds, final, keep_model=True)])
     predictions = checkpoint(experiment.score(refit.model.prediction(feature_array(experiment.features))))
     shown = [
         (no, s.n_trees, s.learning_rate, s.limits.max_depth, s.limits.min_leaf_rows, s.row_share, s.feature_share)
@@ -306,7 +311,7 @@ def learning_curve(experiment: Experiment, settings: Boosting = STANDARD_BOOSTIN
     """Boost on the last fold until its validation error stops improving, and list the errors tree by tree."""
     rows = []
     if experiment.has_folds:
-        samples = prepare_samples(experiment.examples, len(experiment.features), _FOLDS[-1:])
+        samples = prepare_samples(experiment.examples, len(experiment.features), experiment.folds[-1:])
         (outcome,) = boost(samples, [Fit(0, replace(settings, patience=PATIENCE))])
         errors = enumerate(zip(outcome.train_rmse, outcome.validation_rmse))
         rows = [(size, train, validation, size == outcome.best_size) for size, (train, validation) in errors]

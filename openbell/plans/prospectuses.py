@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openbell.operators import uniqueness
-from openbell.operators.joins import broadcast_if_small
+from openbell.operators.joins import broadcast_if_small, lookup_join
 from openbell.operators.terms import Vocabulary, fit_vocabulary
 from openbell.plans import text_files, tone
 from openbell.plans.calendar import DEAL_KEY
@@ -91,14 +91,15 @@ def term_weights(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -
     """The corpus's vectors as a long table of listing_id, term, term_count and weight."""
     terms = vocabulary(listings, files, stop_words)
     numbered = terms.terms.select(["term"]).append_column("term_no", [range(len(terms.terms))])
-    entries = with_vectors(listings, files, terms).select("listing_id", F.inline("vector"))
-    spelled = entries.join(listings.sparkSession.createDataFrame(numbered), "term_no", "left")
+    entry = F.inline(F.arrays_zip("term_nos", "term_counts", "weights")).alias("term_no", "term_count", "weight")
+    entries = with_vectors(listings, files, terms).select("listing_id", entry)
+    spelled = lookup_join(entries, listings.sparkSession.createDataFrame(numbered), ["term_no"])
     return spelled.select("listing_id", "term", "term_count", "weight")
 
 
 def _documents(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> DataFrame:
     vectors = with_vectors(listings, files, vocabulary(listings, files, stop_words))
-    return checkpoint(vectors.select("listing_id", "sector", "ipo_date", "vector"))
+    return checkpoint(vectors.select("listing_id", "sector", "ipo_date", "term_nos", "weights"))
 
 
 def sector_uniqueness(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> DataFrame:

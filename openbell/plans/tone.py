@@ -17,19 +17,22 @@ RATIOS = [f"{category}_ratio" for category in CATEGORIES]
 TONE = {"word_count": "bigint"} | dict.fromkeys(RATIOS, "double")
 
 
-def _memberships(dictionary: DataFrame) -> DataFrame:
+def _memberships(dictionary: DataFrame, with_retired: bool = True) -> DataFrame:
     """One (category, word) row for each category that a dictionary row is flagged with."""
-    flags = [F.col(tone) != 0 for tone in FLAGGED_TONES] + [
-        F.coalesce(F.col("modal") == code, F.col(f"{strength}_modal") != 0) for strength, code in MODAL_CODES.items()
-    ]
+
+    def is_set(flag: str) -> Column:
+        return F.col(flag) != 0 if with_retired else F.col(flag) > 0
+
+    modal = [F.coalesce(F.col("modal") == code, is_set(f"{strength}_modal")) for strength, code in MODAL_CODES.items()]
+    flags = [*map(is_set, FLAGGED_TONES), *modal]
     categories = F.array(*[F.when(flag, category) for flag, category in zip(flags, CATEGORIES)])
     listed = dictionary.select(F.explode(categories).alias("category"), F.upper("word").alias("word"))
     return listed.dropna(subset=["category"])
 
 
-def lexicon(dictionary: DataFrame) -> DataFrame:
-    """The distinct pairs of category and upper-cased word."""
-    return _memberships(dictionary).dropna().distinct()
+def lexicon(dictionary: DataFrame, with_retired: bool = True) -> DataFrame:
+    """The distinct pairs of category and upper-cased word. A negative flag marks a word as retired."""
+    return _memberships(dictionary, with_retired).dropna().distinct()
 
 
 def category_sizes(dictionary: DataFrame, n_examples: int = 5) -> DataFrame:

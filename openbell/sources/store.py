@@ -20,6 +20,7 @@ from openbell.sources.scratch import checkpoint
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

@@ -78,6 +78,13 @@ def test_long_texts_do_not_overflow_the_pattern_matcher(spark):
     assert applied(spark, lambda html: markup.data_table(html, "main"), [f"{page}<table>{unclosed}"]) == [unclosed]
 
 
+def test_broken_markup_neither_fails_nor_stalls(spark):
+    # These broken pages are made up for the test.
+    unclosed = "<a " * 200_000
+    assert applied(spark, markup.plain_text, [unclosed]) == [unclosed.strip()]
+    assert applied(spark, markup.plain_text, [f"a&#{'9' * 5000};b"]) == ["a\N{REPLACEMENT CHARACTER}b"]
+
+
 def test_the_data_table_is_found_by_id_or_comes_first(spark):
     pages = {
         "<table>a</table><TABLE class=x ID='main'>b</TABLE>": "b",

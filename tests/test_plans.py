@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from openbell.plans import calendar, features, filings, market, master, prices, prospectuses, quality, sectors
+from openbell.plans import calendar, features, filings, market, master, prices, prospectuses, quality, sectors, tone
 from openbell.sources.literals import literal_table
 from tests.support import by_key, configured, moment, raw, table
 
@@ -209,6 +209,31 @@ def test_calendar_features_ignore_the_time_zone(spark):
     assert found == (2011, 4, 12, 4, 1, -2)
 
 
+@pytest.mark.parametrize("unranked_flag", [0.0, None])
+def test_an_underwriters_best_rank_counts(spark, unranked_flag):
+    ranks = raw(spark, "underwriter_ranks", [("ALDER\xa0", 8), ("alder", 3), ("Birch", 7), ("Cedar", None), (None, 9)])
+    listings = table(spark, "lead_underwriter string", zip(["Alder", "Birch", "Cedar", "Alder & Co."]))
+    ranked = listings.transform(features.underwriter_rank(ranks, unranked_flag))
+    assert by_key(ranked, "lead_underwriter", "underwriter_rank", "top_tier_underwriter") == {
+        "Alder": (8, 1),
+        "Birch": (7, 0),
+        "Cedar": (None, unranked_flag),
+        "Alder & Co.": (None, unranked_flag),
+    }
+
+
+def test_blank_check_names(spark):
+    expected = {"Oak ACQUISITION Corp": 1, "Blank\xa0Check Ltd": 1, "Aerospac": 1, "Spacé": 0, "Spaces Inc": 0, None: 0}
+    flagged = features.with_spac_flag(table(spark, "company_name string", zip(expected)))
+    assert by_key(flagged, "company_name", "is_spac") == expected
+
+
+def test_retired_words_can_be_left_out(spark):
+    dictionary = raw(spark, "tone_dictionary", [{"word": "new", "negative": 2009}, {"word": "old", "negative": -2020}])
+    assert set(by_key(tone.lexicon(dictionary), "word", "category")) == {"NEW", "OLD"}
+    assert set(by_key(tone.lexicon(dictionary, with_retired=False), "word", "category")) == {"NEW"}
+
+
 def test_short_texts_count_as_missing(spark):
     bodies = {"LONG": "loss " * 100 + ".", "SHORT": "loss " * 100, "FEW": "losses " * 99}
     files = [

@@ -195,6 +195,13 @@ def test_rank_correlations(features, listings):
         assert found[name] == close((len(rows), rho, 2 * brute_force.correlation_tail(abs(rho), len(rows))))
 
 
+def test_another_target_and_level(features, text_features, listings):
+    results = hypotheses.run_all(features.drop(TARGET), text_features, "underpricing", alpha=0)
+    groups = [listings.underpricing[listings.top_tier_underwriter == flag].values for flag in (1, 0)]
+    assert by_key(results, "hypothesis", "statistic")["H5"] == close(brute_force.levene(groups)["statistic"])
+    assert by_key(results, "hypothesis", "reject_h0") == dict.fromkeys(hypotheses.HYPOTHESES, False)
+
+
 def test_every_hypothesis_keeps_its_row_without_data(features, text_features):
     results = hypotheses.run_all(features.limit(0), text_features)
     assert by_key(results, "hypothesis", "n", "statistic", "reject_h0") == dict.fromkeys(

@@ -1,5 +1,6 @@
 """Reading raw inputs, and storing tables so that a stop loses nothing."""
 
+import itertools
 import math
 from datetime import date
 from pathlib import Path
@@ -25,6 +26,7 @@ def failing(rows, column):
 def test_csv_keeps_every_value_but_the_empty_text(spark, tmp_path):
     schema = {"text": "string", "no": "int", "number": "double", "day": "date"}
     texts = ['a, "b"', "Crédit 📈", " padded\t", "two\nlines", "c\r\nd\re", "back\\", '\\"', "#x", "NULL", " ", None]
+    texts += ["".join(chars) for n in (1, 2, 3, 4) for chars in itertools.product('",\\\n\r\0 a', repeat=n)]
     numbers = [0.1 + 0.2, -1e-300, 1.7e308, math.inf, None]
     values = [(text, no, numbers[no % 5], date(2021, 3, 5)) for no, text in enumerate(texts)]
     rows = literal_table(spark, values, schema)

@@ -71,9 +71,9 @@ def test_term_weights(spark, corpus, monkeypatch, inline_limit):
     chosen, weights = dense_weights(corpus, 20)
     vocabulary, documents = vectorised(spark, corpus, 20)
     assert vocabulary.terms["term"].to_pylist() == chosen
-    vectors = by_key(documents, "key", "vector")
+    vectors = by_key(documents, "key", "term_nos", "weights")
     for (key, *_), expected in zip(corpus, weights):
-        found = {entry["term_no"]: entry["weight"] for entry in vectors[key]}
+        found = dict(zip(*vectors[key]))
         assert found == pytest.approx({no: weight for no, weight in enumerate(expected) if weight})
 
 
