@@ -33,18 +33,21 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     return fixed
 
 
-def _checkpoint_and_measure(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Compute a table once, and tell whether it is small enough to broadcast."""
-    table = checkpoint(table)
-    size = table.agg(F.sum(sum(_bytes_of(table[field.name], field.dataType) for field in table.schema))).first()[0]
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    return table, (size or 0) <= limit
+def _sized(table: DataFrame) -> tuple[DataFrame, str]:
+    """Compute a table once, and name the cheapest way of joining that its measured size allows."""
+    table, settings = checkpoint(table), table.sparkSession.conf
+    row_bytes = sum(_bytes_of(table[field.name], field.dataType) for field in table.schema)
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    if size <= limit:
+        return table, "broadcast"
+    return table, "shuffle_hash" if size / int(settings.get("spark.sql.shuffle.partitions")) <= limit else "merge"
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its measured size allows; otherwise its joins shuffle."""
-    table, small = _checkpoint_and_measure(table)
-    return F.broadcast(table) if small else table.hint("merge")
+    """Mark a table with one row per key for broadcast if its measured size allows; otherwise its joins shuffle."""
+    table, strategy = _sized(table)
+    return table.hint(strategy)
 
 
 def lookup(table: DataFrame, on: Sequence[str], how: str = "left") -> Step:
@@ -55,7 +58,7 @@ def lookup(table: DataFrame, on: Sequence[str], how: str = "left") -> Step:
     keys meet their entries in a shuffle, which is then even.
     """
     on = list(on)
-    table, small = _checkpoint_and_measure(table)
+    table, strategy = _sized(table)
 
     def join_by_broadcast(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(table), on, how)
@@ -67,10 +70,10 @@ def lookup(table: DataFrame, on: Sequence[str], how: str = "left") -> Step:
         rows, entries = (side.withColumn("_hash", F.xxhash64(*on)) for side in (rows, table))
         hot_entries = broadcast_if_small(entries.join(hot_keys, "_hash", "left_semi"))
         hot = rows.join(hot_keys, "_hash", "left_semi").join(hot_entries, ["_hash", *on], how)
-        others = rows.join(hot_keys, "_hash", "left_anti").join(entries.hint("merge"), ["_hash", *on], how)
+        others = rows.join(hot_keys, "_hash", "left_anti").join(entries.hint(strategy), ["_hash", *on], how)
         return hot.unionByName(others).drop("_hash")
 
-    return join_by_broadcast if small else join_hot_keys_apart
+    return join_by_broadcast if strategy == "broadcast" else join_hot_keys_apart
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from openbell.session import over_all_cores
 from openbell.sources import files
 from openbell.sources.literals import literal_table
 from openbell.sources.schemas import RAW_TABLES, Schema, ddl
@@ -57,7 +58,7 @@ class RawTables:
             rows = read_csv(self.spark, path, RAW_TABLES[name])
         else:
             return read_text_folder(self.spark, path)
-        return _over_all_cores(rows, _SLOW_TO_PARSE[name]) if name in _SLOW_TO_PARSE else rows
+        return over_all_cores(rows, _SLOW_TO_PARSE[name]) if name in _SLOW_TO_PARSE else rows
 
     def or_empty(self, name: str) -> DataFrame:
         """Read an input that a job can do without; if it is missing, warn and use no rows."""
@@ -76,12 +77,6 @@ class RawTables:
         return next((path for path in paths if files.exists(self.spark, path)), None)
 
 
-def _over_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Shuffle a scan only if it has fewer splits than there are cores, that is, if it is small."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a hand-kept CSV file into a declared schema.
 
