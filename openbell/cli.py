@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 
 from openbell.jobs import analyse, ingest, prepare, study
 from openbell.jobs.workspace import Workspace
+from openbell.plans.quality import FailedCheckError
 from openbell.queries import features, hypotheses, ingestion, models, reports, texts
 from openbell.session import get_session
+from openbell.sources.raw import MissingInputError
 from openbell.streaming import catch_up
 
 _MODULES = (study, ingest, prepare, analyse, catch_up, ingestion, features, texts, reports, hypotheses, models)
@@ -51,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder of raw inputs")
         command.add_argument("--output", required=is_job, help="folder to write tables to")
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for option in options.values():
             flag = "--" + option.name.replace("_", "-")
             if option.annotation is bool:
@@ -67,11 +70,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, data_dir, output_dir = options.pop("command"), options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("openbell").setLevel(logging.INFO)
-    spark = get_session(options.pop("master"))
-    if options.pop("is_job"):
-        result = commands()[name](spark, data_dir, output_dir, **options)
-    else:
-        result = commands()[name](spark, data_dir, **options)
-        if output_dir:
-            result = Workspace(spark, data_dir, output_dir).publish(name, result)
+    settings = {key: value for key, _, value in (setting.partition("=") for setting in options.pop("conf"))}
+    spark = get_session(options.pop("master"), settings)
+    is_job = options.pop("is_job")
+    try:
+        result = commands()[name](spark, data_dir, *([output_dir] if is_job else []), **options)
+    except (MissingInputError, FailedCheckError) as problem:
+        raise SystemExit(str(problem)) from None
+    if output_dir and not is_job:
+        result = Workspace(spark, data_dir, output_dir).publish(name, result)
     result.show(_SHOWN_ROWS)

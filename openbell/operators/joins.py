@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from openbell.sources.scratch import checkpoint
 
@@ -28,6 +28,9 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
         inner = F.aggregate(value, fixed, lambda total, element: total + _bytes_of(element, data_type.elementType))
         return F.coalesce(inner, fixed)
+    if isinstance(data_type, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(data_type.keyType))
+        return keys + _bytes_of(F.map_values(value), ArrayType(data_type.valueType))
     if isinstance(data_type, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), fixed)
     return fixed

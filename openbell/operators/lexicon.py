@@ -7,6 +7,7 @@ lexicon, so the lexicon may be of any size.
 
 import zlib
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from openbell.functions.text import token_profile
 from openbell.operators.joins import broadcast_if_small
+from openbell.session import run_together
 
 SIEVE_SLOTS = 2**19
 
@@ -29,9 +31,9 @@ def _sieve(words: DataFrame) -> Callable[[str], bool]:
 def _matches(texts: DataFrame, text: str, words: DataFrame) -> DataFrame:
     """Join each text's likely tokens, by _position, with ``words``. Every text keeps at least one row."""
     carried = [name for name in texts.columns if name != text]
-    words = broadcast_if_small(words)
+    sieve, words = run_together(texts.sparkSession, partial(_sieve, words), partial(broadcast_if_small, words))
     return (
-        texts.select(*carried, token_profile(text, _sieve(words)).alias("_profile"))
+        texts.select(*carried, token_profile(text, sieve).alias("_profile"))
         .selectExpr(*carried, "_profile.n_words as word_count", "_profile.n_complex", "_profile.listed")
         .select(*carried, "word_count", "n_complex", F.posexplode_outer("listed").alias("_position", "_token"))
         .join(words, F.upper("_token") == F.col("word"), "left")

@@ -40,15 +40,11 @@ def quantile(probability: Probability, weight: str = "n", over: str = "") -> Col
 
 
 def group_quantiles(
-    rows: DataFrame,
-    value: str,
-    probabilities: Mapping[str, Probability],
-    by: Sequence[str] = (),
-    weight: str | None = None,
+    rows: DataFrame, value: str, probabilities: Mapping[str, Probability], by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group with values: their number ``n`` and one column for each named probability."""
     wanted = [quantile(probability).alias(name) for name, probability in probabilities.items()]
-    return distribution(rows, value, by, weight).groupBy(*by).agg(F.sum("n").alias("n"), *wanted)
+    return distribution(rows, value, by).groupBy(*by).agg(F.sum("n").alias("n"), *wanted)
 
 
 def column_quantiles(rows: DataFrame, wanted: Mapping[str, Sequence[Probability]]) -> dict[str, list[float | None]]:

@@ -19,13 +19,12 @@ def running_totals(rows: DataFrame, order: Sequence[str], weights: Sequence[str]
     ``order`` must tell the rows of a group apart. Each range is summed on its own and then shifted
     by the sums of the ranges before it.
     """
-    ranges = checkpoint(rows)
+    ranges = _with_fixed_ranges(rows)
     if ranges.rdd.getNumPartitions() > 1:
-        # Range bounds come from a sample, so the ranges have to be fixed before they are used twice.
-        ranges = checkpoint(ranges.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+        ranges = _with_fixed_ranges(ranges.repartitionByRange(*by, *order))
     if ranges.rdd.getNumPartitions() <= 1:
         # Spark has sized the rows to one partition, so there is nothing to shift and nothing to shuffle.
-        return ranges.coalesce(1).withColumns(_sums(weights, Window.partitionBy(*by), order)).drop("_range")
+        return ranges.coalesce(1).withColumns(_sums(weights, Window.partitionBy("_range", *by), order)).drop("_range")
 
     ranges = ranges.withColumn("_slice", F.struct(*by, "_range"))
     slices = ranges.groupBy(*by, "_range", "_slice").agg(*[F.sum(weight).alias(weight) for weight in weights])
@@ -40,6 +39,11 @@ def running_totals(rows: DataFrame, order: Sequence[str], weights: Sequence[str]
     )
 
 
+def _with_fixed_ranges(rows: DataFrame) -> DataFrame:
+    """Label rows by partition. Range bounds come from a sample, so they must be fixed before they are used twice."""
+    return checkpoint(rows.withColumn("_range", F.spark_partition_id()))
+
+
 def _sum_before(weight: str, ordered: WindowSpec) -> Column:
     return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(weight)
 
@@ -61,13 +65,12 @@ def number_shuffled(rows: DataFrame, key: str, seed: int, name: str, by: Sequenc
     return number_rows(drawn, ["_draw", key], name, by).drop("_draw")
 
 
-def distribution(rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def distribution(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """List each group's distinct non-null values: value, n, n_before and n_total.
 
     Equal values are counted before the shuffle, so that ties make the work smaller, not uneven.
     """
-    size = F.sum(weight) if weight else F.count("*")
-    counts = rows.dropna(subset=[value]).groupBy(*by, F.col(value).alias("value")).agg(size.alias("n"))
+    counts = rows.dropna(subset=[value]).groupBy(*by, F.col(value).alias("value")).agg(F.count("*").alias("n"))
     return running_totals(counts, ["value"], ["n"], by)
 
 

@@ -11,6 +11,7 @@ from openbell.operators.correlation import column_correlations, correlation_matr
 from openbell.operators.density import kernel_density
 from openbell.operators.profiling import describe
 from openbell.operators.quantiles import box_statistics, group_quantiles, trim_tails
+from openbell.operators.ranks import number_rows
 from openbell.plans.cleaning import TARGET
 from openbell.plans.market import MARKET_FEATURES
 from openbell.plans.prospectuses import UNIQUENESS
@@ -61,10 +62,16 @@ _QUARTILES = {"q25": 0.25, "median_return": 0.5, "q75": 0.75}
 
 
 def _place(*order: Column | str) -> Column:
-    """Rank the lines of a finished report, of which there is one per sector or per reported listing."""
+    """Rank the lines of a report that has already been cut to a fixed length."""
     return F.row_number().over(Window.orderBy(*order))
 
 
+def _rank_sectors(report: DataFrame, measure: Column, name: str) -> DataFrame:
+    """Rank a report's sectors by an ascending measure. Labels are free text, so there may be any number."""
+    ranked = number_rows(report.withColumn("_measure", measure), ["_measure", "sector"], name)
+    return ranked.select(*report.columns, F.col(name).cast("int"))
+
+
 def return_histograms(features: DataFrame) -> DataFrame:
     """Histograms of the return: 80 bins over all values, and 60 without the outer 1% on each side."""
     full = histogram(features, RETURN, 80).select(F.lit("full").alias("panel"), "*")
@@ -97,11 +104,9 @@ def describe_returns_and_tone(features: DataFrame) -> DataFrame:
 def sector_counts(features: DataFrame) -> DataFrame:
     """Listings per sector, with the sector's rank by size and its place in the figures, if it has one."""
     display_order = F.nullif(F.array_position(F.lit(SECTOR_DISPLAY_ORDER), F.col("sector")), F.lit(0))
-    return (
-        features.groupBy("sector")
-        .agg(F.count("*").alias("n_listings"))
-        .withColumns({"count_rank": _place(F.desc("n_listings"), "sector"), "display_order": display_order.cast("int")})
-    )
+    counts = features.groupBy("sector").agg(F.count("*").alias("n_listings"))
+    ranked = _rank_sectors(counts, -F.col("n_listings"), "count_rank")
+    return ranked.withColumn("display_order", display_order.cast("int"))
 
 
 def sector_year_medians(features: DataFrame) -> DataFrame:
@@ -115,7 +120,7 @@ def sector_year_medians(features: DataFrame) -> DataFrame:
 def sector_boxes(features: DataFrame, column: str) -> DataFrame:
     """Box statistics of a column per sector, ranked by the median."""
     boxes = box_statistics(features, column, ["sector"]).withColumnRenamed("n", "n_listings")
-    return boxes.withColumn("median_rank", _place(F.round("median_value", COMPARED_DECIMALS), "sector"))
+    return _rank_sectors(boxes, F.round("median_value", COMPARED_DECIMALS), "median_rank")
 
 
 def monthly_volume_returns(features: DataFrame) -> DataFrame:

@@ -173,7 +173,7 @@ def test_a_stopped_study_resumes_to_the_same_result(spark, tiny_dir, tmp_path, m
 
 
 def test_the_command_line_runs_jobs_and_queries(spark, tiny_dir, tmp_path, monkeypatch, capsys, caplog):
-    monkeypatch.setattr(cli, "get_session", lambda master: spark)
+    monkeypatch.setattr(cli, "get_session", lambda master, settings: spark)
     folders = ["--input", tiny_dir, "--output", str(tmp_path)]
     with caplog.at_level(logging.INFO, "openbell"):
         cli.main(["listing_price_metrics", *folders, "--max-listings", "5"])
@@ -182,3 +182,5 @@ def test_the_command_line_runs_jobs_and_queries(spark, tiny_dir, tmp_path, monke
     assert_same_rows(latest(spark, tmp_path / "year_month_volume"), sql_result(tiny_dir, "year_month_volume"))
     assert "n_jan" in capsys.readouterr().out
     assert "per price status" in caplog.text
+    with pytest.raises(SystemExit, match="listings is missing"):
+        cli.main(["year_month_volume", "--input", str(tmp_path), "--conf", "spark.sql.shuffle.partitions=8"])
