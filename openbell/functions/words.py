@@ -65,7 +65,7 @@ def split_words(texts: pa.Array, keep: Callable[[str], bool]) -> Iterator[Words]
     slice_nos = pc.binary_length(texts).to_numpy().cumsum(dtype=np.int64) // _SLICE_BYTES
     starts = [0, *(np.flatnonzero(np.diff(slice_nos)) + 1)]
     for start, end in zip(starts, [*starts[1:], len(texts)]):
-        yield _split(texts[start:end]).where(lambda word: word != "" and keep(word))
+        yield _split(texts[start:end].cast(pa.string())).where(lambda word: word != "" and keep(word))
 
 
 def _split(texts: pa.Array) -> Words:

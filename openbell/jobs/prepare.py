@@ -10,6 +10,8 @@ from openbell.plans import cleaning, features, master
 
 log = logging.getLogger(__name__)
 
+TEXT_INPUTS = ("tone_dictionary", "stop_words")
+
 
 def merge_master_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the master CSV: one tidy row per deal, with its return and the names of its stored texts.
@@ -52,6 +54,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | No
     stops the job.
     """
     workspace = Workspace(spark, data_dir, output_dir)
+    workspace.raw.require(*TEXT_INPUTS)
     series = None
     if workspace.market.exists() or "index_closes" in workspace.raw:
         series = workspace.market.read_or_build(lambda: workspace.run(build_market_series))
@@ -62,6 +65,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | No
 def build_text_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every listing's stored prospectus, however short, and write the scores as Parquet."""
     workspace = Workspace(spark, data_dir, output_dir)
+    workspace.raw.require(*TEXT_INPUTS)
     written = workspace.text_features.replace(features.add_text_features(_cleaned(workspace), workspace.inputs()))
     if log.isEnabledFor(logging.INFO):
         log.info("%d listings have no full text.", written.where("total_prospectus_word_count is null").count())

@@ -47,7 +47,8 @@ class Workspace:
 
     def inputs(self) -> RawTables:
         """The raw inputs, with the listings and the texts that earlier jobs have added to them."""
-        tables = self.raw
+        texts = "prospectus_files"
+        tables = self.raw.substituting(texts, lambda: self.texts.on_top_of(self.raw.or_empty(texts)))
         if self.refreshed.exists():
-            tables = tables.substituting(listings=self.refreshed.read().select(*LISTINGS))
-        return tables.substituting(prospectus_files=self.texts.on_top_of(tables.or_empty("prospectus_files")))
+            tables = tables.substituting("listings", lambda: self.refreshed.read().select(*LISTINGS))
+        return tables

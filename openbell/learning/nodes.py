@@ -53,7 +53,8 @@ def best_splits(tallies: DataFrame, node: Sequence[str], min_leaf_rows: Column,
     split = F.struct("feature", "threshold", value("left").alias("left_value"), value("right").alias("right_value"))
     best = F.min_by(split, F.when(allowed, F.struct(-merit, "feature", "threshold")))
     return (
-        histograms.withColumns(sides)
+        histograms.repartition(*node)
+        .withColumns(sides)
         .groupBy(*node)
         .agg(F.max(value("node")).alias("value"), best.alias("split"))
         .select(*node, "value", "split.*")

@@ -1,8 +1,9 @@
 """The raw inputs of a study, as Parquet tables, CSV files or a folder of texts."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,17 +42,16 @@ class RawTables:
 
     spark: SparkSession
     folder: str
-    substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+    substitutes: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.substitutes or self._find(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.substitutes:
-            return self.substitutes[name]
+            return self.substitutes[name]()
+        self.require(name)
         path = self._find(name)
-        if path is None:
-            raise MissingInputError(f"Input {name} is missing: {self.folder} has no {name}.parquet or {name}.csv.")
         if path.endswith(".parquet"):
             rows = self.spark.read.schema(ddl(RAW_TABLES[name])).parquet(path)
         elif path.endswith(".csv"):
@@ -60,6 +60,12 @@ class RawTables:
             return read_text_folder(self.spark, path)
         return over_all_cores(rows, _SLOW_TO_PARSE[name]) if name in _SLOW_TO_PARSE else rows
 
+    def require(self, *names: str) -> None:
+        """Fail at once, and not hours into a job, if an input is missing."""
+        for name in names:
+            if name not in self:
+                raise MissingInputError(f"Input {name} is missing: {self.folder} has no {name}.parquet or {name}.csv.")
+
     def or_empty(self, name: str) -> DataFrame:
         """Read an input that a job can do without; if it is missing, warn and use no rows."""
         if name in self:
@@ -67,9 +73,9 @@ class RawTables:
         log.warning("Input %s is missing; going on as if it were empty.", name)
         return literal_table(self.spark, [], RAW_TABLES[name])
 
-    def substituting(self, **tables: DataFrame) -> "RawTables":
-        """Return the same inputs with some of them taken from the given frames."""
-        return RawTables(self.spark, self.folder, {**self.substitutes, **tables})
+    def substituting(self, name: str, read: Callable[[], DataFrame]) -> "RawTables":
+        """Return the same inputs, but with one of them taken from ``read`` when it is first needed."""
+        return RawTables(self.spark, self.folder, {**self.substitutes, name: cache(read)})
 
     def _find(self, name: str) -> str | None:
         suffixes = (".parquet", ".csv", "") if name == "prospectus_files" else (".parquet", ".csv")
