@@ -10,6 +10,7 @@ from openbell.functions.numbers import zero_below
 from openbell.operators.joins import lookup_join
 from openbell.operators.quantiles import Probability, quantile
 from openbell.operators.ranks import distribution
+from openbell.session import over_all_cores
 from openbell.sources.scratch import checkpoint
 
 SMALLEST_DENSITY = 1e-12
@@ -36,7 +37,7 @@ def kernel_density(
     Each distinct value adds its kernel only to the points within reach. The bandwidth shrinks as
     the data grow, so a value touches ever fewer points.
     """
-    values = distribution(rows, value, by)
+    values = checkpoint(distribution(rows, value, by))
     extent = values.groupBy(*by).agg(
         F.count("*").alias("_distinct"), *[quantile(p).alias(name) for name, p in landmarks.items()]
     )
@@ -55,7 +56,7 @@ def kernel_density(
     nearest = F.least(F.greatest(F.ceil(grid_position(-_KERNEL_REACH)), F.lit(0)), last_point)
     farthest = F.greatest(F.least(F.floor(grid_position(_KERNEL_REACH)), last_point), nearest)
     kernel_sums = (
-        lookup_join(values, grids.select(*by, "bandwidth", "_start", "_step"), by, "inner")
+        lookup_join(over_all_cores(values, "value"), grids.select(*by, "bandwidth", "_start", "_step"), by, "inner")
         .withColumn("point_no", F.explode(F.sequence(nearest.cast("int"), farthest.cast("int"))))
         .withColumn("_distance", (x - F.col("value")) / bandwidth)
         .groupBy(*by, "point_no")

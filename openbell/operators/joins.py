@@ -58,7 +58,8 @@ def lookup(table: DataFrame, on: Sequence[str], how: str = "left") -> Step:
 
     A table that measures small is broadcast, so the rows are not shuffled at all. Otherwise only
     the entries of the ``HOT_KEYS`` most frequent keys are broadcast, and the rows of all other
-    keys meet their entries in a shuffle, which is then even.
+    keys meet their entries in a shuffle, which is then even. That way reads the rows three times,
+    so stage them first if they are costly to compute.
     """
     on = list(on)
     table, strategy = _sized(table)

@@ -93,6 +93,12 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return keyed
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run a frame, and return the physical plan that Spark ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def sql_result(folder: str, name: str) -> pa.Table:
     """Run one of the library's plain SQL statements in DuckDB."""
     with duckdb.connect() as database:

@@ -15,7 +15,16 @@ from openbell.jobs.workspace import Workspace
 from openbell.plans import hypotheses
 from openbell.plans.features import FEATURES
 from openbell.sources.raw import MissingInputError
-from tests.support import assert_same_rows, by_key, input_folder, records, sql_result, write_raw
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    by_key,
+    configured,
+    input_folder,
+    records,
+    sql_result,
+    write_raw,
+)
 
 LISTING = {
     "listing_id": 1,
@@ -86,6 +95,21 @@ def test_a_study_can_start_from_calendar_pages_alone(spark, tmp_path):
     assert by_key(found, "listing_id", "ticker") == {1: "AA"}
 
 
+def test_repeated_reordered_and_empty_rows_change_no_feature(spark, tiny_dir, tmp_path):
+    def rows(name):
+        return records(pq.read_table(f"{tiny_dir}/{name}.parquet"))[::-1]
+
+    amended = [row | {"listing_id": row["listing_id"] + 10**9, "offer_price": 1.0} for row in rows("listings")]
+    inputs = input_folder(
+        tmp_path,
+        listings=[*amended, *rows("listings"), {"listing_id": 0}],
+        **{name: [*rows(name), {}, *rows(name)] for name in ("index_closes", "underwriter_ranks", "tone_dictionary")},
+        **{name: rows(name) for name in ("prospectus_files", "sector_rules", "stop_words")},
+    )
+    with configured(spark, AS_IF_LARGE):
+        assert_same_rows(prepare.build_feature_table(spark, inputs), sql_result(tiny_dir, "build_feature_table"))
+
+
 def test_features_need_the_dictionary(spark, tmp_path):
     with pytest.raises(MissingInputError, match="tone_dictionary"):
         prepare.build_feature_table(spark, input_folder(tmp_path, listings=[LISTING], tone_dictionary=None))
