@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from openbell.functions.numbers import clip
 from openbell.operators.ranks import number_rows, number_shuffled
 
 
@@ -24,6 +25,12 @@ def feature_array(features: Sequence[str]) -> Column:
     return F.array(*features).cast("array<double>")
 
 
+def single_precision(features: Column | str) -> Column:
+    """Features as trees compare them. Values beyond the range stay finite, since infinity marks a leaf."""
+    limit = float(np.finfo(np.float32).max)
+    return F.transform(features, lambda value: clip(value, -limit, limit).cast("float"))
+
+
 def as_examples(rows: DataFrame, key: str, features: Sequence[str], target: str, part: Column) -> DataFrame:
     """Put a table without nulls into the shape that the learners take."""
     return rows.select(

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.learning.examples import Split, as_arrays, as_matrix
+from openbell.learning.examples import Split, as_arrays, as_matrix, single_precision
 from openbell.operators.ranks import running_totals
 from openbell.sources.scratch import checkpoint
 
@@ -48,7 +48,7 @@ def prepare_samples(examples: DataFrame, n_features: int, splits: Sequence[Split
     Edges are exact quantiles of the split's training rows, so validation rows shape nothing and
     reruns agree. A rule ``value <= edge`` treats a raw value and its rounded one alike.
     """
-    examples = examples.withColumn("features", F.col("features").cast("array<float>"))
+    examples = examples.withColumn("features", single_precision("features"))
     edges = _bin_edges(examples, n_features, splits)
 
     def coarsen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

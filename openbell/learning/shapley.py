@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from openbell.learning.boosting import BoostedTrees
-from openbell.learning.examples import as_arrays, as_matrix
+from openbell.learning.examples import as_arrays, as_matrix, single_precision
 from openbell.learning.trees import Tree
 
 
@@ -69,7 +69,7 @@ class Explainer:
         def explain(arrays: pa.Array) -> pa.Array:
             return as_arrays(self.explain(as_matrix(arrays, self.n_features)))
 
-        return explain(features.cast("array<float>"))
+        return explain(single_precision(features))
 
 
 def build_explainer(model: BoostedTrees, training: DataFrame) -> Explainer:
@@ -81,7 +81,7 @@ def build_explainer(model: BoostedTrees, training: DataFrame) -> Explainer:
             visits = np.concatenate([_visits(tree, rows) for tree in model.trees])
             yield pa.record_batch({"place": np.arange(len(visits)), "visits": visits})
 
-    features = training.select(F.col("features").cast("array<float>"))
+    features = training.select(single_precision("features").alias("features"))
     totals = features.mapInArrow(count_visits, "place bigint, visits bigint").groupBy("place").sum("visits")
     visits = totals.toArrow().sort_by("place").column(1).to_numpy()
     per_tree = np.split(visits, np.cumsum([len(tree.node) for tree in model.trees]))

@@ -149,6 +149,16 @@ def test_too_few_training_rows_give_empty_results(features, n_train):
     assert comparison.attributions.count() == comparison.fitted["ridge"].search.count() == 0
 
 
+def test_six_training_rows_and_no_test_rows_are_enough_to_search(features):
+    six = features.where(F.col("ipo_date") < models.TEST_FROM).orderBy("listing_id").limit(6)
+    comparison = analyse.compare_models(models.Experiment(six), TRIALS)
+    assert set(by_key(comparison.scores, "model", "n_train", "n_test", "mae").values()) == {(6, 0, None)}
+    for name in ("random_forest", "boosted_trees"):
+        (chosen,) = comparison.fitted[name].search.where("chosen").collect()
+        assert chosen.cv_mae > 0 and chosen.test_mae is None
+    assert comparison.attributions.count() == comparison.fitted["ridge"].search.count() == 0
+
+
 def test_the_learning_curve_starts_at_the_mean_and_stops_after_its_best(experiment, periods):
     y = periods[0].target.values
     known, held = np.split(y, [len(y) - len(y) // 6])
