@@ -27,6 +27,21 @@ def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("bigint")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a costly value for a function of it. Inside a lambda, Spark would compute it anew for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def spliced(text: Column, spans: Column, filler: str = "") -> Column:
+    """A string or bytes as a string, with ``filler`` in place of each span; spans are sorted structs of start and end."""
+
+    def outside(whole: Column) -> Column:
+        firsts, ends = F.concat(F.lit([0]), spans["end"]), F.concat(spans["start"], F.array(F.length(whole)))
+        return F.zip_with(firsts, ends, lambda first, end: whole.substr(first + 1, end - first).cast("string"))
+
+    return F.array_join(computed_once(text, outside), filler)
+
+
 def row_key(*contents: Column | str) -> Column:
     """A join key that is never null, and that tells apart rows which share a doc_id but not their contents."""
     return F.struct(F.col("doc_id"), F.xxhash64(*contents).alias("contents"))

@@ -17,12 +17,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from openbell.llm.arrays import changes, flat_bytes
-from openbell.llm.columns import text_or_empty
+from openbell.llm.columns import packed, spliced, text_or_empty, unpacked
 from openbell.llm.passages import Passages
 from openbell.llm.suffix_arrays import SHARD_BYTES
 from openbell.operators.joins import lookup_join
@@ -164,14 +164,6 @@ def repeated_spans(
     return _maximal(reduce(DataFrame.unionByName, spans))
 
 
-def _outside(data: Column, spans: Column) -> Column:
-    """The bytes before, between and after sorted spans."""
-    firsts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
-    ends = F.array_append(spans["start"], F.length(data).cast("bigint"))
-    parts = F.zip_with(firsts, ends, lambda first, end: data.substr(first + 1, end - first).cast("string"))
-    return F.array_join(parts, "").cast("binary")
-
-
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **sizes: int) -> DataFrame:
     """Add removed_spans (see ``repeated_spans``), kept_bytes, the bytes outside them, and kept_text.
 
@@ -180,11 +172,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **sizes: int) ->
     takes nothing from others. Rows that share a doc_id count as one document and share their spans.
     """
     spans = repeated_spans(docs, min_bytes, **sizes).groupBy("doc_id")
-    lists = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans"))
-    none = F.array().cast(lists.schema["removed_spans"].dataType)
-    return (
-        lookup_join(docs.drop("removed_spans"), lists, ["doc_id"])
-        .withColumns({"removed_spans": F.coalesce("removed_spans", none), "kept_bytes": text_or_empty().cast("binary")})
-        .withColumn("kept_bytes", _outside(F.col("kept_bytes"), F.col("removed_spans")))
-        .withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
+    lists = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    rows = (
+        lookup_join(packed(docs, "doc_id"), lists, ["doc_id"])
+        .withColumn("spans", F.coalesce("spans", F.array().cast(lists.schema["spans"].dataType)))
+        .withColumn("kept", spliced(text_or_empty("row.text").cast("binary"), F.col("spans")))
     )
+    kept = {"kept_bytes": F.col("kept").cast("binary"), "kept_text": F.make_valid_utf8("kept")}
+    return unpacked(rows, removed_spans=F.col("spans"), **kept)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from openbell.llm.columns import blockwise, packed, row_key, spare_name, text_or_empty, unpacked
+from openbell.llm.columns import blockwise, packed, row_key, spliced, text_or_empty, unpacked
 from openbell.operators.joins import lookup_join
 from openbell.sources.scratch import checkpoint, stage
 
@@ -157,29 +157,29 @@ def fit_filter(
     return SecretFilter(forest.fit(examples), dictionary)
 
 
+def _scanned(docs: DataFrame, model: SecretFilter, path: str | None, threshold: float) -> DataFrame:
+    key = row_key("text", _path(path)).alias("key")
+    candidates = stage(_with_candidates(docs, key, _path(path).alias("path")))
+    confirmed = model.score(candidates).where(F.col("probability") >= threshold).groupBy("key")
+    lists = confirmed.agg(F.sort_array(F.collect_set(F.struct("start", "end", "probability"))).alias("secrets"))
+    secrets, text = F.col("secrets"), F.col("row.text")
+    return lookup_join(packed(docs, key), lists, ["key"]).withColumns(
+        {
+            "redacted": F.when(secrets.isNull(), text).otherwise(spliced(text_or_empty(text), secrets, MASK)),
+            "secrets": F.coalesce(secrets, F.array().cast(lists.schema["secrets"].dataType)),
+        }
+    )
+
+
 def scan(docs: DataFrame, model: SecretFilter, path: str | None = None, threshold: float = THRESHOLD) -> DataFrame:
     """Add secrets, the start, end and probability of each credential in text order, and redacted_text.
 
     ``MASK`` replaces each credential, and the rest of the text stays as it is. A null text has no
     secrets and stays null. Each row gets the findings of its own text, even if ids repeat or are null.
     """
-    key, keyed = spare_name(docs, "key"), row_key("text", _path(path))
-    candidates = stage(_with_candidates(docs, keyed.alias(key), _path(path).alias("path")))
-    confirmed = model.score(candidates).where(F.col("probability") >= threshold).groupBy(key)
-    lists = confirmed.agg(F.sort_array(F.collect_set(F.struct("start", "end", "probability"))).alias("secrets"))
-
-    secrets, text = F.col("secrets"), F.make_valid_utf8("text")
-    firsts, ends = F.array_prepend(secrets["end"], 0), F.array_append(secrets["start"], F.length(text))
-    between = F.zip_with(firsts, ends, lambda first, end: text.substr(first + 1, end - first))
-    return (
-        lookup_join(docs.drop("secrets").withColumn(key, keyed), lists, [key])
-        .drop(key)
-        .withColumn("redacted_text", F.when(secrets.isNull(), F.col("text")).otherwise(F.array_join(between, MASK)))
-        .withColumn("secrets", F.coalesce(secrets, F.array().cast(lists.schema["secrets"].dataType)))
-    )
+    return unpacked(_scanned(docs, model, path, threshold), secrets=F.col("secrets"), redacted_text=F.col("redacted"))
 
 
 def redact(docs: DataFrame, model: SecretFilter, path: str | None = None, threshold: float = THRESHOLD) -> DataFrame:
     """The documents with their own columns, and the redacted text of ``scan`` as text."""
-    scanned = scan(packed(docs, "doc_id", "text", _path(path).alias("path")), model, "path", threshold)
-    return unpacked(scanned, text=F.col("redacted_text"))
+    return unpacked(_scanned(docs, model, path, threshold), text=F.col("redacted"))

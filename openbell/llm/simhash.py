@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from openbell.llm import bk_trees
 from openbell.llm.arrays import as_lists, blocks, flat_values
-from openbell.llm.columns import blockwise, row_key, spare_name, text_or_empty
+from openbell.llm.columns import blockwise, computed_once, packed, row_key, text_or_empty, unpacked
 from openbell.llm.components import connected_components, unite
 from openbell.operators.dedup import first_per_key
 from openbell.operators.joins import broadcast_if_small, lookup_join
@@ -62,8 +62,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         )
 
     plain = F.translate(text_or_empty(), string.ascii_uppercase + "\t\n\v\f\r", string.ascii_lowercase + 5 * " ")
-    # As the one element of an array, the words are computed once and not at every mention.
-    hashes = F.transform(F.array(F.array_remove(F.split(plain, " "), "")), shingle_hashes)[0]
+    hashes = computed_once(F.array_remove(F.split(plain, " "), ""), shingle_hashes)
     hashed = docs.select(row_key("text").alias("key"), hashes.alias("hashes"))
     return hashed.mapInArrow(_vote, f"key {hashed.schema['key'].dataType.simpleString()}, fingerprint bigint")
 
@@ -165,12 +164,11 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep one row of each component of ``near_duplicates``: that with the smallest doc_id, once even if repeated."""
-    key = spare_name(docs, "key")
     counted = _with_leaders(docs, shingle_words, max_distance).groupBy("key", "leader").count()
-    verdicts = stage(counted.where("key != leader or count > 1").selectExpr(f"key as {key}", "key = leader as leads"))
-    keyed = docs.withColumn(key, row_key("text"))
-    kept, repeated = lookup_join(keyed, verdicts.select(key), [key], "left_anti"), verdicts.where("leads").select(key)
+    verdicts = stage(counted.where("key != leader or count > 1").selectExpr("key", "key = leader as leads"))
+    keyed, repeated = packed(docs, row_key("text").alias("key")), verdicts.where("leads").select("key")
+    kept = lookup_join(keyed, verdicts.select("key"), ["key"], "left_anti")
     if not repeated.isEmpty():
-        copies = lookup_join(keyed, repeated, [key], "left_semi")
-        kept = kept.union(first_per_key(copies, [key], [F.to_json(F.struct("*"))]))
-    return kept.drop(key)
+        copies = lookup_join(keyed, repeated, ["key"], "left_semi")
+        kept = kept.unionByName(first_per_key(copies, ["key"], [F.to_json("row")]))
+    return unpacked(kept)

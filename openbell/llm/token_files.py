@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from openbell.llm.arrays import as_lists, blocks, flat_values, offsets_of
 from openbell.llm.chunks import CHUNK_BLOCK_BYTES, default_tokenizer, encode_by_chunks, is_plain_byte_level
-from openbell.llm.columns import text_or_empty
+from openbell.llm.columns import packed, text_or_empty
 from openbell.operators.joins import lookup_join
 from openbell.operators.ranks import running_totals
 
@@ -74,7 +74,9 @@ def _tokenised(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                 )
                 written += ended[-1]
 
-    return docs.mapInArrow(tokenise, StructType([*docs.drop("text").schema, *StructType.fromDDL(_TOKEN_COLUMNS)]))
+    texts = packed(docs, "text").withColumn("row", F.col("row").dropFields("text"))
+    schema = StructType([texts.schema["row"], *StructType.fromDDL(_TOKEN_COLUMNS)])
+    return texts.mapInArrow(tokenise, schema).select("row.*", *schema.names[1:])
 
 
 def write_token_files(
