@@ -19,11 +19,10 @@ def running_totals(rows: DataFrame, order: Sequence[str], weights: Sequence[str]
     ``order`` must tell the rows of a group apart. Each range is summed on its own and then shifted
     by the sums of the ranges before it.
     """
-    ranges = _with_fixed_ranges(rows)
-    if ranges.rdd.getNumPartitions() > 1:
-        ranges = _with_fixed_ranges(ranges.repartitionByRange(*by, *order))
+    # Range bounds come from a sample, so they must be fixed before they are used twice.
+    ranges = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     if ranges.rdd.getNumPartitions() <= 1:
-        # Spark has sized the rows to one partition, so there is nothing to shift and nothing to shuffle.
+        # Spark has measured that the rows fit one partition, so there is nothing to shift or to shuffle again.
         return ranges.coalesce(1).withColumns(_sums(weights, Window.partitionBy("_range", *by), order)).drop("_range")
 
     ranges = ranges.withColumn("_slice", F.struct(*by, "_range"))
@@ -39,11 +38,6 @@ def running_totals(rows: DataFrame, order: Sequence[str], weights: Sequence[str]
     )
 
 
-def _with_fixed_ranges(rows: DataFrame) -> DataFrame:
-    """Label rows by partition. Range bounds come from a sample, so they must be fixed before they are used twice."""
-    return checkpoint(rows.withColumn("_range", F.spark_partition_id()))
-
-
 def _sum_before(weight: str, ordered: WindowSpec) -> Column:
     return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(weight)
 
