@@ -1,7 +1,6 @@
 """Getting text and table cells out of HTML, and objects out of JSON.
 
-Spark has no function that decodes HTML entities, so the last step from markup to text runs in
-Python on Arrow batches.
+Spark has no function that decodes HTML entities, so that step alone runs in Python, on Arrow batches.
 """
 
 import html
@@ -11,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from openbell.functions.strings import WHITE_SPACE
+from openbell.functions.strings import WHITE_SPACE, trim_space
 
 # These patterns are valid in both Java and Python. A quoted attribute value may hold ">".
 _QUOTED_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')"""
@@ -30,13 +29,8 @@ def _decoded(text: str) -> str:
     return html.unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-def _readable(page: str) -> str:
-    text = _decoded(re.sub(_MARKUP, " ", page)).replace("\t", " ")
-    return re.sub("\n\n\n+", "\n\n", re.sub("  +", " ", text)).strip(WHITE_SPACE)
-
-
-def _readable_texts(pages: pd.Series) -> pd.Series:
-    return pages.map(_readable, na_action="ignore")
+def _decoded_texts(texts: pd.Series) -> pd.Series:
+    return texts.map(_decoded, na_action="ignore")
 
 
 def _visible_text(fragment: str) -> str:
@@ -49,7 +43,9 @@ def _visible_texts(rows: pd.Series) -> pd.Series:
 
 def plain_text(page: Column | str) -> Column:
     """Reduce a page to its readable text, with single spaces and at most one empty line in a row."""
-    return F.pandas_udf(_readable_texts, "string")(page)
+    decoded = F.pandas_udf(_decoded_texts, "string")(F.regexp_replace(page, _MARKUP, " "))
+    spaced = F.regexp_replace(decoded, r"[ \t]{2,}+|\t", " ")
+    return trim_space(F.regexp_replace(spaced, r"\n{3,}+", "\n\n"))
 
 
 def _element(name: str, condition: str = "") -> str:
