@@ -26,7 +26,7 @@ def feature_array(features: Sequence[str]) -> Column:
 
 
 def single_precision(features: Column | str) -> Column:
-    """Features as trees compare them. Values beyond the range stay finite, since infinity marks a leaf."""
+    """Features as trees compare them, so that rounding noise decides no split. Values beyond the range stay finite."""
     limit = float(np.finfo(np.float32).max)
     return F.transform(features, lambda value: clip(value, -limit, limit).cast("float"))
 
@@ -47,12 +47,6 @@ def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return flat.flatten().to_numpy().reshape(-1, width)
 
 
-def as_arrays(matrix: np.ndarray) -> pa.Array:
-    """Turn a matrix back into a batch of arrays."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 def with_time_folds(rows: DataFrame, date: str, key: str, n_folds: int) -> DataFrame:
     """Number the rows in time as seq_no, and cut the latest into ``n_folds`` equal validation blocks.
 
@@ -64,6 +58,14 @@ def with_time_folds(rows: DataFrame, date: str, key: str, n_folds: int) -> DataF
     return number_rows(rows, [date, key], "seq_no").withColumn("validation_fold", fold).drop("seq_no_total")
 
 
+def time_fold(rows: DataFrame, date: str, key: str, n_folds: int) -> Column:
+    """The validation_fold of ``with_time_folds`` as a comparison with each fold's first row, so only keys are moved."""
+    folded = with_time_folds(rows.select(date, key), date, key, n_folds).where("validation_fold > 0")
+    firsts = [first for _, first in folded.groupBy("validation_fold").agg(F.min(F.struct(date, key))).collect()]
+    reached = [(F.col(date) > day) | ((F.col(date) == day) & (F.col(key) >= least_key)) for day, least_key in firsts]
+    return sum((is_reached.cast("int") for is_reached in reached), F.lit(0))
+
+
 def expanding_splits(n_folds: int) -> list[Split]:
     """Validate on each time fold after training on everything before it."""
     return [Split(range(fold), [fold]) for fold in range(1, n_folds + 1)]

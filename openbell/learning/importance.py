@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from openbell.learning.metrics import r_squared
 from openbell.operators.ranks import number_rows, number_shuffled
 
+# Adds to some rows, under a name, the prediction for an array of features.
+Predictor = Callable[[DataFrame, Column, str], DataFrame]
+
 
 def permutation_importance(
-    examples: DataFrame, features: Sequence[str], predict: Callable[[Column], Column], repeats: int, seed: int
+    examples: DataFrame, features: Sequence[str], predict: Predictor, repeats: int, seed: int
 ) -> DataFrame:
     """Per feature: base_r2, and importance_mean and importance_std of the drops in R2 over the repeats.
 
@@ -19,7 +22,7 @@ def permutation_importance(
     The result is empty if the targets are all equal.
     """
     scored = examples.selectExpr("key", "features", "target as actual")
-    rows = number_rows(scored.withColumn("predicted", predict(F.col("features"))), ["key"], "place")
+    rows = number_rows(predict(scored, F.col("features"), "predicted"), ["key"], "place")
     base_r2, variance = rows.agg(r_squared(), F.var_pop("actual")).first()
     if base_r2 is None:
         rows = rows.limit(0)
@@ -33,11 +36,13 @@ def permutation_importance(
     )
     # Differences are taken row by row, so a feature that changes no prediction scores exactly 0.
     extra_error = (F.col("actual") - F.col("shuffled")) ** 2 - (F.col("actual") - F.col("predicted")) ** 2
-    return (
+    borrowing = (
         rows.join(lenders, "place")
         .repartition(max(rows.rdd.getNumPartitions() * repeats, 1), "place")
         .select("repeat", "features", "actual", "predicted", F.posexplode("lent").alias("position", "borrowed"))
-        .select("repeat", "position", "actual", "predicted", predict(mixed).alias("shuffled"))
+    )
+    return (
+        predict(borrowing, mixed, "shuffled")
         .groupBy("position", "repeat")
         .agg(F.try_divide(F.avg(extra_error), F.lit(variance)).alias("drop"))
         .groupBy(F.get(F.lit(list(features)), "position").alias("feature"))

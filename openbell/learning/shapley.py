@@ -1,107 +1,75 @@
-"""Exact Shapley values of boosted trees.
+"""Shapley values of a tree model, estimated from sampled orders of the features.
 
-Where a feature is absent, a tree follows both branches in the proportions of the training rows.
-A leaf's share of the prediction is then a product with one factor per feature on its path, and the
-Shapley values of such a product are integrals of polynomials, which Gauss quadrature gets exactly.
+A *walk* starts at a training row and takes on the explained row's features one by one; each feature is
+credited with the change in the prediction at its step. All rows share the same few walks, so the work
+is a fixed number of predictions per row, and only each row's totals are shuffled.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openbell.learning.boosting import BoostedTrees
-from openbell.learning.examples import as_arrays, as_matrix, single_precision
-from openbell.learning.trees import Tree
-
-
-@dataclass(frozen=True)
-class _LeafPaths:
-    """Per leaf and feature on its path: the range low < x <= high, and the share of rows it lets pass.
-
-    Short paths are padded with features that let everything pass, which contribute nothing.
-    """
-
-    value: np.ndarray
-    feature: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    share: np.ndarray
-
-    def mean(self) -> float:
-        return float(self.value @ self.share.prod(axis=1))
-
-    def contributions(self, rows: np.ndarray) -> np.ndarray:
-        n_leaves, length = self.feature.shape
-        # A row matters to a leaf only by which of its ranges it is in, and few such cases occur.
-        values, bits = rows[:, self.feature], 1 << np.arange(length)
-        cases = ((values > self.low) & (values <= self.high)) @ bits + (np.arange(n_leaves) << length)
-        cases, case_of_row = np.unique(cases, return_inverse=True)
-        inside, share = cases[:, None] & bits > 0, self.share[cases >> length]
+from openbell.learning.trees import TreeModel, with_predictions
+from openbell.operators.ranks import number_rows
+from openbell.session import over_all_cores
+from openbell.sources.literals import literal_table
 
-        others = np.zeros(share.shape)
-        for point, weight in zip(*np.polynomial.legendre.leggauss(length // 2 + 1)):
-            factors = share + (inside - share) * (point + 1) / 2
-            others += weight / 2 * factors.prod(axis=1, keepdims=True) / factors
-        effects = self.value[cases >> length, None] * (inside - share) * others
-        to_features = np.eye(rows.shape[1])[self.feature.ravel()]
-        return effects[case_of_row].reshape(len(rows), n_leaves * length) @ to_features
+N_BACKGROUND_ROWS = 32
 
+_WALKS = {"background": "array<double>", "steps": "array<int>", "order": "array<int>"}
 
-@dataclass(frozen=True)
-class Explainer:
-    """Splits a prediction into ``base_value``, the mean over the training rows, and one part per feature."""
 
-    n_features: int
-    paths: list[_LeafPaths]
-    base_value: float
+def _background(model: TreeModel, training: DataFrame, n_rows: int) -> tuple[float, list[list[float]]]:
+    """The mean prediction over all training rows, and ``n_rows`` of them that are evenly spaced by prediction."""
+    scored = with_predictions(model, training, "features").select("key", "predicted")
+    ranked = number_rows(scored, ["predicted", "key"], "place")
+    base_value, total = ranked.agg(F.avg("predicted"), F.count("*")).first()
+    places = [1 + (2 * no + 1) * total // (2 * n_rows) for no in range(n_rows)]
+    keys = dict(ranked.where(F.col("place").isin(places)).select("place", "key").collect())
+    features = dict(training.where(F.col("key").isin(*keys.values())).select("key", "features").collect())
+    return base_value, [features[keys[place]] for place in places]
 
-    def explain(self, rows: np.ndarray) -> np.ndarray:
-        """The contributions for each row of a single-precision matrix."""
-        return sum((paths.contributions(rows) for paths in self.paths), np.zeros(rows.shape))
 
-    def contributions(self, features: Column) -> Column:
-        """The array of contributions for an array of features."""
+def _walks(backgrounds: list[list[float]], seed: int) -> list[tuple]:
+    """Each background row with a random order of the features, and with its reverse, which cancels much noise."""
+    random, walks = np.random.default_rng(seed), []
+    for background in backgrounds:
+        drawn = random.permutation(len(background))
+        walks += [(background, order.argsort().tolist(), order.tolist()) for order in (drawn, drawn[::-1])]
+    return walks
 
-        @F.arrow_udf("array<double>")
-        def explain(arrays: pa.Array) -> pa.Array:
-            return as_arrays(self.explain(as_matrix(arrays, self.n_features)))
 
-        return explain(single_precision(features))
+def shapley_values(
+    model: TreeModel, rows: DataFrame, training: DataFrame, seed: int, n_background_rows: int = N_BACKGROUND_ROWS
+) -> DataFrame:
+    """Explain rows of key and features: key, the feature's position, its contribution, and base_value.
 
-
-def build_explainer(model: BoostedTrees, training: DataFrame) -> Explainer:
-    """Count in one scan how many training examples pass each node, and derive the leaves' paths."""
-
-    def count_visits(batches):
-        for batch in batches:
-            rows = as_matrix(batch["features"], model.n_features)
-            visits = np.concatenate([_visits(tree, rows) for tree in model.trees])
-            yield pa.record_batch({"place": np.arange(len(visits)), "visits": visits})
-
-    features = training.select(single_precision("features").alias("features"))
-    totals = features.mapInArrow(count_visits, "place bigint, visits bigint").groupBy("place").sum("visits")
-    visits = totals.toArrow().sort_by("place").column(1).to_numpy()
-    per_tree = np.split(visits, np.cumsum([len(tree.node) for tree in model.trees]))
-    paths = [_leaf_paths(tree, passed, model.n_features) for tree, passed in zip(model.trees, per_tree)]
-    return Explainer(model.n_features, paths, model.base + sum(leaves.mean() for leaves in paths))
-
-
-def _visits(tree: Tree, rows: np.ndarray) -> np.ndarray:
-    return np.max([np.bincount(reached, minlength=len(tree.node)) for reached in tree.descend(rows)], axis=0)
-
-
-def _leaf_paths(tree: Tree, visits: np.ndarray, n_features: int) -> _LeafPaths:
-    shape = (len(tree.node), n_features)
-    low, high, share = np.full(shape, -np.inf, np.float32), np.full(shape, np.inf, np.float32), np.ones(shape)
-    for index, parent in list(enumerate(tree.node.searchsorted(tree.node // 2)))[1:]:
-        low[index], high[index], share[index] = low[parent], high[parent], share[parent]
-        bound = low if tree.node[index] % 2 else high
-        bound[index, tree.feature[parent]] = tree.threshold[parent]
-        share[index, tree.feature[parent]] *= visits[index] / visits[parent]
-    leaves = np.isinf(tree.threshold)
-    feature = np.argsort(np.isinf(low[leaves]) & np.isinf(high[leaves]), axis=1, stable=True)[:, : tree.depth]
-    on_path = (np.take_along_axis(table[leaves], feature, axis=1) for table in (low, high, share))
-    return _LeafPaths(tree.value[leaves], feature, *on_path)
+    base_value is the mean prediction over all ``training`` examples. The little by which the background
+    rows miss it is shared out by the model's feature importances, so base_value and a row's contributions
+    add up to its prediction, and a feature that the model never uses gets 0.
+    """
+    base_value, backgrounds = _background(model, training, n_background_rows)
+    walks = literal_table(rows.sparkSession, _walks(backgrounds, seed), _WALKS)
+    (start_value,) = with_predictions(model, walks, "background").agg(F.avg("predicted")).first()
+    importance = F.lit(model.featureImportances.toArray().tolist())[F.col("position")]
+
+    stations = (
+        over_all_cores(rows.select("key", "features"), "key")
+        .withColumn("walks", walks.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar())
+        .select("key", "features", F.inline("walks"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.size("features"))))
+    )
+    mixed = F.transform(
+        "features", lambda own, at: F.when(F.col("steps")[at] < F.col("step"), own).otherwise(F.col("background")[at])
+    )
+    credits = "stack(2, get(order, step - 1), predicted, get(order, step), -predicted) as (position, credit)"
+    estimate = F.col("credit") / (2 * n_background_rows) + importance * (start_value - base_value)
+    return (
+        with_predictions(model, stations, mixed)
+        .selectExpr("key", credits)
+        .dropna(subset=["position"])
+        .groupBy("key", "position")
+        .agg(F.sum("credit").alias("credit"))
+        .withColumns({"contribution": F.when(importance > 0, estimate).otherwise(0.0), "base_value": F.lit(base_value)})
+        .drop("credit")
+    )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.learning.boosting import BoostedTrees
 from openbell.learning.examples import feature_array
-from openbell.learning.shapley import build_explainer
+from openbell.learning.shapley import shapley_values
+from openbell.learning.trees import TreeModel, with_predictions
 from openbell.operators.joins import lookup_join
-from openbell.plans.models import Experiment
+from openbell.plans.models import SEED, Experiment
 from openbell.plans.prospectuses import UNIQUENESS
 from openbell.sources.literals import literal_table
 from openbell.sources.scratch import checkpoint
@@ -24,21 +24,19 @@ ATTRIBUTIONS = {
 DEPENDENCE_FEATURES = ["lm_negative_ratio", "lm_uncertainty_ratio", UNIQUENESS]
 
 
-def attributions(experiment: Experiment, model: BoostedTrees | None) -> DataFrame:
-    """One row per test listing and feature with its Shapley value; features rank by their mean size."""
+def attributions(experiment: Experiment, model: TreeModel | None) -> DataFrame:
+    """One row per test listing and feature with its estimated Shapley value; features rank by their mean size."""
     if model is None:
         return literal_table(experiment.spark, [], ATTRIBUTIONS)
-    explainer = build_explainer(model, experiment.examples)
-    values = feature_array(experiment.features)
-    explained = experiment.test_rows().select(
-        "listing_id",
-        values.alias("values"),
-        explainer.contributions(values).alias("contributions"),
-        F.lit(explainer.base_value).alias("base_value"),
-        model.prediction(values).alias("predicted"),
-    )
-    entries = F.inline(F.arrays_zip(F.lit(experiment.features), "values", "contributions"))
-    rows = checkpoint(explained).select("*", entries.alias("feature", "feature_value", "contribution"))
+    explained = experiment.test_rows().select("listing_id", feature_array(experiment.features)).toDF("key", "features")
+    contributions = shapley_values(model, explained, experiment.examples, SEED)
+    named = {
+        "listing_id": F.col("key"),
+        "feature": F.lit(experiment.features)[F.col("position")],
+        "feature_value": F.col("features")[F.col("position")],
+    }
+    scored = with_predictions(model, explained, "features")
+    rows = checkpoint(scored.join(contributions, "key").withColumns(named).drop("features"))
     ranks = (
         rows.groupBy("feature")
         .agg(F.avg(F.abs("contribution")).alias("size"))

@@ -1,10 +1,12 @@
 """Models of the first-day return: trained on earlier listings, tuned in time order, tested on later ones."""
 
+import itertools
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
+from operator import attrgetter
 from statistics import fmean
 from typing import Any
 
@@ -15,12 +17,12 @@ from pyspark.sql.types import NumericType
 
 from openbell.functions.distributions import f_tail, reported
 from openbell.learning import metrics
-from openbell.learning.boosting import Boosting, Fit, boost
-from openbell.learning.examples import Split, as_examples, expanding_splits, feature_array, with_time_folds
-from openbell.learning.forest import grow_forests
+from openbell.learning.boosting import PATIENCE, Boosting, rounds_until_stop
+from openbell.learning.examples import as_examples, expanding_splits, feature_array, time_fold, with_time_folds
+from openbell.learning.forest import Forest
+from openbell.learning.journal import Journal
 from openbell.learning.linear import CrossProducts, cross_products
-from openbell.learning.nodes import TreeLimits
-from openbell.learning.samples import Samples, prepare_samples
+from openbell.learning.trees import fit_together, vector_table, with_predictions
 from openbell.operators.quantiles import column_quantiles
 from openbell.plans.cleaning import TARGET
 from openbell.sources.literals import for_every_label, literal_table
@@ -44,9 +46,9 @@ FOREST_SIZES = (100, 300)
 FOREST_DEPTHS = (5, 10, UNLIMITED_DEPTH)
 FOREST_MIN_LEAF_ROWS = 5
 
-SEARCH_TRIALS = 60
-PATIENCE = 50
-STANDARD_BOOSTING = Boosting(n_trees=300, learning_rate=0.05, limits=TreeLimits(max_depth=5, min_leaf_rows=20))
+# Spark runs a job for every level of every tree, some five thousand for a trial. Raise this where hours are to spare.
+SEARCH_TRIALS = 3
+STANDARD_BOOSTING = Boosting(n_trees=300, learning_rate=0.05, max_depth=5, min_leaf_rows=20, seed=SEED)
 
 _COEFFICIENTS = {"model": "string", "feature": "string"} | dict.fromkeys(
     ["weight", "standard_error", "t_statistic", "p_value"], "double"
@@ -132,19 +134,15 @@ class Experiment:
     @cached_property
     def examples(self) -> DataFrame:
         """The training rows, with their validation fold as the part. No test row is among them."""
-        folded = time_folds(self.rows, self.date_column, len(self.folds))
-        return as_examples(folded, "listing_id", self.features, "target", F.col("validation_fold"))
+        training = self.rows.where("split = 'train'")
+        fold = time_fold(training, self.date_column, "listing_id", len(self.folds))
+        return as_examples(training, "listing_id", self.features, "target", fold)
 
     @cached_property
     def products(self) -> CrossProducts:
         """What the linear models are fitted from."""
         return cross_products(self.examples, self.features)
 
-    @cached_property
-    def samples(self) -> Samples:
-        """What the tree models are fitted from: the folds, and then all training rows."""
-        return prepare_samples(self.examples, len(self.features), [*self.folds, Split(self.all_parts)])
-
     def test_rows(self) -> DataFrame:
         """The rows of the test period."""
         return self.rows.where("split = 'test'")
@@ -231,90 +229,74 @@ def _search_table(
     return literal_table(experiment.spark, rows, {**schema, **_SCORES})
 
 
-def tune_forest(experiment: Experiment) -> Fitted:
-    """Choose the forest's size and depth by validation error.
-
-    Only the largest, deepest forest is grown per fold, since the other five are parts of it.
-    """
+def _tune_trees(experiment: Experiment, schema: Schema, candidates: Mapping[tuple, Forest | Boosting]) -> Fitted:
+    """Cross-validate each candidate, named by its row of the search table, and refit the first of the best."""
     if not experiment.has_folds:
-        return _unfitted(experiment, _FOREST_SETTINGS | _SCORES)
-    limits = TreeLimits(max(FOREST_DEPTHS), FOREST_MIN_LEAF_ROWS)
-    forests = grow_forests(experiment.samples, max(FOREST_SIZES), limits, SEED)
-
-    validation = experiment.samples.rows.where("not training")
-    errors = (
-        forests.predict(validation, FOREST_SIZES, FOREST_DEPTHS)
-        .join(validation, ["split_no", "key"])
-        .groupBy(*_FOREST_SETTINGS, "split_no")
-        .agg(F.avg(F.abs(F.col("target") - F.col("predicted"))).alias("mae"))
-        .groupBy(*_FOREST_SETTINGS)
-        .agg(F.avg("mae"))
-    )
-    by_setting = {(size, depth): error for size, depth, error in sorted(errors.collect())}
-    size, depth = min(by_setting, key=by_setting.get)
-
-    model = forests.forest(len(experiment.folds), size, depth)
-    test = model.with_predictions(experiment.test_rows(), "listing_id", feature_array(experiment.features))
+        return _unfitted(experiment, {**schema, **_SCORES})
+    with vector_table(experiment.examples) as vectors:
+        journal, cases = Journal(vectors), itertools.product(candidates.values(), experiment.folds)
+        fits = [partial(journal.score, type(settings).validation_mae, settings, fold) for settings, fold in cases]
+        errors = np.reshape(fit_together(vectors, fits), (len(candidates), -1))
+        cv_mae = dict(zip(candidates, errors.mean(axis=1).tolist()))
+        chosen = min(cv_mae, key=cv_mae.get)
+        model = journal.model(candidates[chosen])
+    test = with_predictions(model, experiment.test_rows(), feature_array(experiment.features))
     predictions = checkpoint(experiment.score(F.col("predicted"), test))
-    shown = {(size, 0 if depth == UNLIMITED_DEPTH else depth): error for (size, depth), error in by_setting.items()}
-    search = _search_table(experiment, _FOREST_SETTINGS, shown, min(shown, key=shown.get), predictions)
-    return Fitted(model, predictions, search)
+    return Fitted(model, predictions, _search_table(experiment, schema, cv_mae, chosen, predictions))
 
 
-def draw_boosting_settings(random: np.random.Generator) -> Boosting:
-    """Draw one trial from the search space; rates and penalties are uniform in their logarithm."""
+def tune_forest(
+    experiment: Experiment, sizes: Sequence[int] = FOREST_SIZES, depths: Sequence[int] = FOREST_DEPTHS
+) -> Fitted:
+    """Choose the forest's size and depth by validation error."""
+    grid = {
+        (size, 0 if depth == UNLIMITED_DEPTH else depth): Forest(size, depth, FOREST_MIN_LEAF_ROWS, SEED)
+        for size in sizes
+        for depth in depths
+    }
+    return _tune_trees(experiment, _FOREST_SETTINGS, grid)
 
-    def log_uniform(low: float, high: float) -> float:
-        return math.exp(random.uniform(math.log(low), math.log(high)))
+
+def draw_boosting_settings(random: np.random.Generator) -> Boosting:
+    """Draw one trial from the search space; the learning rate is uniform in its logarithm."""
 
     def whole(low: int, high: int) -> int:
         return int(random.integers(low, high, endpoint=True))
 
     return Boosting(
         n_trees=whole(200, 1000),
-        learning_rate=log_uniform(0.01, 0.3),
-        limits=TreeLimits(max_depth=whole(3, 8), min_leaf_rows=whole(10, 50), l2=log_uniform(1e-4, 10)),
+        learning_rate=math.exp(random.uniform(math.log(0.01), math.log(0.3))),
+        max_depth=whole(3, 8),
+        min_leaf_rows=whole(10, 50),
         row_share=random.uniform(0.6, 1.0),
         feature_share=random.uniform(0.5, 1.0),
-        patience=PATIENCE,
         seed=SEED,
     )
 
 
 def tune_boosting(experiment: Experiment, trials: int = SEARCH_TRIALS) -> Fitted:
-    """Search boosting settings at random, which lets all trials and folds run at once, and refit the best.
-
-    The refit has no validation rows to stop by, so it grows as many trees as the longest of the
-    trial's folds did. Growing all ``n_trees`` would give a model that was never validated.
-    """
-    if not experiment.has_folds:
-        return _unfitted(experiment, _BOOSTING_SETTINGS | _SCORES)
-    random, n_folds = np.random.default_rng(SEED), len(experiment.folds)
-    candidates = [draw_boosting_settings(random) for _ in range(trials)]
-    outcomes = boost(experiment.samples, [Fit(fold, settings) for settings in candidates for fold in range(n_folds)])
-    by_trial = [outcomes[start : start + n_folds] for start in range(0, len(outcomes), n_folds)]
-    errors = [fmean(fold.validation_mae[fold.best_size] for fold in folds) for folds in by_trial]
-    best = errors.index(min(errors))
-
-    final = replace(candidates[best], n_trees=max(fold.n_trees for fold in by_trial[best]), patience=None)
-    (refit,) = boost(experiment.samples, [Fit(n_folds, final, keep_model=True)])
-    predictions = checkpoint(experiment.score(refit.model.prediction(feature_array(experiment.features))))
-    shown = [
-        (no, s.n_trees, s.learning_rate, s.limits.max_depth, s.limits.min_leaf_rows, s.row_share, s.feature_share)
-        for no, s in enumerate(candidates, start=1)
-    ]
-    search = _search_table(experiment, _BOOSTING_SETTINGS, dict(zip(shown, errors)), shown[best], predictions)
-    return Fitted(refit.model, predictions, search)
+    """Search boosting settings at random, stopping each fold early, and refit the best with all its trees."""
+    random = np.random.default_rng(SEED)
+    drawn = [draw_boosting_settings(random) for _ in range(trials)]
+    shown = attrgetter(*list(_BOOSTING_SETTINGS)[1:])
+    candidates = {(no, *shown(trial)): trial for no, trial in enumerate(drawn, start=1)}
+    return _tune_trees(experiment, _BOOSTING_SETTINGS, candidates)
 
 
-def learning_curve(experiment: Experiment, settings: Boosting = STANDARD_BOOSTING) -> DataFrame:
+def learning_curve(
+    experiment: Experiment, settings: Boosting = STANDARD_BOOSTING, patience: int = PATIENCE
+) -> DataFrame:
     """Boost on the last fold until its validation error stops improving, and list the errors tree by tree."""
-    rows = []
+    train, validation = [], []
     if experiment.has_folds:
-        samples = prepare_samples(experiment.examples, len(experiment.features), experiment.folds[-1:])
-        (outcome,) = boost(samples, [Fit(0, replace(settings, patience=PATIENCE))])
-        errors = enumerate(zip(outcome.train_rmse, outcome.validation_rmse))
-        rows = [(size, train, validation, size == outcome.best_size) for size, (train, validation) in errors]
+        with vector_table(experiment.examples) as vectors:
+            for train_rmse, validation_rmse in settings.errors_by_round(vectors, experiment.folds[-1]):
+                train.append(train_rmse)
+                validation.append(validation_rmse)
+                if rounds_until_stop(validation, patience):
+                    break
+    best = min(range(len(validation)), key=validation.__getitem__, default=None)
+    rows = [(no, *errors, no == best) for no, errors in enumerate(zip(train, validation))]
     return literal_table(experiment.spark, rows, _LEARNING_CURVE)
 
 

@@ -1,15 +1,17 @@
 """Whether prospectus text adds predictive power, judged on the listings that have it."""
 
-from dataclasses import replace
+from functools import partial
 from statistics import fmean, pstdev
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.learning.boosting import BoostedTrees, Fit, boost
+from openbell.learning.boosting import Boosting
 from openbell.learning.examples import Split, as_examples, rotating_splits, with_holdout, with_shuffled_folds
 from openbell.learning.importance import permutation_importance
-from openbell.learning.samples import prepare_samples
+from openbell.learning.journal import Journal
+from openbell.learning.metrics import error_measures
+from openbell.learning.trees import TreeModel, fit_together, in_parts, vector_table, with_predictions
 from openbell.operators.encoding import fill_with_medians
 from openbell.operators.quantiles import trim_tails
 from openbell.plans.cleaning import TARGET
@@ -36,7 +38,6 @@ TEXT_FEATURES = [*MAIN_TONES, "lm_constraining_ratio", "gunning_fog", UNIQUENESS
 FEATURE_SETS = {"baseline": BASELINE_FEATURES, "full": BASELINE_FEATURES + TEXT_FEATURES}
 SAMPLE_SOURCES = ["listing_id", RETURN, TARGET, *FEATURE_SETS["full"]]
 
-SETTINGS = replace(STANDARD_BOOSTING, limits=replace(STANDARD_BOOSTING.limits, l2=0.5))
 MIN_ROWS = 10
 HOLDOUT_ONE_IN = 5
 SHUFFLES = 20
@@ -59,45 +60,48 @@ def model_sample(features: DataFrame) -> DataFrame:
     return split.select("listing_id", "fold", "holdout", "target", *FEATURE_SETS["full"])
 
 
-def cross_validate(sample: DataFrame) -> tuple[DataFrame, dict[str, BoostedTrees | None]]:
+def _fold_scores(settings: Boosting, vectors: DataFrame, split: Split) -> dict:
+    scored = settings.fit(in_parts(vectors, split.training)).transform(in_parts(vectors, split.validation))
+    return scored.selectExpr("target as actual", "prediction as predicted").agg(*error_measures()).first().asDict()
+
+
+def cross_validate(
+    sample: DataFrame, settings: Boosting = STANDARD_BOOSTING
+) -> tuple[DataFrame, dict[str, TreeModel | None]]:
     """Cross-validate each feature set on the same folds; return the scores and the models refitted on all rows."""
-    variance = F.when(F.min("target") < F.max("target"), F.var_pop("target"))
-    folds = sample.groupBy("fold").agg(F.count("*").alias("n"), variance.alias("variance")).orderBy("fold").collect()
-    n_rows = sum(fold["n"] for fold in folds)
+    n_rows = sample.count()
 
-    def validate(name: str, features: list[str]) -> tuple[dict, BoostedTrees | None]:
+    def validate(name: str, features: list[str]) -> tuple[dict, TreeModel | None]:
         scores = {"feature_set": name, "n_features": len(features), "n_rows": n_rows}
         if n_rows < MIN_ROWS:
             return scores, None
-        examples = as_examples(sample, "listing_id", features, "target", F.col("fold"))
-        samples = prepare_samples(examples, len(features), [*rotating_splits(N_FOLDS), Split(range(1, N_FOLDS + 1))])
-        *outcomes, refit = boost(samples, [Fit(no, SETTINGS, keep_model=no == N_FOLDS) for no in range(N_FOLDS + 1)])
-        varying = [(outcome, fold["variance"]) for outcome, fold in zip(outcomes, folds) if fold["variance"]]
-        measures = {
-            "r2": [float(1 - outcome.validation_rmse[-1] ** 2 / spread) for outcome, spread in varying],
-            "mae": [float(outcome.validation_mae[-1]) for outcome in outcomes],
-        }
-        for measure, per_fold in measures.items():
-            if per_fold:
+        with vector_table(as_examples(sample, "listing_id", features, "target", F.col("fold"))) as vectors:
+            journal = Journal(vectors)
+            fits = [partial(journal.score, _fold_scores, settings, split) for split in rotating_splits(N_FOLDS)]
+            refitted, *folds = fit_together(vectors, [partial(journal.model, settings), *fits])
+        for measure in ("r2", "mae"):
+            if per_fold := [fold[measure] for fold in folds if fold[measure] is not None]:
                 scores |= {f"{measure}_mean": fmean(per_fold), f"{measure}_std": pstdev(per_fold)}
-        return scores, refit.model
+        return scores, refitted
 
-    steps = [lambda name=name, used=used: validate(name, used) for name, used in FEATURE_SETS.items()]
+    steps = [partial(validate, name, features) for name, features in FEATURE_SETS.items()]
     scores, models = zip(*run_together(sample.sparkSession, *steps))
     return literal_table(sample.sparkSession, scores, _LIFT), dict(zip(FEATURE_SETS, models))
 
 
-def feature_importance(sample: DataFrame) -> DataFrame:
+def _no_model(rows: DataFrame, features: Column, name: str) -> DataFrame:
+    return rows.withColumn(name, F.lit(0.0))
+
+
+def feature_importance(sample: DataFrame, settings: Boosting = STANDARD_BOOSTING) -> DataFrame:
     """Fit the full model outside the holdout, and rank features by the fit that shuffling them costs there."""
     features = FEATURE_SETS["full"]
     examples = as_examples(sample, "listing_id", features, "target", F.col("holdout"))
-    samples = prepare_samples(examples, len(features), [Split([0])])
     holdout = examples.where("part = 1")
-    model = BoostedTrees(len(features), 0.0, [])
-    if samples.sizes[0]:
-        model = boost(samples, [Fit(0, SETTINGS, keep_model=True)])[0].model
+    with vector_table(examples.where("part = 0")) as vectors:
+        predict = _no_model if vectors.isEmpty() else partial(with_predictions, Journal(vectors).model(settings))
 
-    measured = permutation_importance(holdout, features, model.prediction, SHUFFLES, SEED)
+    measured = permutation_importance(holdout, features, predict, SHUFFLES, SEED)
     rank = F.row_number().over(Window.orderBy(F.desc("importance_mean"), "feature"))
     return for_every_label(measured, "feature", features).select(
         "feature",

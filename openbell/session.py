@@ -28,9 +28,9 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at once, so that their Spark jobs overlap; results keep their order."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+def run_together(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run independent steps, all or some at once, so that their Spark jobs overlap; results keep their order."""
+    with ThreadPoolExecutor(at_once or max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 

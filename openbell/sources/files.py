@@ -1,6 +1,8 @@
-"""Looking at paths on any file system that Spark can reach."""
+"""Paths and small files on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -20,10 +22,44 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file was last changed, in milliseconds since 1970."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file is rewritten, or when a folder gains or loses files."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+    modified_at = system.getFileStatus(location).getModificationTime()
+    return f"{location.getName()}, {total_bytes(spark, path)} bytes, modified at {modified_at}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def delete_on_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this run has made removed when the application ends."""
+    system, location = _locate(spark, folder)
+    system.deleteOnExit(location)
+
+
+def file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The path of each file directly inside a folder, empty ones included. No file is opened."""
+    paths = spark._jsc.binaryFiles(folder).keys().rdd()
+    table = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("path")
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

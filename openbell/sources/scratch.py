@@ -10,6 +10,8 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from openbell.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -46,7 +48,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table.
+    """Compute rows once into a new Parquet table, which lasts until the application ends.
 
     Best for wide or bulky rows: later scans read only the columns they use, and joins are
     planned from the table's measured size.
@@ -54,4 +56,5 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
+    files.delete_on_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -6,7 +6,7 @@ import pytest
 
 from openbell.jobs import prepare
 from openbell.session import get_session
-from tests.support import AS_IF_LARGE, configured
+from tests.support import AS_IF_LARGE, configured, few_trees
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +30,12 @@ def either_size(spark, request):
         yield
 
 
+@pytest.fixture
+def small_trees():
+    with few_trees():
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

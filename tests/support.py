@@ -3,15 +3,20 @@
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from openbell import plain_sql
+from openbell.learning import journal
+from openbell.learning.boosting import Boosting
+from openbell.learning.forest import Forest
 from openbell.operators.joins import BROADCAST_SETTING
 from openbell.sources.literals import literal_table
 from openbell.sources.schemas import RAW_TABLES
@@ -24,6 +29,14 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "3",
 }
 
+LISTING = {
+    "listing_id": 1,
+    "ticker": "AA",
+    "ipo_date": date(2021, 3, 5),
+    "offer_price": 10.0,
+    "first_day_return_pct": 5.0,
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -50,6 +63,18 @@ def configured(spark: SparkSession, settings: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def few_trees():
+    """Grow three trees per ensemble, for the tests of what is done with the models and not of how good they are."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(journal, "FOLDER", "fits_of_few_trees")
+        boosting = [(Boosting, name) for name in ("fit", "validation_mae", "errors_by_round")]
+        for learner, name in [(Forest, "fit"), *boosting]:
+            grow = getattr(learner, name)
+            patch.setattr(learner, name, lambda settings, *rows, grow=grow: grow(replace(settings, n_trees=3), *rows))
+        yield
+
+
 def moment(hour: int) -> datetime:
     """An hour of one fixed day, for fetch times."""
     return datetime(2025, 1, 1, hour, tzinfo=UTC)

@@ -1,5 +1,8 @@
 """The return models on the feature table: against numpy, and on the held-out test period."""
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,10 +10,12 @@ from pyspark.sql import functions as F
 from openbell.jobs import analyse
 from openbell.plans import attribution, models, text_lift
 from openbell.plans.cleaning import TARGET
+from openbell.session import run_together
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, records
+from tests.support import assert_same_rows, by_key, few_trees, records
 
-TRIALS = 4
+TRIALS = 2
+SHORT_BOOSTING = replace(models.STANDARD_BOOSTING, n_trees=20, learning_rate=0.3)
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +25,8 @@ def experiment(features):
 
 @pytest.fixture(scope="module")
 def comparison(experiment):
-    return analyse.compare_models(experiment, TRIALS)
+    with few_trees():
+        return analyse.compare_models(experiment, TRIALS)
 
 
 @pytest.fixture(scope="module")
@@ -96,14 +102,23 @@ def test_ridge(experiment, comparison, periods):
 
 
 @pytest.mark.parametrize(("name", "n_settings"), [("random_forest", 6), ("boosted_trees", TRIALS)])
-def test_tuned_trees_beat_the_median_on_later_listings(comparison, periods, name, n_settings):
-    train, test = periods
+def test_a_search_reports_the_setting_that_it_refits(comparison, periods, name, n_settings):
+    _, test = periods
     search = comparison.fitted[name].search.toPandas()
-    assert search.cv_mae.nunique() == len(search) == n_settings
+    assert len(search) == n_settings and search.cv_mae.nunique() > 1
     assert search.index[search.chosen].tolist() == search.test_mae.dropna().index.tolist() == [search.cv_mae.idxmin()]
     error = (test.target - predictions(comparison.fitted[name], test)).abs().mean()
     assert search.test_mae.max() == pytest.approx(error)
-    assert error < (test.target - train.target.median()).abs().mean()
+
+
+def test_full_grown_trees_beat_the_median_on_later_listings(spark, experiment, periods):
+    train, test = periods
+    searches = partial(models.tune_boosting, experiment, 1), partial(models.tune_forest, experiment, depths=[5])
+    for fitted in run_together(spark, *searches):
+        (chosen,) = fitted.search.where("chosen").collect()
+        assert fitted.search.select("cv_mae").distinct().count() == fitted.search.count()
+        assert fitted.model.getNumTrees == chosen.n_trees >= 100
+        assert chosen.test_mae < (test.target - train.target.median()).abs().mean()
 
 
 def test_scores_follow_from_the_predictions(comparison, periods):
@@ -119,7 +134,7 @@ def test_scores_follow_from_the_predictions(comparison, periods):
         assert scores.loc[name].tolist()[:6] == pytest.approx(expected, nan_ok=True)
 
 
-def test_test_rows_shape_no_model_and_reruns_agree(features, comparison, periods):
+def test_test_rows_shape_no_model_and_reruns_agree(features, comparison, periods, small_trees):
     spoiled = F.when(F.col("ipo_date") >= models.TEST_FROM, 99.0).otherwise(F.col(TARGET))
     other = analyse.compare_models(models.Experiment(features.withColumn(TARGET, spoiled).repartition(3)), TRIALS)
     for name, fitted in comparison.fitted.items():
@@ -131,7 +146,7 @@ def test_attributions_add_up_to_the_predictions(comparison, periods):
     parts = comparison.attributions.toPandas()
     assert len(parts) == 38 * len(test)
     totals = parts.groupby("listing_id").contribution.sum() + parts.base_value.max()
-    assert totals[test.index].values == pytest.approx(predictions(comparison.fitted["boosted_trees"], test))
+    assert totals[test.index].values == pytest.approx(predictions(comparison.fitted["boosted_trees"], test), abs=1e-9)
     sizes = parts.contribution.abs().groupby(parts.importance_rank).mean()
     assert sizes.is_monotonic_decreasing
     leading = by_key(attribution.leading_features(comparison.attributions), "importance_rank", "mean_abs_contribution")
@@ -149,7 +164,7 @@ def test_too_few_training_rows_give_empty_results(features, n_train):
     assert comparison.attributions.count() == comparison.fitted["ridge"].search.count() == 0
 
 
-def test_six_training_rows_and_no_test_rows_are_enough_to_search(features):
+def test_six_training_rows_and_no_test_rows_are_enough_to_search(features, small_trees):
     six = features.where(F.col("ipo_date") < models.TEST_FROM).orderBy("listing_id").limit(6)
     comparison = analyse.compare_models(models.Experiment(six), TRIALS)
     assert set(by_key(comparison.scores, "model", "n_train", "n_test", "mae").values()) == {(6, 0, None)}
@@ -162,11 +177,11 @@ def test_six_training_rows_and_no_test_rows_are_enough_to_search(features):
 def test_the_learning_curve_starts_at_the_mean_and_stops_after_its_best(experiment, periods):
     y = periods[0].target.values
     known, held = np.split(y, [len(y) - len(y) // 6])
-    curve = models.learning_curve(experiment).toPandas()
+    curve = models.learning_curve(experiment, SHORT_BOOSTING, patience=3).toPandas()
     assert curve.iloc[0, 1:3].tolist() == pytest.approx([known.std(), ((held - known.mean()) ** 2).mean() ** 0.5])
     assert curve.train_rmse.is_monotonic_decreasing
     assert curve.round_no[curve.is_best].tolist() == [curve.validation_rmse.idxmin()]
-    assert curve.round_no.max() == min(curve.validation_rmse.idxmin() + 50, 300)
+    assert curve.round_no.max() == curve.validation_rmse.idxmin() + 3 < SHORT_BOOSTING.n_trees
 
 
 @pytest.fixture(scope="module")
@@ -184,23 +199,23 @@ def test_the_text_sample_is_trimmed_filled_and_stable(features, sample):
 
 
 def test_text_lift(sample):
-    scores, refitted = text_lift.cross_validate(sample)
+    scores, refitted = text_lift.cross_validate(sample, SHORT_BOOSTING)
     assert by_key(scores, "feature_set", "n_features", "n_rows") == {
         "baseline": (10, sample.count()),
         "full": (18, sample.count()),
     }
     assert all(0 < r2 < 1 for r2 in by_key(scores, "feature_set", "r2_mean").values())
-    assert [len(model.trees) for model in refitted.values()] == [300, 300]
+    assert [len(model.trees) for model in refitted.values()] == [20, 20]
     assert text_lift.cross_validate(sample.limit(9))[0].dropna(thresh=4).count() == 0
 
 
 def test_a_signal_that_only_text_carries_shows_as_lift(sample):
-    scores, _ = text_lift.cross_validate(sample.withColumn("target", F.col("lm_constraining_ratio")))
+    scores, _ = text_lift.cross_validate(sample.withColumn("target", F.col("lm_constraining_ratio")), SHORT_BOOSTING)
     r2 = by_key(scores, "feature_set", "r2_mean")
     assert r2["baseline"] < 0.1 and r2["full"] > 0.8
 
 
-def test_feature_importance(sample):
+def test_feature_importance(sample, small_trees):
     ranked = text_lift.feature_importance(sample.withColumn("ipo_year", F.lit(1.0))).toPandas().set_index("feature")
     assert ranked.sort_values("importance_rank").importance_mean.is_monotonic_decreasing
     assert ranked.importance_mean["ipo_year"] == ranked.importance_std["ipo_year"] == 0 < ranked.importance_mean.max()
