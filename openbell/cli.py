@@ -7,11 +7,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from typing import get_args
+from datetime import date
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from openbell.jobs import analyse, ingest, prepare, study
+from openbell.jobs import analyse, ingest, predict, prepare, study
 from openbell.jobs.workspace import Workspace
 from openbell.plans.quality import FailedCheckError
 from openbell.queries import features, hypotheses, ingestion, models, reports, texts
@@ -19,7 +20,7 @@ from openbell.session import get_session
 from openbell.sources.raw import MissingInputError
 from openbell.streaming import catch_up
 
-_MODULES = (study, ingest, prepare, analyse, catch_up, ingestion, features, texts, reports, hypotheses, models)
+_MODULES = (study, ingest, prepare, analyse, predict, catch_up, ingestion, features, texts, reports, hypotheses, models)
 _SHOWN_ROWS = 20
 
 
@@ -40,6 +41,19 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _reading_of(option: inspect.Parameter) -> dict:
+    """How argparse is to read an option, as its annotation tells."""
+    if option.annotation is bool:
+        return {"action": "store_true"}
+    value_type = (*get_args(option.annotation), option.annotation)[0]
+    return {
+        "type": date.fromisoformat if value_type is date else value_type,
+        "nargs": {tuple: len(get_args(option.annotation)), Sequence: "+"}.get(get_origin(option.annotation)),
+        "default": option.default,
+        "help": "default: %(default)s",
+    }
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="openbell", description="Analytics for new stock listings on Spark.")
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -55,12 +69,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for option in options.values():
-            flag = "--" + option.name.replace("_", "-")
-            if option.annotation is bool:
-                command.add_argument(flag, action="store_true")
-            else:
-                value_type = (*get_args(option.annotation), option.annotation)[0]
-                command.add_argument(flag, type=value_type, default=option.default, help="default: %(default)s")
+            command.add_argument("--" + option.name.replace("_", "-"), **_reading_of(option))
     return parser
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from openbell.functions.strings import WHITE_SPACE
-from openbell.functions.words import Words, split_words
+from openbell.functions.words import Measure, Words, measure_words
 
 _SENTENCE = r"(?U)[^.!?\s][^.!?]*+"
 # Endings that add a syllable without making a word hard to read.
@@ -29,7 +29,7 @@ def is_complex(token: str) -> bool:
     return len(_VOWEL_GROUP.findall(stem)) - stem.endswith("e") >= 3
 
 
-def token_profile(text: Column | str, listed: Callable[[str], bool] = lambda _: False) -> Column:
+def token_measure(listed: Callable[[str], bool]) -> Measure:
     """A struct of n_words, n_complex, and the tokens that pass ``listed``, in reading order."""
 
     def profile(tokens: Words) -> pa.Array:
@@ -41,11 +41,12 @@ def token_profile(text: Column | str, listed: Callable[[str], bool] = lambda _:
         }
         return pa.record_batch(fields).to_struct_array()
 
-    @F.arrow_udf("struct<n_words: bigint, n_complex: bigint, listed: array<string>>")
-    def profile_tokens(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([profile(tokens) for tokens in split_words(texts, is_token)])
+    return Measure("struct<n_words: bigint, n_complex: bigint, listed: array<string>>", is_token, profile)
+
 
-    return profile_tokens(text)
+def token_profile(text: Column | str, listed: Callable[[str], bool] = lambda _: False) -> Column:
+    """A text's ``token_measure``."""
+    return measure_words(text, {"profile": token_measure(listed)})["profile"]
 
 
 def sentence_count(text: Column | str) -> Column:

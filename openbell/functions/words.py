@@ -6,12 +6,14 @@ run once per distinct chunk. This measures several times faster than a regular e
 whole text in the JVM, and texts are the bulk of the data.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # What parts words: anything but the letters and numbers of any script, and the underscore.
 SEPARATOR = r"[^\p{L}\p{N}_]+"
@@ -31,17 +33,31 @@ class Words:
     def where(self, test: Callable[[str], bool]) -> "Words":
         """Keep the occurrences of the words that pass a test."""
         passes = np.fromiter(map(test, self.spellings.to_numpy(zero_copy_only=False)), bool)
-        kept = np.flatnonzero(passes[self.word_nos])
+        return self._keeping(passes[self.word_nos])
+
+    def in_texts(self, is_wanted: np.ndarray) -> "Words":
+        """Keep the occurrences in some of the texts."""
+        return self if is_wanted.all() else self._keeping(is_wanted[self.text_nos])
+
+    def _keeping(self, is_kept: np.ndarray) -> "Words":
+        kept = np.flatnonzero(is_kept)
         return replace(self, text_nos=self.text_nos[kept], word_nos=self.word_nos[kept])
 
-    def pairs(self) -> "Words":
-        """The pairs of words that follow each other within a text, spelled with a space between."""
-        firsts, n_words = np.flatnonzero(self.text_nos[:-1] == self.text_nos[1:]), len(self.spellings)
-        numbered = self.word_nos[firsts].astype(np.int64) * n_words + self.word_nos[firsts + 1]
-        coded = pa.array(numbered).dictionary_encode()
-        halves = [self.spellings.take(half) for half in np.divmod(coded.dictionary.to_numpy(), n_words)]
-        spellings = pc.binary_join_element_wise(*halves, " ")
-        return Words(self.n_texts, spellings, self.text_nos[firsts], coded.indices.to_numpy())
+    def ngrams(self, shortest: int, longest: int) -> Iterator["Words"]:
+        """For each length, the runs of words that follow each other within a text, spelled with spaces between."""
+        grams, ends, n_words = self, np.arange(len(self.word_nos)), len(self.spellings)
+        goes_on = np.append(self.text_nos[:-1] == self.text_nos[1:], False)
+        for length in range(1, longest + 1):
+            if length > 1:
+                extended = np.flatnonzero(goes_on[ends])
+                ends = ends[extended] + 1
+                numbered = grams.word_nos[extended].astype(np.int64) * n_words + self.word_nos[ends]
+                coded = pa.array(numbered).dictionary_encode()
+                heads, tails = np.divmod(coded.dictionary.to_numpy(), n_words)
+                spellings = pc.binary_join_element_wise(grams.spellings.take(heads), self.spellings.take(tails), " ")
+                grams = Words(self.n_texts, spellings, self.text_nos[ends], coded.indices.to_numpy())
+            if length >= shortest:
+                yield grams
 
     def offsets(self) -> np.ndarray:
         """Where each text's occurrences start, and where the last one's end."""
@@ -59,6 +75,35 @@ class Words:
         return pa.record_batch({"term": self.spellings, "total_count": totals, "doc_count": holders}).filter(totals > 0)
 
 
+@dataclass(frozen=True)
+class Measure:
+    """A value per text, computed from its words that pass ``keep``. Where ``only`` is false, a text counts as empty."""
+
+    sql_type: str
+    keep: Callable[[str], bool]
+    compute: Callable[[Words], pa.Array]
+    only: Column | bool = True
+
+
+def measure_words(text: Column | str, measures: Mapping[str, Measure]) -> Column:
+    """A struct of several measures of a text, which is split into words once for all of them."""
+    steps = {name: (measure.keep, measure.compute) for name, measure in measures.items()}
+
+    @F.arrow_udf(", ".join(f"{name} {measure.sql_type}" for name, measure in measures.items()))
+    def measure_texts(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        results = []
+        for words in split_words(texts, bool):
+            masks = {name: wanted.field(name)[: words.n_texts].to_numpy(zero_copy_only=False) for name in steps}
+            fields = [compute(words.in_texts(masks[name]).where(keep)) for name, (keep, compute) in steps.items()]
+            results.append(pa.StructArray.from_arrays(fields, list(steps)))
+            wanted = wanted[words.n_texts :]
+        return pa.concat_arrays(results)
+
+    flags = F.struct(*[F.lit(measure.only).eqNullSafe(True).alias(name) for name, measure in measures.items()])
+    # Marked so that the optimiser does not copy the call into a filter on its result.
+    return measure_texts.asNondeterministic()(text, flags)
+
+
 def split_words(texts: pa.Array, keep: Callable[[str], bool]) -> Iterator[Words]:
     """Find the lower-cased words that pass ``keep``, for consecutive slices of whole texts."""
     texts = texts.fill_null("")

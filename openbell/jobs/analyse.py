@@ -1,18 +1,18 @@
 """Jobs that read the feature table and publish reports, tests and models."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.jobs.prepare import stored_features
+from openbell.jobs.prepare import stored_features, stored_text_features
 from openbell.jobs.workspace import Workspace
 from openbell.plans import attribution, hypotheses, models, prospectuses, quality, reports, text_lift, tone
 from openbell.plans.cleaning import TARGET
-from openbell.plans.features import add_text_features
 from openbell.session import run_together
 from openbell.sources.literals import literal_table
 
@@ -57,14 +57,20 @@ def build_report_mart(spark: SparkSession, data_dir: str, output_dir: str | None
     return literal_table(spark, zip(range(1, len(written) + 1), written, sizes), _MART)
 
 
-def hypothesis_test_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the six formal tests, and write their results as a table and as a readable report."""
+def hypothesis_test_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    financial_regressors: Sequence[str] = hypotheses.FINANCIAL_REGRESSORS,
+    text_regressors: Sequence[str] = hypotheses.TEXT_REGRESSORS,
+) -> DataFrame:
+    """Run the six formal tests, and write their results as a table and as a readable report.
+
+    The sixth asks whether the ``text_regressors`` improve a linear model on the ``financial_regressors``.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    features = stored_features(workspace)
-    text_features = workspace.text_features.read_or_build(
-        lambda: workspace.text_features.replace(add_text_features(features, workspace.inputs())), workspace.clean
-    )
-    results = hypotheses.run_all(features, text_features)
+    tables = stored_features(workspace), stored_text_features(workspace)
+    results = hypotheses.run_all(*tables, financial=financial_regressors, textual=text_regressors)
     report = hypotheses.format_report(results.collect())
     log.info("Hypothesis tests:\n%s", report)
     workspace.publish("hypotheses/report", literal_table(spark, [(report,)], {"value": "string"}), "text")
@@ -86,9 +92,9 @@ def compare_models(experiment: models.Experiment, trials: int = models.SEARCH_TR
         "baseline_median": models.fit_median(experiment),
         **models.fit_least_squares(experiment),
         "ridge": models.tune_ridge(experiment),
-        "random_forest": models.tune_forest(experiment),
-        "boosted_trees": models.tune_boosting(experiment, trials),
     }
+    searches = partial(models.tune_forest, experiment), partial(models.tune_boosting, experiment, trials)
+    fitted["random_forest"], fitted["boosted_trees"] = run_together(experiment.spark, *searches)
     explained = attribution.attributions(experiment, fitted["boosted_trees"].model)
     return ModelComparison(fitted, models.compare(experiment, fitted), explained)
 
@@ -100,14 +106,15 @@ def train_and_compare_models(
     target: str = TARGET,
     date_column: str = "ipo_date",
     trials: int = models.SEARCH_TRIALS,
+    test_from: date = models.TEST_FROM,
 ) -> DataFrame:
-    """Train six return models on the listings before 2024, and compare them on the later ones.
+    """Train six return models on the listings before ``test_from``, and compare them on the later ones.
 
     Also writes the searches, all test predictions with their residuals, and the boosted model's
     feature attributions. ``compare_models`` hands back the models themselves.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    comparison = compare_models(models.Experiment(stored_features(workspace), target, date_column), trials)
+    comparison = compare_models(models.Experiment(stored_features(workspace), target, date_column, test_from), trials)
     results = {
         "comparison": comparison.scores,
         "predictions": models.all_predictions(comparison.fitted),

@@ -1,12 +1,14 @@
 """Jobs that turn scraped pages, filings and bars into tables."""
 
+import itertools
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.jobs.workspace import Workspace
-from openbell.operators.joins import lookup_join
+from openbell.operators.joins import broadcast_if_small
 from openbell.plans import calendar, filings, market, master, prices, text_files
 from openbell.plans.calendar import DEAL_KEY
 from openbell.plans.text_files import FULL_TEXT, MDA, RISK_FACTORS, file_name
@@ -14,14 +16,15 @@ from openbell.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
-_LOGGED_GROUPS = 50
+_GROUPS_PER_LINE = 50
 
 
 def log_counts(rows: DataFrame, column: str, title: str) -> None:
-    """Log how many rows have each of a column's most frequent values."""
+    """Log how many rows have each value of a column, the most frequent first, on as many lines as it takes."""
     if log.isEnabledFor(logging.INFO):
-        counts = rows.groupBy(column).count().orderBy(F.desc("count"), column).take(_LOGGED_GROUPS)
-        log.info("%s: %s", title, ", ".join(f"{value} {count:,}" for value, count in counts) or "none")
+        counts = rows.groupBy(column).count().orderBy(F.desc("count"), column).toLocalIterator()
+        while some := list(itertools.islice(counts, _GROUPS_PER_LINE)):
+            log.info("%s: %s", title, ", ".join(f"{value} {count:,}" for value, count in some))
 
 
 def _for_trial_run(deals: DataFrame, max_listings: int | None) -> DataFrame:
@@ -31,25 +34,34 @@ def _for_trial_run(deals: DataFrame, max_listings: int | None) -> DataFrame:
 def build_listing_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the saved calendar pages into one typed calendar without repeats, written as CSV."""
     workspace = Workspace(spark, data_dir, output_dir)
-    pages = workspace.raw["calendar_pages"]
+    sources, pages = workspace.raw.stamps("calendar_pages"), workspace.raw["calendar_pages"]
     rows = stage(calendar.typed_rows(pages))
     log_counts(rows, "scrape_year", "Rows parsed per year")
     log_counts(pages.join(rows, "page_id", "left_anti"), "scrape_year", "Pages without a table of listings per year")
-    return workspace.calendar.replace(calendar.listing_calendar(rows))
+    return workspace.calendar.replace(calendar.listing_calendar(rows), sources)
+
+
+def stored_calendar(workspace: Workspace) -> DataFrame:
+    """Read the calendar, building it first if there is none or the pages have changed."""
+    build = partial(workspace.run, build_listing_calendar)
+    return workspace.calendar.read_or_build(build, partial(workspace.raw.stamps, "calendar_pages"))
 
 
 def merge_calendar_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the scraped calendar into the stored listings, and tell what changed.
 
     Inserted deals show no listing_id here, since they had none; the stored table gives them new ones.
+    It also marks the changed rows as pending, for ``merge_master_listings`` to take in.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    table = workspace.refreshed
-    scraped = workspace.calendar.read_or_build(lambda: workspace.run(build_listing_calendar))
-    if not table.exists():
-        table.replace(master.deals(workspace.raw.or_empty("listings")).withColumn("change", F.lit("unchanged")))
-    merged = table.replace(master.with_new_ids(stage(master.refresh(table.read(), scraped))))
-    return merged.withColumn("listing_id", F.when(F.col("change") != "inserted", F.col("listing_id")))
+    if not (workspace.master.exists() or workspace.refreshed.exists()):
+        first = master.deals(workspace.raw.or_empty("listings"))
+        workspace.refreshed.replace(first.selectExpr("*", "'unchanged' as change", "false as pending"))
+    refreshed = master.with_new_ids(stage(master.refresh(workspace.inputs()["listings"], stored_calendar(workspace))))
+    earlier = workspace.pending_changes().selectExpr("listing_id", "true as pending")
+    pending = F.coalesce("pending", F.col("change") != "unchanged")
+    merged = workspace.refreshed.replace(refreshed.join(earlier, "listing_id", "left").withColumn("pending", pending))
+    return merged.withColumn("listing_id", F.when(F.col("change") != "inserted", F.col("listing_id"))).drop("pending")
 
 
 def attach_filings(
@@ -83,13 +95,17 @@ def attach_filings(
 
 
 def _texts_to_store(listings: DataFrame, documents: DataFrame) -> DataFrame:
-    """The three named texts of each listing whose document was downloaded; each document is parsed once."""
-    wanted = listings.select(*DEAL_KEY, "url").dropna()
-    downloads = filings.latest_downloads(documents).join(wanted.select("url").distinct(), "url")
-    texts = filings.with_sections(filings.plain_texts(downloads))
+    """The three named texts of each listing whose document was downloaded.
+
+    Every step is keyed by url, so the documents are shuffled once, and go from there through the parser
+    straight to the store. While the wanted listings are few, no other document is shuffled at all.
+    """
+    wanted = broadcast_if_small(listings.select(*DEAL_KEY, "url").dropna())
+    downloads = filings.latest_downloads(documents.join(wanted, "url", "left_semi"))
+    texts = filings.with_sections(filings.plain_texts(downloads.join(wanted, "url"), DEAL_KEY))
     sections = {FULL_TEXT: "plain_text", RISK_FACTORS: "risk_factors", MDA: "mda"}
     named = F.map_from_arrays(F.array(*map(file_name, sections)), F.array(*sections.values()))
-    return lookup_join(wanted, texts, ["url"], "inner").select(F.explode(named).alias("file_name", "body"))
+    return texts.select(F.explode(named).alias("file_name", "body"))
 
 
 def _filing_summary(listings: DataFrame) -> DataFrame:
@@ -128,4 +144,13 @@ def listing_price_metrics(
 def build_market_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine the volatility and composite index feeds into one daily table, written as CSV."""
     workspace = Workspace(spark, data_dir, output_dir)
-    return workspace.market.replace(market.daily_series(workspace.raw["index_closes"]))
+    sources = workspace.raw.stamps("index_closes")
+    return workspace.market.replace(market.daily_series(workspace.raw["index_closes"]), sources)
+
+
+def stored_market_series(workspace: Workspace) -> DataFrame | None:
+    """Read the market series, building it first if the feeds have changed; None without series or feeds."""
+    if not (workspace.market.exists() or "index_closes" in workspace.raw):
+        return None
+    build = partial(workspace.run, build_market_series)
+    return workspace.market.read_or_build(build, partial(workspace.raw.stamps, "index_closes"))

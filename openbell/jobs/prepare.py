@@ -1,29 +1,49 @@
-"""Jobs that build the master, cleaned and feature tables."""
+"""Jobs that build the master, cleaned and feature tables.
+
+Each table records the versions of what it was made from. A job that needs another's table builds that
+anew if any of those has changed, so old and new inputs never meet in one result.
+"""
 
 import logging
+from dataclasses import asdict
+from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from openbell.jobs.ingest import build_market_series, log_counts
+from openbell.jobs.ingest import log_counts, stored_market_series
 from openbell.jobs.workspace import Workspace
 from openbell.plans import cleaning, features, master
+from openbell.plans.features import FeatureSettings
 
 log = logging.getLogger(__name__)
 
-TEXT_INPUTS = ("tone_dictionary", "stop_words")
+
+def _master_sources(workspace: Workspace) -> dict:
+    return workspace.refreshed.stamps() | workspace.text_stamps()
 
 
 def merge_master_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the master CSV: one tidy row per deal, with its return and the names of its stored texts.
 
-    The rows come from the refreshed listings if there are any, else from the master itself, which
-    keeps corrections made by hand, else from the raw listings.
+    Once there is a master, its own rows count, so corrections made by hand stay. Only the rows that
+    a calendar refresh has changed since the last run replace them.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    tables = workspace.inputs()
-    from_itself = workspace.master.exists() and not workspace.refreshed.exists()
-    deals = master.deals(workspace.master.read() if from_itself else tables["listings"])
-    return workspace.master.replace(master.with_text_paths(deals, tables["prospectus_files"]))
+    sources, tables = _master_sources(workspace), workspace.inputs()
+    deals = master.with_text_paths(master.deals(tables["listings"]), tables["prospectus_files"])
+    return workspace.master.replace(deals, sources)
+
+
+def stored_master(workspace: Workspace) -> DataFrame:
+    """Read the master table, bringing it up to date first."""
+    build = partial(workspace.run, merge_master_listings)
+    return workspace.master.read_or_build(build, partial(_master_sources, workspace))
+
+
+def _cleaning_sources(workspace: Workspace) -> dict:
+    stored_master(workspace)
+    return workspace.master.stamps() | workspace.raw.stamps("sector_rules")
 
 
 def clean_listings(
@@ -31,47 +51,87 @@ def clean_listings(
 ) -> DataFrame:
     """Drop incomplete deals, classify, fill, winsorise and encode, and write the result as Parquet.
 
-    The master table is refreshed first unless ``keep_master`` is set. The written table also has
-    the exchange's one-hot encoding, as the map exchange_indicators.
+    The master table is rewritten first; with ``keep_master``, only if it is out of date. The written
+    table also has the exchange's one-hot encoding, as the map exchange_indicators.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    deals = workspace.master.read() if keep_master else merge_master_listings(spark, data_dir, workspace.folder)
-    written = workspace.clean.replace(cleaning.clean(deals, workspace.raw))
+    if not keep_master:
+        workspace.run(merge_master_listings)
+    sources, deals = _cleaning_sources(workspace), workspace.master.read()
+    written = workspace.clean.replace(cleaning.clean(deals, workspace.raw), sources)
     if log.isEnabledFor(logging.INFO):
         log.info("Dropped %d incomplete listings.", deals.count() - written.count())
     log_counts(written, "sector", "Listings per sector")
     return written.select(*cleaning.CLEAN)
 
 
-def _cleaned(workspace: Workspace) -> DataFrame:
-    return workspace.clean.read_or_build(lambda: workspace.run(clean_listings)).select(*cleaning.CLEAN)
+def _text_sources(workspace: Workspace) -> dict:
+    build = partial(workspace.run, clean_listings, keep_master=True)
+    workspace.clean.read_or_build(build, partial(_cleaning_sources, workspace))
+    return workspace.clean.stamps() | workspace.text_stamps() | workspace.raw.stamps("tone_dictionary", "stop_words")
+
 
+def _feature_sources(workspace: Workspace) -> dict:
+    stored_market_series(workspace)
+    return _text_sources(workspace) | workspace.market.stamps() | workspace.raw.stamps("underwriter_ranks")
 
-def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def build_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lookback: int = FeatureSettings.lookback,
+    hot_days: int = FeatureSettings.hot_days,
+    hot_quantile: Fraction = FeatureSettings.hot_quantile,
+    max_terms: int = FeatureSettings.max_terms,
+    ngram_range: tuple[int, int] = FeatureSettings.ngram_range,
+) -> DataFrame:
     """Add calendar, market, deal and prospectus features to the cleaned listings, and write them as Parquet.
 
-    Missing index closes or underwriter ranks give null features and a warning. A missing dictionary
-    stops the job.
+    The market features look back ``lookback`` trading days. A market is hot if its listings of the last
+    ``hot_days`` reach the ``hot_quantile``. Uniqueness uses ``max_terms`` terms whose number of words is
+    in ``ngram_range``. Later jobs on the same output folder keep to these settings.
+
+    Missing index closes, ranks, sector rules or stop words give a warning. A missing dictionary stops
+    the job.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    workspace.raw.require(*TEXT_INPUTS)
-    series = None
-    if workspace.market.exists() or "index_closes" in workspace.raw:
-        series = workspace.market.read_or_build(lambda: workspace.run(build_market_series))
-    extended = features.add_features(_cleaned(workspace), workspace.inputs(), market_series=series)
-    return workspace.features.replace(extended)
+    workspace.raw.require("tone_dictionary")
+    settings = FeatureSettings(lookback, hot_days, hot_quantile, max_terms, tuple(ngram_range))
+    sources, listings = _feature_sources(workspace), workspace.clean.read().select(*cleaning.CLEAN)
+    extended = features.add_features(listings, workspace.inputs(), settings, stored_market_series(workspace))
+    return workspace.features.replace(extended, sources | settings.as_note())
+
+
+def stored_settings(workspace: Workspace) -> FeatureSettings:
+    """The settings with which the feature table was last built, or the defaults."""
+    return FeatureSettings.from_note(workspace.features.made_from())
+
+
+def stored_features(workspace: Workspace) -> DataFrame:
+    """Read the feature table, bringing it and the tables before it up to date first."""
+    build = partial(workspace.run, build_feature_table, **asdict(stored_settings(workspace)))
+    return workspace.features.read_or_build(build, partial(_feature_sources, workspace))
+
+
+def _text_feature_sources(workspace: Workspace) -> dict:
+    settings = stored_settings(workspace)
+    return _text_sources(workspace) | {"vocabulary": f"{settings.max_terms} terms of {settings.ngram_range} words"}
 
 
 def build_text_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every listing's stored prospectus, however short, and write the scores as Parquet."""
     workspace = Workspace(spark, data_dir, output_dir)
-    workspace.raw.require(*TEXT_INPUTS)
-    written = workspace.text_features.replace(features.add_text_features(_cleaned(workspace), workspace.inputs()))
+    workspace.raw.require("tone_dictionary")
+    sources = _text_feature_sources(workspace)
+    scores = features.add_text_features(workspace.clean.read(), workspace.inputs(), stored_settings(workspace))
+    written = workspace.text_features.replace(scores, sources)
     if log.isEnabledFor(logging.INFO):
         log.info("%d listings have no full text.", written.where("total_prospectus_word_count is null").count())
     return written
 
 
-def stored_features(workspace: Workspace) -> DataFrame:
-    """Read the feature table, building it first if there is none or the listings have been cleaned since."""
-    return workspace.features.read_or_build(lambda: workspace.run(build_feature_table), workspace.clean)
+def stored_text_features(workspace: Workspace) -> DataFrame:
+    """Read the table of text measures, bringing it up to date first."""
+    build = partial(workspace.run, build_text_feature_table)
+    return workspace.text_features.read_or_build(build, partial(_text_feature_sources, workspace))

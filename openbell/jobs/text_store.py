@@ -26,6 +26,10 @@ class TextStore:
         }
         return self._added.replace_partition(str(generation), texts.withColumns(stamps))
 
+    def stamps(self) -> dict[str, str]:
+        """A text that changes with every addition."""
+        return {"added_texts": f"{len(self._added.partitions())} generations"}
+
     def on_top_of(self, original: DataFrame) -> DataFrame:
         """The original and the added texts together, the newest under each name.
 

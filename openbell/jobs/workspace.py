@@ -11,6 +11,8 @@ from openbell.plans.features import FEATURES
 from openbell.plans.market import MARKET_SERIES
 from openbell.plans.master import MASTER, REFRESHED
 from openbell.plans.prospectuses import TEXT_FEATURES
+from openbell.plans.scoring import STATISTICS
+from openbell.sources.literals import literal_table
 from openbell.sources.raw import RawTables
 from openbell.sources.schemas import LISTINGS, Schema
 from openbell.sources.scratch import new_folder
@@ -25,17 +27,18 @@ class Workspace:
         self.raw = RawTables(spark, data_dir)
         self.folder = output_dir or new_folder(spark, "study")
         self.calendar = self.table("calendar", CALENDAR, "csv")
-        self.refreshed = self.table("refreshed_listings", REFRESHED)
+        self.refreshed = self.table("refreshed_listings", REFRESHED | {"pending": "boolean"})
         self.texts = TextStore(spark, f"{self.folder}/texts")
         self.market = self.table("market_series", MARKET_SERIES, "csv")
         self.master = self.table("master_listings", MASTER, "csv")
         self.clean = self.table("clean_listings", CLEAN | {"exchange_indicators": "map<string, int>"})
         self.features = self.table("features", FEATURES)
         self.text_features = self.table("text_features", TEXT_FEATURES)
+        self.return_model = self.table("return_model", STATISTICS)
 
-    def run(self, job: Callable[[SparkSession, str, str], DataFrame]) -> DataFrame:
+    def run(self, job: Callable[..., DataFrame], **options: object) -> DataFrame:
         """Run another job on the same inputs and output folder."""
-        return job(self.spark, self.raw.folder, self.folder)
+        return job(self.spark, self.raw.folder, self.folder, **options)
 
     def table(self, name: str, schema: Schema, file_format: str = "parquet") -> StoredTable:
         """A table in the output folder."""
@@ -46,9 +49,24 @@ class Workspace:
         return self.table(name, dict(rows.dtypes), file_format).replace(rows)
 
     def inputs(self) -> RawTables:
-        """The raw inputs, with the listings and the texts that earlier jobs have added to them."""
+        """The raw inputs, with the listings and the texts as earlier jobs and corrections have left them."""
         texts = "prospectus_files"
         tables = self.raw.substituting(texts, lambda: self.texts.on_top_of(self.raw.or_empty(texts)))
-        if self.refreshed.exists():
-            tables = tables.substituting("listings", lambda: self.refreshed.read().select(*LISTINGS))
+        if self.master.exists() or self.refreshed.exists():
+            tables = tables.substituting("listings", lambda: self._listings().select(*LISTINGS))
         return tables
+
+    def text_stamps(self) -> dict[str, str]:
+        """What changes whenever a text is added, by a job or to the input."""
+        return self.raw.stamps("prospectus_files") | self.texts.stamps()
+
+    def pending_changes(self) -> DataFrame:
+        """The listings that refreshes have inserted or updated since the master last took one in."""
+        is_absorbed = self.refreshed.stamps().items() <= self.master.made_from().items()
+        return literal_table(self.spark, [], LISTINGS) if is_absorbed else self.refreshed.read().where("pending")
+
+    def _listings(self) -> DataFrame:
+        if not self.master.exists():
+            return self.refreshed.read()
+        changes = self.pending_changes().select(*LISTINGS)
+        return self.master.read().select(*LISTINGS).join(changes, "listing_id", "left_anti").unionByName(changes)

@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.functions.text import token_profile
-from openbell.operators.joins import broadcast_if_small
+from openbell.functions.text import token_measure
+from openbell.functions.words import Measure, measure_words
+from openbell.operators.joins import Step, broadcast_if_small
 from openbell.session import run_together
 
 SIEVE_SLOTS = 2**19
@@ -28,16 +29,38 @@ def _sieve(words: DataFrame) -> Callable[[str], bool]:
     return lambda token: taken[zlib.crc32(token.upper().encode()) % len(taken)]
 
 
-def _matches(texts: DataFrame, text: str, words: DataFrame) -> DataFrame:
-    """Join each text's likely tokens, by _position, with ``words``. Every text keeps at least one row."""
-    carried = [name for name in texts.columns if name != text]
-    sieve, words = run_together(texts.sparkSession, partial(_sieve, words), partial(broadcast_if_small, words))
-    return (
-        texts.select(*carried, token_profile(text, sieve).alias("_profile"))
-        .selectExpr(*carried, "_profile.n_words as word_count", "_profile.n_complex", "_profile.listed")
-        .select(*carried, "word_count", "n_complex", F.posexplode_outer("listed").alias("_position", "_token"))
-        .join(words, F.upper("_token") == F.col("word"), "left")
-    )
+def _matcher(words: DataFrame) -> tuple[Measure, Step]:
+    """The measure that finds a text's likely tokens, and the step that joins them, by _position, with ``words``.
+
+    The step takes the measure as the column profile, and keeps at least one row for every text.
+    """
+    sieve, words = run_together(words.sparkSession, partial(_sieve, words), partial(broadcast_if_small, words))
+
+    def match(profiled: DataFrame) -> DataFrame:
+        carried = profiled.drop("profile").columns
+        return (
+            profiled.selectExpr(*carried, "profile.n_words as word_count", "profile.n_complex", "profile.listed")
+            .select(*carried, "word_count", "n_complex", F.posexplode_outer("listed").alias("_position", "_token"))
+            .join(words, F.upper("_token") == F.col("word"), "left")
+        )
+
+    return token_measure(sieve), match
+
+
+def _profiled(texts: DataFrame, text: str, measure: Measure) -> DataFrame:
+    return texts.withColumn("profile", measure_words(text, {"profile": measure})["profile"]).drop(text)
+
+
+def category_scorer(lexicon: DataFrame, categories: Sequence[str]) -> tuple[Measure, Step]:
+    """``category_ratios`` in two halves, for a caller that takes other measures of the same words."""
+    memberships = lexicon.groupBy("word").agg(*[F.bool_or(F.col("category") == c).alias(c) for c in categories])
+    measure, match = _matcher(memberships)
+
+    def ratios(profiled: DataFrame) -> DataFrame:
+        per_text = match(profiled).groupBy(*profiled.drop("profile").columns, "word_count", "n_complex")
+        return per_text.agg(*[F.try_divide(F.count_if(c), F.col("word_count")).alias(f"{c}_ratio") for c in categories])
+
+    return measure, ratios
 
 
 def category_ratios(texts: DataFrame, text: str, lexicon: DataFrame, categories: Sequence[str]) -> DataFrame:
@@ -45,22 +68,18 @@ def category_ratios(texts: DataFrame, text: str, lexicon: DataFrame, categories:
 
     The other columns are kept and must identify the text. A text without words has null ratios.
     """
-    memberships = lexicon.groupBy("word").agg(*[F.bool_or(F.col("category") == c).alias(c) for c in categories])
-    return (
-        _matches(texts, text, memberships)
-        .groupBy(*[name for name in texts.columns if name != text], "word_count", "n_complex")
-        .agg(*[F.try_divide(F.count_if(c), F.col("word_count")).alias(f"{c}_ratio") for c in categories])
-    )
+    measure, ratios = category_scorer(lexicon, categories)
+    return ratios(_profiled(texts, text, measure))
 
 
 def first_matches(texts: DataFrame, text: str, lexicon: DataFrame, category: str, limit: int) -> DataFrame:
     """Replace each text by first_matches, its first words of a category in reading order, and n_matches."""
     keys = [name for name in texts.columns if name != text]
-    words = lexicon.where(F.col("category") == category).select("word").distinct()
+    measure, match = _matcher(lexicon.where(F.col("category") == category).select("word").distinct())
     reading_order = Window.partitionBy(*keys).orderBy("_position")
     early = F.when(F.col("word").isNotNull() & (F.col("_seen") <= limit), F.struct("_position", "word"))
     return (
-        _matches(texts, text, words)
+        match(_profiled(texts, text, measure))
         .withColumn("_seen", F.count("word").over(reading_order))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(early))["word"].alias("first_matches"), F.count("word").alias("n_matches"))

@@ -6,19 +6,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.functions.words import SEPARATOR, Words, split_words
+from openbell.functions.words import Measure, Words, measure_words, split_words
 
 MAX_TERMS = 5000
 MIN_DOCUMENTS = 2
-# Up to this many stop words travel with the tasks; a longer list is joined.
-MAX_INLINE_STOP_WORDS = 10_000
+# The fewest and the most words of a term.
+NGRAM_RANGE = (1, 2)
 
 
-def counts_per_batch(texts: DataFrame, text: str, keep: Callable[[str], bool], with_pairs: bool = False) -> DataFrame:
-    """Count the words that pass ``keep``, and optionally their pairs: term, total_count and doc_count.
+def counts_per_batch(
+    texts: DataFrame, text: str, keep: Callable[[str], bool], ngram_range: tuple[int, int] = (1, 1)
+) -> DataFrame:
+    """Count the words that pass ``keep``, or runs of them: term, total_count and doc_count.
 
     Each batch of texts is counted where it lies, so a term has a row for every batch that holds it.
     """
@@ -26,34 +28,38 @@ def counts_per_batch(texts: DataFrame, text: str, keep: Callable[[str], bool], w
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch[text], keep):
-                yield words.frequencies()
-                if with_pairs:
-                    yield words.pairs().frequencies()
+                yield from map(Words.frequencies, words.ngrams(*ngram_range))
 
     return texts.select(text).mapInArrow(count, "term string, total_count bigint, doc_count bigint")
 
 
-def term_frequencies(texts: DataFrame, text: str, keep: Callable[[str], bool], with_pairs: bool = False) -> DataFrame:
+def term_frequencies(
+    texts: DataFrame, text: str, keep: Callable[[str], bool], ngram_range: tuple[int, int] = (1, 1)
+) -> DataFrame:
     """Add up ``counts_per_batch``. The shuffle carries totals, and never (text, term) pairs."""
-    counted = counts_per_batch(texts, text, keep, with_pairs)
+    counted = counts_per_batch(texts, text, keep, ngram_range)
     return counted.groupBy("term").agg(F.sum("total_count").alias("total_count"), F.sum("doc_count").alias("doc_count"))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A fixed number of terms as (term, total_count, doc_count, idf); a term's place is its term_no."""
+    """A fixed number of terms with their idf, and after a fit their counts; a term's place is its term_no."""
 
     terms: pa.Table
-    stop_words: DataFrame
+    stop_words: frozenset[str]
+    ngram_range: tuple[int, int]
 
-    def with_vectors(self, documents: DataFrame, text: str) -> DataFrame:
-        """Replace each text by its sparse unit vector, as the parallel arrays term_nos, term_counts and weights."""
-        documents, keep = _index_word_filter(documents, text, self.stop_words)
+    def numbered(self, spark: SparkSession) -> DataFrame:
+        """The terms as a table, with their term_no."""
+        return spark.createDataFrame(self.terms.append_column("term_no", pa.array(range(len(self.terms)), pa.int32())))
+
+    def vector_measure(self) -> Measure:
+        """A text's sparse unit vector, as the parallel arrays term_nos, term_counts and weights."""
         spellings, idf = self.terms["term"].combine_chunks(), self.terms["idf"].to_numpy()
 
         def vectors(words: Words) -> pa.Array:
             text_nos, term_nos = [], []
-            for terms in (words, words.pairs()):
+            for terms in words.ngrams(*self.ngram_range):
                 places = pc.index_in(terms.spellings, spellings).fill_null(-1).to_numpy()[terms.word_nos]
                 text_nos.append(terms.text_nos[places >= 0])
                 term_nos.append(places[places >= 0])
@@ -65,37 +71,32 @@ class Vocabulary:
             per_text = {name: pa.ListArray.from_arrays(held.offsets(), values) for name, values in entries.items()}
             return pa.record_batch(per_text).to_struct_array()
 
-        @F.arrow_udf("struct<term_nos: array<int>, term_counts: array<bigint>, weights: array<double>>")
-        def weigh_terms(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([vectors(words) for words in split_words(texts, keep)])
+        sql_type = "struct<term_nos: array<int>, term_counts: array<bigint>, weights: array<double>>"
+        return Measure(sql_type, _index_word_test(self.stop_words), vectors)
+
+    def with_vectors(self, documents: DataFrame, text: str) -> DataFrame:
+        """Replace each text by the arrays of its vector."""
+        weighed = documents.withColumn("_measures", measure_words(text, {"vector": self.vector_measure()}))
+        return weighed.select("*", "_measures.vector.*").drop(text, "_measures")
 
-        # Marked so that the optimiser does not copy the call into a filter on its result.
-        weighed = documents.withColumn("_vector", weigh_terms.asNondeterministic()(text))
-        return weighed.select("*", "_vector.*").drop(text, "_vector")
 
+def fit_vocabulary(
+    documents: DataFrame,
+    text: str,
+    stop_words: DataFrame,
+    max_terms: int = MAX_TERMS,
+    ngram_range: tuple[int, int] = NGRAM_RANGE,
+) -> Vocabulary:
+    """Choose the most frequent words and runs of words among those that several documents share.
 
-def fit_vocabulary(documents: DataFrame, text: str, stop_words: DataFrame, max_terms: int = MAX_TERMS) -> Vocabulary:
-    """Choose the most frequent words and word pairs among those that several documents share."""
+    The stop words are a hand-kept list that does not grow with the corpus; they travel with the tasks.
+    """
+    skipped = frozenset(row["word"] for row in stop_words.dropna().collect())
     idf = F.log((1 + documents.count()) / (1 + F.col("doc_count"))) + 1
-    documents, keep = _index_word_filter(documents, text, stop_words)
-    shared = term_frequencies(documents, text, keep, with_pairs=True).where(F.col("doc_count") >= MIN_DOCUMENTS)
-    chosen = shared.withColumn("idf", idf).orderBy(F.desc("total_count"), "term").limit(max_terms)
-    return Vocabulary(chosen.toArrow(), stop_words)
-
-
-def _index_word_filter(
-    documents: DataFrame, text: str, stop_words: DataFrame
-) -> tuple[DataFrame, Callable[[str], bool]]:
-    """Return documents and a test that together leave out stop words and single characters."""
-    listed = [row["word"] for row in stop_words.take(MAX_INLINE_STOP_WORDS + 1)]
-    if len(listed) > MAX_INLINE_STOP_WORDS:
-        keys = [name for name in documents.columns if name != text]
-        kept = F.collect_list(F.when(F.isnull("_stop"), F.struct("_position", "word")))
-        documents = (
-            documents.select(*keys, F.posexplode_outer(F.split(F.lower(text), SEPARATOR)).alias("_position", "word"))
-            .join(stop_words.select("word", F.lit(True).alias("_stop")), "word", "left")
-            .groupBy(*keys)
-            .agg(F.array_join(F.sort_array(kept)["word"], " ").alias(text))
-        )
-    skipped = frozenset(listed)
-    return documents, lambda word: len(word) > 1 and word not in skipped
+    counted = term_frequencies(documents, text, _index_word_test(skipped), ngram_range)
+    shared = counted.where(F.col("doc_count") >= MIN_DOCUMENTS).withColumn("idf", idf)
+    return Vocabulary(shared.orderBy(F.desc("total_count"), "term").limit(max_terms).toArrow(), skipped, ngram_range)
+
+
+def _index_word_test(stop_words: frozenset[str]) -> Callable[[str], bool]:
+    return lambda word: len(word) > 1 and word not in stop_words

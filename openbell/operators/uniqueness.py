@@ -30,29 +30,39 @@ def _distance(cosine: Column) -> Column:
     return zero_below(1 - F.coalesce(cosine, F.lit(0.0)), SMALLEST_DISTANCE)
 
 
-def distance_from_group(documents: DataFrame, key: str, group: str) -> DataFrame:
-    """Per document: key, group, group_docs, and the cosine distance from the group's mean; 0 if it is alone."""
-    entries = _entries(documents, key, group)
+def group_centres(documents: DataFrame, group: str) -> DataFrame:
+    """Each group's mean direction: term_no, group, the unit vector's weight as centre, and docs, the group's size."""
     # A group has no more rows here than the vocabulary has terms.
     whole = Window.partitionBy(group)
     length = F.sqrt(F.sum(F.col("total") * F.col("total")).over(whole))
-    centres = (
-        entries.groupBy("term_no", group)
+    return (
+        _entries(documents, group)
+        .groupBy("term_no", group)
         .agg(F.sum("weight").alias("total"), F.count("*").alias("docs"))
         .withColumns({"centre": F.try_divide("total", length), "docs": F.max("docs").over(whole)})
         .drop("total")
     )
+
+
+def distance_from_centres(documents: DataFrame, centres: DataFrame, key: str, group: str) -> DataFrame:
+    """Per document: key, group, group_docs, and the cosine distance from its group's centre; 0 if there is none."""
     cosine = F.sum(F.col("weight") * F.col("centre"))
     return (
-        lookup_join(entries, centres, ["term_no", group])
+        lookup_join(_entries(documents, key, group), centres, ["term_no", group])
         .groupBy(key, group)
         .agg(
             F.max("docs").alias("group_docs"),
-            F.when(F.max("docs") == 1, 0.0).otherwise(_distance(cosine)).alias("distance"),
+            F.when(F.count("docs") == 0, 0.0).otherwise(_distance(cosine)).alias("distance"),
         )
     )
 
 
+def distance_from_group(documents: DataFrame, key: str, group: str) -> DataFrame:
+    """``distance_from_centres`` for the documents' own centres; 0 for a document that is alone in its group."""
+    scored = distance_from_centres(documents, group_centres(documents, group), key, group)
+    return scored.withColumn("distance", F.expr("if(group_docs = 1, 0, distance)"))
+
+
 def distance_from_past(documents: DataFrame, key: str, group: str, date: str) -> DataFrame:
     """Per document: key, group, date, earlier_docs, and the cosine distance from the mean of those.
 

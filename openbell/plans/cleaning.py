@@ -35,7 +35,7 @@ def complete_deals(deals: DataFrame, tables: RawTables, columns: Collection[str]
     needed = {*columns, "underpricing", *[category for code, category in ENCODED.items() if code in columns]}
     listings = deals.dropna(subset=REQUIRED).fillna({"lead_underwriter": UNKNOWN_UNDERWRITER})
     if "sector" in needed:
-        listings = sectors.classify(listings, tables["sector_rules"])
+        listings = sectors.classify(listings, tables.or_empty("sector_rules"))
     return stage(listings.select(*[name for name in listings.columns if name in needed]))
 
 

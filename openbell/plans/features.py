@@ -1,18 +1,22 @@
 """The feature table: cleaned listings with calendar, market, deal and prospectus features."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from fractions import Fraction
 from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.functions.strings import name_key
 from openbell.operators.encoding import fill_with_group_medians, fill_with_medians
 from openbell.operators.joins import Step, lookup
-from openbell.plans import cleaning, market, master, prospectuses
+from openbell.operators.terms import MAX_TERMS, NGRAM_RANGE
+from openbell.plans import cleaning, market, master, prospectuses, tone
 from openbell.plans.calendar import DEAL_KEY
 from openbell.plans.market import MARKET_FEATURES
-from openbell.plans.prospectuses import GATED_SCORES, UNIQUENESS
+from openbell.plans.prospectuses import GATED_SCORES, UNIQUENESS, MeasuredTexts
 from openbell.session import run_together
 from openbell.sources.raw import RawTables
 from openbell.sources.scratch import stage
@@ -50,6 +54,34 @@ _DERIVED_FROM = {
 }
 
 
+@dataclass(frozen=True)
+class FeatureSettings:
+    """The study's choices: trading days of market history, what makes a market hot, and the vocabulary."""
+
+    lookback: int = market.LOOKBACK_ROWS
+    hot_days: int = market.HOT_WINDOW_DAYS
+    hot_quantile: Fraction = market.HOT_QUANTILE
+    max_terms: int = MAX_TERMS
+    ngram_range: tuple[int, int] = NGRAM_RANGE
+
+    def __post_init__(self) -> None:
+        shortest, longest = self.ngram_range
+        sizes_fit = min(self.lookback, self.max_terms, shortest) >= 1 and shortest <= longest and self.hot_days >= 0
+        if not (sizes_fit and 0 <= self.hot_quantile <= 1):
+            raise ValueError(f"Impossible settings: {self}")
+
+    def as_note(self) -> dict:
+        """The settings as they are stored beside a table."""
+        return {"settings": asdict(self) | {"hot_quantile": str(self.hot_quantile)}}
+
+    @classmethod
+    def from_note(cls, note: Mapping) -> "FeatureSettings":
+        """The settings in a table's note, or the defaults if it has none."""
+        noted = (cls().as_note() | note)["settings"]
+        exact = {"hot_quantile": Fraction(noted["hot_quantile"]), "ngram_range": tuple(noted["ngram_range"])}
+        return cls(**noted | exact)
+
+
 def with_calendar_features(listings: DataFrame) -> DataFrame:
     """Add the parts of the listing date, with Monday as weekday 0, and the days since the first filing."""
     return listings.withColumns(
@@ -94,73 +126,111 @@ def fill_feature_gaps(features: DataFrame) -> DataFrame:
     return fill_with_group_medians(fill_with_medians(features, list(MARKET_FEATURES)), "underwriter_rank", ["sector"])
 
 
-def _feature_groups(
-    listings: DataFrame, tables: RawTables, columns: Collection[str], market_series: DataFrame | None = None
-) -> list[Callable[[], Step]]:
-    """For each group of features among the wanted ``columns``, the function that prepares its step."""
+def measure_texts(
+    listings: DataFrame,
+    tables: RawTables,
+    columns: Collection[str] = FEATURES.keys(),
+    settings: FeatureSettings = FeatureSettings(),
+) -> MeasuredTexts:
+    """Measure the sections that the wanted ``columns`` come from. Only a vocabulary takes a second pass."""
+    sections = sorted({section for name, section in prospectuses.SECTION_OF.items() if name in columns})
+    files, terms = tables["prospectus_files"].where(reduce(or_, map(prospectuses.is_section, sections))), None
+    if not any(name in columns for name in tone.TONE | prospectuses.RISK_TONE):
+        tables = tables.without("tone_dictionary")
+    if UNIQUENESS in columns:
+        stop_words = tables.or_empty("stop_words")
+        terms = prospectuses.vocabulary(listings, files, stop_words, settings.max_terms, settings.ngram_range)
+    return prospectuses.measure_texts(files, tables["tone_dictionary"], terms)
+
+
+def prepare_steps(spark: SparkSession, preparations: Sequence[Callable[[], Step]]) -> Step:
+    """Compute all side tables at once, since none depends on another, and attach them in one step."""
+    steps = run_together(spark, *preparations)
+    return lambda rows: reduce(DataFrame.transform, steps, rows)
+
+
+def _wanted(groups: Sequence[tuple[Collection[str], Callable[[], Step]]], columns: Collection[str]) -> list:
+    return [prepare for provided, prepare in groups if any(name in columns for name in provided)]
 
-    def market_state() -> Step:
-        if market_series is not None:
-            return market.market_state(listings, market_series)
-        return market.market_state(listings, market.daily_series(tables.or_empty("index_closes")))
 
+def _text_features(listings: DataFrame, texts: MeasuredTexts, columns: Collection[str]) -> Step:
     def gated_scores() -> Step:
-        scores = prospectuses.file_scores(tables["prospectus_files"], tables["tone_dictionary"])
-        return partial(prospectuses.with_gated_scores, gated=stage(prospectuses.gated_scores(scores)))
+        return partial(prospectuses.with_gated_scores, gated=stage(prospectuses.gated_scores(texts.scores)))
 
     def uniqueness() -> Step:
-        scored = prospectuses.sector_uniqueness(listings, tables["prospectus_files"], tables["stop_words"])
+        scored = prospectuses.uniqueness_of(texts.documents(listings))
         return lambda rows: rows.join(scored.select("listing_id", UNIQUENESS), "listing_id", "left")
 
+    groups = [(GATED_SCORES, gated_scores), ([UNIQUENESS], uniqueness)]
+    return prepare_steps(listings.sparkSession, _wanted(groups, columns))
+
+
+def _feature_groups(
+    listings: DataFrame,
+    tables: RawTables,
+    columns: Collection[str],
+    settings: FeatureSettings = FeatureSettings(),
+    market_series: DataFrame | None = None,
+    texts: MeasuredTexts | None = None,
+) -> list[Callable[[], Step]]:
+    """For each group of features among the wanted ``columns``, the function that prepares its step."""
+
+    def market_state() -> Step:
+        series = market.daily_series(tables.or_empty("index_closes")) if market_series is None else market_series
+        return market.market_state(listings, series, settings.lookback)
+
+    def text_features() -> Step:
+        return _text_features(listings, texts or measure_texts(listings, tables, columns, settings), columns)
+
     groups = [
         (CALENDAR_FEATURES, lambda: with_calendar_features),
         (MARKET_FEATURES, market_state),
-        (["hot_market_dummy"], lambda: market.hot_market(listings)),
+        (["hot_market_dummy"], lambda: market.hot_market(listings, settings.hot_days, settings.hot_quantile)),
         (_LOG_SIZES, lambda: with_log_sizes),
         (_RANK_FEATURES, lambda: underwriter_rank(tables.or_empty("underwriter_ranks"))),
         (["is_spac"], lambda: with_spac_flag),
-        (GATED_SCORES, gated_scores),
-        ([UNIQUENESS], uniqueness),
+        (prospectuses.SECTION_OF, text_features),
     ]
-    return [prepare for provided, prepare in groups if any(name in columns for name in provided)]
-
-
-def _apply(listings: DataFrame, preparations: Sequence[Callable[[], Step]]) -> DataFrame:
-    """Compute all side tables at once, since none depends on another, and then attach them in one pass."""
-    return reduce(DataFrame.transform, run_together(listings.sparkSession, *preparations), listings)
+    return _wanted(groups, columns)
 
 
 def add_features(
     listings: DataFrame,
     tables: RawTables,
-    columns: Collection[str] = FEATURES.keys(),
+    settings: FeatureSettings = FeatureSettings(),
     market_series: DataFrame | None = None,
+    texts: MeasuredTexts | None = None,
 ) -> DataFrame:
-    """Extend cleaned listings to the wanted ``columns``, reading only the inputs that these need."""
-    return _apply(listings, _feature_groups(listings, tables, columns, market_series)).select(*columns)
+    """Extend cleaned listings to the feature table. A market series and measured texts are used if given."""
+    preparations = _feature_groups(listings, tables, FEATURES, settings, market_series, texts)
+    return listings.transform(prepare_steps(tables.spark, preparations)).select(*FEATURES)
 
 
-def add_text_features(listings: DataFrame, tables: RawTables) -> DataFrame:
+def add_text_features(
+    listings: DataFrame, tables: RawTables, settings: FeatureSettings = FeatureSettings()
+) -> DataFrame:
     """Build the table of text measures without a minimum length. A uniqueness that the listings have is reused."""
-    files = tables["prospectus_files"]
-
-    def with_uniqueness() -> DataFrame:
-        if UNIQUENESS in listings.columns:
-            return listings
-        return add_features(listings, tables, ["listing_id", *DEAL_KEY, UNIQUENESS])
-
-    def scores() -> DataFrame:
-        return stage(prospectuses.file_scores(files, tables["tone_dictionary"]))
-
-    return prospectuses.text_feature_table(*run_together(tables.spark, with_uniqueness, scores))
+    missing = [] if UNIQUENESS in listings.columns else [UNIQUENESS]
+    texts = measure_texts(listings, tables, [*GATED_SCORES, *missing], settings)
+    return prospectuses.text_feature_table(listings.transform(_text_features(listings, texts, missing)), texts.scores)
 
 
 def feature_table(tables: RawTables, columns: Collection[str] = FEATURES.keys()) -> DataFrame:
-    """Derive the wanted columns of the feature table straight from the raw inputs."""
+    """Derive the wanted columns of the feature table straight from the raw inputs, reading only what they need."""
     cleaned_columns = {source for name in columns for source in _DERIVED_FROM.get(name, [name])}
     deals = master.deals(tables["listings"])
     if cleaned_columns & master.TEXT_PATHS.keys():
         deals = master.with_text_paths(deals, tables["prospectus_files"])
     listings = cleaning.complete_deals(deals, tables, cleaned_columns)
     preparations = [partial(cleaning.cleaner, listings, cleaned_columns), *_feature_groups(listings, tables, columns)]
-    return _apply(listings, preparations).select(*columns)
+    return listings.transform(prepare_steps(tables.spark, preparations)).select(*columns)
+
+
+def fit_features(
+    complete: DataFrame, tables: RawTables, settings: FeatureSettings = FeatureSettings()
+) -> tuple[DataFrame, MeasuredTexts]:
+    """The feature table of some complete deals as if there were no others, and the measured texts behind it."""
+    clean, texts = run_together(
+        tables.spark, partial(cleaning.cleaner, complete), partial(measure_texts, complete, tables, FEATURES, settings)
+    )
+    return stage(add_features(clean(complete), tables, settings, texts=texts)), texts

@@ -1,5 +1,7 @@
 """From a listing's ticker to its issuer, its last registration, and that document's text and sections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,9 +102,9 @@ def coverage(registrations: DataFrame, downloads: DataFrame) -> DataFrame:
     return years.agg(*[F.count(column).alias(name) for name, column in steps.items()])
 
 
-def plain_texts(downloads: DataFrame) -> DataFrame:
-    """The readable text of each download: url, plain_text and n_chars."""
-    texts = downloads.select("url", plain_text("html").alias("plain_text"))
+def plain_texts(downloads: DataFrame, key: Sequence[str] = ("url",)) -> DataFrame:
+    """The readable text of each download: its key, plain_text and n_chars."""
+    texts = downloads.select(*key, plain_text("html").alias("plain_text"))
     return texts.withColumn("n_chars", F.length("plain_text").cast("bigint"))
 
 

@@ -5,7 +5,7 @@
 
 import logging
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -223,12 +223,20 @@ def underwriter_spread(features: DataFrame, target: str = TARGET, alpha: float =
 
 
 def text_likelihood_ratio(
-    features: DataFrame, text_features: DataFrame, target: str = TARGET, alpha: float = SIGNIFICANCE
+    features: DataFrame,
+    text_features: DataFrame,
+    target: str = TARGET,
+    alpha: float = SIGNIFICANCE,
+    financial: Sequence[str] = FINANCIAL_REGRESSORS,
+    textual: Sequence[str] = TEXT_REGRESSORS,
 ) -> tuple[DataFrame, dict[str, LinearModel]]:
-    """H6. Returns the test's row and both fitted models, 'fin' and 'full', if there are rows enough."""
-    regressors = {"fin": FINANCIAL_REGRESSORS, "full": FINANCIAL_REGRESSORS + TEXT_REGRESSORS}
-    texts = text_features.select("listing_id", *TEXT_REGRESSORS)
-    rows = features.select("listing_id", target, *FINANCIAL_REGRESSORS).join(texts, "listing_id").dropna()
+    """H6. Returns the test's row and both fitted models, 'fin' and 'full', if there are rows enough.
+
+    ``financial`` names columns of the feature table, and ``textual`` those of the text measures.
+    """
+    regressors = {"fin": list(financial), "full": [*financial, *textual]}
+    texts = text_features.select("listing_id", *textual)
+    rows = features.select("listing_id", target, *financial).join(texts, "listing_id").dropna()
     examples = checkpoint(as_examples(rows, "listing_id", regressors["full"], target, F.lit(0)))
     products = cross_products(examples, regressors["full"])
     n = products.count([0])
@@ -278,7 +286,12 @@ def rank_correlations(features: DataFrame) -> DataFrame:
 
 
 def run_all(
-    features: DataFrame, text_features: DataFrame, target: str = TARGET, alpha: float = SIGNIFICANCE
+    features: DataFrame,
+    text_features: DataFrame,
+    target: str = TARGET,
+    alpha: float = SIGNIFICANCE,
+    financial: Sequence[str] = FINANCIAL_REGRESSORS,
+    textual: Sequence[str] = TEXT_REGRESSORS,
 ) -> DataFrame:
     """Run the six tests at once, and give one row for each; what cannot be computed is null."""
     tests = {
@@ -287,7 +300,7 @@ def run_all(
         "H3": lambda: negative_tone(features, target, alpha).withColumn("effect_size", F.col("statistic")),
         "H4": lambda: volatility_spread(features, target, alpha),
         "H5": lambda: underwriter_spread(features, target, alpha),
-        "H6": lambda: text_likelihood_ratio(features, text_features, target, alpha)[0],
+        "H6": lambda: text_likelihood_ratio(features, text_features, target, alpha, financial, textual)[0],
     }
     found = run_together(features.sparkSession, *[lambda test=test: test().first().asDict() for test in tests.values()])
     rows = [

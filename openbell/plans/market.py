@@ -70,15 +70,20 @@ def with_trailing_counts(daily_counts: DataFrame, days: int = HOT_WINDOW_DAYS) -
     return daily_counts.withColumn("trailing_count", F.sum("n_listings").over(window))
 
 
-def hot_market(listings: DataFrame, days: int = HOT_WINDOW_DAYS, cut: Fraction = HOT_QUANTILE) -> Step:
-    """Prepare to add trailing_count, its ``cut`` quantile over all listings as threshold, and hot_market_dummy."""
+def market_activity(listings: DataFrame, days: int = HOT_WINDOW_DAYS, cut: Fraction = HOT_QUANTILE) -> DataFrame:
+    """Per ipo_date: n_listings, trailing_count, and its ``cut`` quantile over all listings as threshold."""
     by_count = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    activity = (
+    return (
         with_trailing_counts(daily_listing_counts(listings.dropna(subset=["ipo_date"])), days)
-        .selectExpr("ipo_date", "trailing_count as value", "n_listings as n", "sum(n_listings) over () as n_total")
+        .selectExpr("*", "trailing_count as value", "n_listings as n", "sum(n_listings) over () as n_total")
         .withColumn("n_before", F.sum("n").over(by_count) - F.col("n"))
-        .select("ipo_date", F.col("value").alias("trailing_count"), quantile(cut, over="over ()").alias("threshold"))
+        .select("ipo_date", "n_listings", "trailing_count", quantile(cut, over="over ()").alias("threshold"))
     )
+
+
+def hot_market(listings: DataFrame, days: int = HOT_WINDOW_DAYS, cut: Fraction = HOT_QUANTILE) -> Step:
+    """Prepare to add the trailing_count and threshold of ``market_activity``, and hot_market_dummy."""
+    activity = market_activity(listings, days, cut).drop("n_listings")
     hot = F.when(F.col("trailing_count") >= F.col("threshold"), 1).otherwise(0)
     with_activity = lookup(activity, ["ipo_date"])
     return lambda rows: with_activity(rows).withColumn("hot_market_dummy", hot)

@@ -1,15 +1,19 @@
 """Text features of each listing, from the three stored texts of its prospectus."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from openbell.functions.words import measure_words
 from openbell.operators import uniqueness
 from openbell.operators.joins import broadcast_if_small, lookup_join
-from openbell.operators.terms import Vocabulary, fit_vocabulary
+from openbell.operators.lexicon import category_scorer
+from openbell.operators.terms import MAX_TERMS, NGRAM_RANGE, Vocabulary, fit_vocabulary
 from openbell.plans import text_files, tone
 from openbell.plans.calendar import DEAL_KEY
 from openbell.plans.text_files import FULL_TEXT, MDA, RISK_FACTORS, of_section
-from openbell.sources.scratch import checkpoint
+from openbell.sources.scratch import checkpoint, stage
 
 # A text must be longer than this, and for tone have at least this many words, to be more than a stub.
 MIN_CHARS = 500
@@ -30,11 +34,41 @@ TEXT_FEATURES = (
     | dict.fromkeys(_SECTION_LENGTHS, "bigint")
     | {"fog_index_mda": "double", UNIQUENESS: "double"}
 )
+# The section from which each text feature comes.
+SECTION_OF = (
+    dict.fromkeys([*tone.TONE, UNIQUENESS], FULL_TEXT) | dict.fromkeys(RISK_TONE, RISK_FACTORS) | {"gunning_fog": MDA}
+)
+
+
+def is_section(section: str) -> Column:
+    """Tell by its name alone whether a file can be the given section."""
+    name = F.col("file_name")
+    return ~name.endswith(RISK_FACTORS) & ~name.endswith(MDA) if section == FULL_TEXT else name.endswith(section)
+
+
+@dataclass(frozen=True)
+class MeasuredTexts:
+    """What is left of the texts after one reading: scores per file, and the term vectors of the full texts."""
+
+    scores: DataFrame
+    terms: Vocabulary | None
+    vectors: DataFrame | None
+
+    def documents(self, listings: DataFrame) -> DataFrame:
+        """The listings that have a full text: listing_id, sector, ipo_date, term_nos and weights."""
+        joined = _with_full_text(listings.select("listing_id", *DEAL_KEY, "sector"), self.vectors)
+        return checkpoint(joined.select("listing_id", "sector", "ipo_date", "term_nos", "weights"))
 
 
-def file_scores(files: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Score every file before any join, so that scores travel between tasks and texts do not."""
-    return tone.text_scores(files, dictionary, fog_for=F.col("file_name").endswith(MDA))
+def measure_texts(files: DataFrame, dictionary: DataFrame, terms: Vocabulary | None = None) -> MeasuredTexts:
+    """Split each text into words once and before any join, so that measures travel between tasks and texts do not."""
+    profile, ratios = category_scorer(tone.lexicon(dictionary), tone.CATEGORIES)
+    vector = {"vector": replace(terms.vector_measure(), only=is_section(FULL_TEXT))} if terms else {}
+    measures = measure_words("body", {"profile": profile} | vector).alias("measures")
+    measured = stage(files.select("file_name", *tone.text_sizes(fog_for=is_section(MDA)), measures))
+    scores = tone.as_scores(ratios(measured.select("file_name", "n_chars", "n_sentences", "measures.profile")))
+    vectors = measured.where(is_section(FULL_TEXT)).select("file_name", "measures.vector.*") if terms else None
+    return MeasuredTexts(scores, terms, vectors)
 
 
 def gated_scores(scores: DataFrame) -> DataFrame:
@@ -65,11 +99,16 @@ def with_gated_scores(listings: DataFrame, gated: DataFrame) -> DataFrame:
 
 
 def _full_texts(files: DataFrame) -> DataFrame:
-    name = F.col("file_name")
-    return files.select("file_name", "body").where(~name.endswith(RISK_FACTORS) & ~name.endswith(MDA))
+    return files.select("file_name", "body").where(is_section(FULL_TEXT))
 
 
-def vocabulary(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> Vocabulary:
+def vocabulary(
+    listings: DataFrame,
+    files: DataFrame,
+    stop_words: DataFrame,
+    max_terms: int = MAX_TERMS,
+    ngram_range: tuple[int, int] = NGRAM_RANGE,
+) -> Vocabulary:
     """Fit the vocabulary on the corpus: the full text of every listing that has one.
 
     Far fewer texts lack a listing than have one. Leaving those out by name spares the texts a
@@ -77,23 +116,26 @@ def vocabulary(listings: DataFrame, files: DataFrame, stop_words: DataFrame) ->
     """
     texts, listed = _full_texts(files), listings.select(text_files.file_name(FULL_TEXT).alias("file_name"))
     unlisted = broadcast_if_small(texts.select("file_name").join(listed, "file_name", "left_anti"))
-    return fit_vocabulary(texts.join(unlisted, "file_name", "left_anti"), "body", stop_words)
+    return fit_vocabulary(texts.join(unlisted, "file_name", "left_anti"), "body", stop_words, max_terms, ngram_range)
+
+
+def _with_full_text(listings: DataFrame, vectors: DataFrame) -> DataFrame:
+    named = listings.withColumn("file_name", text_files.file_name(FULL_TEXT))
+    # Spark would estimate the vectors from their compressed size, and might broadcast them.
+    return vectors.join(named.hint("merge"), "file_name")
 
 
 def with_vectors(listings: DataFrame, files: DataFrame, terms: Vocabulary) -> DataFrame:
     """The listings that have a full text, with its term vector. Texts become vectors before they are joined."""
-    named = listings.withColumn("file_name", text_files.file_name(FULL_TEXT))
-    # Spark would estimate the vectors from the compressed size of the texts, and might broadcast them.
-    return terms.with_vectors(_full_texts(files), "body").join(named.hint("merge"), "file_name")
+    return _with_full_text(listings, terms.with_vectors(_full_texts(files), "body"))
 
 
 def term_weights(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The corpus's vectors as a long table of listing_id, term, term_count and weight."""
     terms = vocabulary(listings, files, stop_words)
-    numbered = terms.terms.select(["term"]).append_column("term_no", [range(len(terms.terms))])
     entry = F.inline(F.arrays_zip("term_nos", "term_counts", "weights")).alias("term_no", "term_count", "weight")
     entries = with_vectors(listings, files, terms).select("listing_id", entry)
-    spelled = lookup_join(entries, listings.sparkSession.createDataFrame(numbered), ["term_no"])
+    spelled = lookup_join(entries, terms.numbered(listings.sparkSession), ["term_no"])
     return spelled.select("listing_id", "term", "term_count", "weight")
 
 
@@ -102,12 +144,17 @@ def _documents(listings: DataFrame, files: DataFrame, stop_words: DataFrame) ->
     return checkpoint(vectors.select("listing_id", "sector", "ipo_date", "term_nos", "weights"))
 
 
-def sector_uniqueness(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """For each listing with a full text: how far its wording is from its sector's average."""
-    scored = uniqueness.distance_from_group(_documents(listings, files, stop_words), "listing_id", "sector")
+def uniqueness_of(documents: DataFrame) -> DataFrame:
+    """For listings with their sector and term vector: how far the wording is from the sector's average."""
+    scored = uniqueness.distance_from_group(documents, "listing_id", "sector")
     return scored.withColumnsRenamed({"group_docs": "sector_docs", "distance": UNIQUENESS})
 
 
+def sector_uniqueness(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``uniqueness_of`` each listing with a full text."""
+    return uniqueness_of(_documents(listings, files, stop_words))
+
+
 def past_uniqueness(listings: DataFrame, files: DataFrame, stop_words: DataFrame) -> DataFrame:
     """As ``sector_uniqueness``, but against only the sector's prospectuses of earlier days."""
     scored = uniqueness.distance_from_past(_documents(listings, files, stop_words), "listing_id", "sector", "ipo_date")

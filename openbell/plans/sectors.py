@@ -13,9 +13,6 @@ DEFAULT_SECTOR = "Industrials"
 PLACEHOLDER_SECTORS = ["Unknown", "Other/Diversified"]
 MISSING_LABELS = ["nan", "None"]
 
-# Every name rule may be tried on every name, so the rules are compiled into the plan.
-MAX_NAME_RULES = 10_000
-
 _REFERS_TO_GROUP = re.compile(r"\\[1-9k]|\(\?P?<\w")
 
 
@@ -47,12 +44,11 @@ def classify(listings: DataFrame, rules: DataFrame) -> DataFrame:
 def _name_decisions(rules: DataFrame) -> list[Column]:
     """In rule order: [sector, layer] if the company name matches, else null.
 
-    Neighbouring rules with the same outcome become one pattern, unless that would renumber groups
-    that a rule refers to.
+    The rules are kept by hand and each may be tried on every name, so they are compiled into the plan.
+    Neighbours with the same outcome become one pattern, unless that would renumber groups that a rule
+    refers to.
     """
-    ordered = rules.orderBy("rule_id").take(MAX_NAME_RULES + 1)
-    if len(ordered) > MAX_NAME_RULES:
-        raise ValueError(f"More than {MAX_NAME_RULES} name rules; join the patterns of each sector with '|'.")
+    ordered = sorted(rules.collect(), key=lambda rule: rule.rule_id)
 
     def outcome(rule: Row) -> tuple:
         return rule.sector, rule.layer, rule.rule_id if _REFERS_TO_GROUP.search(rule.match_text) else None

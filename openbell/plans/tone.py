@@ -69,14 +69,19 @@ def readability(files: DataFrame) -> DataFrame:
     )
 
 
-def text_scores(files: DataFrame, dictionary: DataFrame, fog_for: Column | None = None) -> DataFrame:
-    """Per file, from a single reading of it: n_chars, word_count, the tone ratios and gunning_fog.
-
-    ``fog_for`` picks the files whose readability is worth measuring; by default all are.
-    """
-    prose = F.col("body") if fog_for is None else F.when(fog_for, F.col("body"))
-    sizes = {"n_chars": F.length("body"), "n_sentences": sentence_count(prose)}
-    counted = files.select("file_name", "body").withColumns(sizes)
+def text_sizes(fog_for: Column | bool = True) -> list[Column]:
+    """A body's n_chars, and n_sentences where ``fog_for`` says that its readability is worth measuring."""
+    prose = F.when(F.lit(fog_for), F.col("body"))
+    return [F.length("body").alias("n_chars"), sentence_count(prose).alias("n_sentences")]
+
+
+def as_scores(ratios: DataFrame) -> DataFrame:
+    """Per file with its ``text_sizes`` and category ratios: n_chars, word_count, the tone ratios and gunning_fog."""
     fog = gunning_fog(F.col("word_count"), F.col("n_sentences"), F.col("n_complex"))
-    scored = category_ratios(counted, "body", lexicon(dictionary), CATEGORIES)
-    return scored.select("file_name", "n_chars", *TONE, fog.alias("gunning_fog"))
+    return ratios.select("file_name", "n_chars", *TONE, fog.alias("gunning_fog"))
+
+
+def text_scores(files: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The tone and readability of every file, from a single reading of it."""
+    sized = files.select("file_name", "body", *text_sizes())
+    return as_scores(category_ratios(sized, "body", lexicon(dictionary), CATEGORIES))

@@ -3,8 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import cache
-from urllib.parse import unquote
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from openbell.session import over_all_cores
 from openbell.sources import files
 from openbell.sources.literals import literal_table
 from openbell.sources.schemas import RAW_TABLES, Schema, ddl
+from openbell.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +45,13 @@ class RawTables:
     substitutes: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
-        return name in self.substitutes or self._find(name) is not None
+        return name in self.substitutes or self.path(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.substitutes:
             return self.substitutes[name]()
         self.require(name)
-        path = self._find(name)
+        path = self.path(name)
         if path.endswith(".parquet"):
             rows = self.spark.read.schema(ddl(RAW_TABLES[name])).parquet(path)
         elif path.endswith(".csv"):
@@ -77,7 +77,17 @@ class RawTables:
         """Return the same inputs, but with one of them taken from ``read`` when it is first needed."""
         return RawTables(self.spark, self.folder, {**self.substitutes, name: cache(read)})
 
-    def _find(self, name: str) -> str | None:
+    def without(self, *names: str) -> "RawTables":
+        """Return the same inputs, but with some of them empty."""
+        emptied = {name: partial(literal_table, self.spark, [], RAW_TABLES[name]) for name in names}
+        return RawTables(self.spark, self.folder, {**self.substitutes, **emptied})
+
+    def stamps(self, *names: str) -> dict[str, str]:
+        """For those of some inputs that exist, a text that changes whenever they do."""
+        return {name: files.stamp(self.spark, path) for name in names if (path := self.path(name))}
+
+    def path(self, name: str) -> str | None:
+        """Where an input lies, if it exists."""
         suffixes = (".parquet", ".csv", "") if name == "prospectus_files" else (".parquet", ".csv")
         paths = (f"{self.folder}/{name}{suffix}" for suffix in suffixes)
         return next((path for path in paths if files.exists(self.spark, path)), None)
@@ -88,9 +98,10 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
     Columns are found by header, ignoring order, case and underscores. An absent column and a value
     that does not fit its type become null; an absent ``listing_id`` follows the order of the lines.
+    A quoted value may span lines. That keeps Spark from splitting a file, so deliver a large input as
+    a folder of files.
     """
-    # Only documents may span lines, because allowing it keeps Spark from splitting a large file.
-    text = spark.read.csv(path, header=True, escape='"', multiLine="html" in schema or "body" in schema)
+    text = spark.read.csv(path, header=True, escape='"', multiLine=True)
     headers = {_header_key(header): header for header in text.columns}
 
     def column(name: str, sql_type: str) -> Column:
@@ -108,15 +119,25 @@ def _header_key(header: str) -> str:
     return header.strip().lower().replace("_", "")
 
 
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("file_name")
+
+
+def as_texts(binary_files: DataFrame) -> DataFrame:
+    """Decode whole files, batched or streamed, as UTF-8, replacing invalid bytes: file_name, modified_at, body."""
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    return binary_files.select(_file_name(), F.col("modificationTime").alias("modified_at"), body.alias("body"))
+
+
+def empty_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's empty files as texts. Spark's scans leave them out, but an empty section is not a missing one."""
+    # The names are fixed first, so that a file that lands meanwhile is not taken for an empty one.
+    names = checkpoint(files.file_paths(spark, folder).select(_file_name()))
+    scanned = spark.read.format("binaryFile").load(folder).select(_file_name())
+    empty = names.join(scanned, "file_name", "left_anti")
+    return empty.withColumns({"modified_at": F.lit(None).cast("timestamp"), "body": F.lit("")})
+
+
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read each file of a folder whole as UTF-8, replacing invalid bytes: file_name, modified_at, body."""
-    found = spark.read.format("binaryFile").load(folder)
-    texts = found.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-    # Spark lists empty files but does not scan them, and an empty section is not a missing one.
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in found.inputFiles()]
-    empty = literal_table(spark, names, {"file_name": "string"}).join(texts, "file_name", "left_anti")
-    return texts.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+    """Read every file of a folder as one text."""
+    return as_texts(spark.read.format("binaryFile").load(folder)).unionByName(empty_texts(spark, folder))

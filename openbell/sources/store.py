@@ -5,8 +5,9 @@ Readers see the earlier contents until then, and a job may read the very table t
 Nothing is deleted here; ``superseded_folders`` tells a retention job what it may remove.
 """
 
+import json
 import posixpath
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from openbell.sources import files
 from openbell.sources.literals import literal_table
 from openbell.sources.schemas import Schema, ddl
-from openbell.sources.scratch import checkpoint
 
 # Standard CSV that keeps quotes, padding and line breaks inside values. An empty field is null.
 CSV_OPTIONS = {
@@ -27,7 +27,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+MAX_DELTAS = 8
+
 _VERSION_PREFIX = "version-"
+_NOTE = "_note.json"
 _PARTITION = "part"
 
 
@@ -38,23 +41,42 @@ class _VersionedFolder:
         self.schema = schema
         self.file_format = file_format
         self._options = CSV_OPTIONS if file_format == "csv" else {}
+        self._last_written = 0
 
     def exists(self) -> bool:
         """Tell whether any write has been completed."""
-        return bool(self._complete_versions())
+        return self._current() is not None
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{_VERSION_PREFIX}{version:09d}"
+
+    def _is_complete(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{folder}/_SUCCESS")
 
     def _versions(self) -> list[str]:
         names = files.child_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith(_VERSION_PREFIX)]
 
-    def _complete_versions(self) -> list[str]:
-        return [folder for folder in self._versions() if files.exists(self.spark, f"{folder}/_SUCCESS")]
+    def _recent_versions(self) -> list[str]:
+        """The versions from a complete one on. A writer that nobody has overtaken needs no listing for them."""
+        own, successor = self._folder(self._last_written), self._folder(self._last_written + 1)
+        is_newest = self._last_written and self._is_complete(own) and not files.exists(self.spark, successor)
+        return [own] if is_newest else self._versions()
+
+    def _current(self) -> str | None:
+        return next(filter(self._is_complete, reversed(self._recent_versions())), None)
 
-    def _write_version(self, rows: DataFrame, *partition_by: str) -> str:
-        last = max((int(folder.rpartition("-")[2]) for folder in self._versions()), default=0)
-        folder = f"{self.path}/{_VERSION_PREFIX}{last + 1:09d}"
+    def _note(self, folder: str) -> dict:
+        return json.loads(files.read_text(self.spark, f"{folder}/{_NOTE}"))
+
+    def _write_version(self, rows: DataFrame, note: Mapping, *partition_by: str) -> str:
+        """Write the note first. It claims the version, and no complete version is ever without it."""
+        version = 1 + max((int(folder.rpartition("-")[2]) for folder in self._recent_versions()), default=0)
+        folder = self._folder(version)
+        files.write_text(self.spark, f"{folder}/{_NOTE}", json.dumps(note))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.file_format, partitionBy=list(partition_by), **self._options)
+        writer.save(folder, self.file_format, "append", list(partition_by), **self._options)
+        self._last_written = version
         return folder
 
     def _load(self, folders: list[str]) -> DataFrame:
@@ -64,82 +86,121 @@ class _VersionedFolder:
 
 
 class StoredTable(_VersionedFolder):
-    """A Parquet or CSV table that is replaced as a whole."""
+    """A Parquet or CSV table that is replaced as a whole, and remembers what it was made from."""
 
     def current_folder(self) -> str:
         """The folder with the files of the last completed write."""
-        versions = self._complete_versions()
-        if not versions:
+        folder = self._current()
+        if folder is None:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        return versions[-1]
+        return folder
 
     def read(self) -> DataFrame:
         """Read the table with its declared schema."""
         return self._load([self.current_folder()])
 
-    def read_or_build(self, build: Callable[[], object], not_older_than: "StoredTable | None" = None) -> DataFrame:
-        """Read the table, first running the job that writes it if it is missing or older than its source."""
-        if not self.exists() or (not_older_than and not_older_than._written_at() > self._written_at()):
+    def stamps(self) -> dict[str, str]:
+        """The table's name with a text that changes whenever it does, if it exists."""
+        folder = self._current()
+        return {posixpath.basename(self.path): files.stamp(self.spark, folder)} if folder else {}
+
+    def made_from(self) -> dict:
+        """What was last given to ``replace`` about the table's sources; a version added by hand inherits it."""
+        complete = filter(self._is_complete, reversed(self._versions()))
+        return next((self._note(folder) for folder in complete if files.exists(self.spark, f"{folder}/{_NOTE}")), {})
+
+    def read_or_build(self, build: Callable[[], object], sources: Callable[[], Mapping]) -> DataFrame:
+        """Read the table, first running the job that writes it if it is missing or one of its sources has changed.
+
+        A source that has gone changes nothing, and a table without a record of its sources is taken as it is.
+        """
+        recorded = self.made_from()
+        if not self.exists() or (recorded and any(recorded.get(name) != now for name, now in sources().items())):
             build()
         return self.read()
 
-    def _written_at(self) -> int:
-        return files.modified_at(self.spark, f"{self.current_folder()}/_SUCCESS") if self.exists() else 0
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's contents, and return them as read back."""
-        return self._load([self._write_version(rows.select(*self.schema))])
+    def replace(self, rows: DataFrame, made_from: Mapping | None = None) -> DataFrame:
+        """Make ``rows`` the table's contents, and return them as read back. By default the sources stay the same."""
+        note = self.made_from() if made_from is None else made_from
+        return self._load([self._write_version(rows.select(*self.schema), note)])
 
     def superseded_folders(self) -> list[str]:
         """List the folders that new readers will never use."""
-        current = max(self._complete_versions(), default="")
+        current = self._current() or ""
         return [folder for folder in self._versions() if folder < current]
 
 
 class PartitionedTable(_VersionedFolder):
-    """A Parquet table whose partitions are replaced one by one, so that a write costs what it touches."""
+    """A Parquet table whose partitions are replaced one by one, so that a write costs what it touches.
+
+    Each version names the older folders that are still in use, so a reader looks at the newest alone.
+    """
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Read all partitions or the named ones. A table that was never written is empty."""
-        current = dict(self._partition_folders())
-        return self._load([folder for name, folder in current.items() if partitions is None or name in partitions])
+        manifest = self._manifest()
+        return self._read([manifest[name] for name in manifest if partitions is None or name in partitions])
 
     def partitions(self) -> list[str]:
         """The names of the partitions that hold rows."""
-        return list(dict(self._partition_folders()))
+        return list(self._manifest())
 
     def replace_partition(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the contents of one partition, and return them as read back."""
-        self._write_version(rows.select(*self.schema, F.lit(name).alias(_PARTITION)), _PARTITION)
+        others = {other: folders for other, folders in self._manifest().items() if other != name}
+        self._write_version(rows.select(*self.schema, F.lit(name).alias(_PARTITION)), others, _PARTITION)
         return self.read([name])
 
-    def upsert(self, changes: DataFrame, date: str, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge changes into a table that is partitioned by the month of ``date``, a part of its key.
-
-        ``merge`` gets the changes together with the stored rows of their months, and reduces them
-        to one row per key. Other months are neither read nor written.
-        """
-        month = F.coalesce(F.trunc(date, "month").cast("string"), F.lit("undated"))
-        changes = checkpoint(changes.select(*self.schema))
-        touched = {row[0] for row in changes.select(month).distinct().collect()}
-        if touched:
-            merged = merge(self.read(touched).unionByName(changes)).select(*self.schema, month.alias(_PARTITION))
-            # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-            self._write_version(merged.hint("rebalance", _PARTITION), _PARTITION)
-
     def superseded_folders(self) -> list[str]:
         """List the folders that new readers will never use."""
-        written = self._partition_folders()
-        current = set(dict(written).values())
-        in_use = {posixpath.dirname(folder) for folder in current}
-        stale = [folder for _, folder in written if folder not in current and posixpath.dirname(folder) in in_use]
-        return stale + [version for version in self._versions()[:-1] if version not in in_use]
-
-    def _partition_folders(self) -> list[tuple[str, str]]:
-        """Pair every completely written partition's name with its folder, oldest first."""
-        return [
-            (child.removeprefix(f"{_PARTITION}="), f"{version}/{child}")
-            for version in self._complete_versions()
-            for child in files.child_names(self.spark, version)
-            if child.startswith(f"{_PARTITION}=")
-        ]
+        current, stale = self._current() or "", []
+        in_use = {f"{self.path}/{folder}" for folders in self._manifest().values() for folder in folders}
+        for version in (version for version in self._versions() if version < current):
+            written = [f"{version}/{child}" for child in self._partition_folders(version)]
+            stale += [version] if in_use.isdisjoint(written) else [folder for folder in written if folder not in in_use]
+        return stale
+
+    def _partition_folders(self, version: str) -> list[str]:
+        return [child for child in files.child_names(self.spark, version) if child.startswith(f"{_PARTITION}=")]
+
+    def _manifest(self) -> dict[str, list[str]]:
+        """The folders, relative to the table's, that hold each partition's rows."""
+        version = self._current()
+        if version is None:
+            return {}
+        manifest = self._note(version)
+        for child in self._partition_folders(version):
+            manifest.setdefault(child.partition("=")[2], []).append(f"{posixpath.basename(version)}/{child}")
+        return manifest
+
+    def _read(self, partitions: Sequence[Sequence[str]]) -> DataFrame:
+        return self._load([f"{self.path}/{folder}" for folders in partitions for folder in folders])
+
+
+class MergedTable(PartitionedTable):
+    """A table with one row per key, partitioned by the month of ``date``, which is a part of the key.
+
+    ``merge`` reduces any rows to one per key. Changes are appended to their month and merged when it is
+    read, so a late row costs one small file. Only every ``MAX_DELTAS`` changes is a month rewritten.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, date: str, merge: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, path, schema)
+        self._month = F.coalesce(F.trunc(date, "month").cast("string"), F.lit("undated")).alias(_PARTITION)
+        self._merge = merge
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge changes into the table; doing so twice has no further effect."""
+        manifest = self._manifest()
+        due = [manifest.pop(name) for name in list(manifest) if len(manifest[name]) >= MAX_DELTAS]
+        merged = self._merge(super()._read(due).unionByName(changes.select(*self.schema)))
+        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
+        rows = merged.select(*self.schema, self._month).hint("rebalance", _PARTITION)
+        self._write_version(rows, manifest, _PARTITION)
+
+    def _read(self, partitions: Sequence[Sequence[str]]) -> DataFrame:
+        settled = super()._read([folders for folders in partitions if len(folders) == 1])
+        changed = super()._read([folders for folders in partitions if len(folders) > 1])
+        return settled.unionByName(self._merge(changed).select(*self.schema))

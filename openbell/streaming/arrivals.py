@@ -2,14 +2,20 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from openbell.jobs.workspace import Workspace
 from openbell.sources import files
+from openbell.sources.raw import as_texts
 from openbell.sources.schemas import RAW_TABLES, ddl
 
+BATCH_SETTING = "spark.openbell.maxBatchBytes"
+DEFAULT_MAX_BATCH_BYTES = 64 * 2**30
 BACKLOG_BATCHES = 3
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 # The column by which each input's rows arrived.
 _ARRIVAL_ORDER = {
     "listings": "listing_id",
@@ -19,17 +25,43 @@ _ARRIVAL_ORDER = {
 }
 
 
-def arrivals(workspace: Workspace, name: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
-    """Stream an input with its declared schema, working off what is already there in several batches.
+def text_folder(workspace: Workspace, name: str) -> str | None:
+    """An input's path, if it is a folder of plain texts."""
+    workspace.raw.require(name)
+    path = workspace.raw.path(name)
+    return None if path.endswith((".parquet", ".csv")) else path
+
 
-    A folder of Parquet files is followed where it is, so later files are picked up. Any other input
-    is a finished export: it is laid out once, in order of arrival, as files in the output folder.
+def arrivals(workspace: Workspace, name: str) -> DataFrame:
+    """Stream an input with its declared schema, in batches of bounded size.
+
+    A folder of Parquet files or of texts is followed where it is. Spark cannot follow a CSV or a
+    single Parquet file that grows, so each call moves the rows that are new in it to an inbox.
     """
-    spark, rows = workspace.spark, workspace.raw[name]
-    folder = f"{workspace.raw.folder}/{name}.parquet"
-    if not files.is_folder(spark, folder):
-        backlog = workspace.table(f"streams/backlog/{name}", RAW_TABLES[name])
-        in_order = rows.repartitionByRange(max(batches, rows.rdd.getNumPartitions()), _ARRIVAL_ORDER[name])
-        rows, folder = backlog.read_or_build(lambda: backlog.replace(in_order)), backlog.current_folder()
-    files_per_batch = max(math.ceil(len(rows.inputFiles()) / batches), 1)
-    return spark.readStream.schema(ddl(RAW_TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    spark, path = workspace.spark, workspace.raw.path(name)
+    if text_folder(workspace, name):
+        return as_texts(_follow(spark, path, "binaryFile", _BINARY_FILES))
+    if not (path.endswith(".parquet") and files.is_folder(spark, path)):
+        path = _deliver(workspace, name)
+    return _follow(spark, path, "parquet", ddl(RAW_TABLES[name]))
+
+
+def _follow(spark: SparkSession, folder: str, file_format: str, schema: str) -> DataFrame:
+    """Take at most the configured bytes at a time, and work off a backlog in several batches however small."""
+    limit = int(spark.conf.get(BATCH_SETTING, str(DEFAULT_MAX_BATCH_BYTES)))
+    share = math.ceil(files.total_bytes(spark, folder) / BACKLOG_BATCHES)
+    # By default Spark ignores a file whose time stamp is a week older than another's.
+    options = {"maxBytesPerTrigger": min(share or limit, limit), "maxFileAge": "36500d"}
+    return spark.readStream.load(folder, file_format, schema, **options)
+
+
+def _deliver(workspace: Workspace, name: str) -> str:
+    """Append to an input's inbox the rows that it lacks. A text counts as known by its name."""
+    spark, rows, inbox = workspace.spark, workspace.raw[name], f"{workspace.folder}/streams/inbox/{name}"
+    n_files = max(BACKLOG_BATCHES, rows.rdd.getNumPartitions())
+    if files.exists(spark, inbox):
+        identity = F.struct("file_name" if "file_name" in rows.columns else "*").alias("_identity")
+        known = spark.read.schema(rows.schema).parquet(inbox).select(identity).distinct()
+        rows = rows.select("*", identity).join(known, "_identity", "left_anti").drop("_identity")
+    rows.repartitionByRange(n_files, _ARRIVAL_ORDER[name], F.xxhash64(*rows.columns)).write.parquet(inbox, "append")
+    return inbox

@@ -7,18 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from openbell.jobs.workspace import Workspace
-from openbell.plans import master
-from openbell.plans.calendar import SOURCED_CALENDAR
+from openbell.plans import master, tone
 from openbell.plans.prices import PRICE_METRICS
 from openbell.sources.literals import literal_table
-from openbell.sources.schemas import Schema
+from openbell.sources.raw import empty_texts
 from openbell.sources.store import PartitionedTable, StoredTable
 from openbell.streaming import writers
-from openbell.streaming.arrivals import arrivals
-
-
-def _maintained(workspace: Workspace, name: str, schema: Schema) -> PartitionedTable:
-    return PartitionedTable(workspace.spark, f"{workspace.folder}/streams/{name}", schema)
+from openbell.streaming.arrivals import arrivals, text_folder
 
 
 def _run(writer: DataStreamWriter, table: PartitionedTable | StoredTable) -> DataFrame:
@@ -29,14 +24,14 @@ def _run(writer: DataStreamWriter, table: PartitionedTable | StoredTable) -> Dat
 def stream_latest_closes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the current close per ticker and day up to date with the bars and corrections."""
     workspace = Workspace(spark, data_dir, output_dir)
-    table = _maintained(workspace, "latest_closes", writers.LATEST_CLOSES)
+    table = writers.closes_table(spark, f"{workspace.folder}/streams/latest_closes")
     return _run(writers.latest_closes(arrivals(workspace, "price_bars"), table), table)
 
 
 def stream_listing_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring each listing's first close and returns up to date with the bars and corrections."""
     workspace = Workspace(spark, data_dir, output_dir)
-    table = _maintained(workspace, "listing_returns", writers.LISTING_RETURNS)
+    table = writers.returns_table(spark, f"{workspace.folder}/streams/listing_returns")
     writer = writers.listing_returns(arrivals(workspace, "price_bars"), master.deals(workspace.raw["listings"]), table)
     return _run(writer, table).select(*PRICE_METRICS)
 
@@ -44,16 +39,20 @@ def stream_listing_returns(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_calendar_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the listing calendar up to date with the scraped pages."""
     workspace = Workspace(spark, data_dir, output_dir)
-    table = _maintained(workspace, "calendar", SOURCED_CALENDAR)
+    table = writers.calendar_table(spark, f"{workspace.folder}/streams/calendar")
     return _run(writers.listing_calendar(arrivals(workspace, "calendar_pages"), table), table)
 
 
 def stream_prospectus_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the tone and readability of the prospectus texts that have landed."""
     workspace = Workspace(spark, data_dir, output_dir)
-    table = _maintained(workspace, "prospectus_scores", writers.PROSPECTUS_SCORES)
+    table = PartitionedTable(spark, f"{workspace.folder}/streams/prospectus_scores", writers.PROSPECTUS_SCORES)
     files, dictionary = arrivals(workspace, "prospectus_files"), workspace.raw["tone_dictionary"]
-    return _run(writers.prospectus_scores(files, dictionary, table), table)
+    scored = _run(writers.prospectus_scores(files, dictionary, table), table)
+    if folder := text_folder(workspace, "prospectus_files"):
+        unseen = empty_texts(spark, folder).join(scored, "file_name", "left_anti")
+        table.replace_partition(f"empty-{len(table.partitions())}", tone.text_scores(unseen, dictionary))
+    return table.read()
 
 
 def stream_trailing_listing_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

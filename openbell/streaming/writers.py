@@ -5,7 +5,7 @@ keeps the best row per key under a total order. That makes it indifferent to bat
 arrival order and to a batch that is replayed after a failure.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +13,7 @@ from openbell.functions.strings import ticker_key
 from openbell.plans import calendar, market, prices, tone
 from openbell.sources.schemas import RAW_TABLES
 from openbell.sources.scratch import stage
-from openbell.sources.store import PartitionedTable, StoredTable
+from openbell.sources.store import MergedTable, PartitionedTable, StoredTable
 
 _PRICED_DEAL = prices.LISTING_KEY | {"offer_price": "double"}
 
@@ -23,35 +23,47 @@ PROSPECTUS_SCORES = {"file_name": "string"} | tone.TONE | {"gunning_fog": "doubl
 LISTING_COUNTS = {"ipo_date": "date", "n_listings": "bigint", "trailing_count": "bigint"}
 
 
-def latest_closes(bars: DataFrame, table: PartitionedTable) -> DataStreamWriter:
-    """Keep the current close of every ticker and day."""
+def closes_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table that ``latest_closes`` keeps."""
+    return MergedTable(spark, path, LATEST_CLOSES, "trade_date", prices.latest_closes)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        table.upsert(prices.latest_closes(batch), "trade_date", prices.latest_closes)
 
-    return bars.writeStream.foreachBatch(upsert)
+def latest_closes(bars: DataFrame, table: MergedTable) -> DataStreamWriter:
+    """Keep the current close of every ticker and day."""
+    return bars.writeStream.foreachBatch(lambda batch, _: table.upsert(batch))
 
 
-def listing_returns(bars: DataFrame, deals: DataFrame, table: PartitionedTable) -> DataStreamWriter:
-    """Keep every deal's price metrics. Its four anchor bars are stored with it, and no other bar is needed."""
-    priced = stage(prices.priced_deals(deals).select(*_PRICED_DEAL))
+def returns_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table that ``listing_returns`` keeps."""
 
     def merge(candidates: DataFrame) -> DataFrame:
         return prices.with_metrics(prices.best_anchors(candidates, list(_PRICED_DEAL)))
 
+    return MergedTable(spark, path, LISTING_RETURNS, "ipo_date", merge)
+
+
+def listing_returns(bars: DataFrame, deals: DataFrame, table: MergedTable) -> DataStreamWriter:
+    """Keep every deal's price metrics. Its four anchor bars are stored with it, and no other bar is needed."""
+    priced = stage(prices.priced_deals(deals).select(*_PRICED_DEAL))
+
     def upsert(anchored: DataFrame) -> None:
-        table.upsert(prices.with_metrics(anchored), "ipo_date", merge)
+        table.upsert(prices.with_metrics(anchored))
 
     if not table.exists():
         upsert(priced.withColumns({name: F.lit(None).cast(sql_type) for name, sql_type in prices.ANCHORS.items()}))
     return bars.writeStream.foreachBatch(lambda batch, _: upsert(prices.anchor_bars(priced, batch)))
 
 
-def listing_calendar(pages: DataFrame, table: PartitionedTable) -> DataStreamWriter:
+def calendar_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table that ``listing_calendar`` keeps."""
+    return MergedTable(spark, path, calendar.SOURCED_CALENDAR, "ipo_date", calendar.first_mentions)
+
+
+def listing_calendar(pages: DataFrame, table: MergedTable) -> DataStreamWriter:
     """Keep the calendar; a late page replaces a stored row if it comes earlier in the scrape."""
 
     def upsert(batch: DataFrame, _: int) -> None:
-        table.upsert(calendar.listing_calendar(calendar.typed_rows(batch)), "ipo_date", calendar.first_mentions)
+        table.upsert(calendar.listing_calendar(calendar.typed_rows(batch)))
 
     return pages.writeStream.foreachBatch(upsert)
 

@@ -3,20 +3,23 @@
 import itertools
 import logging
 import shutil
-from datetime import date
+from fractions import Fraction
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from openbell import cli
 from openbell.jobs import analyse, ingest, prepare, study
 from openbell.jobs.workspace import Workspace
 from openbell.plans import hypotheses
-from openbell.plans.features import FEATURES
+from openbell.plans.features import FEATURES, FeatureSettings
+from openbell.queries import reports
 from openbell.sources.raw import MissingInputError
 from tests.support import (
     AS_IF_LARGE,
+    LISTING,
     assert_same_rows,
     by_key,
     configured,
@@ -26,13 +29,12 @@ from tests.support import (
     write_raw,
 )
 
-LISTING = {
-    "listing_id": 1,
-    "ticker": "AA",
-    "ipo_date": date(2021, 3, 5),
-    "offer_price": 10.0,
-    "first_day_return_pct": 5.0,
-}
+PAGE = "<table><thead><tr><th>Symbol</th><th>Date</th><th>Price</th></tr></thead>{}</table>"
+
+
+def calendar_page(**prices):
+    rows = "".join(f"<tr><td>{ticker}</td><td>2021-03-05</td><td>{price}</td></tr>" for ticker, price in prices.items())
+    return [{"page_id": 1, "scrape_year": 2021, "html": PAGE.format(rows)}]
 
 
 def latest(spark, folder):
@@ -52,6 +54,48 @@ def test_the_master_is_stable_and_picks_up_new_files(spark, tmp_path):
     }
 
 
+def test_corrections_to_the_master_survive_refreshes(spark, tmp_path):
+    inputs = input_folder(tmp_path / "in", listings=[LISTING], calendar_pages=calendar_page(BB=2))
+    workspace = Workspace(spark, inputs, str(tmp_path / "out"))
+
+    def prices_after(*jobs):
+        *_, merged = map(workspace.run, [*jobs, prepare.merge_master_listings])
+        return by_key(merged, "ticker", "offer_price")
+
+    def correct(ticker, price):
+        corrected = F.when(F.col("ticker") == ticker, price).otherwise(F.col("offer_price"))
+        workspace.master.replace(workspace.master.read().withColumn("offer_price", corrected))
+
+    assert prices_after(ingest.merge_calendar_refresh) == {"AA": 10, "BB": 2}
+    correct("BB", 3)
+    assert prices_after() == {"AA": 10, "BB": 3}
+    write_raw(tmp_path / "in/calendar_pages.parquet", "calendar_pages", calendar_page(CC=4))
+    workspace.run(ingest.merge_calendar_refresh)
+    workspace.run(ingest.merge_calendar_refresh)
+    correct("AA", 11)
+    assert prices_after() == {"AA": 11, "BB": 3, "CC": 4}
+
+
+def test_features_built_after_new_texts_and_closes_equal_a_fresh_build(spark, tiny_dir, tmp_path):
+    inputs = str(shutil.copytree(tiny_dir, tmp_path / "in", copy_function=shutil.copyfile))
+    rerun, fresh = (Workspace(spark, inputs, str(tmp_path / name)) for name in ("rerun", "fresh"))
+    before = rerun.run(prepare.build_feature_table, lookback=5)
+    closes = records(pq.read_table(f"{tiny_dir}/index_closes.parquet"))
+    write_raw(tmp_path / "in/index_closes.parquet", "index_closes", closes[::2])
+    for workspace in (rerun, fresh):
+        workspace.run(ingest.attach_filings)
+    after = prepare.stored_features(rerun)
+    assert_same_rows(after, fresh.run(prepare.build_feature_table, lookback=5))
+    assert after.dropna(subset=["word_count"]).count() > before.dropna(subset=["word_count"]).count()
+    assert prepare.stored_features(rerun).inputFiles() == after.inputFiles()
+
+
+def test_count_reports_are_complete(spark, caplog):
+    with caplog.at_level(logging.INFO, "openbell"):
+        ingest.log_counts(spark.range(120).selectExpr("concat('group', id) as name"), "name", "Counts")
+    assert all(f"group{no} 1" in caplog.text for no in range(120))
+
+
 def test_merging_the_same_calendar_again_changes_nothing(spark, tiny_dir, tmp_path):
     first = ingest.merge_calendar_refresh(spark, tiny_dir, str(tmp_path))
     again = ingest.merge_calendar_refresh(spark, tiny_dir, str(tmp_path))
@@ -74,18 +118,25 @@ def test_attached_texts_are_not_made_twice_unless_forced(spark, tiny_dir, tmp_pa
     assert "cached" not in forced.values()
 
 
-def test_features_do_without_market_ranks_and_texts(spark, tmp_path, caplog):
-    inputs = input_folder(tmp_path, listings=[LISTING], index_closes=None, underwriter_ranks=None)
+def test_features_do_without_market_ranks_lists_and_texts(spark, tmp_path, caplog):
+    absent = dict.fromkeys(["index_closes", "underwriter_ranks", "sector_rules", "stop_words"])
+    inputs = input_folder(tmp_path, listings=[LISTING], **absent)
     with caplog.at_level(logging.INFO, "openbell"):
         found = prepare.build_feature_table(spark, inputs)
     assert dict(found.dtypes) == FEATURES
     assert by_key(found, "ticker", "vix_at_pricing", "underwriter_rank", "word_count", "hot_market_dummy") == {
         "AA": (None, None, None, 1)
     }
-    for message in ("index_closes is missing", "underwriter_ranks is missing", "Dropped 0", "Industrials 1", "[0.05,"):
+    for message in (*[f"{name} is missing" for name in absent], "Dropped 0", "Industrials 1", "[0.05,"):
         assert message in caplog.text
 
 
+def test_readability_needs_only_listings_and_texts(spark, tiny_dir, tmp_path):
+    for name in ("listings", "prospectus_files"):
+        shutil.copy(f"{tiny_dir}/{name}.parquet", tmp_path)
+    assert_same_rows(reports.fog_decile_curve(spark, str(tmp_path)), sql_result(tiny_dir, "fog_decile_curve"))
+
+
 def test_a_study_can_start_from_calendar_pages_alone(spark, tmp_path):
     html = "<table><thead><tr><th>Symbol</th><th>Date</th></tr></thead><tr><td>aa</td><td>2021-03-05</td></tr></table>"
     pages = [{"page_id": 1, "scrape_year": 2021, "html": html}]
@@ -137,7 +188,7 @@ def test_the_hypothesis_report_repeats_the_single_tests(spark, small_dir, study_
     assert report.count("Decision") == 6
 
 
-@pytest.mark.usefixtures("features")
+@pytest.mark.usefixtures("features", "small_trees")
 def test_the_main_analysis_gathers_all_sections(spark, small_dir, study_dir):
     findings = {row[:3]: row[3] for row in analyse.run_main_analysis(spark, small_dir, study_dir).collect()}
     assert len({section for section, *_ in findings}) == 9
@@ -208,3 +259,28 @@ def test_the_command_line_runs_jobs_and_queries(spark, tiny_dir, tmp_path, monke
     assert "per price status" in caplog.text
     with pytest.raises(SystemExit, match="listings is missing"):
         cli.main(["year_month_volume", "--input", str(tmp_path), "--conf", "spark.sql.shuffle.partitions=8"])
+
+
+def test_the_command_line_sets_the_study_s_parameters(spark, tiny_dir, tmp_path, monkeypatch, small_trees):
+    monkeypatch.setattr(cli, "get_session", lambda master, settings: spark)
+
+    def run(line):
+        cli.main([*line.split(), "--input", tiny_dir, "--output", str(tmp_path)])
+
+    run("build_feature_table --lookback 5 --hot-days 10 --hot-quantile 0 --max-terms 3 --ngram-range 2 3")
+    run("hypothesis_test_report --financial-regressors ipo_year is_spac --text-regressors mda_word_count")
+    run("train_and_compare_models --test-from 2022-01-01 --trials 1")
+    settings = prepare.stored_settings(Workspace(spark, tiny_dir, str(tmp_path)))
+    assert settings == FeatureSettings(5, 10, Fraction(0), 3, (2, 3))
+    features = latest(spark, tmp_path / "features").toPandas()
+    assert features.hot_market_dummy.all()
+    n_used = by_key(latest(spark, tmp_path / "hypotheses/results"), "hypothesis", "n")
+    assert n_used["H6"] == features.prospectus_uniqueness.count()
+
+    n_test = (features.ipo_year >= 2022).sum()
+    compared = latest(spark, tmp_path / "models/comparison")
+    assert compared.columns == ["model", "n_train", "n_test", "mae", "rmse", "r2", "spearman_rho", "mae_rank"]
+    assert list(by_key(compared, "model", "n_train", "n_test").values()) == [(len(features) - n_test, n_test)] * 6
+    sizes = {"predictions": 6 * n_test, "attributions": 38 * n_test, "text_dependence": 3 * n_test}
+    sizes |= {"leading_features": 15, "ridge_search": 50, "random_forest_search": 6, "boosted_trees_search": 1}
+    assert {name: latest(spark, tmp_path / "models" / name).count() for name in sizes} == sizes

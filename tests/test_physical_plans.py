@@ -4,9 +4,12 @@ import re
 
 import pytest
 
-from openbell.plans import calendar, filings, market, master, prices, prospectuses
+from openbell.functions import words
+from openbell.jobs import ingest
+from openbell.operators import joins, terms
+from openbell.plans import calendar, features, filings, market, master, prices, prospectuses, tone
 from openbell.sources.raw import RawTables
-from tests.support import configured, final_plan
+from tests.support import LISTING, configured, final_plan, input_folder
 
 SHUFFLE = "- Exchange "
 
@@ -44,8 +47,7 @@ def test_bars_are_reduced_before_their_shuffle(scan):
 
 
 def test_texts_are_scored_once_where_they_are_read(scan):
-    scores = prospectuses.file_scores(scan("prospectus_files"), scan("tone_dictionary"))
-    plan = final_plan(prospectuses.gated_scores(scores))
+    plan = final_plan(tone.text_scores(scan("prospectus_files"), scan("tone_dictionary")))
     assert SHUFFLE not in steps_below_python(plan)
     assert "BroadcastHashJoin" in plan
 
@@ -56,6 +58,36 @@ def test_texts_become_vectors_once_and_before_any_shuffle(scan):
     assert SHUFFLE not in steps_below_python(plan)
 
 
+@pytest.mark.parametrize(
+    ("columns", "passes"), [(features.FEATURES, {"full": 2, "risk": 1, "mda": 1}), (["gunning_fog"], {"mda": 1})]
+)
+def test_features_split_only_the_sections_they_need_and_twice_at_most(spark, tmp_path, monkeypatch, columns, passes):
+    counters = {body: spark.sparkContext.accumulator(0) for body in ("full", "risk", "mda")}
+    split_words = words.split_words
+
+    def counted(texts, keep):
+        for body in texts.to_pylist():
+            counters[body].add(1)
+        return split_words(texts, keep)
+
+    for module in (words, terms):
+        monkeypatch.setattr(module, "split_words", counted)
+    suffixes = {"full": "", "risk": "_risk_factors", "mda": "_mda"}
+    files = [{"file_name": f"AA_2021-03-05{suffix}.txt", "body": body} for body, suffix in suffixes.items()]
+    tables = RawTables(spark, input_folder(tmp_path, listings=[LISTING], prospectus_files=files))
+    features.feature_table(tables, columns).collect()
+    assert {body: counter.value for body, counter in counters.items() if counter.value} == passes
+
+
+def test_filings_are_shuffled_once_and_never_checkpointed(spark, scan, monkeypatch, either_size):
+    checkpointed, checkpoint = [], joins.checkpoint
+    monkeypatch.setattr(joins, "checkpoint", lambda rows: checkpointed.extend(rows.columns) or checkpoint(rows))
+    listings = scan("filing_documents").selectExpr("'AA' as ticker", "date '2021-03-05' as ipo_date", "url")
+    plan = final_plan(ingest._texts_to_store(listings, scan("filing_documents")))
+    assert set(checkpointed) == {"ticker", "ipo_date", "url"}
+    assert plan.partition("FileScan")[0].count(SHUFFLE) == plan.count("FileScan") == 1
+
+
 def test_superseded_downloads_are_never_parsed(scan):
     plan = final_plan(filings.plain_texts(filings.latest_downloads(scan("filing_documents"))))
     assert "WindowGroupLimit" in steps_below_python(plan)

@@ -242,7 +242,8 @@ def test_short_texts_count_as_missing(spark):
         for suffix in ("", "_mda")
     ]
     dictionary = raw(spark, "tone_dictionary", [{"word": "Loss", "negative": 1}])
-    gated = prospectuses.gated_scores(prospectuses.file_scores(raw(spark, "prospectus_files", files), dictionary))
+    measured = prospectuses.measure_texts(raw(spark, "prospectus_files", files), dictionary)
+    gated = prospectuses.gated_scores(measured.scores)
     assert by_key(gated, "ticker", "lm_negative_ratio", "rf_word_count", "gunning_fog") == {
         "LONG": (1.0, None, 40.0),
         "SHORT": (None, None, None),

@@ -3,6 +3,7 @@
 import itertools
 import math
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from openbell.jobs.text_store import TextStore
 from openbell.operators.dedup import first_per_key
 from openbell.plans import text_files, tone
-from openbell.sources import scratch
+from openbell.sources import scratch, store
 from openbell.sources.literals import literal_table
 from openbell.sources.raw import MissingInputError, RawTables
-from openbell.sources.store import PartitionedTable, StoredTable
+from openbell.sources.store import MergedTable, StoredTable
 from tests.support import by_key, raw, records, table
 
 
@@ -49,32 +50,43 @@ def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_write(spark,
     assert len(stored.superseded_folders()) == 2
 
 
-def test_a_table_is_built_when_missing_or_older_than_its_source(spark, tmp_path):
+def test_a_table_is_built_when_missing_or_made_from_other_sources(spark, tmp_path):
     source, derived = (StoredTable(spark, str(tmp_path / name), {"id": "bigint"}) for name in ("source", "derived"))
 
     def size(if_built: int) -> int:
-        return derived.read_or_build(lambda: derived.replace(spark.range(if_built)), source).count()
+        build = partial(derived.replace, spark.range(if_built), source.stamps())
+        return derived.read_or_build(build, source.stamps).count()
 
+    source.replace(spark.range(1))
     assert [size(1), size(2)] == [1, 1]
     source.replace(spark.range(1))
     assert [size(3), size(4)] == [3, 3]
+    derived.replace(spark.range(5))
+    assert (size(6), derived.made_from()) == (5, source.stamps())
 
 
-def test_an_upsert_rewrites_only_the_months_it_touches(spark, tmp_path):
-    stored = PartitionedTable(spark, str(tmp_path), {"day": "date", "value": "int"})
-    january, february = date(2021, 1, 5), date(2021, 2, 5)
+def test_an_upsert_appends_to_its_months_and_seldom_rewrites_one(spark, tmp_path, monkeypatch):
+    def opened():
+        highest = partial(first_per_key, key=["day"], order=[F.desc("value")])
+        return MergedTable(spark, str(tmp_path), {"day": "date", "value": "int"}, "day", highest)
 
     def upsert(*rows):
-        changes = literal_table(spark, rows, stored.schema)
-        stored.upsert(changes, "day", lambda both: first_per_key(both, ["day"], [F.desc("value")]))
+        stored.upsert(literal_table(spark, rows, stored.schema))
 
+    monkeypatch.setattr(store, "MAX_DELTAS", 2)
+    stored, january, february = opened(), date(2021, 1, 5), date(2021, 2, 5)
     upsert((january, 1), (february, 5), (None, 1))
     untouched = stored.read(["2021-01-01"]).inputFiles()
-    upsert((february, 2), (None, 7))
+    with monkeypatch.context() as patch:
+        patch.setattr(stored, "_versions", lambda: pytest.fail("listed all versions"))
+        upsert((february, 2), (None, 7))
+        assert by_key(stored.read(), "day", "value") == {january: 1, february: 5, None: 7}
+    assert stored.superseded_folders() == []
     upsert()
-    assert by_key(stored.read(), "day", "value") == {january: 1, february: 5, None: 7}
+    assert by_key(opened().read(), "day", "value") == {january: 1, february: 5, None: 7}
     assert untouched and stored.read(["2021-01-01"]).inputFiles() == untouched
-    assert len(stored.superseded_folders()) == 2
+    in_use = " ".join(stored.read().inputFiles())
+    assert [folder in in_use for folder in stored.superseded_folders()] == [False] * 3
 
 
 def test_added_texts_hide_older_ones(spark, tmp_path):
@@ -99,6 +111,12 @@ def test_a_real_folder_of_texts(spark, tmp_path):
     assert found.collect() == [("A_B 1+%20", date(2021, 3, 5), 4, None, 0, False)]
 
 
+def test_a_quoted_line_break_makes_no_new_listing(spark, tmp_path):
+    (tmp_path / "listings.csv").write_text('ticker,company_name,offer_price\nAA,"Alder\nHoldings",10\nBB,Birch,4\n')
+    found = by_key(RawTables(spark, str(tmp_path))["listings"], "ticker", "company_name", "offer_price")
+    assert found == {"AA": ("Alder\nHoldings", 10), "BB": ("Birch", 4)}
+
+
 def test_hand_kept_csv_files(spark, tmp_path):
     (tmp_path / "underwriter_ranks.csv").write_text('rank,Underwriter\n9.0,"Alder, Birch & Co."\nhigh,Cedar\n')
     (tmp_path / "listings.csv").write_text("ticker,ipo_date,exchange,offer_price\nAA,2021-03-05,X,10\nBB,TBD,,\n")

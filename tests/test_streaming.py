@@ -1,5 +1,6 @@
 """The streams, when stopped between deliveries, fed late rows, and made to repeat a batch."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -8,14 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from openbell.sources.store import PartitionedTable, StoredTable
-from openbell.streaming import catch_up
-from tests.support import assert_same_rows, sql_result
+from openbell.sources.store import MergedTable, PartitionedTable, StoredTable
+from openbell.streaming import arrivals, catch_up
+from tests.support import assert_same_rows, by_key, configured, input_folder, sql_result
 
 STREAMS = {
-    "stream_latest_closes": ("price_bars", PartitionedTable, "upsert"),
-    "stream_listing_returns": ("price_bars", PartitionedTable, "upsert"),
-    "stream_calendar_ingest": ("calendar_pages", PartitionedTable, "upsert"),
+    "stream_latest_closes": ("price_bars", MergedTable, "upsert"),
+    "stream_listing_returns": ("price_bars", MergedTable, "upsert"),
+    "stream_calendar_ingest": ("calendar_pages", MergedTable, "upsert"),
     "stream_prospectus_scores": ("prospectus_files", PartitionedTable, "replace_partition"),
     "stream_trailing_listing_counts": ("listings", StoredTable, "replace"),
 }
@@ -48,3 +49,33 @@ def test_restarts_and_arrival_order_do_not_matter(spark, tiny_dir, tmp_path, mon
         patch.setattr(table_class, write, write_then_stop)
         run()
     assert_same_rows(run(), sql_result(tiny_dir, name))
+
+
+def test_texts_that_land_between_runs_are_scored_once_in_bounded_batches(spark, tmp_path):
+    inputs, folder = input_folder(tmp_path / "in", prospectus_files=None), tmp_path / "in/prospectus_files"
+    folder.mkdir()
+
+    def word_counts():
+        scores = catch_up.stream_prospectus_scores(spark, inputs, str(tmp_path / "out"))
+        return by_key(scores, "file_name", "word_count")
+
+    (folder / "first.txt").write_text("One word. " * 500)
+    assert word_counts() == {"first.txt": 1000}
+    for name, text in {"a b.txt": "Two words.", "old.txt": "A very old text.", "empty.txt": ""}.items():
+        (folder / name).write_text(text)
+    os.utime(folder / "old.txt", (0, 1))
+    with configured(spark, {arrivals.BATCH_SETTING: "20"}):
+        assert word_counts() == word_counts() == {"first.txt": 1000, "a b.txt": 2, "old.txt": 4, "empty.txt": 0}
+    assert len(list(tmp_path.glob("out/streams/prospectus_scores/_checkpoint/commits/[0-9]*"))) == 3
+
+
+def test_a_csv_file_that_grows_is_followed(spark, tmp_path):
+    def closes(text):
+        (tmp_path / "price_bars.csv").write_text(text)
+        latest = catch_up.stream_latest_closes(spark, str(tmp_path), str(tmp_path / "out"))
+        return by_key(latest, "ticker", "close_price")
+
+    first = "ticker,date,close,fetched_at\nAA,2021-03-05,1,2021-03-06\nCC,2021-03-05,,2021-03-06\n"
+    assert closes(first) == {"AA": 1}
+    assert closes(first + "AA,2021-03-05,2,2021-03-07\nBB,2020-01-02,3,2020-01-03\n") == {"AA": 2, "BB": 3}
+    assert spark.read.parquet(str(tmp_path / "out/streams/inbox/price_bars")).count() == 4

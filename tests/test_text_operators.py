@@ -45,11 +45,11 @@ def corpus():
     return [*rows, (90, "lone", first, "risk"), (91, "mute", first, ""), (92, "mute", second, "a")]
 
 
-def dense_weights(corpus, max_terms):
+def dense_weights(corpus, max_terms, lengths=(1, 2)):
     bags = []
     for *_, body in corpus:
         words = [word for word in regex.findall(r"[\p{L}\p{N}_]{2,}", body.lower()) if word not in STOP_WORDS]
-        bags.append(Counter(words + [f"{first} {second}" for first, second in zip(words, words[1:])]))
+        bags.append(Counter(" ".join(words[at : at + n]) for n in lengths for at in range(len(words) - n + 1)))
     totals = sum(bags, Counter())
     shared = [term for term in totals if sum(term in bag for bag in bags) >= 2]
     chosen = sorted(shared, key=lambda term: (-totals[term], term))[:max_terms]
@@ -59,17 +59,18 @@ def dense_weights(corpus, max_terms):
     return chosen, weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-99)
 
 
-def vectorised(spark, corpus, max_terms):
+def vectorised(spark, corpus, max_terms, ngram_range=(1, 2), stop_words=STOP_WORDS):
     documents = table(spark, "key int; sector string; day date; body string", corpus)
-    vocabulary = terms.fit_vocabulary(documents, "body", table(spark, "word string", zip(STOP_WORDS)), max_terms)
+    listed = table(spark, "word string", zip(stop_words))
+    vocabulary = terms.fit_vocabulary(documents, "body", listed, max_terms, ngram_range)
     return vocabulary, vocabulary.with_vectors(documents, "body")
 
 
-@pytest.mark.parametrize("inline_limit", [0, terms.MAX_INLINE_STOP_WORDS])
-def test_term_weights(spark, corpus, monkeypatch, inline_limit):
-    monkeypatch.setattr(terms, "MAX_INLINE_STOP_WORDS", inline_limit)
-    chosen, weights = dense_weights(corpus, 20)
-    vocabulary, documents = vectorised(spark, corpus, 20)
+@pytest.mark.parametrize(("lengths", "n_more_stop_words"), [((1, 2), 0), ((1, 2), 20_000), ((1,), 0), ((2, 3, 4), 0)])
+def test_term_weights(spark, corpus, lengths, n_more_stop_words):
+    stop_words = [*[f"unused{no}" for no in range(n_more_stop_words)], *STOP_WORDS]
+    chosen, weights = dense_weights(corpus, 50, lengths)
+    vocabulary, documents = vectorised(spark, corpus, 50, (min(lengths), max(lengths)), stop_words)
     assert vocabulary.terms["term"].to_pylist() == chosen
     vectors = by_key(documents, "key", "term_nos", "weights")
     for (key, *_), expected in zip(corpus, weights):
