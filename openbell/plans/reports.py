@@ -238,7 +238,18 @@ def top_correlated_features(features: DataFrame, n_features: int = 20) -> DataFr
     return correlation_matrix(features, ranked).select("feature_a", "feature_b", *ranks, "correlation")
 
 
+def _regime() -> Column:
+    return F.when(F.col("hot_market_dummy") == 1, "Hot").otherwise("Cold").alias("market")
+
+
 def predictor_scatter_points(features: DataFrame) -> DataFrame:
     """The listings that have all main predictors, labelled by market regime."""
-    regime = F.when(F.col("hot_market_dummy") == 1, "Hot").otherwise("Cold")
-    return features.dropna(subset=SCATTERED).select("listing_id", regime.alias("market"), *SCATTERED)
+    return features.dropna(subset=SCATTERED).select("listing_id", _regime(), *SCATTERED)
+
+
+def listing_scatter_points(features: DataFrame) -> DataFrame:
+    """Every listing's return against the base-10 logarithm of its size and against market volatility, where known."""
+    panels = {"offer_size": F.log10("offer_size_m"), "volatility": F.col("vix_at_pricing")}
+    wide = features.withColumns(panels).select("listing_id", RETURN, _regime(), *panels)
+    points = wide.unpivot(["listing_id", RETURN, "market"], list(panels), "panel", "x")
+    return points.dropna(subset=["x"]).select("panel", "listing_id", "x", RETURN, "market")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from openbell.operators.profiling import missing_values
-from openbell.plans import aftermarket, calendar, estimates, filings, market, master, prices, text_files
+from openbell.plans import aftermarket, calendar, estimates, filings, market, master, price_audit, prices, text_files
 from openbell.sources.raw import RawTables
 
 
@@ -63,6 +63,12 @@ def listing_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.select(*prices.LISTING_KEY, "trade_date", "day_offset", "close_price")
 
 
+def price_window_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's first weeks of bars checked for late starts, gaps, early stops and revised closes."""
+    tables = RawTables(spark, data_dir)
+    return price_audit.audit_windows(master.deals(tables["listings"]), tables["price_bars"], tables["index_closes"])
+
+
 def aftermarket_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of the return beyond the composite index's, for each day after listing."""
     series = market.daily_series(RawTables(spark, data_dir)["index_closes"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from openbell.plans import estimates, quality, reports
+from openbell.plans import estimates, master, quality, reports, underwriters
 from openbell.plans.calendar import DEAL_KEY
 from openbell.plans.cleaning import TARGET
 from openbell.plans.features import add_text_features
@@ -124,3 +124,14 @@ def predictor_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """All complete points behind the scatter and pair plots of the main predictors."""
     columns = ["listing_id", "hot_market_dummy", *reports.SCATTERED]
     return reports.predictor_scatter_points(feature_columns(spark, data_dir, *columns))
+
+
+def listing_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All listings' points behind the plots of the return against deal size and against market volatility."""
+    columns = ["listing_id", RETURN, "offer_size_m", "vix_at_pricing", "hot_market_dummy"]
+    return reports.listing_scatter_points(feature_columns(spark, data_dir, *columns))
+
+
+def underwriter_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Underwriters ranked by each year's proceeds, with their deals, median return and money left on the table."""
+    return underwriters.league_table(master.deals(RawTables(spark, data_dir)["listings"]))
