@@ -47,7 +47,7 @@ FOREST_DEPTHS = (5, 10, UNLIMITED_DEPTH)
 FOREST_MIN_LEAF_ROWS = 5
 
 # Spark runs a job for every level of every tree, some five thousand for a trial. Raise this where hours are to spare.
-SEARCH_TRIALS = 3
+SEARCH_TRIALS = 2
 STANDARD_BOOSTING = Boosting(n_trees=300, learning_rate=0.05, max_depth=5, min_leaf_rows=20, seed=SEED)
 
 _COEFFICIENTS = {"model": "string", "feature": "string"} | dict.fromkeys(
