@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.llm import bpe, quality, secret_scan, simhash
-from openbell.llm.columns import word_count
+from openbell.llm.columns import use_small_batches, word_count
 from openbell.llm.mixing import Corpus
 from openbell.llm.queries import read_documents, rotating_weights
 from openbell.llm.secret_examples import starter_findings
@@ -22,16 +22,19 @@ def _remeasured(docs: DataFrame) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove bad lines, and the documents that are null, too short, repetitive or lose too much."""
+    use_small_batches(spark)
     return _remeasured(quality.clean(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, that with the smallest id; wordless texts are one group."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials. Every row stays, and a text without any, or a null, is unchanged."""
+    use_small_batches(spark)
     return _remeasured(secret_scan.redact(docs, secret_scan.fit_filter(starter_findings(spark)), "source"))
 
 
@@ -49,8 +52,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no ids, and round-trips as the empty one.
     """
-    vocabulary = bpe.Vocabulary.load()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    use_small_batches(spark)
+    return bpe.round_trip(docs, bpe.Vocabulary.load()).select(
         "doc_id",
         "source",
         "lang",

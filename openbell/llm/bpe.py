@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from openbell.llm.arrays import as_binary, as_lists, changes, flat_bytes, offsets_of, owners_of
 from openbell.llm.chunks import CHUNK_BLOCK_BYTES, default_tokenizer, encode_by_chunks, is_plain_byte_level
-from openbell.llm.columns import blockwise, text_or_empty
+from openbell.llm.columns import blockwise, text_or_empty, with_fields
 
 # How byte-level tokenizers split a text into the words within which they merge.
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -169,3 +169,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = _shared(rows.sparkSession, vocabulary)
     ids = F.coalesce("token_ids", F.array().cast("array<int>"))
     return rows.withColumn("decoded_text", blockwise(lambda lists: shared().decode(lists), ids, "string"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode`` in one step, which takes one Python worker per task and not two."""
+    shared = _shared(docs.sparkSession, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared().encode(texts)
+        return pa.StructArray.from_arrays([ids, shared().decode(ids)], ["token_ids", "decoded_text"])
+
+    results = "token_ids array<int>, decoded_text string"
+    return with_fields(docs, blockwise(there_and_back, text_or_empty(), results, CHUNK_BLOCK_BYTES))

@@ -8,8 +8,8 @@ import pyarrow as pa
 
 from openbell.llm.arrays import as_binary, as_lists, flat_bytes
 
-CHUNK_BLOCK_BYTES = 8 * 2**20
-_MEMORY_BYTES = 12 * 2**20
+CHUNK_BLOCK_BYTES = 3 * 2**20
+_MEMORY_BYTES = 8 * 2**20
 
 # Bytes that cannot start a white space character in UTF-8.
 _STARTS_VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])

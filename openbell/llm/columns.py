@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.llm.arrays import blocks
@@ -12,11 +12,21 @@ from openbell.llm.arrays import blocks
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 BLOCK_SIZE = 2**20
 # What a row counts for in a block besides its length, so that a block of empty rows is bounded too.
 _ROW_SIZE = 64
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session pass texts to Python ``BATCH_BYTES`` at a time, unless its user has chosen a size.
+
+    Spark's default suits narrow rows. Each Python step holds a batch several times over, outside the heap.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     """A text as the operators read it: empty if null, and with invalid UTF-8 replaced."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -33,7 +43,7 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def spliced(text: Column, spans: Column, filler: str = "") -> Column:
-    """A string or bytes as a string, with ``filler`` in place of each span; spans are sorted structs of start and end."""
+    """A string or bytes as a string, with ``filler`` in place of each of the sorted spans of start and end."""
 
     def outside(whole: Column) -> Column:
         firsts, ends = F.concat(F.lit([0]), spans["end"]), F.concat(spans["start"], F.array(F.length(whole)))
@@ -72,6 +82,8 @@ def blockwise(
             lengths = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
             for rows in blocks(lengths.to_numpy() + _ROW_SIZE, block_size):
                 yield work(batch[rows])
+        # Spark keeps the worker for later tasks, which may need far less.
+        pa.default_memory_pool().release_unused()
 
     # The work is deterministic. The mark keeps Spark from repeating it for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)

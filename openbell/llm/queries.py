@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from openbell.llm import bpe, quality, repeats, secret_scan, sharding, simhash, token_files, toxicity
 from openbell.llm.arrays import flat_values
-from openbell.llm.columns import blockwise, text_or_empty, word_count
+from openbell.llm.columns import blockwise, text_or_empty, use_small_batches, word_count
 from openbell.llm.flow import Source
 from openbell.llm.mixing import Corpus
 from openbell.llm.secret_examples import starter_findings
@@ -25,7 +25,8 @@ END_ID = 2
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: doc_id, text, lang, source and n_chars."""
+    """Set the session up for whole texts, and read the corpus: doc_id, text, lang, source and n_chars."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
@@ -50,8 +51,7 @@ def _of_id_bytes(checksum: Callable[[memoryview], object], result_type: str) ->
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the number of its ids and digests of both results."""
-    vocabulary = bpe.Vocabulary.load()
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), bpe.Vocabulary.load()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _of_id_bytes(lambda data: hashlib.sha256(data).hexdigest(), "string").alias("ids_sha256"),

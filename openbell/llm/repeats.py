@@ -76,10 +76,11 @@ class _Pass:
         return replace(self, anchor=self.width, n_buckets=n_buckets, load_bytes=2 * self.load_bytes)
 
     def index_documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = flat_bytes(batch["text"])
-            doc_ids = batch["doc_id"].to_numpy()
-            yield from self._deal(Passages(data, np.diff(offsets), doc_ids, np.zeros_like(doc_ids), self.width))
+        def whole_texts(batch: pa.RecordBatch) -> Passages:
+            (data, offsets), doc_ids = flat_bytes(batch["text"]), batch["doc_id"].to_numpy()
+            return Passages(data, np.diff(offsets), doc_ids, np.zeros_like(doc_ids), self.width)
+
+        return self._deal(map(whole_texts, batches))
 
     def merge_buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         halves = (
@@ -100,18 +101,22 @@ class _Pass:
                     load = load.without_loners()
                     yield self._spans(load, load.is_repeat(self.shard_bytes))
                 else:
-                    yield from self.next()._deal(load)
+                    yield from self.next()._deal([load])
 
-    def _deal(self, passages: Passages) -> Iterator[pa.RecordBatch]:
+    def _deal(self, parts: Iterable[Passages]) -> Iterator[pa.RecordBatch]:
         """Settle each shard on its own, and send the strings that are not yet known as repeats to their buckets."""
-        for block in passages.shards(self.load_bytes // self.anchor * 8):
-            runs = []
-            for shard in block.shards(self.shard_bytes):
-                is_repeat = shard.is_repeat(self.shard_bytes)
-                yield self._spans(shard, is_repeat)
-                runs.append(shard.runs(~is_repeat, shard.minimizers(self.anchor)))
-            parts, minimizers = zip(*runs)
-            yield self._parcels(Passages.joined(parts), (np.concatenate(minimizers) >> 16) % self.n_buckets)
+        held, size = [], 0
+        for shard in (shard for part in parts for shard in part.shards(self.shard_bytes)):
+            is_repeat = shard.is_repeat(self.shard_bytes)
+            yield self._spans(shard, is_repeat)
+            passages, minimizers = shard.runs(~is_repeat, shard.minimizers(self.anchor))
+            held.append((passages, (minimizers >> 16) % self.n_buckets))
+            size += len(passages.data)
+            if size >= 2 * self.load_bytes:
+                yield self._parcels(held)
+                held, size = [], 0
+        if held:
+            yield self._parcels(held)
 
     @staticmethod
     def _spans(passages: Passages, is_repeat: np.ndarray) -> pa.RecordBatch:
@@ -119,12 +124,13 @@ class _Pass:
         return _rows(found.doc_ids, doc_id=found.doc_ids, start=found.origins, end=found.origins + found.lengths)
 
     @staticmethod
-    def _parcels(passages: Passages, buckets: np.ndarray) -> pa.RecordBatch:
+    def _parcels(held: list[tuple[Passages, np.ndarray]]) -> pa.RecordBatch:
+        buckets = np.concatenate([buckets for _, buckets in held]).astype(np.int64)
         order = np.argsort(buckets, kind="stable")
-        passages, buckets = passages[order], buckets[order].astype(np.int64)
+        passages, buckets = Passages.joined([passages for passages, _ in held])[order], buckets[order]
         first = np.flatnonzero(changes(buckets))
-        packed = [passages[slice(*rows)].packed() for rows in itertools.pairwise([*first, len(buckets)])]
-        return _rows(buckets[first], text=[text for text, _ in packed], places=[places for _, places in packed])
+        parcels = [passages[slice(*rows)].packed() for rows in itertools.pairwise([*first, len(buckets)])]
+        return _rows(buckets[first], text=[text for text, _ in parcels], places=[places for _, places in parcels])
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
