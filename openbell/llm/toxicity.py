@@ -2,25 +2,24 @@
 
 Each link is a logistic regression on the words of a text and on the probabilities that the links
 before it gave. A link is trained on out-of-fold probabilities, so that it meets them as unsure as they
-will be on new texts. Training and scoring both run in the JVM, and scoring shuffles nothing.
+will be on new texts. Spark draws a bounded sample and picks its telling words, the small regressions are
+solved on the spot, and whole texts are then scored by a column expression, without a shuffle.
 """
 
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from openbell.llm.columns import text_or_empty
-from openbell.session import run_together
+from openbell.llm.logistic import fit_logistic
+from openbell.sources.literals import literal_table
 from openbell.sources.scratch import stage
 
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 40_000
 MAX_WORDS = 1000
 N_FOLDS = 3
 SEED = 42
@@ -30,7 +29,7 @@ THRESHOLD = 0.5
 CATEGORY_CUES = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("die", "hang", "hurt", "kill", "murder", "shoot", "stab"),
+    "threat": ("hurt", "kill", "murder", "shoot", "strangle"),
 }
 
 # The L1 penalty, in units of one example's log loss.
@@ -47,47 +46,22 @@ def _words() -> Column:
 
 @dataclass(frozen=True)
 class Link:
-    """One category's model, or just its share among the examples if they give nothing to learn from."""
-
-    model: PipelineModel | None
-    share: float
-
-    def score(self, rows: DataFrame, no: int) -> DataFrame:
-        """Add probability_<no> to rows that have their words and the probabilities before it."""
-        if self.model is None:
-            return rows.withColumn(f"probability_{no}", F.lit(self.share))
-        probability = vector_to_array("probability")[1].alias(f"probability_{no}")
-        return self.model.transform(rows).select(*rows.columns, probability)
-
-
-def _telling_words(examples: DataFrame, share: float, max_words: int) -> list[str]:
-    """The words whose examples are most surprisingly often positive."""
-    by_word = examples.select(F.explode("words").alias("word"), "label").groupBy("word")
-    counts = by_word.agg(F.count("*").alias("n"), F.sum("label").alias("positives"))
-    surplus = (F.col("positives") - share * F.col("n")) / F.sqrt("n")
-    telling = counts.where((F.col("positives") >= _MIN_WORD_EXAMPLES) & (surplus > 0))
-    return [row["word"] for row in telling.orderBy(surplus.desc(), "word").limit(max_words).collect()]
-
-
-def _fit_link(rows: DataFrame, no: int, max_words: int) -> Link:
-    earlier = [f"probability_{before}" for before in range(no)]
-    examples = rows.select("words", *earlier, F.col(f"label_{no}").alias("label")).dropna(subset=["label"])
-    n_examples, share = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    if share in (0, 1):
-        return Link(None, share)
-    # The empty word occurs nowhere; it only keeps the vocabulary from being empty.
-    vocabulary = _telling_words(examples, share, max_words) or [""]
-    features = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence"),
-        VectorAssembler(inputCols=["presence", *earlier], outputCol="features"),
-    ]
-    regression = LogisticRegression(regParam=_PENALTY / n_examples, elasticNetParam=1, standardization=False, tol=1e-4)
-    vectors = stage(PipelineModel(features).transform(examples).select("features", "label"))
-    return Link(PipelineModel([*features, regression.fit(vectors.coalesce(1 + n_examples // _TASK_ROWS))]), share)
+    """One category's model: weights for the probabilities of the categories before it, and for some words."""
+
+    intercept: float
+    earlier_weights: Sequence[float]
+    word_weights: Mapping[str, float]
+
+    def probability(self, words: Column, earlier: Sequence[Column]) -> Column:
+        """The category's probability, given a text's distinct words and the earlier probabilities."""
+        weights = F.map_from_arrays(F.lit(["", *self.word_weights]), F.lit([0.0, *self.word_weights.values()]))
+        start = sum((weight * value for weight, value in zip(self.earlier_weights, earlier)), F.lit(self.intercept))
+        margin = F.aggregate(words, start, lambda total, word: total + F.coalesce(weights[word], F.lit(0.0)))
+        return 1 / (1 + F.exp(-margin))
 
 
 def _training_sample(examples: DataFrame, categories: Sequence[str], max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` distinct texts, those with the smallest seeded hashes: draw, words and labels."""
+    """At most ``max_rows`` distinct texts, those with the smallest seeded hashes: draw, label_<no> and words."""
     labels = {f"label_{no}": (F.col(name).cast("int") > 0).cast("double") for no, name in enumerate(categories)}
     drawn = examples.dropna("all", subset=list(categories)).select(
         "text",
@@ -99,6 +73,50 @@ def _training_sample(examples: DataFrame, categories: Sequence[str], max_rows: i
     return chosen.agg(*[F.max(name).alias(name) for name in labels]).withColumn("words", _words()).drop("text")
 
 
+def _telling_words(sample: DataFrame, labels: Sequence[Column], max_words: int) -> list[list[str]]:
+    """For each way of labelling, the words whose labelled texts are most surprisingly often positive."""
+    labelled = sample.select("words", *[label.alias(f"label_{no}") for no, label in enumerate(labels)])
+    names = labelled.columns[1:]
+    shares = labelled.agg(*map(F.avg, names)).first()
+    surpluses = [
+        F.when(F.sum(name) >= _MIN_WORD_EXAMPLES, (F.avg(name) - F.lit(share)) * F.sqrt(F.count(name)))
+        for name, share in zip(names, shares)
+    ]
+    leading = (
+        labelled.select(F.explode("words").alias("word"), *names)
+        .groupBy("word")
+        .agg(F.array(*surpluses).alias("surpluses"))
+        .select("word", F.posexplode("surpluses").alias("no", "surplus"))
+        .where("surplus > 0")
+        .withColumn("place", F.row_number().over(Window.partitionBy("no").orderBy(F.desc("surplus"), "word")))
+        .where(F.col("place") <= max_words)
+    )
+    found = sorted(leading.select("no", "place", "word").collect())
+    return [[word for of, _, word in found if of == no] for no in range(len(labels))]
+
+
+def _holders(sample: DataFrame, draws: np.ndarray, words: Sequence[str]) -> dict[str, np.ndarray]:
+    """For each of a bounded number of words, the places among the sorted ``draws`` of the texts that hold it."""
+    numbered = literal_table(sample.sparkSession, enumerate(words), {"no": "int", "word": "string"})
+    occurrences = sample.select(F.explode("words").alias("word"), "draw").join(F.broadcast(numbered), "word")
+    pairs = occurrences.select("no", "draw").toArrow().sort_by([("no", "ascending"), ("draw", "ascending")])
+    ends = pairs["no"].to_numpy().searchsorted(range(len(words)), "right")
+    return dict(zip(words, np.split(draws.searchsorted(pairs["draw"].to_numpy()), ends)))
+
+
+def _fit_link(
+    holders: Mapping[str, np.ndarray], earlier: Sequence[np.ndarray], labels: np.ndarray
+) -> tuple[Link, np.ndarray]:
+    """Fit to the rows whose label is not NaN, given the rows that hold each word; also predict all rows."""
+    every_row = np.arange(len(labels))
+    dense = [(every_row, values) for values in (np.ones(len(labels)), *earlier)]
+    features = dense + [(rows, np.ones(len(rows))) for rows in holders.values()]
+    penalties = [0.0] + [_PENALTY] * (len(features) - 1)
+    weights, predicted = fit_logistic(features, penalties, np.nan_to_num(labels), ~np.isnan(labels))
+    word_weights = {word: weight for word, weight in zip(holders, weights[len(dense) :]) if weight}
+    return Link(weights[0], weights[1 : len(dense)], word_weights), predicted
+
+
 def fit_chain(
     examples: DataFrame,
     categories: Sequence[str],
@@ -109,37 +127,45 @@ def fit_chain(
 ) -> dict[str, Link]:
     """Fit one link per category, in order, to texts that have a 0/1 column for each.
 
-    Training uses a seeded sample of ``max_training_rows`` distinct texts at most. Copies count once, as
-    positive if any of them is, so none lies in two folds. A null label leaves the text out for that
-    category alone. A category with one class, or no examples, always gets that class, or 0.
+    Training uses a seeded sample of ``max_training_rows`` distinct texts at most, and each fit the
+    ``max_words`` most telling words of its own rows. Copies count once, as positive if any of them is, so
+    none lies in two folds. A null label leaves the text out for that category alone. A category with one
+    class always gets that class, and one without examples the probability 0.5, which flags nothing.
     """
-    rows, chain = stage(_training_sample(examples, categories, max_training_rows, seed)), {}
-    fold = F.pmod("draw", F.lit(n_folds))
+    sample = stage(_training_sample(examples, categories, max_training_rows, seed))
+    # The fit that holds out the fold n_folds holds out nothing, and becomes the link.
+    fits = list(itertools.product(range(len(categories)), range(n_folds + 1)))
+    visible = [F.when(F.pmod("draw", F.lit(n_folds)) != held, F.col(f"label_{no}")) for no, held in fits]
+    vocabularies = dict(zip(fits, _telling_words(sample, visible, max_words)))
+
+    rows = sample.drop("words").toArrow().sort_by("draw")
+    folds = rows["draw"].to_numpy() % n_folds
+    holders = _holders(sample, rows["draw"].to_numpy(), list(set().union(*vocabularies.values())))
+
+    chain, earlier = {}, []
     for no, category in enumerate(categories):
-        held_out = range(n_folds if no + 1 < len(categories) else 0)
-        training_sets = [rows, *[rows.where(fold != held) for held in held_out]]
-        fits = [partial(_fit_link, training, no, max_words) for training in training_sets]
-        chain[category], *by_fold = run_together(rows.sparkSession, *fits)
-        if by_fold:
-            predicted = [link.score(rows.where(fold == held), no) for held, link in enumerate(by_fold)]
-            rows = stage(reduce(DataFrame.union, predicted))
+        labels, out_of_fold = rows[f"label_{no}"].to_numpy(), np.zeros(len(rows))
+        for held in range(n_folds + 1):
+            words = {word: holders[word] for word in vocabularies[no, held]}
+            chain[category], predicted = _fit_link(words, earlier, np.where(folds == held, np.nan, labels))
+            out_of_fold[folds == held] = predicted[folds == held]
+        earlier.append(out_of_fold)
     return chain
 
 
 def score(docs: DataFrame, chain: Mapping[str, Link], threshold: float = THRESHOLD) -> DataFrame:
-    """Per row: doc_id and, for each category, <category>_probability and whether it is ``threshold`` or more.
+    """Per row: doc_id and, for each category, <category>_probability and whether it is above ``threshold``.
 
-    Whole texts are read. A null or empty text gets the probabilities of one without any telling word.
+    Whole texts are read. A null or empty text gets the probabilities of one without any telling word,
+    and a repeated row is scored again.
     """
-    rows = docs.select("doc_id", _words().alias("words"))
-    for no, link in enumerate(chain.values()):
-        rows = link.score(rows, no)
-    probabilities = {category: F.col(f"probability_{no}") for no, category in enumerate(chain)}
-    return rows.select(
-        "doc_id",
-        *[(probability >= threshold).alias(category) for category, probability in probabilities.items()],
-        *[probability.alias(f"{category}_probability") for category, probability in probabilities.items()],
-    )
+    weighted = sorted({word for link in chain.values() for word in link.word_weights})
+    rows, earlier = docs.select("doc_id", F.filter(_words(), lambda word: word.isin(weighted)).alias("words")), []
+    for category, link in chain.items():
+        rows = rows.withColumn(f"{category}_probability", link.probability(F.col("words"), earlier))
+        earlier.append(F.col(f"{category}_probability"))
+    flags = [(probability > threshold).alias(category) for category, probability in zip(chain, earlier)]
+    return rows.select("doc_id", *flags, *earlier)
 
 
 def with_cued_categories(examples: DataFrame, cues: Mapping[str, Sequence[str]] = CATEGORY_CUES) -> DataFrame:
