@@ -15,8 +15,9 @@ from tests.llm.corpus import assert_untouched
 from tests.support import by_key, records, table
 
 # Pieces on whose borders the splitting pattern and the chunking have to agree.
-PIECES = [*" \n\t\r.,'!a1sé", "  ", "'ll", "'re", " ", " ", "　", "\x85", "\x1c", "<|endoftext|>", "the"]
+PIECES = [*" \n\t\r.,'!a1sé\xa0 　\x85\x1c", "  ", "'ll", "'re", "<|endoftext|>", "the"]
 ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
+TEXTS = st.lists(st.sampled_from(PIECES) | st.text(ASSIGNED, max_size=3), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,7 @@ def vocabulary():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(ASSIGNED, max_size=3), max_size=12).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_ids_equal_the_library_s(library, vocabulary, texts):
     ids = vocabulary.encode(pa.array(texts))
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]

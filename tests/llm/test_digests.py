@@ -4,8 +4,6 @@ import itertools
 import math
 import zlib
 
-from pyspark.sql import functions as F
-
 from openbell.llm import digests
 from tests.llm.corpus import prose
 from tests.support import by_key, records, table
@@ -47,8 +45,9 @@ def test_differences_are_bounded_and_symmetric(spark):
 
 def test_likeness_falls_as_more_of_a_text_changes(spark):
     text, other = prose(1, 400), prose(2, 400)
-    edits = [(share, text[: len(text) * (100 - share) // 100] + other[: len(text) * share // 100]) for share in (0, 2, 20, 50, 100)]
-    pairs = table(spark, "share int; text string", edits).withColumns({"a": digests.digest(), "b": digests.digest(F.lit(text))})
+    cuts = {share: len(text) * share // 100 for share in (0, 2, 20, 50, 100)}
+    edits = [(share, text, text[: len(text) - cut] + other[:cut]) for share, cut in cuts.items()]
+    pairs = table(spark, "share int; a string; b string", edits).withColumns({c: digests.digest(c) for c in "ab"})
     found = by_key(pairs.withColumn("likeness", digests.likeness("a", "b")), "share", "likeness")
     assert 1 == found[0] > found[2] > found[20] > found[50] > found[100] >= 0
     assert found[2] > 0.9

@@ -54,7 +54,8 @@ def test_each_line_gets_the_first_rule_that_it_breaks(spark):
 
 def test_a_document_goes_only_if_it_loses_too_much(spark):
     body, menu = prose(1).strip(), " | ".join(words_of(prose(2, 90)))
-    docs = documents(spark, [(1, body), (2, f"Home | News | Sport\n{body}\nAll rights reserved."), (3, f"{menu}\n{body}")])
+    framed = f"Home | News | Sport\n{body}\nAll rights reserved."
+    docs = documents(spark, [(1, body), (2, framed), (3, f"{menu}\n{body}")])
     assert by_key(quality.clean(docs), "doc_id", "text") == {1: body, 2: body}
     assert quality.clean(docs, max_loss=0.9).count() == quality.clean(docs, rules={}).count() == 3
 
@@ -73,5 +74,6 @@ def test_the_query(spark, small_dir):
     for doc in records(pq.read_table(f"{small_dir}/documents.parquet")):
         assert tuple(found[doc["doc_id"]][name] for name in MEASURES) == plain_measures(doc["text"])
     assert not any(row["kept"] for row in found.values() if row["base_failed"])
-    labels = [row for row in records(pq.read_table(f"{small_dir}/labels.parquet")) if not found[row["doc_id"]]["base_failed"]]
-    assert sum(found[row["doc_id"]]["kept"] != row["quality"] for row in labels) <= len(labels) / 100
+    labels = records(pq.read_table(f"{small_dir}/labels.parquet"))
+    judged = [row for row in labels if not found[row["doc_id"]]["base_failed"]]
+    assert sum(found[row["doc_id"]]["kept"] != row["quality"] for row in judged) <= len(judged) / 100

@@ -15,7 +15,8 @@ from openbell.llm.suffix_arrays import common_prefixes, representatives, suffix_
 from tests.llm.corpus import ODD_ROWS, assert_untouched, documents, prose
 from tests.support import by_key, records
 
-REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abcabcabcabc", b"\0" * 7]), max_size=60).map(b"".join)
+PIECES = [b"\0", b"a", b"ab", b"\xff", b"abcabcabcabc", b"\0" * 7]
+REPETITIVE = st.lists(st.sampled_from(PIECES), max_size=60).map(b"".join)
 
 
 def brute_force(texts: dict[int, str], width: int) -> dict[int, tuple[list, bytes]]:
@@ -63,7 +64,8 @@ def test_merged_shards_agree_on_equal_strings(text, shard_bytes):
 
 def test_exactly_fifty_bytes_match_and_never_across_documents(spark):
     passage = prose(1).encode().hex()[:50]
-    texts = [f"<{passage}>", f"[{passage[:49]}]", passage[:25], passage[25:], f"é{passage}ü", 2 * prose(2), f"({passage})"]
+    texts = [f"<{passage}>", f"[{passage[:49]}]", passage[:25], passage[25:]]
+    texts += [f"é{passage}ü", 2 * prose(2), f"({passage})"]
     found = by_key(repeats.remove_repeats(documents(spark, enumerate(texts))), "doc_id", "kept_text")
     assert found == dict(enumerate(texts)) | {4: "éü", 6: "()"}
 
@@ -74,7 +76,8 @@ def test_small_shards_and_overfull_buckets_lose_nothing(spark, either_size, monk
     # A third of the texts share a phrase that is shorter than a match but fills one bucket.
     pieces = [prose(no, 12) for no in range(60)] + ["ab" * 40, "é" * 30]
     texts = {no: "".join(random.choices(pieces, k=3)) for no in range(100)}
-    texts |= {no: "".join(f"{random.getrandbits(40):x} the one phrase that they all share " for _ in "123456") for no in range(100, 150)}
+    for no in range(100, 150):
+        texts[no] = "".join(f"{random.getrandbits(40):x} the one phrase that they all share " for _ in range(6))
     texts[150] = prose(0, 3000) + texts[120]
     rows = repeats.remove_repeats(documents(spark, texts.items()), shard_bytes=2000, bucket_bytes=600)
     assert by_key(rows, "doc_id", "removed_spans", "kept_bytes") == brute_force(texts, 50)
@@ -95,7 +98,8 @@ def test_odd_rows(odd_docs, no_docs):
 
 
 def test_the_query(spark, tiny_dir, sample_texts):
-    found = by_key(queries.repeated_passage_removal(spark, tiny_dir), "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    result = queries.repeated_passage_removal(spark, tiny_dir)
+    found = by_key(result, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
     assert found.keys() == sample_texts.keys()
     for doc_id, (spans, kept) in brute_force(sample_texts, 50).items():
         size = len(sample_texts[doc_id].encode())

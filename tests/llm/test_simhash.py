@@ -26,8 +26,8 @@ def plain_components(fingerprints: dict[int, int], radius: int = 3) -> dict[int,
         reached = [] if first in leaders else [first]
         while reached:
             leaders |= dict.fromkeys(reached, first)
-            open_ids = fingerprints.keys() - leaders.keys()
-            reached = {b for a in reached for b in open_ids if (fingerprints[a] ^ fingerprints[b]).bit_count() <= radius}
+            rest = fingerprints.keys() - leaders.keys()
+            reached = {b for a in reached for b in rest if (fingerprints[a] ^ fingerprints[b]).bit_count() <= radius}
     return leaders
 
 
@@ -101,5 +101,6 @@ def test_one_row_of_each_group_stays(spark, odd_docs):
 
 def test_the_query(spark, tiny_dir, sample_texts):
     fingerprints = {doc_id: plain_fingerprint(text) for doc_id, text in sample_texts.items()}
-    expected = {doc_id: (f"{fingerprints[doc_id]:016x}", first) for doc_id, first in plain_components(fingerprints).items()}
+    leaders = plain_components(fingerprints)
+    expected = {doc_id: (f"{fingerprints[doc_id]:016x}", leaders[doc_id]) for doc_id in sample_texts}
     assert by_key(queries.simhash_components(spark, tiny_dir), "doc_id", "fingerprint", "component_id") == expected

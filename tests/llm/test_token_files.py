@@ -78,7 +78,8 @@ def test_no_documents_and_no_overwriting(spark, no_docs, tmp_path):
 
 
 def test_the_query(spark, tiny_dir, library, sample_texts, tmp_path, either_size):
-    found = by_key(queries.token_file_contents(spark, tiny_dir, str(tmp_path)), "doc_id", "start", "n_tokens", "ids_crc32")
+    result = queries.token_file_contents(spark, tiny_dir, str(tmp_path))
+    found = by_key(result, "doc_id", "start", "n_tokens", "ids_crc32")
     assert found.keys() == sample_texts.keys() and list(Path(tmp_path).glob("documents/*.parquet"))
     start = 0
     for doc_id, text in sample_texts.items():
