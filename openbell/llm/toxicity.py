@@ -35,8 +35,6 @@ CATEGORY_CUES = {
 # The L1 penalty, in units of one example's log loss.
 _PENALTY = 0.5
 _MIN_WORD_EXAMPLES = 2
-# Sparse vectors are small, and every iteration of a fit starts a task for each partition.
-_TASK_ROWS = 25_000
 
 
 def _words() -> Column:
