@@ -52,7 +52,9 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def encode_by_chunks(texts: pa.Array, encode: Callable[[list[str]], pa.Array], memory: dict) -> pa.Array:
+def encode_by_chunks(
+    texts: pa.Array, encode: Callable[[list[str]], pa.Array], memory: dict, memory_bytes: int | None = None
+) -> pa.Array:
     """Give each text's token ids, calling ``encode`` only on the distinct chunks that ``memory`` lacks.
 
     ``memory`` starts empty and keeps the first chunks it meets, which include the frequent ones. As a
@@ -63,7 +65,7 @@ def encode_by_chunks(texts: pa.Array, encode: Callable[[list[str]], pa.Array], m
     known, known_ids = memory.get("known") or (pa.array([], pa.binary()), encode([]))
     chunks = pa.concat_arrays([known, as_binary(data, cuts)]).dictionary_encode()
     chunk_ids = pa.concat_arrays([known_ids, encode(chunks.dictionary[len(known) :].cast(pa.string()).to_pylist())])
-    if chunks.dictionary.nbytes <= _MEMORY_BYTES:
+    if chunks.dictionary.nbytes <= (memory_bytes or _MEMORY_BYTES):
         memory["known"] = chunks.dictionary, chunk_ids
     ids = chunk_ids.take(chunks.indices[len(known) :])
     return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])

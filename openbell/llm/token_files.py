@@ -6,6 +6,7 @@ metadata is read without touching the ids. ``parts`` says where in the token str
 """
 
 import json
+import os
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from openbell.llm.arrays import as_lists, blocks, flat_values, offsets_of
+from openbell.llm.arrays import as_lists, blocks, flat_bytes, flat_values, offsets_of
 from openbell.llm.chunks import CHUNK_BLOCK_BYTES, default_tokenizer, encode_by_chunks, is_plain_byte_level
 from openbell.llm.columns import packed, text_or_empty
 from openbell.operators.joins import lookup_join
@@ -31,18 +32,44 @@ ENCODINGS = {
 
 _TOKEN_COLUMNS = "part_offset bigint, n_tokens bigint, token_ids array<int>"
 _OWN_NAMES = ("part", "part_start", "part_offset", "start", "n_tokens", "token_ids")
-_CHUNKS_PER_CALL = 512
+_CHUNKS_PER_CALL = 128
+_BLOCK_BYTES = 6 * 2**20
+_MEMORY_BYTES = 11 * 2**20
 
 
-def _library_ids(tokenizer: Tokenizer, chunks: list[str]) -> pa.Array:
-    """Encode each chunk on its own. Passing many as the words of one sequence saves a call for each."""
-    encoded = [pa.array([], pa.list_(pa.int32()))]
+def _text_ids(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts], pa.list_(pa.int32()))
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text behind each id of a byte-level tokenizer."""
+    sizes = {no: len(token) for token, no in tokenizer.get_vocab().items()}
+    sizes |= {no: len(token.content.encode()) for no, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(no, 0) for no in range(max(sizes) + 1)])
+
+
+def _chunk_ids(tokenizer: Tokenizer, token_sizes: np.ndarray, chunks: list[str]) -> pa.Array:
+    """Encode many chunks as the words of one sequence, without offsets, and part the ids again by their bytes."""
+    encoded = [np.zeros(0, np.int32)]
     for first in range(0, len(chunks), _CHUNKS_PER_CALL):
         some = chunks[first : first + _CHUNKS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        encoded.append(as_lists(np.array(encoding.ids, np.int32), offsets))
-    return pa.concat_arrays(encoded)
+        (encoding,) = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+        encoded.append(np.array(encoding.ids, np.int32))
+    ids, (_, byte_offsets) = np.concatenate(encoded), flat_bytes(pa.array(chunks, pa.string()))
+    return as_lists(ids, np.searchsorted(offsets_of(token_sizes[ids]), byte_offsets))
+
+
+def _large_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into blocks of about ``_BLOCK_BYTES``, since each block has to look up all known chunks."""
+    held = []
+    for batch in batches:
+        for rows in blocks(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BLOCK_BYTES):
+            held.append(batch[rows])
+            if sum(part.nbytes for part in held) >= _BLOCK_BYTES:
+                yield pa.concat_batches(held)
+                held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _tokenised(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -51,28 +78,29 @@ def _tokenised(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     by_chunks = is_plain_byte_level(json.loads(tokenizer.to_str()))
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_sizes(tokenizer), {}))
 
     def encode(texts: pa.Array) -> pa.Array:
-        library, memory = shared.value
+        library, token_sizes, memory = shared.value
         if by_chunks:
-            return encode_by_chunks(texts, partial(_library_ids, library), memory)
-        return _library_ids(library, texts.to_pylist())
+            return encode_by_chunks(texts, partial(_chunk_ids, library, token_sizes), memory, _MEMORY_BYTES)
+        return _text_ids(library, texts.to_pylist())
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark has given this task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         written = 0
-        for batch in batches:
-            for rows in blocks(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BLOCK_BYTES):
-                ids, offsets = flat_values(encode(batch["text"][rows]))
-                ended = offsets_of(np.diff(offsets) + 1)
-                yield (
-                    batch[rows]
-                    .drop_columns("text")
-                    .append_column("part_offset", pa.array(written + ended[:-1]))
-                    .append_column("n_tokens", pa.array(np.diff(ended)))
-                    .append_column("token_ids", as_lists(np.insert(ids, offsets[1:], end_id), ended))
-                )
-                written += ended[-1]
+        for block in _large_blocks(batches):
+            ids, offsets = flat_values(encode(block["text"]))
+            ended = offsets_of(np.diff(offsets) + 1)
+            yield (
+                block.drop_columns("text")
+                .append_column("part_offset", pa.array(written + ended[:-1]))
+                .append_column("n_tokens", pa.array(np.diff(ended)))
+                .append_column("token_ids", as_lists(np.insert(ids, offsets[1:], end_id), ended))
+            )
+            written += ended[-1]
+        pa.default_memory_pool().release_unused()
 
     texts = packed(docs, "text").withColumn("row", F.col("row").dropFields("text"))
     schema = StructType([texts.schema["row"], *StructType.fromDDL(_TOKEN_COLUMNS)])
