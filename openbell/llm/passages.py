@@ -87,9 +87,12 @@ class Passages:
 
     def is_repeat(self, shard_bytes: int) -> np.ndarray:
         """For each string, whether it also starts in a passage of a document with a smaller id."""
-        equal = representatives(self.data, self.starts, self.width, shard_bytes)
-        doc_ids = np.repeat(self.doc_ids, self.n_strings)
-        earliest = np.repeat(self.doc_ids, self.lengths)
+        copies = as_binary(self.data, self.offsets).dictionary_encode()
+        data, offsets = flat_bytes(copies.dictionary)
+        # Passages with the same bytes share one place in the suffix arrays.
+        starts = ranges(offsets[copies.indices.to_numpy()], self.n_strings)
+        equal, doc_ids = representatives(data, starts, self.width, shard_bytes), np.repeat(self.doc_ids, self.n_strings)
+        earliest = np.full(len(data), np.iinfo(np.int64).max)
         np.minimum.at(earliest, equal, doc_ids)
         return earliest[equal] < doc_ids
 

@@ -53,26 +53,29 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     This is Kasai's method: going through the text, a suffix shares at most one byte less than its
     predecessor did, so comparing resumes there. Many short lanes of the text advance side by side.
     """
-    size, words = len(data), eight_bytes(data).copy()
-    neighbour, shared = np.full(size, size), np.zeros(size, np.int32)
+    size, words, n_lanes = len(data), eight_bytes(data).copy(), len(data) // _LANE + 1
+    neighbour = np.full(n_lanes * _LANE, size)
     neighbour[order[1:]] = order[:-1]
-    length = np.zeros(size // _LANE + 1, np.int64)
-    for step in range(_LANE):
-        here, there = np.arange(step, size, _LANE), neighbour[step::_LANE].copy()
-        most = np.minimum(size - np.maximum(here, there), limit)
-        length = length[: len(here)]
+    neighbours, shared = neighbour.reshape(n_lanes, _LANE).T.copy(), np.zeros((_LANE, n_lanes), np.int32)
+
+    def equal_bytes(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+        difference = words.take(here, mode="clip") ^ words.take(there, mode="clip")
+        return np.bitwise_count(~difference & (difference - 1)) >> 3
+
+    here, length = np.arange(n_lanes) * _LANE, np.zeros(n_lanes, np.int64)
+    for step, there in enumerate(neighbours):
+        most = np.clip(size - np.maximum(here, there), 0, limit)
         # Suffixes that tie up to the limit are in no order, so their length carries over only to the same pair.
-        length[(length == limit) & (there != neighbour[here - 1] + 1)] = 0
-        length = np.maximum(length - 1, 0)
-        lanes = np.flatnonzero(length < most)
+        length = np.maximum(length - 1, 0) * ((length < limit) | (there == neighbours[step - 1] + 1))
+        length += (found := equal_bytes(here + length, there + length))
+        lanes = np.flatnonzero((found == 8) & (length < most))
         while len(lanes):
             known = length[lanes]
-            difference = words[here[lanes] + known] ^ words[there[lanes] + known]
-            length[lanes] = known + (np.bitwise_count(~difference & (difference - 1)) >> 3)
-            lanes = lanes[difference == 0]
-            lanes = lanes[length[lanes] < most[lanes]]
-        shared[step::_LANE] = length = np.minimum(length, most)
-    return shared[order]
+            length[lanes] = known = known + (found := equal_bytes(here[lanes] + known, there[lanes] + known))
+            lanes = lanes[(found == 8) & (known < most[lanes])]
+        shared[step] = length = np.minimum(length, most)
+        here += 1
+    return shared.T.ravel().take(order)
 
 
 def _merge(strings: np.ndarray, known: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
