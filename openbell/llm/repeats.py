@@ -7,7 +7,8 @@
 3. A bucket indexes the passages that may match, shard by shard again, and merges the sorted shards
    by binary search. Bytes decide every match; hashes only say where to look.
 4. A bucket too large for memory is settled in loads. What is left of them is dealt again, by the
-   hash of the whole string and to more buckets, until every bucket fits.
+   hash of the whole string and to more buckets, until every bucket fits. Loads need not meet, so
+   those of a crowded bucket, such as that of a phrase in every third document, go to many tasks.
 """
 
 import itertools
@@ -17,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,7 +26,7 @@ from openbell.llm.arrays import changes, flat_bytes
 from openbell.llm.columns import packed, spliced, text_or_empty, unpacked
 from openbell.llm.passages import Passages
 from openbell.llm.suffix_arrays import SHARD_BYTES
-from openbell.operators.joins import lookup_join
+from openbell.operators.joins import HOT_KEYS, lookup_join
 from openbell.sources.scratch import stage
 
 MIN_BYTES = 50
@@ -35,11 +36,14 @@ _ANCHOR_BYTES = 16
 _BUCKETS_PER_TASK = 16
 # Passages overlap and so take about four times the bytes of their text; a load has room for twice that.
 _LOAD_FACTOR = 8
+_CROWDED_LOADS = 4
+# A trial with this share of the documents foretells the crowded buckets. It only decides where work is done.
+_TRIAL_SHARE = 0.01
 
 # A row is either a parcel of passages for a bucket, or a span of a document that was found repeated.
 _ROWS = pa.schema(
     {"bucket": pa.int64(), "text": pa.binary(), "places": pa.binary()}
-    | dict.fromkeys(["doc_id", "start", "end"], pa.int64())
+    | dict.fromkeys(["n_bytes", "doc_id", "start", "end"], pa.int64())
 )
 
 
@@ -69,11 +73,23 @@ class _Pass:
     n_buckets: int
     shard_bytes: int
     load_bytes: int
+    crowded: frozenset[int] = frozenset()
 
     def next(self) -> "_Pass":
         # Copies of a string within one document never merge, so loads must grow for the passes to end.
         n_buckets = min(16 * self.n_buckets, 2**48)
-        return replace(self, anchor=self.width, n_buckets=n_buckets, load_bytes=2 * self.load_bytes)
+        return _Pass(self.width, self.width, n_buckets, self.shard_bytes, 2 * self.load_bytes)
+
+    def balanced_for(self, parcels: DataFrame, share: float = 1.0) -> "_Pass":
+        """Mark the fullest buckets as crowded if they fill several loads, going by a share of their parcels."""
+        sizes = parcels.groupBy("bucket").agg((F.sum("n_bytes") / share).alias("n_bytes"))
+        fullest = sizes.where(F.col("n_bytes") > _CROWDED_LOADS * self.load_bytes).orderBy(F.desc("n_bytes"))
+        return replace(self, crowded=frozenset(row["bucket"] for row in fullest.take(HOT_KEYS)))
+
+    def task(self, n_tasks: int) -> Column:
+        """The task that a row goes to: that of its bucket, or any if the bucket is crowded."""
+        home = F.when(F.col("bucket").isin(list(self.crowded)), F.xxhash64("places")).otherwise(F.col("bucket"))
+        return F.pmod(home, F.lit(n_tasks)).cast("int")
 
     def index_documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def whole_texts(batch: pa.RecordBatch) -> Passages:
@@ -94,10 +110,10 @@ class _Pass:
 
     def _settle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["text"], batch["places"]))
-        for _, bucket in itertools.groupby(parcels, lambda parcel: parcel[0]):
+        for number, bucket in itertools.groupby(parcels, lambda parcel: parcel[0]):
             parts = (Passages.unpacked(text.as_py(), places.as_py(), self.width) for _, text, places in bucket)
-            for load, is_whole_bucket in _loads(parts, self.load_bytes):
-                if is_whole_bucket:
+            for load, is_only in _loads(parts, self.load_bytes):
+                if is_only and number not in self.crowded:
                     load = load.without_loners()
                     yield self._spans(load, load.is_repeat(self.shard_bytes))
                 else:
@@ -129,8 +145,10 @@ class _Pass:
         order = np.argsort(buckets, kind="stable")
         passages, buckets = Passages.joined([passages for passages, _ in held])[order], buckets[order]
         first = np.flatnonzero(changes(buckets))
-        parcels = [passages[slice(*rows)].packed() for rows in itertools.pairwise([*first, len(buckets)])]
-        return _rows(buckets[first], text=[text for text, _ in parcels], places=[places for _, places in parcels])
+        bounds = np.append(first, len(buckets))
+        parcels = [passages[slice(*rows)].packed() for rows in itertools.pairwise(bounds)]
+        texts, places = [text for text, _ in parcels], [places for _, places in parcels]
+        return _rows(buckets[first], text=texts, places=places, n_bytes=np.diff(passages.offsets[bounds]))
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
@@ -161,8 +179,10 @@ def repeated_spans(
     n_tasks = max(n_buckets // _BUCKETS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
     shuffle = _Pass(min_bytes, min(_ANCHOR_BYTES, min_bytes), n_buckets, shard_bytes, _LOAD_FACTOR * bucket_bytes)
     pending, spans = texts.mapInArrow(shuffle.index_documents, from_arrow_schema(_ROWS)), []
+    trial = texts.sample(_TRIAL_SHARE, seed=0).mapInArrow(shuffle.index_documents, pending.schema)
     while not spans or not pending.isEmpty():
-        dealt = pending.repartitionById(n_tasks, F.pmod("bucket", F.lit(n_tasks)).cast("int"))
+        shuffle = shuffle.balanced_for(pending) if spans else shuffle.balanced_for(trial, _TRIAL_SHARE)
+        dealt = pending.repartitionById(n_tasks, shuffle.task(n_tasks))
         in_order = dealt.sortWithinPartitions(F.isnotnull("text"), "bucket")
         settled = stage(in_order.mapInArrow(shuffle.merge_buckets, pending.schema))
         spans.append(settled.where("text is null").select("doc_id", "start", "end"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from openbell.llm import queries, repeats
 from openbell.llm.suffix_arrays import common_prefixes, representatives, suffix_array
@@ -84,6 +85,23 @@ def test_small_shards_and_overfull_buckets_lose_nothing(spark, either_size, monk
     assert len(passes) > 1
 
 
+def test_a_crowded_bucket_is_shared_by_many_tasks(spark, monkeypatch):
+    random = Random(2)
+    lines = [f"{random.getrandbits(40):x} the one phrase that they all share " for _ in range(600)]
+    texts = {no: "".join(random.choices(lines, k=6)) for no in range(200)}
+    docs = documents(spark, texts.items()).repartition(8, "doc_id")
+    shuffles, deal = [], type(docs).repartitionById
+    monkeypatch.setattr(type(docs), "repartitionById", lambda *given: shuffles.append(deal(*given)) or shuffles[-1])
+    monkeypatch.setattr(repeats, "_TRIAL_SHARE", 0.5)
+    rows = repeats.remove_repeats(docs, shard_bytes=2000, bucket_bytes=600)
+    assert by_key(rows, "doc_id", "removed_spans", "kept_bytes") == brute_force(texts, 50)
+
+    parcels = shuffles[0].where("text is not null").withColumn("task", F.spark_partition_id())
+    buckets = sorted(parcels.groupBy("bucket").agg(F.sum("n_bytes"), F.count_distinct("task")).drop("bucket").collect())
+    (_, tasks_of_smallest), (_, tasks_of_fullest) = buckets[0], buckets[-1]
+    assert tasks_of_smallest == 1 and tasks_of_fullest > 2
+
+
 def test_odd_rows(odd_docs, no_docs):
     expected = brute_force({doc_id: text or "" for doc_id, text, _ in ODD_ROWS if doc_id is not None}, 12)
     rows = records(repeats.remove_repeats(odd_docs, 12))
