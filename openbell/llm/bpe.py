@@ -21,8 +21,20 @@ from openbell.llm.arrays import as_binary, as_lists, changes, flat_bytes, offset
 from openbell.llm.chunks import CHUNK_BLOCK_BYTES, default_tokenizer, encode_by_chunks, is_plain_byte_level
 from openbell.llm.columns import blockwise, text_or_empty, with_fields
 
+# Where letters and digits were added after Unicode 16. The tokenizers library takes them for symbols.
+_AFTER_UNICODE_16 = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD-\uA7F1"
+    r"\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EEE\U00011B0A\U00011DB0-\U00011DF1"
+    r"\U0001246F-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DFFF\U0001E6C0-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U0003FC3F"
+)
+_LETTER = rf"[a-zA-Z[\p{{L}}--[{_AFTER_UNICODE_16}]]]"
+_DIGIT = rf"[0-9[\p{{N}}--[{_AFTER_UNICODE_16}]]]"
+_SYMBOL = rf"[[^\s\p{{L}}\p{{N}}]{_AFTER_UNICODE_16}]"
 # How byte-level tokenizers split a text into the words within which they merge.
-WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORD_PATTERN = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTER}+| ?{_DIGIT}+| ?{_SYMBOL}+|\s+(?!\S)|\s+")
 
 _NO_MERGE = np.iinfo(np.int32).max
 _WORDS_AT_ONCE = 2**14
@@ -152,8 +164,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add token_ids, the ids of each whole text; a null or empty text has none.
 
     No special token is added, but one that is spelled out in a text becomes its id. Rows are encoded
-    on their own, so repeated rows and null ids need no care. What counts as a letter or digit follows
-    the Unicode version of the ``regex`` package.
+    on their own, so repeated rows and null ids need no care. Letters and digits are those of Unicode 16.
     """
     shared = _shared(docs.sparkSession, vocabulary)
     ids = blockwise(lambda texts: shared().encode(texts), text_or_empty(), "array<int>", CHUNK_BLOCK_BYTES)

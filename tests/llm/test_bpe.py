@@ -3,6 +3,7 @@
 import hashlib
 import os
 import struct
+import sys
 
 import pyarrow as pa
 import pytest
@@ -16,8 +17,7 @@ from tests.support import by_key, records, table
 
 # Pieces on whose borders the splitting pattern and the chunking have to agree.
 PIECES = [*" \n\t\r.,'!a1sé\xa0 　\x85\x1c", "  ", "'ll", "'re", "<|endoftext|>", "the"]
-ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
-TEXTS = st.lists(st.sampled_from(PIECES) | st.text(ASSIGNED, max_size=3), max_size=12).map("".join)
+TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +38,13 @@ def test_ids_equal_the_library_s(library, vocabulary, texts):
     assert vocabulary.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("neighbour", ["a", "!"])
+def test_every_code_point_splits_as_in_the_library(library, neighbour):
+    text = neighbour.join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert not set(expected) ^ {word.span() for word in bpe.WORD_PATTERN.finditer(text)}
+
+
 @pytest.mark.parametrize("unit", ["a", "ab", "!", " ", "\n", "0", "é", "aab"])
 def test_overlapping_pairs_merge_from_the_left(library, vocabulary, unit):
     texts = [unit * count for count in (*range(12), 4097)]
