@@ -5,11 +5,13 @@ pattern of S tokens that supplies x costs x * x / S, cut into straight pieces: e
 the same documents is dearer than the last. Arcs from a pattern to its sources are free.
 """
 
-from collections import deque
-from collections.abc import Mapping
+import itertools
+from collections import defaultdict, deque
+from collections.abc import Iterator, Mapping
 
 Source = str | None
 Pattern = tuple[Source, ...]
+Arc = tuple[Pattern, Source]
 
 PIECES_PER_EPOCH = 8
 
@@ -23,20 +25,59 @@ def capped_shares(total: float, weights: Mapping[Source, float], caps: Mapping[S
     return shares
 
 
-def _augmenting_path(
-    start: Pattern, supplies: Mapping[Source, Mapping[Pattern, int]], lacking: Mapping[Source, int]
-) -> list[tuple[Pattern, Source]]:
-    """The shortest chain of arcs to a source that lacks tokens, each later pattern leaving the source before it."""
-    paths, seen = deque([(start, source)] for source in start), set(start)
-    while paths:
-        path = paths.popleft()
-        _, source = path[-1]
-        if lacking[source]:
-            return path
-        for pattern in (pattern for pattern, tokens in supplies[source].items() if tokens):
-            paths.extend([*path, (pattern, other)] for other in pattern if other not in seen)
-            seen.update(pattern)
-    return []
+class _Network:
+    """The flow so far, indexed so that the search for a path visits sources and never lists their patterns."""
+
+    def __init__(self, quotas: Mapping[Source, int]):
+        self.supplies: dict[Source, dict[Pattern, int]] = {source: {} for source in quotas}
+        self._lacking = dict(quotas)
+        # Per source and other source: the patterns that have supplied the one and could supply the other instead.
+        self._movable = {source: defaultdict(list) for source in quotas}
+        # Sources from which no path leads to one that lacks tokens. None ever will again.
+        self._closed = set()
+
+    def push(self, pattern: Pattern, tokens: int) -> bool:
+        """Route as many of a pattern's further tokens as will go, and tell whether all did."""
+        while tokens and (path := self._path(pattern)):
+            left = [(moved, source) for (_, source), (moved, _) in itertools.pairwise(path)]
+            _, last = path[-1]
+            routed = min(tokens, self._lacking[last], *(self.supplies[source][moved] for moved, source in left))
+            for supplier, source in path:
+                self._supply(supplier, source, routed)
+            for moved, source in left:
+                self.supplies[source][moved] -= routed
+            self._lacking[last] -= routed
+            tokens -= routed
+        return not tokens
+
+    def _supply(self, pattern: Pattern, source: Source, tokens: int) -> None:
+        before = self.supplies[source].get(pattern, 0)
+        self.supplies[source][pattern] = before + tokens
+        if not before:
+            for other in pattern:
+                self._movable[source][other].append(pattern)
+
+    def _detours(self, source: Source) -> Iterator[Arc]:
+        """For each source that some of this one's tokens could go to, one pattern that can move them."""
+        for other, patterns in self._movable[source].items():
+            while patterns and not self.supplies[source][patterns[-1]]:
+                patterns.pop()
+            if patterns:
+                yield patterns[-1], other
+
+    def _path(self, start: Pattern) -> list[Arc]:
+        """The shortest chain of arcs to a source that lacks tokens, each later pattern leaving the source before it."""
+        waiting, seen = deque([([], zip(itertools.repeat(start), start))]), set()
+        while waiting:
+            path, arcs = waiting.popleft()
+            for pattern, source in arcs:
+                if self._lacking[source]:
+                    return [*path, (pattern, source)]
+                if source not in seen and source not in self._closed:
+                    seen.add(source)
+                    waiting.append(([*path, (pattern, source)], self._detours(source)))
+        self._closed |= seen
+        return []
 
 
 def min_cost_flow(
@@ -47,22 +88,12 @@ def min_cost_flow(
     These are successive shortest paths. Only the first arc of a path has a cost, so the shortest ones
     are found by opening the pieces in the order of their cost and pushing all that will go.
     """
-    supplies, lacking = {source: {} for source in quotas}, dict(quotas)
-    sent = dict.fromkeys(sizes, 0)
-    for piece in range(1, max_epochs * PIECES_PER_EPOCH + 1):
-        for pattern in list(sent):
-            capacity = sizes[pattern] * piece // PIECES_PER_EPOCH
-            while sent[pattern] < capacity and (path := _augmenting_path(pattern, supplies, lacking)):
-                left = [(moved, source) for (_, source), (moved, _) in zip(path, path[1:])]
-                _, last = path[-1]
-                tokens = min(capacity - sent[pattern], lacking[last], *(supplies[s][moved] for moved, s in left))
-                for supplier, source in path:
-                    supplies[source][supplier] = supplies[source].get(supplier, 0) + tokens
-                for moved, source in left:
-                    supplies[source][moved] -= tokens
-                sent[pattern] += tokens
-                lacking[last] -= tokens
-            if sent[pattern] < capacity:
-                # A pattern that finds no path now never will.
-                del sent[pattern]
-    return supplies
+
+    def piece_size(pattern: Pattern, piece: int) -> int:
+        return sizes[pattern] * (piece + 1) // PIECES_PER_EPOCH - sizes[pattern] * piece // PIECES_PER_EPOCH
+
+    network, flowing = _Network(quotas), list(sizes)
+    for piece in range(max_epochs * PIECES_PER_EPOCH):
+        # A pattern that finds no path now never will.
+        flowing = [pattern for pattern in flowing if network.push(pattern, piece_size(pattern, piece))]
+    return network.supplies
