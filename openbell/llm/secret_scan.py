@@ -42,12 +42,18 @@ DICTIONARY = tuple(
 
 _CONTEXT_CHARS = 48
 _TOKEN = "[A-Za-z0-9_+/-]"
+_BASE64 = "[A-Za-z0-9+/=]"
+_LINE_BREAK = r"(?:\s|\\[rn])"
+_KEY_NAME = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# A key runs to its closing line. One that was cut off ends with its header lines and its lines of Base64.
+_WHOLE_KEY = f"[^-]*(?:-[^-]+)*-----END {_KEY_NAME}"
+_CUT_KEY = rf"(?:{_LINE_BREAK}+[A-Za-z-]+: [^\r\n\\]*)*(?:{_LINE_BREAK}*(?:{_BASE64}{{16,}}|{_BASE64}+(?m:\r?$)))*"
 # What may be a credential: a private key, the password in a URL, a named value, or a long token. The
 # last group that takes part in a match is the value. Python and Arrow both read this pattern.
 _CANDIDATE = "|".join(
     [
-        r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?)",
-        r"://[^\s/:@]{1,64}:([^\s/@]{4,128})@",
+        f"(-----BEGIN {_KEY_NAME}(?:{_WHOLE_KEY}|{_CUT_KEY}))",
+        r"://[^\s/:@]*:([^\s/@]{4,})@",
         rf"""\b[A-Za-z_]{{0,32}}?(?i:{CREDENTIAL_CUE})["']? {{0,8}}[:=] {{0,8}}["']?([^\s"',;]{{6,}})""",
         rf"(eyJ{_TOKEN}{{8,}}(?:\.{_TOKEN}+)*|{_TOKEN}{{16,}}={{0,2}})",
     ]
