@@ -8,10 +8,12 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+import openbell
 from openbell.jobs import analyse, ingest, predict, prepare, study
 from openbell.jobs.workspace import Workspace
 from openbell.plans.quality import FailedCheckError
@@ -25,17 +27,18 @@ _SHOWN_ROWS = 20
 
 
 def _options(function: Callable) -> list[inspect.Parameter] | None:
-    """The parameters after session and input folder, or None if the function needs more than these two."""
-    parameters = list(inspect.signature(function).parameters.values())
-    takes_inputs = [parameter.name for parameter in parameters[:2]] == ["spark", "data_dir"]
-    return parameters[2:] if takes_inputs and all(p.default is not p.empty for p in parameters[2:]) else None
+    """The parameters after session and input folder; None unless the function is a job or needs only these two."""
+    parameters = inspect.signature(function).parameters
+    options = list(parameters.values())[2:]
+    is_command = "output_dir" in parameters or all(option.default is not option.empty for option in options)
+    return options if list(parameters)[:2] == ["spark", "data_dir"] and is_command else None
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs and queries by name."""
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs and queries of some modules by name; by default those of the listing study."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and _options(function) is not None
     }
@@ -46,18 +49,18 @@ def _reading_of(option: inspect.Parameter) -> dict:
     if option.annotation is bool:
         return {"action": "store_true"}
     value_type = (*get_args(option.annotation), option.annotation)[0]
+    optional = {"default": option.default, "help": "default: %(default)s"}
     return {
         "type": date.fromisoformat if value_type is date else value_type,
         "nargs": {tuple: len(get_args(option.annotation)), Sequence: "+"}.get(get_origin(option.annotation)),
-        "default": option.default,
-        "help": "default: %(default)s",
+        **({"required": True} if option.default is option.empty else optional),
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="openbell", description="Analytics for new stock listings on Spark.")
+def _parser(package: ModuleType, modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package.__name__, description=inspect.getdoc(package).splitlines()[0])
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = subparsers.add_parser(name, help=summary, description=description)
@@ -73,9 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and show the first rows of its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, package: ModuleType = openbell, modules: Sequence[ModuleType] = _MODULES
+) -> None:
+    """Run one command from some modules of a package, and show the first rows of its result."""
+    options = vars(_parser(package, modules).parse_args(arguments))
     name, data_dir, output_dir = options.pop("command"), options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("openbell").setLevel(logging.INFO)
@@ -83,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = get_session(options.pop("master"), settings)
     is_job = options.pop("is_job")
     try:
-        result = commands()[name](spark, data_dir, *([output_dir] if is_job else []), **options)
+        result = commands(modules)[name](spark, data_dir, *([output_dir] if is_job else []), **options)
     except (MissingInputError, FailedCheckError) as problem:
         raise SystemExit(str(problem)) from None
     if output_dir and not is_job:
