@@ -124,10 +124,10 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def sql_result(folder: str, name: str) -> pa.Table:
+def sql_result(folder: str, name: str, tables: Iterable[str] = RAW_TABLES) -> pa.Table:
     """Run one of the library's plain SQL statements in DuckDB."""
     with duckdb.connect() as database:
-        for raw_table in RAW_TABLES:
+        for raw_table in tables:
             database.read_parquet(f"{folder}/{raw_table}.parquet").create_view(raw_table)
         return database.sql(plain_sql.statement(name)).to_arrow_table()
 
