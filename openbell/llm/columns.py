@@ -37,6 +37,11 @@ def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("bigint")
 
 
+def remeasured(docs: DataFrame) -> DataFrame:
+    """Bring n_chars up to date after texts have changed; it is null for a null text."""
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Bind a costly value for a function of it. Inside a lambda, Spark would compute it anew for every element."""
     return F.transform(F.array(value), use)[0]

@@ -73,10 +73,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the chain on ``labels.parquet``, with weak categories before the toxic label, and score every document."""
-    docs = _texts(spark, data_dir)
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+def toxicity_scores(spark: SparkSession, data_dir: str, labels_path: str | None = None) -> DataFrame:
+    """Train the chain, with weak categories before the toxic label, and score every document.
+
+    The labels have doc_id and toxic, and are by default the folder's ``labels.parquet``.
+    """
+    docs, labels = _texts(spark, data_dir), spark.read.parquet(labels_path or f"{data_dir}/labels.parquet")
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     examples = toxicity.with_cued_categories(lookup_join(docs, labels, ["doc_id"], "inner"))
     scores = toxicity.score(docs, toxicity.fit_chain(examples, [*toxicity.CATEGORY_CUES, "toxic"]))
     return scores.select("doc_id", "toxic", *[f"{name}_probability" for name in ("toxic", *toxicity.CATEGORY_CUES)])
