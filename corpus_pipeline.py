@@ -9,21 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.llm import bpe, quality, secret_scan, simhash
-from openbell.llm.columns import use_small_batches, word_count
+from openbell.llm.columns import remeasured, use_small_batches, word_count
 from openbell.llm.mixing import Corpus
 from openbell.llm.queries import read_documents, rotating_weights
 from openbell.llm.secret_examples import starter_findings
 from openbell.sources.scratch import stage
 
 
-def _remeasured(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
-
-
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove bad lines, and the documents that are null, too short, repetitive or lose too much."""
     use_small_batches(spark)
-    return _remeasured(quality.clean(docs))
+    return remeasured(quality.clean(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials. Every row stays, and a text without any, or a null, is unchanged."""
     use_small_batches(spark)
-    return _remeasured(secret_scan.redact(docs, secret_scan.fit_filter(starter_findings(spark)), "source"))
+    return remeasured(secret_scan.redact(docs, secret_scan.fit_filter(starter_findings(spark)), "source"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
