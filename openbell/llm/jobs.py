@@ -9,16 +9,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.llm import mixing, quality, queries, repeats, secret_scan, sharding, simhash, token_files, toxicity
+from openbell.llm import (
+    anchors,
+    clustering,
+    mixing,
+    quality,
+    queries,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from openbell.llm.columns import packed, remeasured, unpacked, word_count
 from openbell.llm.secret_examples import starter_findings
 from openbell.operators.joins import lookup_join
 from openbell.sources.scratch import stage
 
 
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.parquet(path)
+
+
 def _write_documents(docs: DataFrame, output_dir: str) -> DataFrame:
-    remeasured(docs).write.parquet(f"{output_dir}/documents.parquet", compression="zstd")
-    return queries.read_documents(docs.sparkSession, output_dir)
+    return _write(remeasured(docs), f"{output_dir}/documents.parquet")
 
 
 def clean_documents(
@@ -48,6 +64,18 @@ def remove_repeated_passages(
     return _write_documents(unpacked(rows, text=F.when(F.isnotnull("text"), F.col("kept_text"))), output_dir)
 
 
+def remove_repeated_words(
+    spark: SparkSession, data_dir: str, output_dir: str, window_words: int = anchors.WINDOW_WORDS
+) -> DataFrame:
+    """Cut out the runs of words that an earlier document has.
+
+    Every row stays. A text that loses nothing is unchanged; the others keep their words with single spaces.
+    """
+    docs = packed(queries.read_documents(spark, data_dir), "doc_id", "text")
+    rows = anchors.remove_repeated_words(docs, window_words)
+    return _write_documents(unpacked(rows, text=F.expr("if(size(removed_spans) > 0, kept_text, text)")), output_dir)
+
+
 def drop_toxic_documents(
     spark: SparkSession,
     data_dir: str,
@@ -125,3 +153,31 @@ def write_token_files(
     folder = f"{output_dir}/tokens"
     token_files.write_token_files(queries.read_documents(spark, data_dir), folder, end_id, tokenizer, encoding)
     return token_files.read_token_files(spark, folder)
+
+
+def cluster_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    n_clusters: int = clustering.N_CLUSTERS,
+    rounds: int = clustering.ROUNDS,
+    dimensions: int = clustering.Grid.dimensions,
+    seed: int = clustering.SEED,
+) -> DataFrame:
+    """Write the usable rows of ``embeddings.parquet`` with their cluster and distance, and list the clusters."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    model = clustering.fit(vectors, n_clusters, rounds, seed, clustering.Grid(dimensions))
+    assigned = _write(model.assign(vectors), f"{output_dir}/embeddings.parquet")
+    return _write(model.summary(assigned), f"{output_dir}/clusters.parquet")
+
+
+def audit_filters(
+    spark: SparkSession, data_dir: str, output_dir: str, labels: str | None = None, part: str = "lang"
+) -> DataFrame:
+    """Write what the standard filters remove at each step of every order, and list each filter's fair share.
+
+    ``labels`` is a Parquet table of doc_id, quality and toxic, by default the folder's ``labels.parquet``.
+    """
+    audit = queries.standard_audit(spark, data_dir, labels, part)
+    _write(audit.steps(), f"{output_dir}/filter_steps.parquet")
+    return _write(audit.shares(), f"{output_dir}/filter_shares.parquet")

@@ -9,7 +9,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.llm import bpe, quality, repeats, secret_scan, sharding, simhash, token_files, toxicity
+from openbell.llm import (
+    anchors,
+    bpe,
+    clustering,
+    filter_audit,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from openbell.llm.arrays import flat_values
 from openbell.llm.columns import blockwise, text_or_empty, use_small_batches, word_count
 from openbell.llm.flow import Source
@@ -135,3 +147,45 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = literal_table(spark, sources, {"sources": "array<string>", "source_size": "bigint", "target": "double"})
     rows = lookup_join(corpus.select(mixture), targets, ["sources"]).withColumn("copies", F.size("drawn_for"))
     return rows.selectExpr("doc_id", "size", "source_size", "target", "size * copies as taken", "source", "copies")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster ``embeddings.parquet``; give each vector's cluster and distance, the inertias and a centroid digest."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    model = clustering.fit(vectors)
+    assigned = stage(model.assign(vectors).select("vec_id", "cluster", "distance"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    clusters = model.summary(assigned).select("cluster", "cluster_inertia", "inertia", digest)
+    return lookup_join(assigned, clusters, ["cluster"]).select(*assigned.columns, *clusters.columns[1:])
+
+
+def standard_audit(
+    spark: SparkSession, data_dir: str, labels_path: str | None = None, part: str = "lang"
+) -> filter_audit.Audit:
+    """Audit the standard filters for each value of a column, null as '', and count the good and toxic texts lost.
+
+    The labels have doc_id, quality and toxic, and are by default the folder's ``labels.parquet``. A document
+    is good, or toxic, if any of its labels says so.
+    """
+    labels = spark.read.parquet(labels_path or f"{data_dir}/labels.parquet").groupBy("doc_id")
+    verdicts = labels.agg(F.expr("any(quality = 1) as good"), F.expr("any(toxic = 1) as toxic")).where("good or toxic")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", F.col(part).cast("string").alias("part"))
+    rows = lookup_join(filter_audit.measure(docs), verdicts, ["doc_id"])
+    filters = {name: F.expr(fails) for name, fails in filter_audit.STANDARD_FILTERS.items()}
+    tallies = {name: F.col(name) for name in ("good", "toxic")}
+    return filter_audit.audit(rows, filters, F.coalesce("part", F.lit("")), tallies)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each language, what five filters keep and remove at every step of all their orders."""
+    return standard_audit(spark, data_dir).steps()
+
+
+def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from each document the runs of 13 words or more that an earlier one has, and sum up what went."""
+    return anchors.remove_repeated_words(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) as n_removed"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )

@@ -6,13 +6,16 @@ from openbell.llm import queries
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, sql_result
 
-pytestmark = pytest.mark.parametrize("query", [queries.quality_verdicts, queries.repeated_passage_removal])
+OF_TEXTS = [queries.quality_verdicts, queries.repeated_passage_removal, queries.repeated_word_removal]
 
 
+@pytest.mark.parametrize("query", [*OF_TEXTS, queries.embedding_clusters, queries.filter_interactions])
 def test_the_sample(spark, tiny_dir, query):
-    assert_same_rows(query(spark, tiny_dir), sql_result(tiny_dir, query.__name__, ["documents"]))
+    expected = sql_result(tiny_dir, query.__name__, ["documents", "embeddings", "labels"])
+    assert_same_rows(query(spark, tiny_dir), expected)
 
 
+@pytest.mark.parametrize("query", OF_TEXTS)
 def test_odd_texts(spark, tmp_path, query):
     texts = [text for _, text, _ in ODD_ROWS] + ["Home | News | Sport\n" + prose(1), 3 * prose(4), "la " * 40]
     documents(spark, enumerate(texts)).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
