@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.llm.columns import WORD, packed, text_or_empty, unpacked
+from openbell.llm.columns import WORD, text_or_empty, unpacked
 from openbell.operators.joins import broadcast_if_small, lookup_join
 from openbell.sources.literals import literal_table
 from openbell.sources.scratch import checkpoint, stage

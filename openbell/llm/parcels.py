@@ -1,4 +1,4 @@
-"""Shuffling an entry for every word of a corpus. As a row each would take six times the bytes, so they go in parcels."""
+"""Shuffling an entry for every word of a corpus. They go in parcels, since rows would take many times the bytes."""
 
 import itertools
 import math
