@@ -66,9 +66,19 @@ def _random_string(random: Random) -> str:
     )
 
 
-def _password(random: Random) -> str:
+def _chosen_password(random: Random) -> str:
     chosen = _drawn(random, string.ascii_lowercase, 5, 6, 8) + _drawn(random, string.digits + "!#", 2, 3, 4)
-    return random.choice([chosen, chosen.capitalize(), _drawn(random, _ALPHANUMERIC + "!#%&*", 8, 10, 12, 16)])
+    return random.choice([chosen, chosen.capitalize()])
+
+
+def _generated_password(random: Random) -> str:
+    return _drawn(random, _ALPHANUMERIC + "!#%&*", 8, 10, 12, 16)
+
+
+def _toy_password(random: Random) -> str:
+    """A password that is harmless in a sample, but a leak wherever it is really in use."""
+    word = random.choice(["account", "default", "pass", "password", "secret", "test", "user"])
+    return word + random.choice(["12", "123", "1234"])
 
 
 def _placeholder(random: Random) -> str:
@@ -106,12 +116,13 @@ def _finding(random: Random) -> tuple:
     paths, befores, make, is_secret = random.choice(
         [
             (anywhere, [named, bare, bare], _branded_key, True),
-            (live, [named, named, named, "Authorization: Bearer "], _random_string, True),
-            (live, [named, login], _password, True),
+            (anywhere, [named, named, named, "Authorization: Bearer "], _random_string, True),
+            (anywhere, [named, login], random.choice([_chosen_password, _generated_password]), True),
+            (live, [named, login], _toy_password, True),
             (anywhere, [harmless, bare], _random_string, False),
             (anywhere, [named, named, login], _placeholder, False),
             (anywhere, [harmless, bare, bare], _plain_token, False),
-            (_SAMPLE_PATHS, [named, login], _password, False),
+            (_SAMPLE_PATHS, [named, login], _toy_password, False),
         ]
     )
     return random.choice(paths), random.choice(befores), make(random), " " + prose(), is_secret

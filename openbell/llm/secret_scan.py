@@ -4,7 +4,7 @@ Texts are searched in the task that reads them, and only the places of the findi
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -29,9 +29,9 @@ KEY_PREFIX = r"^(-----BEGIN|A[KS]IA[A-Z0-9]{16}$|AIza|eyJ|gh[opsu]_|github_pat_|
 # Words that announce a credential, and those that announce a harmless random string.
 CREDENTIAL_CUE = "auth|bearer|credentials?|key|pass|passwd|password|pwd|secret|token"
 HARMLESS_CUE = "build|checksum|commit|digest|etag|hash|id|md5|revision|sha[0-9]*|uuid|version"
-# Parts of the paths of sample files, and of settings.
-SAMPLE_PATH = "demo|docs?/|example|fixture|mock|readme|sample|spec|test|tutorial"
-SETTINGS_PATH = r"\.env|\.ini|\.pem|\.properties|\.ya?ml|config|credential|deploy|secret|settings"
+# Whole words in the paths of sample files, and of settings.
+SAMPLE_PATH = "(demo|doc|example|fixture|mock|readme|sample|spec|test|testdata|tutorial)s?"
+SETTINGS_PATH = "(config|credential|deploy|env|ini|pem|properties|secret|setting|ya?ml)s?"
 # Words of which placeholders and identifiers are made.
 DICTIONARY = tuple(
     """access account api app auth base button change class client config data default dummy env event example
@@ -48,29 +48,45 @@ _KEY_NAME = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 # A key runs to its closing line. One that was cut off ends with its header lines and its lines of Base64.
 _WHOLE_KEY = f"[^-]*(?:-[^-]+)*-----END {_KEY_NAME}"
 _CUT_KEY = rf"(?:{_LINE_BREAK}+[A-Za-z-]+: [^\r\n\\]*)*(?:{_LINE_BREAK}*(?:{_BASE64}{{16,}}|{_BASE64}+(?m:\r?$)))*"
-# What may be a credential: a private key, the password in a URL, a named value, or a long token. The
-# last group that takes part in a match is the value. Python and Arrow both read this pattern.
+_PRIVATE_KEY = f"-----BEGIN {_KEY_NAME}(?:{_WHOLE_KEY}|{_CUT_KEY})"
+# What else may be a credential: the password in a URL, a named value, or a long token. The last group
+# that takes part in a match is the value. Python and Arrow both read these patterns.
 _CANDIDATE = "|".join(
     [
-        f"(-----BEGIN {_KEY_NAME}(?:{_WHOLE_KEY}|{_CUT_KEY}))",
         r"://[^\s/:@]*:([^\s/@]{4,})@",
         rf"""\b[A-Za-z_]{{0,32}}?(?i:{CREDENTIAL_CUE})["']? {{0,8}}[:=] {{0,8}}["']?([^\s"',;]{{6,}})""",
         rf"(eyJ{_TOKEN}{{8,}}(?:\.{_TOKEN}+)*|{_TOKEN}{{16,}}={{0,2}})",
     ]
 )
-_FOUND = pa.struct({"start": pa.int32(), "end": pa.int32()} | dict.fromkeys(["before", "value", "after"], pa.string()))
+_SPAN = dict.fromkeys(["start", "end"], pa.int32())
+_FOUND = pa.struct(_SPAN | dict.fromkeys(["before", "value", "after"], pa.string()) | {"bytes": pa.struct(_SPAN)})
 
 
-def _find(texts: pa.Array) -> pa.Array:
-    pattern = re.compile(_CANDIDATE, re.ASCII)
+def _spans(text: str) -> Iterator[tuple[int, int]]:
+    """Private keys are found first and the rest only between them, so that no other match takes a key's beginning."""
+    others, done = re.compile(_CANDIDATE, re.ASCII), 0
+    for start, end in [*(key.span() for key in re.finditer(_PRIVATE_KEY, text, re.ASCII)), (len(text), len(text))]:
+        matches = others.finditer(text, done, start)
+        yield from (match.span(match.lastindex) for match in matches if not _is_word(match[0]))
+        if start < end:
+            yield start, end
+        done = end
+
 
-    def found_in(text: str) -> list[tuple]:
-        spans = (match.span(match.lastindex) for match in pattern.finditer(text) if not _is_word(match[0]))
-        return [(a, b, text[max(a - _CONTEXT_CHARS, 0) : a], text[a:b], text[b : b + _CONTEXT_CHARS]) for a, b in spans]
+def _found_in(text: str) -> list[tuple]:
+    found, done, done_bytes = [], 0, 0
+    for start, end in _spans(text):
+        first_byte = done_bytes + len(text[done:start].encode())
+        done, done_bytes = end, first_byte + len(text[start:end].encode())
+        context = text[max(start - _CONTEXT_CHARS, 0) : start], text[start:end], text[end : end + _CONTEXT_CHARS]
+        found.append((start, end, *context, (first_byte, done_bytes)))
+    return found
 
+
+def _find(texts: pa.Array) -> pa.Array:
     # Arrow tells many times faster whether a text matches at all, but not where.
-    matching = pc.if_else(pc.match_substring_regex(texts, _CANDIDATE), texts, "")
-    return pa.array(map(found_in, matching.to_pylist()), pa.list_(_FOUND))
+    matching = pc.if_else(pc.match_substring_regex(texts, f"{_PRIVATE_KEY}|{_CANDIDATE}"), texts, "")
+    return pa.array(map(_found_in, matching.to_pylist()), pa.list_(_FOUND))
 
 
 def _is_word(token: str) -> bool:
@@ -91,7 +107,7 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     ``path`` names the column that says where a text comes from. Places count code points from 0.
     """
-    return _with_candidates(docs, "doc_id", _path(path).alias("path"))
+    return _with_candidates(docs, "doc_id", _path(path).alias("path")).drop("bytes")
 
 
 def features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Column]:
@@ -102,8 +118,8 @@ def features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Column]:
     def share(pattern: str, of: Column = value) -> Column:
         return 1 - F.length(F.regexp_replace(of, pattern, "")) / length
 
-    def mentions(cue: str) -> Column:
-        return F.regexp_count(F.concat_ws(" ", before, after), F.lit(f"(?<![a-z])({cue})(?![a-z])"))
+    def mentions(cue: str, among: Column = F.concat_ws(" ", before, after)) -> Column:
+        return F.regexp_count(among, F.lit(f"(?<![a-z])({cue})(?![a-z])"))
 
     longest_first = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
     return {
@@ -116,8 +132,8 @@ def features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Column]:
         "symbol_share": share("[^A-Za-z0-9]"),
         "dictionary_coverage": share(longest_first, F.lower(value)),
         "known_prefix": value.rlike(KEY_PREFIX),
-        "sample_path": path.rlike(SAMPLE_PATH),
-        "settings_path": path.rlike(SETTINGS_PATH),
+        "sample_path": mentions(SAMPLE_PATH, path) > 0,
+        "settings_path": mentions(SETTINGS_PATH, path) > 0,
         "named_as_credential": before.rlike(rf"({CREDENTIAL_CUE})\W*$|://[^\s/]*:$"),
         "named_as_harmless": before.rlike(rf"(?<![a-z])({HARMLESS_CUE})\W*$"),
         "credential_neighbours": mentions(CREDENTIAL_CUE),
@@ -167,11 +183,14 @@ def _scanned(docs: DataFrame, model: SecretFilter, path: str | None, threshold:
     key = row_key("text", _path(path)).alias("key")
     candidates = stage(_with_candidates(docs, key, _path(path).alias("path")))
     confirmed = model.score(candidates).where(F.col("probability") >= threshold).groupBy("key")
-    lists = confirmed.agg(F.sort_array(F.collect_set(F.struct("start", "end", "probability"))).alias("secrets"))
+    listed = {"secrets": F.struct("start", "end", "probability"), "cuts": F.col("bytes")}
+    lists = confirmed.agg(*[F.sort_array(F.collect_set(entry)).alias(name) for name, entry in listed.items()])
     secrets, text = F.col("secrets"), F.col("row.text")
+    # Bytes can be cut anywhere at once, whereas code points are counted from the start for every cut.
+    masked = spliced(text_or_empty(text).cast("binary"), F.col("cuts"), MASK)
     return lookup_join(packed(docs, key), lists, ["key"]).withColumns(
         {
-            "redacted": F.when(secrets.isNull(), text).otherwise(spliced(text_or_empty(text), secrets, MASK)),
+            "redacted": F.when(secrets.isNull(), text).otherwise(masked),
             "secrets": F.coalesce(secrets, F.array().cast(lists.schema["secrets"].dataType)),
         }
     )
