@@ -24,10 +24,10 @@ SYMBOLS = "#*$%&|<>"
 SENTENCE_END = r"""[.!?…]["'”’»)\]]*(\s|$)|[。！？؟।]"""
 # What stands between the entries of menus and breadcrumbs.
 MENU_SEPARATOR = r"[|•·›]| [>/] "
-# Lines that consist of a site's controls.
+# Lines that consist of a site's controls, with no letter or digit of any script around them.
 NAVIGATION_LINE = (
-    r"(?i)^\W*(home|menu|search|log ?in|sign (in|up)|(next|previous)( page)?|back to top|read more"
-    r"|skip to (main )?content|share( this| on \w+)?)\W*$"
+    r"(?i)^[^\p{L}\p{N}_]*(home|menu|search|log ?in|sign (in|up)|(next|previous)( page)?|back to top|read more"
+    r"|skip to (main )?content|share( this| on \w+)?)[^\p{L}\p{N}_]*$"
 )
 # Phrases of the notices that sites put around their content.
 BOILERPLATE_PHRASE = (

@@ -21,8 +21,8 @@ judged_lines AS (
         regexp_matches(line, '[^\x20\x09-\x0D]') AS has_word,
         has_word AND (
             len(regexp_extract_all(line, '[|•·›]| [>/] ')) >= greatest(length(line) / 30, 2)
-            OR regexp_matches(line, '(?i)^\W*(home|menu|search|log ?in|sign (in|up)|(next|previous)( page)?'
-                || '|back to top|read more|skip to (main )?content|share( this| on \w+)?)\W*$')
+            OR regexp_matches(line, '(?i)^[^\p{L}\p{N}_]*(home|menu|search|log ?in|sign (in|up)|(next|previous)( page)?'
+                || '|back to top|read more|skip to (main )?content|share( this| on \w+)?)[^\p{L}\p{N}_]*$')
             OR length(line) <= 160 AND regexp_matches(line, '(?i)all rights reserved|cookie policy|uses? cookies'
                 || '|privacy policy|terms of (use|service)|enable javascript|subscribe to our newsletter|lorem ipsum')
             OR NOT regexp_matches(line, '[.!?…]["''”’»)\]]*([\x20\x09-\x0D]|$)|[。！？؟।]')

@@ -16,6 +16,9 @@ LINES = {
     'She said "stop!"': None,
     "Write to us. help@example.com": None,
     "これは文です。": None,
+    "Вчера мы долго искали на этом сайте кнопку Home, но так её и не нашли.": None,
+    "请按Home键返回主屏幕。": None,
+    "« Home »": "navigation",
     "It costs $5, or 10% less.": None,
     " ": None,
     "Our privacy policy " + "is long, " * 20 + "and dull.": None,
@@ -60,6 +63,11 @@ def test_a_document_goes_only_if_it_loses_too_much(spark):
     assert quality.clean(docs, max_loss=0.9).count() == quality.clean(docs, rules={}).count() == 3
 
 
+def test_prose_in_other_scripts_survives(spark):
+    (russian,) = (line for line in LINES if line.startswith("Вчера"))
+    assert by_key(quality.clean(documents(spark, [(1, russian)])), "doc_id", "text") == {1: russian}
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows, kept = records(quality.assess(odd_docs)), records(quality.clean(odd_docs))
     assert [tuple(row[name] for name in MEASURES) for row in rows] == [plain_measures(row["text"]) for row in rows]
