@@ -11,9 +11,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.llm.columns import spare_name
-from openbell.operators.joins import broadcast_if_small
+from openbell.llm.columns import packed, spare_name
+from openbell.operators.joins import broadcast_if_small, lookup_join
 from openbell.operators.ranks import running_totals
+from openbell.sources.scratch import stage
 
 SEED = 42
 BUCKET_BYTES = 4 * 2**20
@@ -37,6 +38,31 @@ def fisher_yates_place(place: Column, n_rows: Column, bucket: Column, seed: int)
     return F.aggregate(F.sequence(place.cast("bigint"), n_rows - 1), place.cast("bigint"), swap)
 
 
+def _with_draws(docs: DataFrame, seed: int) -> DataFrame:
+    """Each row, ``packed``, with a seeded hash of its own as draw.
+
+    Copies of a row differ only by their number. They are counted where they lie, and then made anew, a bucket's
+    worth at a time and by many tasks.
+    """
+    key = F.struct("doc_id").alias("id")
+    rows = packed(docs, key, F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    shared = stage(docs.groupBy(key).count().where("count > 1").select("id"))
+    if shared.isEmpty():
+        return rows.select("row", "draw")
+    # JSON keeps the fields apart, and the plain spelling has all digits of a time.
+    contents = F.sha2(F.concat(F.to_json("row"), F.col("row").cast("string")), 256).alias("contents")
+    copies = (
+        lookup_join(rows, shared, ["id"], "left_semi")
+        .groupBy(contents)
+        .agg(F.first("row").alias("row"), F.count("*").alias("n"))
+        .withColumn("first", F.expr(f"explode(sequence(0, n - 1, {BUCKET_ROWS}))"))
+        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "contents", "first")
+        .withColumn("copy", F.expr(f"explode(sequence(first, least(first + {BUCKET_ROWS}, n) - 1))"))
+        .select("row", F.xxhash64(F.lit(seed), "contents", "copy").alias("draw"))
+    )
+    return lookup_join(rows, shared, ["id"], "left_anti").select("row", "draw").union(stage(copies))
+
+
 def shuffle_into_shards(
     docs: DataFrame,
     n_shards: int,
@@ -47,9 +73,9 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add shard, from 0, and slot, gapless from 0 in each; the shards' row counts are at most one apart.
 
-    The order follows from doc_id, text, the seed and the bucket sizes, and not from how the input or
-    the cluster is laid out. Nulls are hashed like any value. Rows that are equal in doc_id and text
-    get a slot each in the same bucket. With fewer rows than shards, some shards are empty.
+    The order follows from the rows, the seed and the bucket sizes, and not from how the input or the
+    cluster is laid out. Nulls are hashed like any value, and the copies of a repeated row are scattered
+    like different rows. With fewer rows than shards, some shards are empty.
     """
     if n_shards < 1:
         raise ValueError("There must be one shard at least.")
@@ -57,7 +83,7 @@ def shuffle_into_shards(
     n_buckets = math.ceil(max(n_rows / bucket_rows, n_bytes / bucket_bytes, 1))
     n_tasks = min(max(n_bytes // task_bytes, docs.sparkSession.sparkContext.defaultParallelism), n_buckets)
     scattered = (
-        docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+        _with_draws(docs, seed)
         .withColumn("bucket", F.pmod("draw", F.lit(n_buckets)))
         .withColumn("task", F.expr(f"int(bucket * {n_tasks} div {n_buckets})"))
     )
@@ -72,11 +98,8 @@ def shuffle_into_shards(
             "bucket_end": F.count("*").over(by_bucket),
         }
     )
-    # Only copies of one row can overfill a bucket. It is then shuffled in stretches, to bound the cost.
-    stretch = 4 * bucket_rows
-    place = (F.col("arrival") - F.col("bucket_start")) % stretch
-    start = F.col("arrival") - place
-    shuffled = fisher_yates_place(place, F.least(F.col("bucket_end") - start, F.lit(stretch)), F.col("bucket"), seed)
+    start = F.col("bucket_start")
+    shuffled = fisher_yates_place(F.col("arrival") - start, F.col("bucket_end") - start, F.col("bucket"), seed)
 
     position, total = spare_name(docs, "position"), max(n_rows, 1)
     return (

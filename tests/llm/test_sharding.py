@@ -48,9 +48,34 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark, either_size):
     assert np.abs(np.corrcoef([first, order(docs, seed=1), range(1003)]) - np.eye(3)).max() < 0.1
 
 
-def test_copies_of_one_row_may_overfill_a_bucket(spark):
-    docs = documents(spark, [(1, "same")] * 300 + [(no, "other") for no in range(30)])
-    assert_even_and_gapless(records(sharding.shuffle_into_shards(docs, 4, bucket_rows=8)), 4)
+def test_the_whole_placement_is_that_of_plain_swaps_in_hashed_buckets(spark):
+    docs = documents(spark, [(no, str(no)) for no in range(100)])
+    draws = sorted(docs.selectExpr("xxhash64(42, doc_id, text)", "doc_id").collect())
+    swaps = spark.range(400).selectExpr("id", "pmod(xxhash64(42, id div 100, id % 100), id % 100 + 1)")
+    partners, expected = dict(swaps.collect()), []
+    for bucket in range(4):
+        deck = [doc_id for draw, doc_id in draws if draw % 4 == bucket]
+        for step, partner in ((step, partners[100 * bucket + step]) for step in range(len(deck))):
+            deck[step], deck[partner] = deck[partner], deck[step]
+        expected += deck
+    placed = by_key(sharding.shuffle_into_shards(docs, 5, bucket_rows=25), "doc_id", "shard", "slot")
+    assert placed == {doc_id: divmod(position, 20) for position, doc_id in enumerate(expected)}
+
+
+def test_copies_spread_as_in_a_uniform_shuffle(spark, either_size):
+    docs = documents(spark, [(no, "text") for no in range(2000)] * 3).withColumn("tags", F.expr("map('a', 1)"))
+    placed = records(sharding.shuffle_into_shards(docs, 10))
+    assert_even_and_gapless(placed, 10)
+    together = Counter(Counter((row["doc_id"], row["shard"]) for row in placed).values())
+    assert together[3] == pytest.approx(2000 * 0.01, abs=15) and together[2] == pytest.approx(2000 * 0.27, abs=70)
+
+
+def test_the_copies_of_one_row_reach_every_task(spark):
+    docs = spark.range(30_000).selectExpr("1L as doc_id", "'same' as text", "if(id < 5, id, null) as note")
+    placed = records(sharding.shuffle_into_shards(docs, 4, bucket_rows=32).withColumn("task", F.spark_partition_id()))
+    assert_even_and_gapless(placed, 4)
+    assert Counter(row["note"] for row in placed) == dict.fromkeys(range(5), 1) | {None: 29_995}
+    assert max(Counter(row["task"] for row in placed).values()) < 1.2 * 30_000 / spark.sparkContext.defaultParallelism
 
 
 def test_rows_are_shuffled_once_and_in_the_jvm(spark, tiny_dir):
