@@ -1,15 +1,20 @@
-"""Sparse logistic regression, for a bounded sample with a bounded number of features."""
+"""Sparse logistic regression, with an L1 penalty, for a bounded sample."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
+from openbell.llm.arrays import blocks
+
 # The rows in which a feature is not zero, and its values there.
 Feature = tuple[np.ndarray, np.ndarray]
 
 _SWEEPS = 40
 _FULL_SWEEP_EVERY = 8
 _LONGEST_STEP = 0.5
+_FIRST_ADMITTED = 64
+_ENTRIES_AT_ONCE = 2**18
 
 
 def probabilities(margins: np.ndarray) -> np.ndarray:
@@ -36,3 +41,57 @@ def fit_logistic(
                 weights[no] += step
                 margins[rows] += step * values
     return weights, probabilities(margins)
+
+
+@dataclass(frozen=True)
+class Presence:
+    """A wide matrix of zeros and ones: the ``slots`` that each row has, end to end between the ``offsets``."""
+
+    slots: np.ndarray
+    offsets: np.ndarray
+    width: int
+
+    def totals(self, row_values: np.ndarray) -> np.ndarray:
+        """For each slot, the sum of a value over the rows that have it."""
+        totals, lengths = np.zeros(self.width, np.float32), np.diff(self.offsets)
+        for rows in blocks(lengths, _ENTRIES_AT_ONCE):
+            entries = self.slots[self.offsets[rows.start] : self.offsets[rows.stop]]
+            np.add.at(totals, entries, np.repeat(row_values[rows].astype(np.float32), lengths[rows]))
+        return totals
+
+    def features(self, slots: np.ndarray) -> Iterator[Feature]:
+        """The columns of some slots, which are in ascending order."""
+        is_wanted = np.zeros(self.width, bool)
+        is_wanted[slots] = True
+        entries = np.flatnonzero(is_wanted[self.slots])
+        entries = entries[np.argsort(self.slots[entries], kind="stable")]
+        owners = self.offsets.searchsorted(entries, "right") - 1
+        for rows in np.split(owners, self.slots[entries].searchsorted(slots[1:])):
+            yield rows, np.broadcast_to(1.0, len(rows))
+
+
+def fit_wide_logistic(
+    presence: Presence, dense: Sequence[np.ndarray], penalty: float, labels: np.ndarray
+) -> tuple[list[float], dict[int, float], np.ndarray]:
+    """``fit_logistic`` on an intercept, some dense features and every slot, to the rows whose label is not NaN.
+
+    The penalty keeps a weight at 0 unless the loss falls faster than the penalty grows. So the fit is repeated,
+    admitting the most promising of such slots, until there is none. A slot that only one row has could
+    only learn that row by heart, and is never admitted.
+
+    Returns the intercept and the dense weights, the slots' weights that are not 0, and all rows' probabilities.
+    """
+    is_training, labels, every_row = ~np.isnan(labels), np.nan_to_num(labels), np.arange(len(labels))
+    features, admitted = [(every_row, values) for values in (np.ones(len(labels)), *dense)], []
+    n_holders = presence.totals(is_training)
+    while True:
+        weights, predicted = fit_logistic(features, [0.0] + [penalty] * (len(features) - 1), labels, is_training)
+        slopes = np.abs(presence.totals((labels - predicted) * is_training))
+        slopes[admitted] = 0
+        wanting = np.flatnonzero((slopes > penalty) & (n_holders > 1))
+        if not len(wanting):
+            slot_weights = {slot: weight for slot, weight in zip(admitted, weights[1 + len(dense) :]) if weight}
+            return weights[: 1 + len(dense)], slot_weights, predicted
+        best_first = np.argsort((penalty - slopes[wanting]) / np.sqrt(n_holders[wanting]), kind="stable")
+        newcomers = np.sort(wanting[best_first[: _FIRST_ADMITTED + 4 * len(admitted)]])
+        features, admitted = [*features, *presence.features(newcomers)], admitted + newcomers.tolist()

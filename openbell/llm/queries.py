@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegralType
 
 from openbell.llm import (
     anchors,
@@ -86,15 +87,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, labels_path: str | None = None) -> DataFrame:
-    """Train the chain, with weak categories before the toxic label, and score every document.
+    """Train the chain, with its other categories before the toxic label, and score every document.
 
-    The labels have doc_id and toxic, and are by default the folder's ``labels.parquet``.
+    The labels have doc_id and toxic, and are by default the folder's ``labels.parquet``. Any further 0/1 column but
+    quality is a category; without one, weak categories are derived from cue words. A category that has no
+    positive example gets null scores.
     """
     docs, labels = _texts(spark, data_dir), spark.read.parquet(labels_path or f"{data_dir}/labels.parquet")
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    examples = toxicity.with_cued_categories(lookup_join(docs, labels, ["doc_id"], "inner"))
-    scores = toxicity.score(docs, toxicity.fit_chain(examples, [*toxicity.CATEGORY_CUES, "toxic"]))
-    return scores.select("doc_id", "toxic", *[f"{name}_probability" for name in ("toxic", *toxicity.CATEGORY_CUES)])
+    flags = [field.name for field in labels.schema if isinstance(field.dataType, IntegralType | BooleanType)]
+    given = [name for name in flags if name not in ("doc_id", "quality", "toxic")]
+    labels = labels.groupBy("doc_id").agg(*[F.max(name).alias(name) for name in (*given, "toxic")])
+    examples, others = lookup_join(docs, labels, ["doc_id"], "inner"), given or list(toxicity.CATEGORY_CUES)
+    chain = toxicity.fit_chain(examples if given else toxicity.with_cued_categories(examples), [*others, "toxic"])
+    shown = {"toxic": "boolean"} | {f"{name}_probability": "double" for name in ("toxic", *others)}
+    scores = toxicity.score(docs, chain)
+    unscored = {name: F.lit(None).cast(sql_type) for name, sql_type in shown.items() if name not in scores.columns}
+    return scores.withColumns(unscored).select("doc_id", *shown)
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,25 +2,29 @@
 
 Each link is a logistic regression on the words of a text and on the probabilities that the links
 before it gave. A link is trained on out-of-fold probabilities, so that it meets them as unsure as they
-will be on new texts. Spark draws a bounded sample and picks its telling words, the small regressions are
-solved on the spot, and whole texts are then scored by a column expression, without a shuffle.
+will be on new texts. Spark draws a bounded sample and hashes all its words into the slots of a sparse
+vector, the regressions are solved on the spot, and whole texts are then scored by a column expression,
+without a shuffle.
 """
 
 import itertools
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from openbell.llm.arrays import flat_values
 from openbell.llm.columns import text_or_empty
-from openbell.llm.logistic import fit_logistic
-from openbell.sources.literals import literal_table
-from openbell.sources.scratch import stage
+from openbell.llm.logistic import Presence, fit_wide_logistic
+
+log = logging.getLogger(__name__)
 
 MAX_TRAINING_ROWS = 40_000
-MAX_WORDS = 1000
+MAX_TRAINING_BYTES = 2**28
+N_SLOTS = 2**22
 N_FOLDS = 3
 SEED = 42
 THRESHOLD = 0.5
@@ -34,119 +38,81 @@ CATEGORY_CUES = {
 
 # The L1 penalty, in units of one example's log loss.
 _PENALTY = 0.5
-_MIN_WORD_EXAMPLES = 2
 
 
-def _words() -> Column:
-    """The distinct lower-case words. Presence, not frequency, counts: length does not excuse an insult."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+def word_slots(text: Column | str = "text") -> Column:
+    """The slot of each lower-case word. Presence, not frequency, counts: length does not excuse an insult."""
+    words = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(N_SLOTS))))
 
 
 @dataclass(frozen=True)
 class Link:
-    """One category's model: weights for the probabilities of the categories before it, and for some words."""
+    """One category's model: weights for the probabilities of the categories before it, and for some word slots."""
 
     intercept: float
     earlier_weights: Sequence[float]
-    word_weights: Mapping[str, float]
+    word_weights: Mapping[int, float]
 
     def probability(self, words: Column, earlier: Sequence[Column]) -> Column:
-        """The category's probability, given a text's distinct words and the earlier probabilities."""
-        weights = F.map_from_arrays(F.lit(["", *self.word_weights]), F.lit([0.0, *self.word_weights.values()]))
+        """The category's probability, given a text's ``word_slots`` and the earlier probabilities."""
+        weights = F.expr(f"map({', '.join(f'{slot}, {weight!r}D' for slot, weight in self.word_weights.items())})")
         start = sum((weight * value for weight, value in zip(self.earlier_weights, earlier)), F.lit(self.intercept))
-        margin = F.aggregate(words, start, lambda total, word: total + F.coalesce(weights[word], F.lit(0.0)))
+        known = weights.cast("map<int, double>")
+        margin = F.aggregate(words, start, lambda total, word: total + F.coalesce(known[word], F.lit(0.0)))
         return 1 / (1 + F.exp(-margin))
 
 
-def _training_sample(examples: DataFrame, categories: Sequence[str], max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` distinct texts, those with the smallest seeded hashes: draw, label_<no> and words."""
+def _training_sample(
+    examples: DataFrame, categories: Sequence[str], max_rows: int, max_bytes: int, seed: int
+) -> DataFrame:
+    """The distinct texts with the smallest seeded hashes, as many as both bounds allow: draw, label_<no> and words."""
     labels = {f"label_{no}": (F.col(name).cast("int") > 0).cast("double") for no, name in enumerate(categories)}
     drawn = examples.dropna("all", subset=list(categories)).select(
-        "text",
+        text_or_empty().alias("text"),
         F.xxhash64(F.lit(seed), text_or_empty()).alias("draw"),
         *[label.alias(name) for name, label in labels.items()],
     )
-    highest = drawn.select("draw").distinct().orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
-    chosen = drawn.where(F.col("draw") <= highest).groupBy("draw", "text")
-    return chosen.agg(*[F.max(name).alias(name) for name in labels]).withColumn("words", _words()).drop("text")
-
-
-def _telling_words(sample: DataFrame, labels: Sequence[Column], max_words: int) -> list[list[str]]:
-    """For each way of labelling, the words whose labelled texts are most surprisingly often positive."""
-    labelled = sample.select("words", *[label.alias(f"label_{no}") for no, label in enumerate(labels)])
-    names = labelled.columns[1:]
-    shares = labelled.agg(*map(F.avg, names)).first()
-    surpluses = [
-        F.when(F.sum(name) >= _MIN_WORD_EXAMPLES, (F.avg(name) - F.lit(share)) * F.sqrt(F.count(name)))
-        for name, share in zip(names, shares)
-    ]
-    leading = (
-        labelled.select(F.explode("words").alias("word"), *names)
-        .groupBy("word")
-        .agg(F.array(*surpluses).alias("surpluses"))
-        .select("word", F.posexplode("surpluses").alias("no", "surplus"))
-        .where("surplus > 0")
-        .withColumn("place", F.row_number().over(Window.partitionBy("no").orderBy(F.desc("surplus"), "word")))
-        .where(F.col("place") <= max_words)
-    )
-    found = sorted(leading.select("no", "place", "word").collect())
-    return [[word for of, _, word in found if of == no] for no in range(len(labels))]
-
+    first = drawn.select("draw", F.octet_length("text")).distinct().orderBy("draw").take(max_rows)
+    totals = itertools.accumulate(size for _, size in first)
+    highest = max((draw for (draw, _), total in zip(first, totals) if total <= max_bytes), default=None)
+    chosen = drawn.where(F.col("draw") <= highest).groupBy("draw", word_slots().alias("words"))
+    return chosen.agg(*[F.max(name).alias(name) for name in labels])
 
-def _holders(sample: DataFrame, draws: np.ndarray, words: Sequence[str]) -> dict[str, np.ndarray]:
-    """For each of a bounded number of words, the places among the sorted ``draws`` of the texts that hold it."""
-    numbered = literal_table(sample.sparkSession, enumerate(words), {"no": "int", "word": "string"})
-    occurrences = sample.select(F.explode("words").alias("word"), "draw").join(F.broadcast(numbered), "word")
-    pairs = occurrences.select("no", "draw").toArrow().sort_by([("no", "ascending"), ("draw", "ascending")])
-    ends = pairs["no"].to_numpy().searchsorted(range(len(words)), "right")
-    return dict(zip(words, np.split(draws.searchsorted(pairs["draw"].to_numpy()), ends)))
 
-
-def _fit_link(
-    holders: Mapping[str, np.ndarray], earlier: Sequence[np.ndarray], labels: np.ndarray
-) -> tuple[Link, np.ndarray]:
-    """Fit to the rows whose label is not NaN, given the rows that hold each word; also predict all rows."""
-    every_row = np.arange(len(labels))
-    dense = [(every_row, values) for values in (np.ones(len(labels)), *earlier)]
-    features = dense + [(rows, np.ones(len(rows))) for rows in holders.values()]
-    penalties = [0.0] + [_PENALTY] * (len(features) - 1)
-    weights, predicted = fit_logistic(features, penalties, np.nan_to_num(labels), ~np.isnan(labels))
-    word_weights = {word: weight for word, weight in zip(holders, weights[len(dense) :]) if weight}
-    return Link(weights[0], weights[1 : len(dense)], word_weights), predicted
+def _fit_link(words: Presence, earlier: Sequence[np.ndarray], labels: np.ndarray) -> tuple[Link, np.ndarray]:
+    """Fit to the rows whose label is not NaN; also predict all rows."""
+    (intercept, *weights), word_weights, predicted = fit_wide_logistic(words, earlier, _PENALTY, labels)
+    return Link(intercept, weights, word_weights), predicted
 
 
 def fit_chain(
     examples: DataFrame,
     categories: Sequence[str],
     max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_bytes: int = MAX_TRAINING_BYTES,
     n_folds: int = N_FOLDS,
-    max_words: int = MAX_WORDS,
     seed: int = SEED,
 ) -> dict[str, Link]:
     """Fit one link per category, in order, to texts that have a 0/1 column for each.
 
-    Training uses a seeded sample of ``max_training_rows`` distinct texts at most, and each fit the
-    ``max_words`` most telling words of its own rows. Copies count once, as positive if any of them is, so
-    none lies in two folds. A null label leaves the text out for that category alone. A category with one
-    class always gets that class, and one without examples the probability 0.5, which flags nothing.
+    Training uses all words of a seeded sample of distinct texts, ``max_training_rows`` at most and of
+    ``max_training_bytes`` together. Copies count once, as positive if any of them is, so none lies in two
+    folds. A null label leaves the text out for that category alone. A category without a positive example in
+    the sample gets a warning and no link; one with nothing else is always predicted.
     """
-    sample = stage(_training_sample(examples, categories, max_training_rows, seed))
-    # The fit that holds out the fold n_folds holds out nothing, and becomes the link.
-    fits = list(itertools.product(range(len(categories)), range(n_folds + 1)))
-    visible = [F.when(F.pmod("draw", F.lit(n_folds)) != held, F.col(f"label_{no}")) for no, held in fits]
-    vocabularies = dict(zip(fits, _telling_words(sample, visible, max_words)))
-
-    rows = sample.drop("words").toArrow().sort_by("draw")
-    folds = rows["draw"].to_numpy() % n_folds
-    holders = _holders(sample, rows["draw"].to_numpy(), list(set().union(*vocabularies.values())))
-
+    rows = _training_sample(examples, categories, max_training_rows, max_training_bytes, seed).toArrow().sort_by("draw")
+    words, folds = Presence(*flat_values(rows["words"].combine_chunks()), N_SLOTS), rows["draw"].to_numpy() % n_folds
     chain, earlier = {}, []
     for no, category in enumerate(categories):
         labels, out_of_fold = rows[f"label_{no}"].to_numpy(), np.zeros(len(rows))
-        for held in range(n_folds + 1):
-            words = {word: holders[word] for word in vocabularies[no, held]}
-            chain[category], predicted = _fit_link(words, earlier, np.where(folds == held, np.nan, labels))
+        if not np.nansum(labels):
+            log.warning("No training text is in the category %s, so it is not scored.", category)
+            continue
+        for held in range(n_folds if category != categories[-1] else 0):
+            _, predicted = _fit_link(words, earlier, np.where(folds == held, np.nan, labels))
             out_of_fold[folds == held] = predicted[folds == held]
+        chain[category], _ = _fit_link(words, earlier, labels)
         earlier.append(out_of_fold)
     return chain
 
@@ -158,7 +124,7 @@ def score(docs: DataFrame, chain: Mapping[str, Link], threshold: float = THRESHO
     and a repeated row is scored again.
     """
     weighted = sorted({word for link in chain.values() for word in link.word_weights})
-    rows, earlier = docs.select("doc_id", F.filter(_words(), lambda word: word.isin(weighted)).alias("words")), []
+    rows, earlier = docs.select("doc_id", F.filter(word_slots(), lambda word: word.isin(weighted)).alias("words")), []
     for category, link in chain.items():
         rows = rows.withColumn(f"{category}_probability", link.probability(F.col("words"), earlier))
         earlier.append(F.col(f"{category}_probability"))
