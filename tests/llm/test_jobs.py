@@ -55,6 +55,24 @@ def test_overlapping_sources_are_mixed_by_the_given_weights(spark, run, tmp_path
         jobs.mix_sources(spark, folder, f"{tmp_path}/again", ["spam=1"])
 
 
+def test_only_texts_that_lose_words_are_respaced(spark, run):
+    docs = documents(spark, enumerate(["a b\nc  d", "x\ty a b c z", None]))
+    cut = read_documents(spark, run(docs, "remove_repeated_words --window-words 3"))
+    assert by_key(cut, "doc_id", "text", "n_chars") == {0: ("a b\nc  d", 8), 1: ("x y z", 5), 2: (None, None)}
+
+
+def test_clusters_and_filter_shares_are_written(spark, tiny_dir, tmp_path):
+    for line in ("cluster_embeddings --n-clusters 3 --rounds 1", "audit_filters --part source"):
+        cli.main([*line.split(), "--input", tiny_dir, "--output", str(tmp_path)], llm, [jobs])
+    assigned, clusters, steps, shares = (
+        spark.read.parquet(f"{tmp_path}/{name}.parquet")
+        for name in ("embeddings", "clusters", "filter_steps", "filter_shares")
+    )
+    assert Counter(row["cluster"] for row in records(assigned)) == by_key(clusters, "cluster", "n_vectors")
+    n_sources = read_documents(spark, tiny_dir).select("source").distinct().count()
+    assert (steps.count(), shares.count()) == (600 * n_sources, 5 * n_sources)
+
+
 def test_shards(spark, run):
     folder = run(documents(spark, [(no, prose(no)) for no in range(6)]), "write_shards --n-shards 3")
     assert Counter(row["shard"] for row in records(spark.read.parquet(f"{folder}/shards"))) == {0: 2, 1: 2, 2: 2}

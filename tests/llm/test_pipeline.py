@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -41,6 +43,13 @@ def test_each_stage_s_decisions_take_effect(spark):
     assert in_order((row["doc_id"], row["token_ids"], row["round_trips"]) for row in encoded) == in_order(expected)
 
 
+@pytest.mark.parametrize(("name", "n_wordless"), list(zip(dict(corpus_pipeline.STAGES), [0, 1, 4, 0, 4])))
+def test_each_stage_alone_on_odd_rows(spark, odd_docs, name, n_wordless):
+    wordless = odd_docs.withColumn("lang", F.expr("if(coalesce(text, '') rlike '[A-Za-z]', lang, 'none')"))
+    rows = records(dict(corpus_pipeline.STAGES)[name](spark, wordless, "unused"))
+    assert [row["lang"] for row in rows].count("none") == n_wordless < len(rows)
+
+
 def test_a_folder_without_documents(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
