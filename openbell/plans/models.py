@@ -1,30 +1,24 @@
 """Models of the first-day return: trained on earlier listings, tuned in time order, tested on later ones."""
 
-import itertools
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial, reduce
-from operator import attrgetter
-from statistics import fmean
 from typing import Any
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from openbell.functions.distributions import f_tail, reported
-from openbell.learning import metrics
-from openbell.learning.boosting import PATIENCE, Boosting, rounds_until_stop
-from openbell.learning.examples import as_examples, expanding_splits, feature_array, time_fold, with_time_folds
-from openbell.learning.forest import Forest
-from openbell.learning.journal import Journal
-from openbell.learning.linear import CrossProducts, cross_products
-from openbell.learning.trees import fit_together, vector_table, with_predictions
-from openbell.operators.quantiles import column_quantiles
+from openbell.learning import metrics, stages
+from openbell.learning.boosting import PATIENCE, Boosting
+from openbell.learning.examples import as_examples, expanding_splits, time_fold, with_time_folds
+from openbell.learning.linear import cross_products
+from openbell.learning.trees import vector_table
 from openbell.plans.cleaning import TARGET
+from openbell.session import run_together
 from openbell.sources.literals import for_every_label, literal_table
 from openbell.sources.schemas import Schema
 from openbell.sources.scratch import checkpoint, stage
@@ -46,8 +40,8 @@ FOREST_SIZES = (100, 300)
 FOREST_DEPTHS = (5, 10, UNLIMITED_DEPTH)
 FOREST_MIN_LEAF_ROWS = 5
 
-# Spark runs a job for every level of every tree, some five thousand for a trial. Raise this where hours are to spare.
-SEARCH_TRIALS = 2
+# Spark runs a job for every level of every tree, some 1,500 for the cheapest trial. Raise this where time allows.
+SEARCH_TRIALS = 3
 STANDARD_BOOSTING = Boosting(n_trees=300, learning_rate=0.05, max_depth=5, min_leaf_rows=20, seed=SEED)
 
 _COEFFICIENTS = {"model": "string", "feature": "string"} | dict.fromkeys(
@@ -55,8 +49,8 @@ _COEFFICIENTS = {"model": "string", "feature": "string"} | dict.fromkeys(
 )
 _RIDGE_SEARCH = {"alpha_no": "int", "alpha": "double", "mean_r2": "double", "chosen": "boolean"}
 _SCORES = {"n_train": "bigint", "n_test": "bigint", "cv_mae": "double", "chosen": "boolean", "test_mae": "double"}
-_FOREST_SETTINGS = {"n_trees": "int", "max_depth": "int"}
-_BOOSTING_SETTINGS = {
+_FOREST_SEARCH = {"n_trees": "int", "max_depth": "int", **_SCORES}
+_BOOSTING_SEARCH = {
     "trial_no": "int",
     "n_trees": "int",
     "learning_rate": "double",
@@ -64,6 +58,7 @@ _BOOSTING_SETTINGS = {
     "min_leaf_rows": "int",
     "row_share": "double",
     "feature_share": "double",
+    **_SCORES,
 }
 _LEARNING_CURVE = {"round_no": "int", "train_rmse": "double", "validation_rmse": "double", "is_best": "boolean"}
 
@@ -132,64 +127,86 @@ class Experiment:
         return self.sizes["n_train"] > len(self.folds)
 
     @cached_property
-    def examples(self) -> DataFrame:
-        """The training rows, with their validation fold as the part. No test row is among them."""
+    def training_rows(self) -> DataFrame:
+        """The training rows, with a key and their validation fold as the part. No test row is among them."""
         training = self.rows.where("split = 'train'")
         fold = time_fold(training, self.date_column, "listing_id", len(self.folds))
-        return as_examples(training, "listing_id", self.features, "target", fold)
+        return training.withColumns({"key": F.col("listing_id"), "part": fold})
 
-    @cached_property
-    def products(self) -> CrossProducts:
-        """What the linear models are fitted from."""
-        return cross_products(self.examples, self.features)
+    @property
+    def examples(self) -> DataFrame:
+        """The training rows in the shape that the learners take."""
+        return as_examples(self.training_rows, "key", self.features, "target", F.col("part"))
 
     def test_rows(self) -> DataFrame:
         """The rows of the test period."""
         return self.rows.where("split = 'test'")
 
-    def score(self, predicted: Column, rows: DataFrame | None = None) -> DataFrame:
-        """The test rows' listing_id, date, actual, predicted and residual."""
-        rows = self.test_rows() if rows is None else rows
-        scored = rows.withColumns({"actual": F.col("target"), "predicted": predicted.cast("double")})
-        residual = (F.col("actual") - F.col("predicted")).alias("residual")
-        return scored.select("listing_id", self.date_column, "actual", "predicted", residual)
+    def residuals(self, predictions: DataFrame) -> DataFrame:
+        """Of test rows with their predicted value: listing_id, date, actual, predicted and residual."""
+        scored = predictions.withColumns({"actual": F.col("target"), "residual": F.expr("target - predicted")})
+        return scored.select("listing_id", self.date_column, "actual", "predicted", "residual")
 
 
 @dataclass(frozen=True)
 class Fitted:
-    """A model, its predictions for the test rows, and the search that chose its settings, if any.
+    """A pipeline that adds predicted to rows with the features, its test predictions, and its search, if any.
 
-    With too few training rows the model is None and the tables are empty.
+    With too few training rows the pipeline is None and the tables are empty.
     """
 
-    model: Any
+    pipeline: PipelineModel | None
     predictions: DataFrame
     search: DataFrame | None = None
 
+    @property
+    def model(self) -> Any:
+        """What the pipeline ends in: a ``LinearModel``, or one of Spark's tree ensembles."""
+        return self.pipeline and self.pipeline.stages[-1].model
 
-def _unfitted(experiment: Experiment, search: Schema | None = None) -> Fitted:
-    nothing = experiment.score(F.lit(None)).limit(0)
-    return Fitted(None, nothing, literal_table(experiment.spark, [], search) if search else None)
+
+def _fit(
+    experiment: Experiment,
+    estimator: Estimator,
+    features: Sequence[str],
+    search: Schema | None = None,
+    training_rows: DataFrame | None = None,
+) -> Fitted:
+    """Fit the pipeline of an estimator and test it. ``search`` is the schema in which to list its trials."""
+    pipeline = Pipeline(stages=[stages.FeatureArray(inputCols=features), estimator])
+    try:
+        fitted = pipeline.fit(experiment.training_rows if training_rows is None else training_rows)
+    except stages.TooFewRowsError:
+        nothing = experiment.residuals(experiment.test_rows().withColumn("predicted", F.col("target"))).limit(0)
+        return Fitted(None, nothing, search and literal_table(experiment.spark, [], search))
+    predictions, trials = experiment.residuals(fitted.transform(experiment.test_rows())), fitted.stages[-1].trials
+    if search and "test_mae" in search:
+        predictions = checkpoint(predictions)
+        (test_mae,) = predictions.agg(F.avg(F.abs("residual"))).first()
+        trials = [trial | experiment.sizes | {"test_mae": test_mae if trial["chosen"] else None} for trial in trials]
+    return Fitted(fitted, predictions, search and literal_table(experiment.spark, trials, search))
 
 
 def fit_median(experiment: Experiment) -> Fitted:
     """Predict the training median for every listing: the bar that a real model has to clear."""
-    (median,) = column_quantiles(experiment.rows.where("split = 'train'"), {"target": [0.5]})["target"]
-    return _unfitted(experiment) if median is None else Fitted(median, experiment.score(F.lit(median)))
+    return _fit(experiment, stages.MedianRegressor(), [], training_rows=experiment.rows.where("split = 'train'"))
 
 
 def fit_least_squares(experiment: Experiment) -> dict[str, Fitted]:
     """Fit ols_financial without the text features, and ols_full with them."""
     feature_sets = {"ols_financial": experiment.financial_features, "ols_full": experiment.features}
-    if not experiment.sizes["n_train"]:
-        return dict.fromkeys(feature_sets, _unfitted(experiment))
-    models = {name: experiment.products.fit(experiment.all_parts, used) for name, used in feature_sets.items()}
-    return {name: Fitted(model, experiment.score(model.prediction())) for name, model in models.items()}
+    unfolded = experiment.rows.where("split = 'train'").withColumn("part", F.lit(0))
+
+    def fit(features: list[str]) -> Fitted:
+        return _fit(experiment, stages.LeastSquares(inputCols=features), features, training_rows=unfolded)
+
+    fits = [partial(fit, features) for features in feature_sets.values()]
+    return dict(zip(feature_sets, run_together(experiment.spark, *fits)))
 
 
 def coefficient_table(experiment: Experiment, least_squares: Mapping[str, Fitted]) -> DataFrame:
     """Each weight with its standard error and two-sided t test, which are null for constant or dependent features."""
-    products, training, rows = experiment.products, experiment.all_parts, []
+    products, training, rows = cross_products(experiment.examples, experiment.features), experiment.all_parts, []
     for name, model in ((name, fitted.model) for name, fitted in least_squares.items() if fitted.model):
         errors, freedom = products.standard_errors(model, training), products.count(training) - model.rank
         for feature, weight in model.weights.items():
@@ -201,102 +218,60 @@ def coefficient_table(experiment: Experiment, least_squares: Mapping[str, Fitted
 
 def tune_ridge(experiment: Experiment) -> Fitted:
     """Choose the penalty with the best mean validation R2, and refit with it."""
-    products = experiment.products
-
-    def fold_scores(alpha: float) -> list[float]:
-        fitted = [(products.fit(fold.training, alpha=alpha), fold) for fold in experiment.folds]
-        scores = [products.r_squared(model, fold.validation) for model, fold in fitted]
-        return [score for score in scores if score is not None]
-
-    if not (experiment.has_folds and fold_scores(RIDGE_ALPHAS[0])):
-        return _unfitted(experiment, _RIDGE_SEARCH)
-    mean_r2 = {alpha: fmean(fold_scores(alpha)) for alpha in RIDGE_ALPHAS}
-    best = max(RIDGE_ALPHAS, key=mean_r2.get)
-    model = products.fit(experiment.all_parts, alpha=best)
-    search = [(no, alpha, mean_r2[alpha], alpha == best) for no, alpha in enumerate(RIDGE_ALPHAS)]
-    return Fitted(model, experiment.score(model.prediction()), literal_table(experiment.spark, search, _RIDGE_SEARCH))
-
-
-def _search_table(
-    experiment: Experiment, schema: Schema, cv_mae: Mapping[tuple, float], chosen: tuple, predictions: DataFrame
-) -> DataFrame:
-    """List each setting with its cross-validated error, and the chosen one also with its test error."""
-    test_mae = predictions.agg(F.avg(F.abs("residual"))).first()[0]
-    rows = [
-        (*setting, *experiment.sizes.values(), error, setting == chosen, test_mae if setting == chosen else None)
-        for setting, error in cv_mae.items()
-    ]
-    return literal_table(experiment.spark, rows, {**schema, **_SCORES})
-
-
-def _tune_trees(experiment: Experiment, schema: Schema, candidates: Mapping[tuple, Forest | Boosting]) -> Fitted:
-    """Cross-validate each candidate, named by its row of the search table, and refit the first of the best."""
-    if not experiment.has_folds:
-        return _unfitted(experiment, {**schema, **_SCORES})
-    with vector_table(experiment.examples) as vectors:
-        journal, cases = Journal(vectors), itertools.product(candidates.values(), experiment.folds)
-        fits = [partial(journal.score, type(settings).validation_mae, settings, fold) for settings, fold in cases]
-        errors = np.reshape(fit_together(vectors, fits), (len(candidates), -1))
-        cv_mae = dict(zip(candidates, errors.mean(axis=1).tolist()))
-        chosen = min(cv_mae, key=cv_mae.get)
-        model = journal.model(candidates[chosen])
-    test = with_predictions(model, experiment.test_rows(), feature_array(experiment.features))
-    predictions = checkpoint(experiment.score(F.col("predicted"), test))
-    return Fitted(model, predictions, _search_table(experiment, schema, cv_mae, chosen, predictions))
+    ridge = stages.RidgeSearch(inputCols=experiment.features, alphas=RIDGE_ALPHAS, numFolds=len(experiment.folds))
+    return _fit(experiment, ridge, experiment.features, _RIDGE_SEARCH)
 
 
 def tune_forest(
-    experiment: Experiment, sizes: Sequence[int] = FOREST_SIZES, depths: Sequence[int] = FOREST_DEPTHS
+    experiment: Experiment,
+    sizes: Sequence[int] = FOREST_SIZES,
+    depths: Sequence[int] = FOREST_DEPTHS,
+    fits_at_once: int = N_FOLDS,
 ) -> Fitted:
-    """Choose the forest's size and depth by validation error."""
-    grid = {
-        (size, 0 if depth == UNLIMITED_DEPTH else depth): Forest(size, depth, FOREST_MIN_LEAF_ROWS, SEED)
-        for size in sizes
-        for depth in depths
-    }
-    return _tune_trees(experiment, _FOREST_SETTINGS, grid)
+    """Choose the forest's size and depth by validation error, and refit with them."""
+    grid = {"sizes": sizes, "depths": depths, "minLeafRows": FOREST_MIN_LEAF_ROWS}
+    forest = stages.ForestSearch(**grid, numFolds=len(experiment.folds), parallelism=fits_at_once, seed=SEED)
+    fitted = _fit(experiment, forest, experiment.features, _FOREST_SEARCH)
+    return replace(fitted, search=fitted.search.replace(UNLIMITED_DEPTH, 0, ["max_depth"]))
 
 
-def draw_boosting_settings(random: np.random.Generator) -> Boosting:
-    """Draw one trial from the search space; the learning rate is uniform in its logarithm."""
+def tune_boosting(experiment: Experiment, trials: int = SEARCH_TRIALS) -> Fitted:
+    """Search boosting settings, cheap ones first, stopping each fold early, and refit the best with all its trees."""
+    boosting = stages.BoostingSearch(numTrials=trials, numFolds=len(experiment.folds), seed=SEED)
+    return _fit(experiment, boosting, experiment.features, _BOOSTING_SEARCH)
 
-    def whole(low: int, high: int) -> int:
-        return int(random.integers(low, high, endpoint=True))
 
-    return Boosting(
-        n_trees=whole(200, 1000),
-        learning_rate=math.exp(random.uniform(math.log(0.01), math.log(0.3))),
-        max_depth=whole(3, 8),
-        min_leaf_rows=whole(10, 50),
-        row_share=random.uniform(0.6, 1.0),
-        feature_share=random.uniform(0.5, 1.0),
-        seed=SEED,
-    )
+def fit_all(experiment: Experiment, trials: int = SEARCH_TRIALS) -> dict[str, Fitted]:
+    """Tune, refit and test all six models. The others run beside the boosted search, which takes longest."""
 
+    def fit_simple_models() -> dict[str, Fitted]:
+        median, least_squares = fit_median(experiment), fit_least_squares(experiment)
+        return {"baseline_median": median, **least_squares, "ridge": tune_ridge(experiment)}
 
-def tune_boosting(experiment: Experiment, trials: int = SEARCH_TRIALS) -> Fitted:
-    """Search boosting settings at random, stopping each fold early, and refit the best with all its trees."""
-    random = np.random.default_rng(SEED)
-    drawn = [draw_boosting_settings(random) for _ in range(trials)]
-    shown = attrgetter(*list(_BOOSTING_SETTINGS)[1:])
-    candidates = {(no, *shown(trial)): trial for no, trial in enumerate(drawn, start=1)}
-    return _tune_trees(experiment, _BOOSTING_SETTINGS, candidates)
+    # The boosted search needs all cores at first and only one for its refit, so the forests are in no hurry.
+    searches = partial(tune_boosting, experiment, trials), partial(tune_forest, experiment, fits_at_once=1)
+    boosted, forest, simple = run_together(experiment.training_rows.sparkSession, *searches, fit_simple_models)
+    return simple | {"random_forest": forest, "boosted_trees": boosted}
+
+
+def describe_pipelines(spark: SparkSession, pipelines: Mapping[str, PipelineModel | None]) -> DataFrame:
+    """Per model: its features, and the number of settings that it was chosen from; null if it was not fitted."""
+    fitted = {name: pipeline.stages for name, pipeline in pipelines.items() if pipeline}
+    rows = [(name, first.getInputCols(), len(last.trials)) for name, (first, last) in fitted.items()]
+    described = literal_table(spark, rows, {"model": "string", "features": "array<string>", "n_trials": "int"})
+    return for_every_label(described, "model", pipelines)
 
 
 def learning_curve(
     experiment: Experiment, settings: Boosting = STANDARD_BOOSTING, patience: int = PATIENCE
 ) -> DataFrame:
     """Boost on the last fold until its validation error stops improving, and list the errors tree by tree."""
-    train, validation = [], []
+    errors = []
     if experiment.has_folds:
         with vector_table(experiment.examples) as vectors:
-            for train_rmse, validation_rmse in settings.errors_by_round(vectors, experiment.folds[-1]):
-                train.append(train_rmse)
-                validation.append(validation_rmse)
-                if rounds_until_stop(validation, patience):
-                    break
-    best = min(range(len(validation)), key=validation.__getitem__, default=None)
-    rows = [(no, *errors, no == best) for no, errors in enumerate(zip(train, validation))]
+            errors = settings.errors_by_round(vectors, experiment.folds[-1], patience)
+    best = min(range(len(errors)), key=lambda no: errors[no][1], default=None)
+    rows = [(no, *both, no == best) for no, both in enumerate(errors)]
     return literal_table(experiment.spark, rows, _LEARNING_CURVE)
 
 

@@ -28,7 +28,7 @@ def median_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors on the test period of always predicting the training median."""
     experiment = models.Experiment(feature_columns(spark, data_dir, "listing_id", "ipo_date", TARGET))
     baseline = models.fit_median(experiment)
-    median = F.lit(baseline.model).cast("double").alias("predicted")
+    median = F.lit(baseline.model and baseline.model.intercept).cast("double").alias("predicted")
     return baseline.predictions.agg(*experiment.size_columns(), median, *error_measures())
 
 

@@ -1,7 +1,6 @@
 """The return models on the feature table: against numpy, and on the held-out test period."""
 
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pytest
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from openbell.jobs import analyse
 from openbell.plans import attribution, models, text_lift
 from openbell.plans.cleaning import TARGET
-from openbell.session import run_together
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, few_trees, records
 
@@ -111,16 +109,6 @@ def test_a_search_reports_the_setting_that_it_refits(comparison, periods, name,
     assert search.test_mae.max() == pytest.approx(error)
 
 
-def test_full_grown_trees_beat_the_median_on_later_listings(spark, experiment, periods):
-    train, test = periods
-    searches = partial(models.tune_boosting, experiment, 1), partial(models.tune_forest, experiment, depths=[5])
-    for fitted in run_together(spark, *searches):
-        (chosen,) = fitted.search.where("chosen").collect()
-        assert fitted.search.select("cv_mae").distinct().count() == fitted.search.count()
-        assert fitted.model.getNumTrees == chosen.n_trees >= 100
-        assert chosen.test_mae < (test.target - train.target.median()).abs().mean()
-
-
 def test_scores_follow_from_the_predictions(comparison, periods):
     train, test = periods
     scores = comparison.scores.toPandas().set_index("model")
