@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _AMOUNT_DECORATION = r"(?U)[$,%\s]"
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def is_finite(number: Column | str) -> Column:
@@ -20,7 +20,7 @@ def finite(number: Column) -> Column:
 def parse_amount(text: Column | str) -> Column:
     """Read texts such as ``$1,234.50`` and ``-12.5%``; anything else, like ``1.2B``, is null."""
     bare = F.regexp_replace(text, _AMOUNT_DECORATION, "")
-    return finite(F.regexp_extract(bare, _DECIMAL, 0).try_cast("double"))
+    return finite(F.regexp_extract(bare, DECIMAL, 0).try_cast("double"))
 
 
 def safe_divide(numerator: Column, denominator: Column, default: float | None = None) -> Column:
@@ -41,3 +41,8 @@ def clip(number: Column, low: float | None, high: float | None) -> Column:
 def zero_below(number: Column, floor: float) -> Column:
     """Turn what is only rounding noise into an exact zero."""
     return F.when(number < floor, 0.0).otherwise(number)
+
+
+def zero_if_tiny(number: Column, size: float = 1e-9) -> Column:
+    """As ``zero_below``, for a number of either sign."""
+    return F.when(F.abs(number) < size, 0.0).otherwise(number)

@@ -1,9 +1,41 @@
-"""Checks that the feature table is fit for analysis."""
+"""The rules that the raw inputs and the feature table are held to."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openbell.plans.sectors import PLACEHOLDER_SECTORS
+from openbell.operators.rules import Forbidden, Known, Unique, count_violations
+from openbell.plans.calendar import DEAL_KEY
+from openbell.plans.cleaning import ENCODED, TARGET
+from openbell.plans.prospectuses import GATED_SCORES, UNIQUENESS
+from openbell.plans.sectors import MISSING_LABELS, PLACEHOLDER_SECTORS
+
+RAW_RULES = (
+    Forbidden("listings", "missing_ticker", "ticker is null"),
+    Forbidden("listings", "missing_date", "ipo_date is null"),
+    Forbidden("listings", "missing_price", "offer_price is null"),
+    Forbidden("listings", "missing_return", "first_day_return_pct is null"),
+    Forbidden("listings", "bad_price", "offer_price <= 0"),
+    Forbidden("listings", "total_loss", "first_day_return_pct <= -100"),
+    Forbidden("listings", "filed_late", "filing_date > ipo_date"),
+    Forbidden("listings", "placeholder_sector", f"sector in {(*PLACEHOLDER_SECTORS, *MISSING_LABELS)}"),
+    Unique("listings", "repeated_deal", DEAL_KEY, order="listing_id"),
+    Forbidden("price_bars", "missing_close", "close_price is null"),
+    Forbidden("price_bars", "close_outside_range", "close_price < low_price or close_price > high_price"),
+    Known("price_bars", "unlisted_ticker", ["ticker"], source="listings"),
+)
+
+_PLACEHOLDER = f"sector is null or sector in {tuple(PLACEHOLDER_SECTORS)}"
+_SHARES = [UNIQUENESS, *[name for name in GATED_SCORES if name.endswith("_ratio")]]
+FEATURE_RULES = (
+    Forbidden("features", "placeholder_sector", _PLACEHOLDER),
+    Unique("features", "repeated_deal", DEAL_KEY, order="listing_id"),
+    Forbidden("features", "missing_target", f"{TARGET} is null"),
+    Forbidden("features", "missing_code", " or ".join(f"{code} is null" for code in ENCODED)),
+    Forbidden("features", "share_outside_range", " or ".join(f"{share} not between 0 and 1" for share in _SHARES)),
+    Forbidden("features", "tone_without_text", "lm_negative_ratio is not null and full_text_path is null"),
+    Forbidden("features", "filed_late", "days_from_filing_to_pricing < 0"),
+    Forbidden("features", "missing_market_state", "vix_at_pricing is null"),
+)
 
 # The feature whose presence shows each kind of text coverage.
 COVERAGE = {"text": "lm_negative_ratio", "risk": "rf_lm_negative_ratio", "fog": "gunning_fog"}
@@ -16,7 +48,7 @@ class FailedCheckError(ValueError):
 
 def summarise(features: DataFrame) -> DataFrame:
     """One row with the table's size, years and text coverage, and whether every sector is a real one."""
-    placeholder = F.isnull("sector") | F.col("sector").isin(PLACEHOLDER_SECTORS)
+    placeholder = F.expr(_PLACEHOLDER)
     return features.agg(
         F.count("*").alias("n_listings"),
         F.count_distinct("sector").alias("n_sectors"),
@@ -36,3 +68,8 @@ def validate(features: DataFrame) -> DataFrame:
     if not found["passed"]:
         raise FailedCheckError(f"Rule no_placeholder_sector fails for {found['n_placeholder_sector']} listings.")
     return summary
+
+
+def feature_violations(features: DataFrame) -> DataFrame:
+    """How many listings break each of the ``FEATURE_RULES``."""
+    return count_violations(lambda _: features, "features", FEATURE_RULES).drop("table_name")

@@ -12,6 +12,7 @@ from openbell.operators.density import kernel_density
 from openbell.operators.profiling import describe
 from openbell.operators.quantiles import box_statistics, group_quantiles, trim_tails
 from openbell.operators.ranks import number_rows
+from openbell.operators.scatter import N_BINS, Grid, sample_per_group
 from openbell.plans.cleaning import TARGET
 from openbell.plans.market import MARKET_FEATURES
 from openbell.plans.prospectuses import UNIQUENESS
@@ -37,6 +38,7 @@ CORRELATED = [
 ]
 SCATTERED = [RETURN, "lm_negative_ratio", "log_offer_size", "vix_at_pricing", UNIQUENESS, "nasdaq_30d_return"]
 BINNED_TEXT_FEATURES = ["risk_factors_word_count", "lm_negative_ratio", "lm_uncertainty_ratio", UNIQUENESS]
+SAMPLED_POINTS, SAMPLE_SEED = 500, 42
 
 # The order in which the figures show sectors.
 SECTOR_DISPLAY_ORDER = [
@@ -253,3 +255,13 @@ def listing_scatter_points(features: DataFrame) -> DataFrame:
     wide = features.withColumns(panels).select("listing_id", RETURN, _regime(), *panels)
     points = wide.unpivot(["listing_id", RETURN, "market"], list(panels), "panel", "x")
     return points.dropna(subset=["x"]).select("panel", "listing_id", "x", RETURN, "market")
+
+
+def scatter_grid(features: DataFrame, n_bins: int = N_BINS) -> Grid:
+    """The grid of each panel of ``listing_scatter_points``, the same for both markets so that they can be compared."""
+    return Grid(checkpoint(listing_scatter_points(features)), "panel", "x", RETURN, n_bins)
+
+
+def scatter_sample(features: DataFrame, size: int = SAMPLED_POINTS, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Up to ``size`` of the ``listing_scatter_points`` of each panel and market, with the weight of each."""
+    return sample_per_group(checkpoint(listing_scatter_points(features)), ["panel", "market"], "listing_id", size, seed)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from openbell.operators.scatter import N_BINS
 from openbell.plans import estimates, master, quality, reports, underwriters
 from openbell.plans.calendar import DEAL_KEY
 from openbell.plans.cleaning import TARGET
@@ -17,6 +18,11 @@ def feature_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate(feature_columns(spark, data_dir, *quality.CHECKED_COLUMNS))
 
 
+def feature_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings break each rule that is declared for the feature table."""
+    return quality.feature_violations(stage(feature_columns(spark, data_dir)))
+
+
 def return_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of first-day returns, with and without the extreme tails."""
     return reports.return_histograms(feature_columns(spark, data_dir, RETURN))
@@ -126,10 +132,30 @@ def predictor_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.predictor_scatter_points(feature_columns(spark, data_dir, *columns))
 
 
+def _scattered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_columns(spark, data_dir, "listing_id", RETURN, "offer_size_m", "vix_at_pricing", "hot_market_dummy")
+
+
 def listing_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listings' points behind the plots of the return against deal size and against market volatility."""
-    columns = ["listing_id", RETURN, "offer_size_m", "vix_at_pricing", "hot_market_dummy"]
-    return reports.listing_scatter_points(feature_columns(spark, data_dir, *columns))
+    return reports.listing_scatter_points(_scattered_columns(spark, data_dir))
+
+
+def scatter_density_grid(spark: SparkSession, data_dir: str, n_bins: int = N_BINS) -> DataFrame:
+    """The scatter points counted on a grid per panel and market, so that any number of them can be drawn."""
+    return reports.scatter_grid(_scattered_columns(spark, data_dir), n_bins).counts("market")
+
+
+def scatter_grid_edges(spark: SparkSession, data_dir: str, n_bins: int = N_BINS) -> DataFrame:
+    """Where the bins of the density grid begin and end, for each panel and axis."""
+    return reports.scatter_grid(_scattered_columns(spark, data_dir), n_bins).edges()
+
+
+def scatter_point_sample(
+    spark: SparkSession, data_dir: str, size: int = reports.SAMPLED_POINTS, seed: int = reports.SAMPLE_SEED
+) -> DataFrame:
+    """A seeded sample of the scatter points of each panel and market, to draw over the density grid."""
+    return reports.scatter_sample(_scattered_columns(spark, data_dir), size, seed)
 
 
 def underwriter_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
