@@ -14,7 +14,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 import openbell
-from openbell.jobs import analyse, ingest, predict, prepare, study
+from openbell.jobs import analyse, ingest, predict, prepare, restate, screen, study
 from openbell.jobs.workspace import Workspace
 from openbell.plans.quality import FailedCheckError
 from openbell.queries import features, hypotheses, ingestion, models, reports, texts
@@ -22,7 +22,8 @@ from openbell.session import get_session
 from openbell.sources.raw import MissingInputError
 from openbell.streaming import catch_up
 
-_MODULES = (study, ingest, prepare, analyse, predict, catch_up, ingestion, features, texts, reports, hypotheses, models)
+_JOBS = (study, screen, ingest, prepare, restate, analyse, predict, catch_up)
+_MODULES = (*_JOBS, ingestion, features, texts, reports, hypotheses, models)
 _SHOWN_ROWS = 20
 
 

@@ -1,4 +1,4 @@
-"""Jobs that read the feature table and publish reports, tests and models."""
+"""Jobs that publish reports, tests and models, most of them from the feature table."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -9,9 +9,22 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from openbell.jobs.ingest import store_closes
 from openbell.jobs.prepare import stored_features, stored_text_features
 from openbell.jobs.workspace import Workspace
-from openbell.plans import attribution, hypotheses, models, prospectuses, quality, reports, text_lift, tone
+from openbell.plans import (
+    attribution,
+    hypotheses,
+    listing_index,
+    market,
+    master,
+    models,
+    prospectuses,
+    quality,
+    reports,
+    text_lift,
+    tone,
+)
 from openbell.plans.cleaning import TARGET
 from openbell.session import run_together
 from openbell.sources.literals import literal_table
@@ -57,6 +70,18 @@ def build_report_mart(spark: SparkSession, data_dir: str, output_dir: str | None
     return literal_table(spark, zip(range(1, len(written) + 1), written, sizes), _MART)
 
 
+def build_new_listing_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the closes by ticker, and build from that store a daily equal-weight index of recent listings.
+
+    A listing is in the index for its first 44 days. The index comes with its drawdown and its return above the market.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    tables = workspace.inputs()
+    returns = listing_index.daily_returns(master.deals(tables["listings"]), store_closes(workspace))
+    series = market.daily_series(tables.or_empty("index_closes"))
+    return workspace.publish("new_listing_index", listing_index.equal_weight_index(returns, series))
+
+
 def hypothesis_test_report(
     spark: SparkSession,
     data_dir: str,
@@ -87,16 +112,11 @@ class ModelComparison:
 
 
 def compare_models(experiment: models.Experiment, trials: int = models.SEARCH_TRIALS) -> ModelComparison:
-    """Tune, refit and test all six models."""
-    fitted = {
-        "baseline_median": models.fit_median(experiment),
-        **models.fit_least_squares(experiment),
-        "ridge": models.tune_ridge(experiment),
-    }
-    searches = partial(models.tune_forest, experiment), partial(models.tune_boosting, experiment, trials)
-    fitted["random_forest"], fitted["boosted_trees"] = run_together(experiment.spark, *searches)
-    explained = attribution.attributions(experiment, fitted["boosted_trees"].model)
-    return ModelComparison(fitted, models.compare(experiment, fitted), explained)
+    """Tune, refit, test and compare all six models, and explain the boosted one."""
+    fitted = models.fit_all(experiment, trials)
+    explain = partial(attribution.attributions, experiment, fitted["boosted_trees"].model)
+    scores, explained = run_together(experiment.spark, partial(models.compare, experiment, fitted), explain)
+    return ModelComparison(fitted, scores, explained)
 
 
 def train_and_compare_models(

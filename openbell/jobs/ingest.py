@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from openbell.jobs.workspace import Workspace
 from openbell.operators.joins import broadcast_if_small
+from openbell.operators.tallies import Tally
 from openbell.plans import calendar, filings, market, master, prices, text_files
 from openbell.plans.calendar import DEAL_KEY
 from openbell.plans.text_files import FULL_TEXT, MDA, RISK_FACTORS, file_name
@@ -16,6 +17,8 @@ from openbell.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
+FILING_STATUSES = ["ok", "cached", "cik_not_found", "no_filing", "download_error"]
+
 _GROUPS_PER_LINE = 50
 
 
@@ -89,8 +92,9 @@ def attach_filings(
 
     added = workspace.texts.add(_texts_to_store(listings.where("not cached"), tables["filing_documents"]))
     summary = _filing_summary(listings.join(text_files.section_lengths(added, F.col("n_chars")), DEAL_KEY, "left"))
-    written = workspace.publish("filing_summary", summary, "csv")
-    log_counts(written, "status", "Listings per filing status")
+    statuses = Tally.of_values("status", FILING_STATUSES)
+    written = workspace.publish("filing_summary", statuses.watch(summary), "csv")
+    log.info("Listings per filing status: %s", statuses)
     return written
 
 
@@ -128,16 +132,34 @@ def _filing_summary(listings: DataFrame) -> DataFrame:
     )
 
 
+def store_closes(workspace: Workspace) -> DataFrame:
+    """Store the one close that counts for each ticker and day, by ticker in date order, and read the store back."""
+    sources = workspace.raw.stamps("price_bars")
+    return workspace.closes.replace(prices.latest_closes(workspace.raw["price_bars"]), sources)
+
+
+def stored_closes(workspace: Workspace) -> DataFrame:
+    """Read the store of closes, building it first if there is none or the bars have changed."""
+    build = partial(store_closes, workspace)
+    return workspace.closes.read_or_build(build, partial(workspace.raw.stamps, "price_bars"))
+
+
 def listing_price_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_listings: int | None = None
 ) -> DataFrame:
-    """Compute each listing's first close and its day, week and month returns from the bars, written as CSV."""
+    """Compute each listing's first close and its day, week and month returns from the bars, written as CSV.
+
+    Once the output folder has a store of closes, that is kept up to date and used, which spares the bars a shuffle.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    tables = workspace.inputs()
+    tables, statuses = workspace.inputs(), Tally.of_values("status", prices.STATUSES)
     deals = _for_trial_run(prices.priced_deals(master.deals(tables["listings"])), max_listings)
-    metrics = prices.price_metrics(deals, tables["price_bars"]).select(*prices.PRICE_METRICS)
-    written = workspace.publish("price_metrics", metrics, "csv")
-    log_counts(written, "status", "Listings per price status")
+    if workspace.closes.exists():
+        metrics = prices.price_metrics(deals, stored_closes(workspace), prices.stored_windows)
+    else:
+        metrics = prices.price_metrics(deals, tables["price_bars"])
+    written = workspace.publish("price_metrics", statuses.watch(metrics.select(*prices.PRICE_METRICS)), "csv")
+    log.info("Listings per price status: %s", statuses)
     return written
 
 

@@ -49,7 +49,7 @@ def _cleaning_sources(workspace: Workspace) -> dict:
 def clean_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_master: bool = False
 ) -> DataFrame:
-    """Drop incomplete deals, classify, fill, winsorise and encode, and write the result as Parquet.
+    """Drop incomplete deals, classify, fill, winsorise and encode, and write the result as Parquet, by year.
 
     The master table is rewritten first; with ``keep_master``, only if it is out of date. The written
     table also has the exchange's one-hot encoding, as the map exchange_indicators.
@@ -57,10 +57,9 @@ def clean_listings(
     workspace = Workspace(spark, data_dir, output_dir)
     if not keep_master:
         workspace.run(merge_master_listings)
-    sources, deals = _cleaning_sources(workspace), workspace.master.read()
-    written = workspace.clean.replace(cleaning.clean(deals, workspace.raw), sources)
-    if log.isEnabledFor(logging.INFO):
-        log.info("Dropped %d incomplete listings.", deals.count() - written.count())
+    sources, dropped = _cleaning_sources(workspace), cleaning.completeness()
+    written = workspace.clean.replace(cleaning.clean(dropped.watch(workspace.master.read()), workspace.raw), sources)
+    log.info("Dropped %d of %d listings: %s", dropped.counts["incomplete"], dropped.n_rows, dropped)
     log_counts(written, "sector", "Listings per sector")
     return written.select(*cleaning.CLEAN)
 
@@ -86,7 +85,7 @@ def build_feature_table(
     max_terms: int = FeatureSettings.max_terms,
     ngram_range: tuple[int, int] = FeatureSettings.ngram_range,
 ) -> DataFrame:
-    """Add calendar, market, deal and prospectus features to the cleaned listings, and write them as Parquet.
+    """Add calendar, market, deal and prospectus features to the cleaned listings, and write them by year.
 
     The market features look back ``lookback`` trading days. A market is hot if its listings of the last
     ``hot_days`` reach the ``hot_quantile``. Uniqueness uses ``max_terms`` terms whose number of words is

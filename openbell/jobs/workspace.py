@@ -4,19 +4,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from openbell.jobs.model_store import ModelStore
 from openbell.jobs.text_store import TextStore
 from openbell.plans.calendar import CALENDAR
 from openbell.plans.cleaning import CLEAN
 from openbell.plans.features import FEATURES
 from openbell.plans.market import MARKET_SERIES
 from openbell.plans.master import MASTER, REFRESHED
+from openbell.plans.prices import CLOSES
 from openbell.plans.prospectuses import TEXT_FEATURES
 from openbell.plans.scoring import STATISTICS
 from openbell.sources.literals import literal_table
 from openbell.sources.raw import RawTables
 from openbell.sources.schemas import LISTINGS, Schema
 from openbell.sources.scratch import new_folder
-from openbell.sources.store import StoredTable
+from openbell.sources.store import BucketedTable, DividedTable, StoredTable, YearlyTable
 
 
 class Workspace:
@@ -31,10 +33,12 @@ class Workspace:
         self.texts = TextStore(spark, f"{self.folder}/texts")
         self.market = self.table("market_series", MARKET_SERIES, "csv")
         self.master = self.table("master_listings", MASTER, "csv")
-        self.clean = self.table("clean_listings", CLEAN | {"exchange_indicators": "map<string, int>"})
-        self.features = self.table("features", FEATURES)
+        self.clean = self.yearly_table("clean_listings", CLEAN | {"exchange_indicators": "map<string, int>"})
+        self.features = self.yearly_table("features", FEATURES)
         self.text_features = self.table("text_features", TEXT_FEATURES)
+        self.closes = BucketedTable(spark, f"{self.folder}/closes", CLOSES)
         self.return_model = self.table("return_model", STATISTICS)
+        self.return_models = ModelStore(spark, f"{self.folder}/return_models")
 
     def run(self, job: Callable[..., DataFrame], **options: object) -> DataFrame:
         """Run another job on the same inputs and output folder."""
@@ -44,6 +48,14 @@ class Workspace:
         """A table in the output folder."""
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, file_format)
 
+    def yearly_table(self, name: str, schema: Schema) -> YearlyTable:
+        """A table of listings in the output folder, of which single years can be read."""
+        return YearlyTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def divided_table(self, name: str, schema: Schema, divider: str) -> DividedTable:
+        """A table in the output folder whose rows lie apart by the value of one column."""
+        return DividedTable(self.spark, f"{self.folder}/{name}", schema, divider)
+
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a final result, replacing an earlier one, and return it as read back."""
         return self.table(name, dict(rows.dtypes), file_format).replace(rows)

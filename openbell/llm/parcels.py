@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from openbell.llm.arrays import as_binary, changes, flat_bytes, offsets_of
 
 PARCELS = "address bigint, numbers binary, text binary"
-LOAD_BYTES = 24 * 2**20
+LOAD_BYTES = 16 * 2**20
 FAN_OUT = 2**14
 
 # The bits that a key keeps besides those that name its bucket. More would save few false matches.
 KEY_BITS = 32
+_TEXT_BYTES_AT_ONCE = 2**20
 _N_NUMBERS = 6
 _ENTRY_BYTES = 8 * _N_NUMBERS
 
@@ -37,6 +38,10 @@ class Entries:
     value: np.ndarray
     text: pa.Array | None = None
 
+    def __getitem__(self, is_chosen: np.ndarray) -> "Entries":
+        numbers = (self.key, self.doc_id, self.variant, self.place, self.value)
+        return Entries(*[column[is_chosen] for column in numbers], self.text.filter(is_chosen))
+
     def columns(self) -> tuple[np.ndarray, np.ndarray]:
         """The numbers as the rows of a matrix, of which the last has the sizes of the texts, and their bytes."""
         no_texts = np.empty(0, np.uint8), np.zeros(len(self.key) + 1, np.int64)
@@ -77,9 +82,16 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, tuple[np.n
 
 
 def buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[Entries]:
-    """Open the parcels that a task was delivered, and yield each bucket's entries together."""
+    """Open the parcels that a task was delivered, and yield the entries of each bucket.
+
+    One with much text comes in several parts, but entries with equal keys always come together.
+    """
     for _, parcels in itertools.groupby(_opened(batches), lambda parcel: parcel[0]):
-        yield Entries.of_columns([columns for _, columns in parcels])
+        bucket = Entries.of_columns([columns for _, columns in parcels])
+        parts = bucket.key % (1 + bucket.text.total_values_length // _TEXT_BYTES_AT_ONCE)
+        yield from (bucket[parts == no] for no in np.unique(parts)) if parts.any() else [bucket]
+    # Spark keeps the worker for later tasks, which may need far less.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
@@ -140,3 +152,4 @@ class Route:
                     "text": [zstandard.compress(data[offsets[first] : offsets[end]]) for first, end in cuts],
                 }
             )
+        pa.default_memory_pool().release_unused()

@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries and jobs return, to read and to test against.
 
 Each lies in an ``sql`` folder beside the code it describes. A line ``-- uses: a, b`` names the
-statements that it builds on; they are put in front of it as common table expressions.
+statements that it builds on; they are put in front of it as common table expressions. ``<<a>>`` stands for
+the whole of statement a, which then reads whatever tables are named like the raw inputs in that place.
 """
 
 import re
@@ -9,6 +10,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INLINED = re.compile(r"<<(\w+)>>")
 
 
 @cache
@@ -29,4 +31,4 @@ def _with_sources(name: str) -> list[str]:
 def statement(name: str) -> str:
     """One self-contained statement over views that are named like the raw inputs."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _with_sources(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return _INLINED.sub(lambda other: statement(other[1]), f"WITH {steps}\nSELECT * FROM {name}")

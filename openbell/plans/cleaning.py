@@ -10,6 +10,7 @@ from openbell.functions.numbers import clip
 from openbell.operators.encoding import one_hot, target_encoder
 from openbell.operators.joins import Step
 from openbell.operators.quantiles import column_quantiles
+from openbell.operators.tallies import Tally
 from openbell.plans import master, sectors
 from openbell.sources.raw import RawTables
 from openbell.sources.scratch import stage
@@ -27,6 +28,12 @@ MAX_EXCHANGES = 20
 CLEAN = master.MASTER | dict.fromkeys([TARGET, *ENCODED], "double")
 
 
+def completeness() -> Tally:
+    """A tally of the deals that ``complete_deals`` drops as incomplete, and of those without each required value."""
+    gaps = {f"no_{name}": F.isnull(name) for name in REQUIRED}
+    return Tally({"incomplete": F.greatest(*gaps.values()), **gaps})
+
+
 def complete_deals(deals: DataFrame, tables: RawTables, columns: Collection[str] = CLEAN.keys()) -> DataFrame:
     """Keep the deals with a date, a price and a first close, classified if the wanted ``columns`` need it.
 

@@ -1,11 +1,14 @@
 """Closes and returns of the weeks around each listing, from raw daily bars."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from openbell.functions.numbers import is_finite, relative_change
 from openbell.operators.joins import day_range_join
 
+CLOSES = {"ticker": "string", "trade_date": "date", "close_price": "double", "fetched_at": "timestamp"}
 LISTING_KEY = {"listing_id": "bigint", "ticker": "string", "ipo_date": "date"}
 PRICE_METRICS = LISTING_KEY | {
     "first_day_close": "double",
@@ -14,6 +17,7 @@ PRICE_METRICS = LISTING_KEY | {
     "first_month_return": "double",
     "status": "string",
 }
+STATUSES = ["ok", "no_ipo_date_close", "no_data"]
 
 # The event window, in calendar days from the listing.
 FIRST_OFFSET, LAST_OFFSET = -3, 44
@@ -22,6 +26,9 @@ ANCHOR_OFFSETS = {"window_bar": FIRST_OFFSET, "day_bar": 0, "week_bar": 7, "mont
 # An anchor sorts by earliest day, then latest fetch, then greatest close, so the least one is the best.
 ANCHORS = dict.fromkeys(ANCHOR_OFFSETS, "struct<day: int, minus_fetch: bigint, minus_close: double>")
 
+# Pairs deals with their closes: ``price_windows`` for raw bars, or ``stored_windows``.
+Windows = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def latest_closes(bars: DataFrame, instrument: str = "ticker") -> DataFrame:
     """One finite close per instrument and day: the latest fetched, and of those the greatest."""
@@ -43,7 +50,16 @@ def price_windows(deals: DataFrame, bars: DataFrame) -> DataFrame:
     return day_range_join(deals, latest_closes(bars), "ipo_date", "trade_date", ["ticker"], FIRST_OFFSET, LAST_OFFSET)
 
 
-def anchor_bars(deals: DataFrame, bars: DataFrame) -> DataFrame:
+def stored_windows(deals: DataFrame, closes: DataFrame) -> DataFrame:
+    """``price_windows`` from ``latest_closes`` that are stored in buckets by ticker; they stay where they are.
+
+    A ticker has one close a day at most, so the calendar bounds what a deal meets, however often it was polled.
+    """
+    offsets = deals.join(closes, "ticker").withColumn("day_offset", F.datediff("trade_date", "ipo_date"))
+    return offsets.where(F.col("day_offset").between(FIRST_OFFSET, LAST_OFFSET))
+
+
+def anchor_bars(deals: DataFrame, bars: DataFrame, windows: Windows = price_windows) -> DataFrame:
     """Add the anchors to the deals that have a bar in their window, and leave out the others."""
     bar = F.struct(
         F.col("day_offset").alias("day"),
@@ -51,7 +67,7 @@ def anchor_bars(deals: DataFrame, bars: DataFrame) -> DataFrame:
         (-F.col("close_price")).alias("minus_close"),
     )
     candidates = {name: F.when(F.col("day_offset") >= offset, bar) for name, offset in ANCHOR_OFFSETS.items()}
-    return best_anchors(price_windows(deals, bars).withColumns(candidates), deals.columns)
+    return best_anchors(windows(deals, bars).withColumns(candidates), deals.columns)
 
 
 def best_anchors(candidates: DataFrame, key: list[str]) -> DataFrame:
@@ -78,10 +94,10 @@ def with_metrics(anchored: DataFrame) -> DataFrame:
     )
 
 
-def price_metrics(deals: DataFrame, bars: DataFrame) -> DataFrame:
+def price_metrics(deals: DataFrame, bars: DataFrame, windows: Windows = price_windows) -> DataFrame:
     """The metrics of every priced deal, with the calendar's own quote kept as calendar_return."""
     priced = priced_deals(deals).select(*LISTING_KEY, "offer_price", F.col("underpricing").alias("calendar_return"))
-    anchored = priced.join(anchor_bars(priced.select(*LISTING_KEY), bars), list(LISTING_KEY), "left")
+    anchored = priced.join(anchor_bars(priced.select(*LISTING_KEY), bars, windows), list(LISTING_KEY), "left")
     return with_metrics(anchored).select(*PRICE_METRICS, "calendar_return")
 
 

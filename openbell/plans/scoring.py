@@ -4,8 +4,10 @@ A fitted study is one table of ``STATISTICS``. It can be written and read like a
 parts, such as the category codes, never leave the cluster.
 """
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +76,12 @@ class FittedStudy:
         self.model = None if intercept is None else LinearModel(intercept, weights, rank=1 + len(weights))
 
     def predict(self, deals: DataFrame, tables: RawTables) -> DataFrame:
-        """Add the model's features, with gaps as 0, and predicted to rows like the master's; null without a model."""
+        """Add ``with_features`` and the linear model's value as predicted; that is null without a model."""
+        predicted = self.model.prediction() if self.model else F.lit(None).cast("double")
+        return self.with_features(deals, tables).withColumn("predicted", predicted)
+
+    def with_features(self, deals: DataFrame, tables: RawTables) -> DataFrame:
+        """Add the models' features, with gaps as 0, to rows like the master's."""
         named = deals.fillna({"lead_underwriter": cleaning.UNKNOWN_UNDERWRITER})
         filled = {name: F.coalesce(name, self._constant(f"median_{name}")) for name in MEDIAN_FILLED}
         listings = stage(sectors.classify(named, tables.or_empty("sector_rules")).withColumns(filled))
@@ -89,9 +96,8 @@ class FittedStudy:
         steps = [features.with_calendar_features, features.with_log_sizes, features.with_spac_flag]
         rows = reduce(DataFrame.transform, [*steps, features.prepare_steps(tables.spark, preparations)], listings)
         used = [name for name in features.FEATURES if name in MEDIAN_FILLED or name not in listings.columns]
-        predicted = self.model.prediction() if self.model else F.lit(None).cast("double")
         gapless = {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in used if name != TARGET}
-        return rows.withColumns(gapless).withColumn("predicted", predicted)
+        return rows.withColumns(gapless)
 
     def _part(self, statistic: str, *columns: str) -> DataFrame:
         return self._statistics.where(F.col("statistic") == statistic).selectExpr(*columns)
@@ -126,3 +132,18 @@ class FittedStudy:
         scored = distances.select("listing_id", F.col("distance").alias(UNIQUENESS))
         gated = prospectuses.gated_scores(texts.scores)
         return lambda rows: prospectuses.with_gated_scores(rows, gated).join(scored, "listing_id", "left")
+
+
+def predict_cohorts(pipelines: Mapping[str, PipelineModel | None], cohorts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per model and deal of some named cohorts: actual, its target if it has one, and predicted; null without a model.
+
+    The deals' features are computed once, and all models are applied in one scan of them.
+    """
+    labelled = [rows.withColumn("cohort", F.lit(cohort)) for cohort, rows in cohorts.items()]
+    rows = stage(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled))
+    for name, pipeline in pipelines.items():
+        scored = pipeline.transform(rows) if pipeline else rows.withColumn("predicted", F.lit(None).cast("double"))
+        rows = scored.withColumnRenamed("predicted", name)
+    described = ["cohort", *DEAL_KEY, "actual"]
+    stacked = rows.withColumnRenamed("target", "actual").unpivot(described, list(pipelines), "model", "predicted")
+    return stacked.select("model", *described, "predicted")

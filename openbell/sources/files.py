@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, so that it means the same wherever it is used."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Tell whether a path is an existing folder."""
     system, location = _locate(spark, path)

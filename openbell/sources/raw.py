@@ -10,19 +10,14 @@ from pyspark.sql import functions as F
 
 from openbell.session import over_all_cores
 from openbell.sources import files
+from openbell.sources.delimited import column_places, typed
 from openbell.sources.literals import literal_table
 from openbell.sources.schemas import RAW_TABLES, Schema, ddl
 from openbell.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-# Other headers under which hand-kept CSV files carry a column.
-CSV_HEADER_ALIASES = {
-    "exchange_name": "exchange",
-    "prestige_rank": "rank",
-    "trade_date": "date",
-    "close_price": "close",
-}
+SPLIT_CSV_SETTING = "spark.openbell.splitCsvFiles"
 
 # Tables whose rows take far longer to parse than to read, with the unique key to spread them by.
 _SLOW_TO_PARSE = {"prospectus_files": "file_name", "calendar_pages": "page_id", "issuer_directory": "chunk_id"}
@@ -48,14 +43,16 @@ class RawTables:
         return name in self.substitutes or self.path(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.substitutes:
-            return self.substitutes[name]()
+        return self.substitutes[name]() if name in self.substitutes else self.read(name, RAW_TABLES[name])
+
+    def read(self, name: str, schema: Schema) -> DataFrame:
+        """Read an input as it was delivered, with some of its columns."""
         self.require(name)
         path = self.path(name)
         if path.endswith(".parquet"):
-            rows = self.spark.read.schema(ddl(RAW_TABLES[name])).parquet(path)
+            rows = self.spark.read.schema(ddl(schema)).parquet(path)
         elif path.endswith(".csv"):
-            rows = read_csv(self.spark, path, RAW_TABLES[name])
+            rows = read_csv(self.spark, path, schema)
         else:
             return read_text_folder(self.spark, path)
         return over_all_cores(rows, _SLOW_TO_PARSE[name]) if name in _SLOW_TO_PARSE else rows
@@ -98,27 +95,21 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
     Columns are found by header, ignoring order, case and underscores. An absent column and a value
     that does not fit its type become null; an absent ``listing_id`` follows the order of the lines.
-    A quoted value may span lines. That keeps Spark from splitting a file, so deliver a large input as
-    a folder of files.
+    A quoted value may span lines, which keeps Spark from splitting a file. Where none does, set
+    ``SPLIT_CSV_SETTING`` to true, and many tasks share a large file.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=True)
-    headers = {_header_key(header): header for header in text.columns}
+    may_span_lines = spark.conf.get(SPLIT_CSV_SETTING, "false").lower() != "true"
+    text = spark.read.csv(path, header=True, escape='"', multiLine=may_span_lines)
+    places = column_places(text.columns, schema)
 
     def column(name: str, sql_type: str) -> Column:
-        header = headers.get(_header_key(name)) or headers.get(CSV_HEADER_ALIASES.get(name))
-        if header is None:
-            return F.monotonically_increasing_id() + 1 if name == "listing_id" else F.lit(None).cast(sql_type)
-        value = text[f"`{header}`"]
-        # Spreadsheets write the whole numbers of a column with gaps as 9.0.
-        return (value.try_cast("double") if sql_type == "int" else value).try_cast(sql_type)
+        if name in places:
+            return typed(text[f"`{text.columns[places[name]]}`"], sql_type)
+        return F.monotonically_increasing_id() + 1 if name == "listing_id" else F.lit(None).cast(sql_type)
 
     return text.select([column(name, sql_type).alias(name) for name, sql_type in schema.items()])
 
 
-def _header_key(header: str) -> str:
-    return header.strip().lower().replace("_", "")
-
-
 def _file_name() -> Column:
     return F.substring_index("path", "/", -1).alias("file_name")
 

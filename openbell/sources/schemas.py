@@ -71,6 +71,13 @@ RAW_TABLES: Mapping[str, Schema] = {
     "stop_words": {"word": "string"},
 }
 
+# All columns of a delivered bar; the study itself needs only the closes.
+WHOLE_BARS = (
+    {"ticker": "string", "trade_date": "date"}
+    | dict.fromkeys(["open_price", "high_price", "low_price", "close_price"], "double")
+    | {"volume": "bigint", "fetched_at": "timestamp"}
+)
+
 
 def ddl(schema: Schema) -> str:
     """Spell a schema the way Spark's readers take it."""

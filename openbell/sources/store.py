@@ -5,11 +5,12 @@ Readers see the earlier contents until then, and a job may read the very table t
 Nothing is deleted here; ``superseded_folders`` tells a retention job what it may remove.
 """
 
+import hashlib
 import json
 import posixpath
 from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.sources import files
@@ -31,7 +32,9 @@ MAX_DELTAS = 8
 
 _VERSION_PREFIX = "version-"
 _NOTE = "_note.json"
+_ATTACHMENTS = "_attachments"
 _PARTITION = "part"
+_MARKED_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _VersionedFolder:
@@ -69,16 +72,17 @@ class _VersionedFolder:
     def _note(self, folder: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{folder}/{_NOTE}"))
 
-    def _write_version(self, rows: DataFrame, note: Mapping, *partition_by: str) -> str:
+    def _claim_version(self, note: Mapping) -> str:
         """Write the note first. It claims the version, and no complete version is ever without it."""
-        version = 1 + max((int(folder.rpartition("-")[2]) for folder in self._recent_versions()), default=0)
-        folder = self._folder(version)
+        self._last_written = 1 + max((int(folder.rpartition("-")[2]) for folder in self._recent_versions()), default=0)
+        folder = self._folder(self._last_written)
         files.write_text(self.spark, f"{folder}/{_NOTE}", json.dumps(note))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.file_format, "append", list(partition_by), **self._options)
-        self._last_written = version
         return folder
 
+    def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
+        writer = rows.write.options(**self._options, **_MARKED_WHEN_COMPLETE)
+        writer.save(folder, self.file_format, "append", list(partition_by))
+
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], self.schema)
@@ -97,7 +101,7 @@ class StoredTable(_VersionedFolder):
 
     def read(self) -> DataFrame:
         """Read the table with its declared schema."""
-        return self._load([self.current_folder()])
+        return self._read_version(self.current_folder())
 
     def stamps(self) -> dict[str, str]:
         """The table's name with a text that changes whenever it does, if it exists."""
@@ -119,16 +123,108 @@ class StoredTable(_VersionedFolder):
             build()
         return self.read()
 
-    def replace(self, rows: DataFrame, made_from: Mapping | None = None) -> DataFrame:
-        """Make ``rows`` the table's contents, and return them as read back. By default the sources stay the same."""
-        note = self.made_from() if made_from is None else made_from
-        return self._load([self._write_version(rows.select(*self.schema), note)])
+    def replace(
+        self, rows: DataFrame, made_from: Mapping | None = None, attach: Callable[[str], object] | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the table's contents, and return them as read back. By default the sources stay the same.
+
+        ``attach`` may first write files of its own into the folder that it is given; they become current with the rows.
+        """
+        folder = self._claim_version(self.made_from() if made_from is None else made_from)
+        if attach:
+            attach(f"{folder}/{_ATTACHMENTS}")
+        self._write_version(rows.select(*self.schema), folder)
+        return self._read_version(folder)
+
+    def read_with_attachments(self) -> tuple[DataFrame, str]:
+        """The rows of the last completed write, and the folder of the files that were attached to that same one."""
+        folder = self.current_folder()
+        return self._read_version(folder), f"{folder}/{_ATTACHMENTS}"
 
     def superseded_folders(self) -> list[str]:
         """List the folders that new readers will never use."""
         current = self._current() or ""
         return [folder for folder in self._versions() if folder < current]
 
+    def _write_version(self, rows: DataFrame, folder: str) -> None:
+        self._write(rows, folder)
+
+    def _read_version(self, folder: str) -> DataFrame:
+        return self._load([folder])
+
+
+class DividedTable(StoredTable):
+    """A Parquet table with a folder for each value of its ``divider``, so that one can be read without the others.
+
+    The divider is one of the table's columns, or the name for a ``value`` that is derived from them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, divider: str, value: Column | None = None):
+        super().__init__(spark, path, schema)
+        self._divider, self._value = divider, F.col(divider) if value is None else value
+
+    def read_only(self, *values: object) -> DataFrame:
+        """Read the rows with some values of the divider. A filter on a divider among the columns does the same."""
+        return self._divided(self.current_folder()).where(F.col(self._divider).isin(*values)).select(*self.schema)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write_version(self, rows: DataFrame, folder: str) -> None:
+        self._write(self._arranged(rows.withColumn(self._divider, self._value)), folder, self._divider)
+
+    def _divided(self, folder: str) -> DataFrame:
+        schema = literal_table(self.spark, [], self.schema).withColumn(self._divider, self._value).schema
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def _read_version(self, folder: str) -> DataFrame:
+        return self._divided(folder).select(*self.schema)
+
+
+class YearlyTable(DividedTable):
+    """A table of listings that is divided by ipo_year, the year of their ipo_date."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        super().__init__(spark, path, schema, "ipo_year", F.year("ipo_date"))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Gather a small year into one file, and split a large one over many tasks."""
+        return rows.hint("rebalance", self._divider)
+
+
+class BucketedTable(StoredTable):
+    """A Parquet table that is bucketed by its first column, and sorted by the first two within each bucket.
+
+    Joins and windows by the first column need no shuffle of it. Each version is entered into the session's
+    catalog when it is used, as an external table, so the catalog need not outlast the session.
+    """
+
+    def replace(
+        self, rows: DataFrame, made_from: Mapping | None = None, attach: Callable[[str], object] | None = None
+    ) -> DataFrame:
+        """As for any stored table. There is a bucket, of one file, for each of the session's shuffle partitions."""
+        layout = {"n_buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions"))}
+        return super().replace(rows, {**(self.made_from() if made_from is None else made_from), **layout}, attach)
+
+    def _entered(self, folder: str) -> str:
+        key, order, *_ = self.schema
+        identity = f"{folder} {files.stamp(self.spark, f'{folder}/{_NOTE}')}"
+        name = f"{posixpath.basename(self.path)}_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}, {order}) INTO {self._note(folder)['n_buckets']} BUCKETS"
+        options = ", ".join(f"'{option}' '{value}'" for option, value in _MARKED_WHEN_COMPLETE.items())
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{name}` ({ddl(self.schema)}) USING parquet OPTIONS ({options}) {layout}"
+            " LOCATION :folder",
+            {"folder": files.qualified(self.spark, folder)},
+        )
+        return name
+
+    def _write_version(self, rows: DataFrame, folder: str) -> None:
+        rows.repartition(self._note(folder)["n_buckets"], rows.columns[0]).write.insertInto(self._entered(folder))
+
+    def _read_version(self, folder: str) -> DataFrame:
+        return self.spark.table(self._entered(folder))
+
 
 class PartitionedTable(_VersionedFolder):
     """A Parquet table whose partitions are replaced one by one, so that a write costs what it touches.
@@ -148,7 +244,7 @@ class PartitionedTable(_VersionedFolder):
     def replace_partition(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the contents of one partition, and return them as read back."""
         others = {other: folders for other, folders in self._manifest().items() if other != name}
-        self._write_version(rows.select(*self.schema, F.lit(name).alias(_PARTITION)), others, _PARTITION)
+        self._write(rows.select(*self.schema, F.lit(name).alias(_PARTITION)), self._claim_version(others), _PARTITION)
         return self.read([name])
 
     def superseded_folders(self) -> list[str]:
@@ -198,7 +294,7 @@ class MergedTable(PartitionedTable):
         merged = self._merge(super()._read(due).unionByName(changes.select(*self.schema)))
         # Rebalancing gathers a small month into one file and splits a large one over many tasks.
         rows = merged.select(*self.schema, self._month).hint("rebalance", _PARTITION)
-        self._write_version(rows, manifest, _PARTITION)
+        self._write(rows, self._claim_version(manifest), _PARTITION)
 
     def _read(self, partitions: Sequence[Sequence[str]]) -> DataFrame:
         settled = super()._read([folders for folders in partitions if len(folders) == 1])

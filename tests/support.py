@@ -105,6 +105,11 @@ def input_folder(folder: Path, **tables: Iterable[Mapping] | None) -> str:
     return str(folder)
 
 
+def latest(spark: SparkSession, folder: Path) -> DataFrame:
+    """Read the newest version of a stored Parquet table, as another program would."""
+    return spark.read.parquet(str(max(Path(folder).glob("version-*"))))
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """A result as plain dictionaries."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()

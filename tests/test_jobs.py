@@ -24,6 +24,7 @@ from tests.support import (
     by_key,
     configured,
     input_folder,
+    latest,
     records,
     sql_result,
     write_raw,
@@ -37,10 +38,6 @@ def calendar_page(**prices):
     return [{"page_id": 1, "scrape_year": 2021, "html": PAGE.format(rows)}]
 
 
-def latest(spark, folder):
-    return spark.read.parquet(str(max(Path(folder).glob("version-*"))))
-
-
 def test_the_master_is_stable_and_picks_up_new_files(spark, tmp_path):
     inputs, outputs = input_folder(tmp_path / "in", listings=[LISTING]), str(tmp_path / "out")
     first = records(prepare.merge_master_listings(spark, inputs, outputs))
