@@ -92,6 +92,14 @@ def test_a_phrase_in_every_document_crowds_no_bucket(n_shared):
         assert max(sizes) < 2 * sum(sizes) / 100
 
 
+def test_a_bucket_with_much_text_is_judged_in_parts(monkeypatch):
+    monkeypatch.setattr(parcels, "_TEXT_BYTES_AT_ONCE", 2000)
+    rows = [(no, prose(no // 2, 60) + prose(100 + no, 5)) for no in range(40)]
+    found, (_, around) = in_one_process(rows, anchors.WINDOW_WORDS, 1)
+    assert_as_plainly(found, rows)
+    assert len(around) > 5
+
+
 def test_thirteen_words_are_a_repeat_at_every_offset_and_twelve_are_none(spark):
     source = [f"w{no}" for no in range(400)]
     rows = [(0, " ".join(source))]
