@@ -1,10 +1,12 @@
 """Near-duplicate documents, by SimHash fingerprints and BK-trees.
 
-Copies collapse into one fingerprint before anything is searched. Two fingerprints that differ in few
-bits agree on most blocks of bits, so only those in one *cell*, with the same value in some choice of
-blocks, are compared. A cell is cut into shards of bounded size, and each shard is a BK-tree that its
-own fingerprints search. The trees of a cell with several shards are broadcast to the others, or
-shuffled to them if they measure too large. No link is lost on the way.
+Copies collapse into one fingerprint before anything is searched. The fingerprints are cut into shards of
+bounded size, and each shard is a BK-tree. The trees are broadcast to the other shards, or shuffled to them
+if they measure too large, and every search follows only the edges within the radius.
+
+Searching all trees for all fingerprints would be quadratic. But two fingerprints that differ in few bits
+agree on most blocks of bits, so a large corpus is first divided into *cells* of a few shards, each with
+one value in some choice of bits. No link is lost on the way.
 """
 
 import itertools
@@ -29,7 +31,8 @@ MAX_DISTANCE = 3
 SHARD_SIZE = 4096
 
 _BITS = 64
-_CELL_SIZE = 64
+# A mean cell has between half this many fingerprints and this many.
+_CELL_SIZE = 4 * SHARD_SIZE
 _HASHES_AT_ONCE = 2**17
 _FINGERPRINTS_AT_ONCE = 2**15
 
@@ -68,13 +71,13 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _cell_masks(n_fingerprints: int, max_distance: int) -> list[int]:
-    """Sets of bits such that close fingerprints agree on one at least, wide enough to keep a mean cell small."""
-    n_blocks = max_distance + 1
-    while n_blocks < _BITS and n_fingerprints > _CELL_SIZE * 2 ** (_BITS * (1 - max_distance / n_blocks)):
+    """Sets of bits such that close fingerprints agree on one at least, and just wide enough for ``_CELL_SIZE``."""
+    width, n_blocks = (max(n_fingerprints - 1, 0) // _CELL_SIZE).bit_length(), max_distance + 1
+    while n_blocks < _BITS and width > _BITS * (1 - max_distance / n_blocks):
         n_blocks += 1
-    bit_blocks = [sum(1 << bit for bit in range(first, _BITS, n_blocks)) for first in range(n_blocks)]
-    masks = [sum(chosen) for chosen in itertools.combinations(bit_blocks, n_blocks - max_distance)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    choices = itertools.combinations(range(n_blocks), n_blocks - max_distance)
+    masks = {sum([1 << bit for bit in range(_BITS) if bit % n_blocks in chosen][:width]) for chosen in choices}
+    return np.array(sorted(masks), np.uint64).view(np.int64).tolist()
 
 
 def _grow_trees(member_lists: pa.Array) -> pa.Array:

@@ -56,10 +56,10 @@ def test_trees_find_all_close_values(monkeypatch, radius):
     assert sorted(found) == list(zip(*np.nonzero(is_match)))
 
 
-@pytest.mark.parametrize("n_fingerprints", [0, 10**8, 10**11])
+@pytest.mark.parametrize("n_fingerprints", [0, 10**5, 10**8, 10**11])
 def test_close_fingerprints_share_a_cell_at_every_size(n_fingerprints):
     masks = simhash._cell_masks(n_fingerprints, 3)
-    assert n_fingerprints < 256 * 2 ** min((mask % 2**64).bit_count() for mask in masks)
+    assert n_fingerprints <= 4 * simhash.SHARD_SIZE * 2 ** min((mask % 2**64).bit_count() for mask in masks)
     for bits in itertools.combinations(range(0, 64, 2), 3):
         assert any(not mask & sum(1 << bit + bit % 4 // 2 for bit in bits) for mask in masks)
 
@@ -73,6 +73,26 @@ def test_crowded_cells_are_sharded_without_losing_a_link(spark, either_size):
     assert groups(found) == {group for group in expected if len(group) > 1}
 
 
+def test_at_the_default_sizes_deep_trees_are_broadcast_and_most_edges_pruned(spark, monkeypatch):
+    scattered = np.random.default_rng(1).integers(0, 2**64, 17_000, np.uint64)
+    values, sent, broadcast = np.append(scattered, scattered[:500] ^ 0b10011), [], simhash.broadcast_if_small
+    monkeypatch.setattr(simhash, "broadcast_if_small", lambda trees: sent.append(broadcast(trees)) or sent[-1])
+    signed = values.view(np.int64).tolist()
+    labels = simhash.fingerprint_components(table(spark, "fingerprint bigint", zip(signed)))
+    assert groups(by_key(labels, "fingerprint", "label")) == set(map(frozenset, zip(signed, signed[17_000:])))
+
+    assert "strategy=broadcast" in sent[0]._jdf.queryExecution().analyzed().toString()
+    members, steps = map(np.array, sent[0].select("members", "steps_to_parent").first())
+    depths = [0]
+    for step in steps[1:]:
+        depths.append(depths[-step] + 1)
+    assert len(members) > simhash.SHARD_SIZE / 2 and max(depths) >= 4
+    compared, count_bits = [], np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda pairs: compared.append(len(pairs)) or count_bits(pairs))
+    list(bk_trees.search(members.view(np.uint64), steps, values[:1000], np.zeros(1000), simhash.MAX_DISTANCE))
+    assert sum(compared) < 0.1 * 1000 * len(members)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(no, no + 1) for no in range(40)] + [(100, no) for no in range(101, 400)] + [(500, 501), (501, 500)]
     found = by_key(connected_components(table(spark, "left bigint; right bigint", links)), "node", "label")
