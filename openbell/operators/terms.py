@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.functions.words import Measure, Words, measure_words, split_words
+from openbell.sources.literals import short_list
 
 MAX_TERMS = 5000
 MIN_DOCUMENTS = 2
@@ -91,7 +92,7 @@ def fit_vocabulary(
 
     The stop words are a hand-kept list that does not grow with the corpus; they travel with the tasks.
     """
-    skipped = frozenset(row["word"] for row in stop_words.dropna().collect())
+    skipped = frozenset(row["word"] for row in short_list(stop_words.dropna(), "stop words"))
     idf = F.log((1 + documents.count()) / (1 + F.col("doc_count"))) + 1
     counted = term_frequencies(documents, text, _index_word_test(skipped), ngram_range)
     shared = counted.where(F.col("doc_count") >= MIN_DOCUMENTS).withColumn("idf", idf)

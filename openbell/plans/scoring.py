@@ -21,7 +21,7 @@ from openbell.plans.calendar import DEAL_KEY
 from openbell.plans.cleaning import ENCODED, MEDIAN_FILLED, TARGET
 from openbell.plans.features import FeatureSettings
 from openbell.plans.prospectuses import UNIQUENESS, MeasuredTexts
-from openbell.sources.literals import literal_table
+from openbell.sources.literals import literal_table, short_list
 from openbell.sources.raw import RawTables
 from openbell.sources.scratch import stage
 
@@ -121,7 +121,7 @@ class FittedStudy:
     def _text_features(self, listings: DataFrame, tables: RawTables) -> Step:
         terms = Vocabulary(
             self._part("idf", "label as term", "value as idf", "position").toArrow().sort_by("position"),
-            frozenset(word for (word,) in self._part("stop_word", "label").collect()),
+            frozenset(word for (word,) in short_list(self._part("stop_word", "label"), "stop words")),
             (int(self._constants["shortest_term"]), int(self._constants["longest_term"])),
         )
         of_listings = lookup(listings.select(*DEAL_KEY), DEAL_KEY, "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from openbell.operators.dedup import first_per_key
+from openbell.sources.literals import short_list
 
 DEFAULT_SECTOR = "Industrials"
 # Labels that name no sector, and the spellings of a missing label in exported tables.
@@ -48,7 +49,7 @@ def _name_decisions(rules: DataFrame) -> list[Column]:
     Neighbours with the same outcome become one pattern, unless that would renumber groups that a rule
     refers to.
     """
-    ordered = sorted(rules.collect(), key=lambda rule: rule.rule_id)
+    ordered = sorted(short_list(rules, "rules for company names"), key=lambda rule: rule.rule_id)
 
     def outcome(rule: Row) -> tuple:
         return rule.sector, rule.layer, rule.rule_id if _REFERS_TO_GROUP.search(rule.match_text) else None

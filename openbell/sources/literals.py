@@ -3,12 +3,14 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from openbell.sources.schemas import Schema, ddl
 
+MAX_LIST_ROWS = 200_000
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: Schema) -> DataFrame:
     """Build a table from tuples, or from mappings whose absent keys become null.
@@ -25,3 +27,11 @@ def for_every_label(rows: DataFrame, column: str, labels: Iterable[str], counts:
     every = literal_table(rows.sparkSession, [(label,) for label in labels], {column: "string"})
     complete = every.join(rows, column, "left")
     return complete.fillna(0, list(counts)) if counts else complete
+
+
+def short_list(rows: DataFrame, what: str) -> list[Row]:
+    """Fetch a hand-kept list that is to travel with the tasks; one of over ``MAX_LIST_ROWS`` rows is refused."""
+    found = rows.take(MAX_LIST_ROWS + 1)
+    if len(found) > MAX_LIST_ROWS:
+        raise ValueError(f"There are over {MAX_LIST_ROWS:,} {what}, which is too many to send to every task.")
+    return found

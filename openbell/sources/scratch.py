@@ -7,6 +7,7 @@ import tempfile
 import threading
 import uuid
 from urllib.parse import urlsplit
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from openbell.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_checkpoints: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,9 +44,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. Best for narrow rows that are read back whole."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once and cut their lineage. Best for narrow rows that are read back whole.
+
+    What this function has returned is not written again.
+    """
+    if rows not in _checkpoints:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _checkpoints.add(rows)
+    return rows
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from openbell.jobs.text_store import TextStore
 from openbell.operators.dedup import first_per_key
 from openbell.plans import text_files, tone
-from openbell.sources import scratch, store
+from openbell.sources import literals, scratch, store
 from openbell.sources.literals import literal_table
 from openbell.sources.raw import MissingInputError, RawTables
 from openbell.sources.store import MergedTable, StoredTable
@@ -153,3 +153,16 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(cluster)
+
+
+def test_a_checkpoint_is_not_written_twice(spark):
+    once = scratch.checkpoint(spark.range(3))
+    assert scratch.checkpoint(once) is once
+    assert scratch.checkpoint(once.where("id > 0")).count() == 2
+
+
+def test_a_list_that_is_too_long_to_travel_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(literals, "MAX_LIST_ROWS", 3)
+    assert len(literals.short_list(spark.range(3), "words")) == 3
+    with pytest.raises(ValueError, match="over 3 words"):
+        literals.short_list(spark.range(4), "words")
