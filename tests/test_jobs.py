@@ -221,7 +221,8 @@ def test_later_stages_see_the_new_listings_and_texts(tiny_dir, tmp_path, unbroke
     write_raw(tmp_path / "in/prospectus_files.parquet", "prospectus_files", named)
 
     counts, features = unbroken
-    assert_same_rows(features, sql_result(extended, "build_feature_table"))
+    assert sorted(features.columns) == sorted(FEATURES)
+    assert_same_rows(features.select(*FEATURES), sql_result(extended, "build_feature_table"))
     found = by_key(counts, "stage", "row_count", "rows_with_text")
     for stage, job in [("filings", "attach_filings"), ("master", "merge_master_listings"), ("clean", "clean_listings")]:
         paths = sql_result(extended, job)["full_text_path"]
