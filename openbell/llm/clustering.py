@@ -74,6 +74,14 @@ class Clustering:
     grid: Grid
     centroids: Sequence[Sequence[int]]
 
+    @classmethod
+    def of_summary(cls, clusters: DataFrame, grid: Grid = Grid()) -> "Clustering":
+        """Take the centroids from a stored ``summary``. A ValueError is raised if they do not fit the grid."""
+        centroids = [row["centroid"] for row in clusters.orderBy("cluster").select("centroid").collect()]
+        if any(len(centroid) != grid.dimensions for centroid in centroids):
+            raise ValueError(f"The centroids do not have {grid.dimensions} dimensions.")
+        return cls(grid, centroids)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Keep the rows with a usable vector, and add cluster, the nearest centroid, and the squared distance.
 

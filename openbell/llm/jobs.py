@@ -171,6 +171,19 @@ def cluster_embeddings(
     return _write(model.summary(assigned), f"{output_dir}/clusters.parquet")
 
 
+def assign_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str, clusters: str, dimensions: int = clustering.Grid.dimensions
+) -> DataFrame:
+    """Write the usable rows of ``embeddings.parquet`` with their nearest centroid of an earlier clustering.
+
+    ``clusters`` is the ``clusters.parquet`` that ``cluster_embeddings`` wrote. Its centroids do not move, so the
+    cluster numbers of all deliveries mean the same.
+    """
+    model = clustering.Clustering.of_summary(spark.read.parquet(clusters), clustering.Grid(dimensions))
+    assigned = model.assign(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return _write(assigned, f"{output_dir}/embeddings.parquet")
+
+
 def audit_filters(
     spark: SparkSession, data_dir: str, output_dir: str, labels: str | None = None, part: str = "lang"
 ) -> DataFrame:

@@ -69,6 +69,10 @@ def test_clusters_and_filter_shares_are_written(spark, tiny_dir, tmp_path):
         for name in ("embeddings", "clusters", "filter_steps", "filter_shares")
     )
     assert Counter(row["cluster"] for row in records(assigned)) == by_key(clusters, "cluster", "n_vectors")
+    again = jobs.assign_embeddings(spark, tiny_dir, f"{tmp_path}/again", f"{tmp_path}/clusters.parquet")
+    assert by_key(again, "vec_id", "cluster", "distance") == by_key(assigned, "vec_id", "cluster", "distance")
+    with pytest.raises(ValueError, match="32 dimensions"):
+        jobs.assign_embeddings(spark, tiny_dir, f"{tmp_path}/narrow", f"{tmp_path}/clusters.parquet", 32)
     n_sources = read_documents(spark, tiny_dir).select("source").distinct().count()
     assert (steps.count(), shares.count()) == (600 * n_sources, 5 * n_sources)
 
