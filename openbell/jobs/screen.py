@@ -5,7 +5,7 @@ the input, and a rerun replaces them together.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +19,18 @@ from openbell.session import run_together
 from openbell.sources import delimited, files
 from openbell.sources.literals import literal_table
 from openbell.sources.raw import MissingInputError
-from openbell.sources.schemas import RAW_TABLES, WHOLE_BARS, Schema
+from openbell.sources.schemas import DELIVERED_TABLES, Schema
 
 log = logging.getLogger(__name__)
 
 KEPT, QUARANTINED = "kept", "quarantined"
 
-_DELIVERED = {**RAW_TABLES, "price_bars": WHOLE_BARS}
-
 
 def quarantine(workspace: Workspace, rules: Sequence[Rule] = RAW_RULES) -> DataFrame:
     """Write each input that has rules to ``checked/<name>``, divided by verdict, and list the violations per rule."""
 
     def delivered(name: str) -> DataFrame:
-        return workspace.raw.read(name, _DELIVERED[name])
+        return workspace.raw.read(name, DELIVERED_TABLES[name])
 
     def write(name: str, rows: DataFrame) -> None:
         judged = rows.withColumn("verdict", F.when(F.size("broken_rules") > 0, QUARANTINED).otherwise(KEPT))
@@ -57,10 +55,10 @@ def validate_raw_inputs(
     return quarantine(Workspace(spark, data_dir, output_dir), rules)
 
 
-def load_lines(workspace: Workspace, path: str, name: str, schema: Schema) -> DataFrame:
+def load_lines(workspace: Workspace, path: str, name: str, schema: Schema, sources: Mapping | None = None) -> DataFrame:
     """Write ``delimited.read_lines`` to ``loaded/<name>``, divided by status, and their counts to a table beside it."""
     rows, statuses = delimited.read_lines(workspace.spark, path, schema), Tally.of_values("status", delimited.STATUSES)
-    written = workspace.divided_table(f"loaded/{name}", dict(rows.dtypes), "status").replace(statuses.watch(rows))
+    written = workspace.loaded_lines(name, schema).replace(statuses.watch(rows), sources or {})
     log.info("Lines of %s per status: %s", name, statuses)
     counts = literal_table(workspace.spark, statuses.counts.items(), {"status": "string", "n_lines": "bigint"})
     workspace.publish(f"loaded/{name}_status_counts", counts)
@@ -72,9 +70,11 @@ def load_csv_input(
 ) -> DataFrame:
     """Load a large ``<table>.csv`` into a typed table; a damaged line is quarantined with its reason.
 
-    Many tasks share the file, so a value may not span lines.
+    Many tasks share the file, so a value may not span lines. Until the file changes, later jobs on the same
+    output folder read the sound rows of the typed table in its place.
     """
     path = f"{data_dir}/{table}.csv"
-    if table not in _DELIVERED or not files.exists(spark, path):
-        raise MissingInputError(f"{path} is missing, or is none of the inputs {', '.join(_DELIVERED)}.")
-    return load_lines(Workspace(spark, data_dir, output_dir), path, table, _DELIVERED[table])
+    if table not in DELIVERED_TABLES or not files.exists(spark, path):
+        raise MissingInputError(f"{path} is missing, or is none of the inputs {', '.join(DELIVERED_TABLES)}.")
+    workspace = Workspace(spark, data_dir, output_dir)
+    return load_lines(workspace, path, table, DELIVERED_TABLES[table], workspace.raw.stamps(table))

@@ -14,9 +14,10 @@ from openbell.plans.master import MASTER, REFRESHED
 from openbell.plans.prices import CLOSES
 from openbell.plans.prospectuses import TEXT_FEATURES
 from openbell.plans.scoring import STATISTICS
+from openbell.sources import delimited
 from openbell.sources.literals import literal_table
 from openbell.sources.raw import RawTables
-from openbell.sources.schemas import LISTINGS, Schema
+from openbell.sources.schemas import DELIVERED_TABLES, LISTINGS, Schema
 from openbell.sources.scratch import new_folder
 from openbell.sources.store import BucketedTable, DividedTable, StoredTable, YearlyTable
 
@@ -26,7 +27,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
-        self.raw = RawTables(spark, data_dir)
+        self.raw = RawTables(spark, data_dir, typed_copy=self._sound_lines)
         self.folder = output_dir or new_folder(spark, "study")
         self.calendar = self.table("calendar", CALENDAR, "csv")
         self.refreshed = self.table("refreshed_listings", REFRESHED | {"pending": "boolean"})
@@ -56,6 +57,10 @@ class Workspace:
         """A table in the output folder whose rows lie apart by the value of one column."""
         return DividedTable(self.spark, f"{self.folder}/{name}", schema, divider)
 
+    def loaded_lines(self, name: str, schema: Schema) -> DividedTable:
+        """The lines of a CSV input as they were loaded, the sound ones apart from the damaged."""
+        return self.divided_table(f"loaded/{name}", {**schema, **delimited.VERDICT}, "status")
+
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a final result, replacing an earlier one, and return it as read back."""
         return self.table(name, dict(rows.dtypes), file_format).replace(rows)
@@ -77,6 +82,11 @@ class Workspace:
         is_absorbed = self.refreshed.stamps().items() <= self.master.made_from().items()
         return literal_table(self.spark, [], LISTINGS) if is_absorbed else self.refreshed.read().where("pending")
 
+    def _sound_lines(self, name: str) -> DataFrame | None:
+        """The typed rows of a CSV input, if it has been loaded and has not changed since."""
+        loaded = self.loaded_lines(name, DELIVERED_TABLES[name])
+        return loaded.read_only(delimited.OK) if loaded.made_from() == self.raw.stamps(name) else None
+
     def _listings(self) -> DataFrame:
         if not self.master.exists():
             return self.refreshed.read()

@@ -15,6 +15,8 @@ from openbell.functions.strings import empty_to_null
 from openbell.sources.schemas import Schema
 
 OK, WRONG_WIDTH, BAD_VALUE = STATUSES = ("ok", "wrong_width", "bad_value")
+# What ``read_lines`` adds to the columns of a file.
+VERDICT = {"status": "string", "corrupt_record": "string"}
 
 # Other headers under which hand-kept CSV files carry a column.
 CSV_HEADER_ALIASES = {
@@ -53,6 +55,11 @@ def typed(text: Column, sql_type: str) -> Column:
     return (text.try_cast("double") if sql_type == "int" else text).try_cast(sql_type)
 
 
+def absent(name: str, sql_type: str) -> Column:
+    """What stands for a column that a file lacks: null, but a listing_id follows the order of the lines."""
+    return F.monotonically_increasing_id() + 1 if name == "listing_id" else F.lit(None).cast(sql_type)
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
@@ -67,9 +74,9 @@ def read_lines(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """One row for each line below the header of a UTF-8 file: the schema's columns, status and corrupt_record.
 
     The status is wrong_width if the line has more or fewer fields than the header, bad_value if its bytes are
-    no UTF-8, a field's quotes are broken or a value does not fit its type, and else ok. Empty fields and absent
-    columns are null, and texts are kept exactly. A bad line is given unchanged as corrupt_record, and of its
-    values only that of the schema's first column, if it can be read, to tell which row it was.
+    no UTF-8, a field's quotes are broken or a value does not fit its type, and else ok. Empty fields are null,
+    missing columns are ``absent``, and texts are kept exactly. A bad line is given unchanged as corrupt_record,
+    and of its values only that of the schema's first column, if it can be read, to tell which row it was.
 
     A folder is read as one file; all its files must have the same header.
     """
@@ -79,9 +86,12 @@ def read_lines(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     headers = next(csv.reader([header]))
     places = column_places(headers, schema)
 
+    def value(name: str, sql_type: str) -> Column:
+        return _strictly_typed(F.col("texts")[name], sql_type) if name in places else absent(name, sql_type)
+
     fields = F.col("fields")
     texts = {name: empty_to_null(_unquoted(F.get(fields, places.get(name, -1)))) for name in schema}
-    values = [_strictly_typed(F.col("texts")[name], sql_type).alias(name) for name, sql_type in schema.items()]
+    values = [value(name, sql_type).alias(name) for name, sql_type in schema.items()]
     flaws = [
         ~F.is_valid_utf8("value"),
         F.exists(fields, lambda field: field.startswith('"') & ~field.rlike(rf"\A{_QUOTED}\z")),

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from openbell.session import over_all_cores
 from openbell.sources import files
-from openbell.sources.delimited import column_places, typed
+from openbell.sources.delimited import absent, column_places, typed
 from openbell.sources.literals import literal_table
 from openbell.sources.schemas import RAW_TABLES, Schema, ddl
 from openbell.sources.scratch import checkpoint
@@ -32,12 +32,14 @@ class RawTables:
     """A folder that holds each input as ``<name>.parquet`` or ``<name>.csv``.
 
     The prospectuses may also be plain files in a folder ``prospectus_files``. A table is only
-    looked for when a job asks for it.
+    looked for when a job asks for it. Where ``typed_copy`` has rows for the name of a CSV input,
+    they are read in its place.
     """
 
     spark: SparkSession
     folder: str
     substitutes: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    typed_copy: Callable[[str], DataFrame | None] = lambda name: None
 
     def __contains__(self, name: str) -> bool:
         return name in self.substitutes or self.path(name) is not None
@@ -52,7 +54,8 @@ class RawTables:
         if path.endswith(".parquet"):
             rows = self.spark.read.schema(ddl(schema)).parquet(path)
         elif path.endswith(".csv"):
-            rows = read_csv(self.spark, path, schema)
+            copy = self.typed_copy(name)
+            rows = read_csv(self.spark, path, schema) if copy is None else copy.select(*schema)
         else:
             return read_text_folder(self.spark, path)
         return over_all_cores(rows, _SLOW_TO_PARSE[name]) if name in _SLOW_TO_PARSE else rows
@@ -72,12 +75,12 @@ class RawTables:
 
     def substituting(self, name: str, read: Callable[[], DataFrame]) -> "RawTables":
         """Return the same inputs, but with one of them taken from ``read`` when it is first needed."""
-        return RawTables(self.spark, self.folder, {**self.substitutes, name: cache(read)})
+        return replace(self, substitutes={**self.substitutes, name: cache(read)})
 
     def without(self, *names: str) -> "RawTables":
         """Return the same inputs, but with some of them empty."""
         emptied = {name: partial(literal_table, self.spark, [], RAW_TABLES[name]) for name in names}
-        return RawTables(self.spark, self.folder, {**self.substitutes, **emptied})
+        return replace(self, substitutes={**self.substitutes, **emptied})
 
     def stamps(self, *names: str) -> dict[str, str]:
         """For those of some inputs that exist, a text that changes whenever they do."""
@@ -103,9 +106,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     places = column_places(text.columns, schema)
 
     def column(name: str, sql_type: str) -> Column:
-        if name in places:
-            return typed(text[f"`{text.columns[places[name]]}`"], sql_type)
-        return F.monotonically_increasing_id() + 1 if name == "listing_id" else F.lit(None).cast(sql_type)
+        return typed(text[f"`{text.columns[places[name]]}`"], sql_type) if name in places else absent(name, sql_type)
 
     return text.select([column(name, sql_type).alias(name) for name, sql_type in schema.items()])
 

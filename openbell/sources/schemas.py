@@ -77,6 +77,7 @@ WHOLE_BARS = (
     | dict.fromkeys(["open_price", "high_price", "low_price", "close_price"], "double")
     | {"volume": "bigint", "fetched_at": "timestamp"}
 )
+DELIVERED_TABLES: Mapping[str, Schema] = {**RAW_TABLES, "price_bars": WHOLE_BARS}
 
 
 def ddl(schema: Schema) -> str:

@@ -6,7 +6,8 @@ from random import Random
 
 import pytest
 
-from openbell.jobs import screen
+from openbell.jobs import ingest, screen
+from openbell.jobs.workspace import Workspace
 from openbell.sources.delimited import read_lines
 from openbell.sources.raw import SPLIT_CSV_SETTING, MissingInputError, RawTables
 from tests.support import by_key, configured, final_plan, latest, records
@@ -83,3 +84,28 @@ def test_the_job_keeps_each_status_apart_counts_them_and_replaces_an_earlier_loa
     assert {path.split("/")[-2] for path in loaded.inputFiles()} == {f"status={status}" for status in counts}
     with pytest.raises(MissingInputError):
         screen.load_csv_input(spark, str(tmp_path), table="price_bars")
+
+
+def test_later_jobs_read_the_sound_lines_of_a_load_until_the_file_changes(spark, tmp_path):
+    (tmp_path / "listings.csv").write_text("ticker,ipo_date,offer_price\nAA,2021-03-05,10\nAA,2021-03-05,20")
+    bars = ["ticker,date,close,fetched_at", "AA,2021-03-05,11,2021-03-06 01:00:00", "AA,2021-03-05,1,2021-03-07,5"]
+    (tmp_path / "price_bars.csv").write_text("\n".join(bars))
+    workspace = Workspace(spark, str(tmp_path), str(tmp_path / "out"))
+
+    def first_day():
+        return by_key(workspace.run(ingest.listing_price_metrics), "ticker", "first_day_close", "underpricing")
+
+    assert first_day() == {"AA": (1, -0.9)}
+    for name in ("listings", "price_bars"):
+        workspace.run(screen.load_csv_input, table=name)
+        assert "FileScan parquet" in final_plan(workspace.inputs()[name])
+    assert first_day() == {"AA": (11, 0.1)}
+    (tmp_path / "price_bars.csv").write_text("\n".join([bars[0], "AA,2021-03-05,12,2021-03-08 01:00:00"]))
+    assert first_day() == {"AA": (12, 0.2)}
+
+
+def test_lines_without_an_id_are_numbered_in_order_across_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(["ticker,offer_price", *[f"AA,{no}" for no in range(5000)]]))
+    with configured(spark, SMALL_SPLITS):
+        prices = by_key(read_lines(spark, str(tmp_path / "a.csv"), SCHEMA), "listing_id", "offer_price")
+    assert [prices[key] for key in sorted(prices)] == list(range(5000))
