@@ -45,10 +45,18 @@ def _publish_all(
     return dict(zip(builders, run_together(workspace.spark, *[partial(publish, name) for name in builders])))
 
 
-def build_report_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the fourteen data sets behind the standard figures, and list them with their sizes."""
+def build_report_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Sequence[int] = ()
+) -> DataFrame:
+    """Write the fourteen data sets behind the standard figures, and list them with their sizes.
+
+    With ``years``, only those listing years of the feature table are read, and their data sets go to a
+    folder of their own, such as ``reports_2020_2021``.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     features = stored_features(workspace)
+    if years:
+        features = workspace.features.read_only(*years)
     figures = {
         "return_histograms": partial(reports.return_histograms, features),
         "sector_counts": partial(reports.sector_counts, features),
@@ -65,7 +73,7 @@ def build_report_mart(spark: SparkSession, data_dir: str, output_dir: str | None
         "dictionary_category_sizes": partial(tone.category_sizes, workspace.raw["tone_dictionary"]),
         "sector_tone_boxes": partial(reports.sector_boxes, features, "lm_negative_ratio"),
     }
-    written = _publish_all(workspace, "reports", figures)
+    written = _publish_all(workspace, "_".join(["reports", *map(str, sorted(set(years)))]), figures)
     sizes = run_together(spark, *[table.count for table in written.values()])
     return literal_table(spark, zip(range(1, len(written) + 1), written, sizes), _MART)
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from openbell.jobs import ingest, prepare
+from openbell.jobs import analyse, ingest, prepare
 from openbell.jobs.workspace import Workspace
 from openbell.operators.tallies import Tally
 from openbell.plans import listing_index, master, prices
@@ -21,6 +21,7 @@ from tests.support import (
     configured,
     final_plan,
     input_folder,
+    latest,
     moment,
     sql_result,
     table,
@@ -62,6 +63,17 @@ def test_a_filter_on_the_year_prunes_the_feature_table(features):
     assert len(features.inputFiles()) == features.select("ipo_year").distinct().count() > 1
 
 
+def test_the_reports_of_some_years_read_no_other(spark, tiny_dir, tmp_path):
+    workspace = Workspace(spark, tiny_dir, str(tmp_path))
+    expected = workspace.run(prepare.build_feature_table).where("ipo_year in (2020, 2021)").groupBy("sector").count()
+    (other_year,) = Path(workspace.features.current_folder()).glob("ipo_year=2022/*.parquet")
+    other_year.write_text("Spoiled for the test: reading this would fail.")
+    assert workspace.run(analyse.build_report_mart, years=[2021, 2020]).count() == 14
+    found = latest(spark, tmp_path / "reports_2020_2021/sector_counts")
+    assert by_key(found, "sector", "n_listings") == by_key(expected, "sector", "count")
+    assert not (tmp_path / "reports").exists()
+
+
 def test_attachments_become_current_only_with_their_rows(spark, tmp_path, deals):
     def note(text):
         return lambda folder: table(spark, "note string", [(text,)]).write.parquet(f"{folder}/note")
