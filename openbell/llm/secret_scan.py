@@ -176,7 +176,8 @@ def fit_filter(
     if not examples.agg(F.min("label") < F.max("label")).first()[0]:
         raise ValueError("The findings must include real secrets and false alarms.")
     forest = RandomForestClassifier(numTrees=40, maxDepth=10, featureSubsetStrategy="onethird", seed=seed)
-    return SecretFilter(forest.fit(examples), dictionary)
+    # The copy lacks the training summary. That holds the session, which no task can carry once it has observed metrics.
+    return SecretFilter(forest.fit(examples).copy(), dictionary)
 
 
 def _scanned(docs: DataFrame, model: SecretFilter, path: str | None, threshold: float) -> DataFrame:
