@@ -49,12 +49,13 @@ _KEY_NAME = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 _WHOLE_KEY = f"[^-]*(?:-[^-]+)*-----END {_KEY_NAME}"
 _CUT_KEY = rf"(?:{_LINE_BREAK}+[A-Za-z-]+: [^\r\n\\]*)*(?:{_LINE_BREAK}*(?:{_BASE64}{{16,}}|{_BASE64}+(?m:\r?$)))*"
 _PRIVATE_KEY = f"-----BEGIN {_KEY_NAME}(?:{_WHOLE_KEY}|{_CUT_KEY})"
-# What else may be a credential: the password in a URL, a named value, or a long token. The last group
-# that takes part in a match is the value. Python and Arrow both read these patterns.
+# What else may be a credential: the password in a URL, an XML element, a named value, or a long token. The
+# last group that takes part in a match is the value. Python and Arrow both read these patterns.
 _CANDIDATE = "|".join(
     [
         r"://[^\s/:@]*:([^\s/@]{4,})@",
-        rf"""\b[A-Za-z_]{{0,32}}?(?i:{CREDENTIAL_CUE})["']? {{0,8}}[:=] {{0,8}}["']?([^\s"',;]{{6,}})""",
+        rf"<[A-Za-z_]{{0,32}}?(?i:{CREDENTIAL_CUE})>([^\s<]{{6,}})</",
+        rf"""\b[A-Za-z_]{{0,32}}?(?i:{CREDENTIAL_CUE})["']? {{0,8}}(?:=>|:=|[:=]) {{0,8}}["']?([^\s"',;]{{6,}})""",
         rf"(eyJ{_TOKEN}{{8,}}(?:\.{_TOKEN}+)*|{_TOKEN}{{16,}}={{0,2}})",
     ]
 )
@@ -134,7 +135,7 @@ def features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Column]:
         "known_prefix": value.rlike(KEY_PREFIX),
         "sample_path": mentions(SAMPLE_PATH, path) > 0,
         "settings_path": mentions(SETTINGS_PATH, path) > 0,
-        "named_as_credential": before.rlike(rf"({CREDENTIAL_CUE})\W*$|://[^\s/]*:$"),
+        "named_as_credential": before.rlike(rf"({CREDENTIAL_CUE}|authorization: basic)\W*$|://[^\s/]*:$"),
         "named_as_harmless": before.rlike(rf"(?<![a-z])({HARMLESS_CUE})\W*$"),
         "credential_neighbours": mentions(CREDENTIAL_CUE),
         "harmless_neighbours": mentions(HARMLESS_CUE),
