@@ -41,6 +41,7 @@ DICTIONARY = tuple(
 )
 
 _CONTEXT_CHARS = 48
+_LONG_TOKEN_CHARS = 16
 _TOKEN = "[A-Za-z0-9_+/-]"
 _BASE64 = "[A-Za-z0-9+/=]"
 _LINE_BREAK = r"(?:\s|\\[rn])"
@@ -49,14 +50,18 @@ _KEY_NAME = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 _WHOLE_KEY = f"[^-]*(?:-[^-]+)*-----END {_KEY_NAME}"
 _CUT_KEY = rf"(?:{_LINE_BREAK}+[A-Za-z-]+: [^\r\n\\]*)*(?:{_LINE_BREAK}*(?:{_BASE64}{{16,}}|{_BASE64}+(?m:\r?$)))*"
 _PRIVATE_KEY = f"-----BEGIN {_KEY_NAME}(?:{_WHOLE_KEY}|{_CUT_KEY})"
-# What else may be a credential: the password in a URL, an XML element, a named value, or a long token. The
-# last group that takes part in a match is the value. Python and Arrow both read these patterns.
+# How a sentence, and how a command line, lead up to a password.
+_SENTENCE = r"\b(?i:pass(?:phrase|wd|word)(?: for \S{1,24})? (?:is|was)):? "
+_OPTION = rf"--(?:[a-z]+-)?(?:{CREDENTIAL_CUE}) |\b(?:docker login|mysql(?:dump)?|sshpass)(?: [\w.-]+){{0,6}}? -p ?"
+# What else may be a credential: the password in a URL, an XML element, a named value, a value that is told, or a
+# long token. The last group that takes part in a match is the value. Python and Arrow both read these patterns.
 _CANDIDATE = "|".join(
     [
         r"://[^\s/:@]*:([^\s/@]{4,})@",
         rf"<[A-Za-z_]{{0,32}}?(?i:{CREDENTIAL_CUE})>([^\s<]{{6,}})</",
         rf"""\b[A-Za-z_]{{0,32}}?(?i:{CREDENTIAL_CUE})["']? {{0,8}}(?:=>|:=|[:=]) {{0,8}}["']?([^\s"',;]{{6,}})""",
-        rf"(eyJ{_TOKEN}{{8,}}(?:\.{_TOKEN}+)*|{_TOKEN}{{16,}}={{0,2}})",
+        rf"""(?:{_SENTENCE}|{_OPTION})["']?(?P<told>[^\s"',;]{{5,}}[^\s"',;.)])""",
+        rf"(eyJ{_TOKEN}{{8,}}(?:\.{_TOKEN}+)*|{_TOKEN}{{{_LONG_TOKEN_CHARS},}}={{0,2}})",
     ]
 )
 _SPAN = dict.fromkeys(["start", "end"], pa.int32())
@@ -68,7 +73,7 @@ def _spans(text: str) -> Iterator[tuple[int, int]]:
     others, done = re.compile(_CANDIDATE, re.ASCII), 0
     for start, end in [*(key.span() for key in re.finditer(_PRIVATE_KEY, text, re.ASCII)), (len(text), len(text))]:
         matches = others.finditer(text, done, start)
-        yield from (match.span(match.lastindex) for match in matches if not _is_word(match[0]))
+        yield from (match.span(match.lastindex) for match in matches if not _is_plain(match))
         if start < end:
             yield start, end
         done = end
@@ -90,8 +95,12 @@ def _find(texts: pa.Array) -> pa.Array:
     return pa.array(map(_found_in, matching.to_pylist()), pa.list_(_FOUND))
 
 
-def _is_word(token: str) -> bool:
-    return token.isalpha() and token[1:].islower()
+def _is_plain(match: re.Match) -> bool:
+    """Whether a match is just a long word, or tells of a password without giving it, as in "password is wrong"."""
+    value = match["told"] or match[0]
+    if match["told"] and len(value) < _LONG_TOKEN_CHARS:
+        return not (any(map(str.isalpha, value)) and any(char.isdigit() or char.isupper() for char in value[1:]))
+    return value.isalpha() and value[1:].islower()
 
 
 def _with_candidates(rows: DataFrame, *kept: Column | str) -> DataFrame:
@@ -123,6 +132,7 @@ def features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Column]:
         return F.regexp_count(among, F.lit(f"(?<![a-z])({cue})(?![a-z])"))
 
     longest_first = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
+    naming = f"{CREDENTIAL_CUE}|{_SENTENCE}| -p|authorization: basic"
     return {
         "length": length,
         "class_transitions": (F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) - 1) / length,
@@ -135,7 +145,7 @@ def features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Column]:
         "known_prefix": value.rlike(KEY_PREFIX),
         "sample_path": mentions(SAMPLE_PATH, path) > 0,
         "settings_path": mentions(SETTINGS_PATH, path) > 0,
-        "named_as_credential": before.rlike(rf"({CREDENTIAL_CUE}|authorization: basic)\W*$|://[^\s/]*:$"),
+        "named_as_credential": before.rlike(rf"({naming})\W*$|://[^\s/]*:$"),
         "named_as_harmless": before.rlike(rf"(?<![a-z])({HARMLESS_CUE})\W*$"),
         "credential_neighbours": mentions(CREDENTIAL_CUE),
         "harmless_neighbours": mentions(HARMLESS_CUE),
