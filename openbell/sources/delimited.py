@@ -70,6 +70,19 @@ def _strictly_typed(text: Column, sql_type: str) -> Column:
     return finite(value) if sql_type == "double" else value
 
 
+def _header(lines: DataFrame) -> str:
+    """The first line, which all files must share. Only several files are worth a scan of their first splits."""
+    openings = lines.where("_metadata.file_block_start = 0")
+    if len(lines.inputFiles()) > 1:
+        numbered = openings.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("no"))
+        found = numbered.groupBy("file_path").agg(F.min_by("value", "no")).drop("file_path").distinct().take(2)
+    else:
+        found = openings.take(1)
+    if len(found) > 1:
+        raise ValueError(f"The files must have one header, but have {found[0][0]!r} and {found[1][0]!r}.")
+    return found[0][0] if found else ""
+
+
 def read_lines(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """One row for each line below the header of a UTF-8 file: the schema's columns, status and corrupt_record.
 
@@ -78,11 +91,10 @@ def read_lines(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     missing columns are ``absent``, and texts are kept exactly. A bad line is given unchanged as corrupt_record,
     and of its values only that of the schema's first column, if it can be read, to tell which row it was.
 
-    A folder is read as one file; all its files must have the same header.
+    A folder is read as one file; a ValueError is raised if its files have different headers.
     """
     lines = spark.read.text(path)
-    first = lines.where("_metadata.file_block_start = 0").first()
-    header = first["value"] if first else ""
+    header = _header(lines)
     headers = next(csv.reader([header]))
     places = column_places(headers, schema)
 

@@ -55,6 +55,18 @@ def test_a_file_without_lines_has_no_rows(spark, tmp_path, text):
     assert screen.load_csv_input(spark, str(tmp_path)).collect() == []
 
 
+def test_a_folder_is_read_as_one_file_unless_its_headers_differ(spark, tmp_path):
+    for name, ids in {"a.csv": range(1000), "b.csv": range(1000, 1003)}.items():
+        (tmp_path / name).write_text("\n".join(["listing_id,offer_price", *[f"{no},10" for no in ids]]))
+    (tmp_path / "empty.csv").touch()
+    with configured(spark, SMALL_SPLITS):
+        prices = by_key(read_lines(spark, str(tmp_path), SCHEMA), "listing_id", "offer_price")
+    assert prices == dict.fromkeys(range(1003), 10)
+    (tmp_path / "swapped.csv").write_text("offer_price,listing_id\n10,1003")
+    with pytest.raises(ValueError, match="offer_price,listing_id"):
+        read_lines(spark, str(tmp_path), SCHEMA)
+
+
 def test_many_tasks_share_one_large_file(spark, tmp_path):
     random = Random(2)
     tickers = {no: "".join(random.choices("\",\\ '#\té📈A", k=random.randint(1, 12))) for no in range(2000)}
