@@ -4,13 +4,14 @@ Components are rounded down to a grid, so that sums are exact and no result depe
 centroids are literals in the plan: a round is one scan, and shuffles one row of sums per task and cluster.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openbell.llm.columns import packed, unpacked
+from openbell.llm.columns import computed_once, packed, unpacked
 from openbell.sources.literals import literal_table
 from openbell.sources.scratch import stage
 
@@ -46,25 +47,44 @@ class Grid:
         return packed(rows.where(is_usable), F.transform(vector, coordinate).alias("point"))
 
 
-def _literal(centroid: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{coordinate}L' for coordinate in centroid)})")
+def _literal(centroids: Sequence[Sequence[int]]) -> Column:
+    """The centroids, each as its point and squared norm, in one constant, so that the plan does not grow with them."""
+    norms = [sum(coordinate**2 for coordinate in centroid) for centroid in centroids]
+    listed = [{"point": point, "norm": norm if norm < 2**63 else None} for point, norm in zip(centroids, norms)]
+    return F.from_json(F.lit(json.dumps(listed)), "array<struct<point array<bigint>, norm bigint>>")
 
 
-def _squared_distance(point: Column | str, centroid: Column) -> Column:
-    """Null if it does not fit 64 bits."""
-    gaps = F.zip_with(point, centroid, lambda own, other: own - other)
-    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+def _dot(left: Column, right: Column) -> Column:
+    """Null if a partial sum does not fit 64 bits."""
+    products = F.zip_with(left, right, lambda own, other: F.try_multiply(own, other))
+    return F.aggregate(products, F.lit(0).cast("bigint"), lambda total, product: F.try_add(total, product))
 
 
-def _nearest(point: Column | str, centroids: Sequence[Sequence[int]]) -> Column:
+def _squared_distance(own: Column, other: Column) -> Column:
+    """Between two structs of point and squared norm; null if it does not fit 64 bits.
+
+    With the norms known, a component costs one product. The gaps are squared only where that way overflows.
+    """
+    overlap = F.try_multiply(_dot(own["point"], other["point"]), F.lit(2))
+    gaps = F.zip_with(own["point"], other["point"], lambda left, right: left - right)
+    return F.coalesce(F.try_subtract(F.try_add(own["norm"], other["norm"]), overlap), _dot(gaps, gaps))
+
+
+def _nearest(point: str, centroids: Sequence[Sequence[int]]) -> Column:
     """The struct of distance and cluster that is least."""
-    choices = [
-        F.struct(_squared_distance(point, _literal(centroid)).alias("distance"), F.lit(no).alias("cluster"))
-        for no, centroid in enumerate(centroids)
-    ]
+
+    def least(own: Column) -> Column:
+        def choice(centroid: Column, no: Column) -> Column:
+            return F.struct(_squared_distance(own, centroid).alias("distance"), no.alias("cluster"))
+
+        choices = F.transform(_literal(centroids), choice)
+        return F.array_min(F.filter(choices, lambda one: one["distance"].isNotNull()))
+
+    # The copy is decoded from the row once, where the column would be decoded for every centroid.
+    decoded = F.transform(point, lambda coordinate: coordinate)
+    measured = F.struct(decoded.alias("point"), _dot(F.col(point), F.col(point)).alias("norm"))
     out_of_reach = F.struct(F.lit(None).cast("bigint").alias("distance"), F.lit(0).alias("cluster"))
-    measurable = F.filter(F.array(out_of_reach, *choices), lambda choice: choice["distance"].isNotNull())
-    return F.coalesce(F.array_min(measurable), out_of_reach)
+    return F.coalesce(computed_once(measured, least), out_of_reach)
 
 
 @dataclass(frozen=True)
@@ -128,13 +148,12 @@ def fit(
     go by their points, and null keys last. Repeated rows count each time. With fewer usable vectors than
     ``n_clusters`` there are as many centroids as vectors, so an empty table gives none.
     """
-    draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("row")[key].cast("string")), 256)
-    points = grid.points(rows).select(draw.alias("draw"), "point")
-    centroids = [row["point"] for row in points.orderBy(F.asc_nulls_last("draw"), "point").take(n_clusters)]
-    if centroids and rounds:
-        points = stage(points.select("point"))
-        for _ in range(rounds):
-            centroids, earlier = _moved(points, centroids), centroids
-            if centroids == earlier:
-                break
+    points = stage(grid.points(rows).select(F.col("row")[key].cast("string").alias("key"), "point"))
+    draw = F.sha2(F.concat(F.lit(f"{seed}:"), "key"), 256)
+    drawn = points.select(draw.alias("draw"), "point").orderBy(F.asc_nulls_last("draw"), "point")
+    centroids = [row["point"] for row in drawn.take(n_clusters)]
+    for _ in range(rounds if centroids else 0):
+        centroids, earlier = _moved(points, centroids), centroids
+        if centroids == earlier:
+            break
     return Clustering(grid, centroids)

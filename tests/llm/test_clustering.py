@@ -67,6 +67,24 @@ def test_a_distance_beyond_64_bits_is_null_and_the_farthest(spark):
     assert inertias == {0: (None, None), 1: (4 * 10**18, None)}
 
 
+def test_distances_are_exact_wherever_they_fit_even_if_norms_and_products_do_not(spark):
+    random = Random(5)
+    sizes = [0, 3, 2**30, 2**31 - 1, 2**31, 3 * 10**9, 2**32 - 7]
+    points = [[random.choice([-1, 1]) * random.choice(sizes) for _ in range(2)] for _ in range(200)]
+    rows = vectors(spark, [(no, [coordinate / 4 for coordinate in point]) for no, point in enumerate(points)])
+    expected = {no: nearest(point, points[:5]) for no, point in enumerate(points)}
+    found = by_key(clustering.Clustering(PLANE, points[:5]).assign(rows), "vec_id", "distance", "cluster")
+    assert found == {no: best if best[0] < 2**63 else (None, 0) for no, best in expected.items()}
+
+
+def test_the_plan_does_not_grow_with_the_number_of_clusters(spark, tiny_dir):
+    rows = spark.read.parquet(f"{tiny_dir}/embeddings.parquet")
+    models = [clustering.Clustering(clustering.Grid(), [[no] * 64 for no in range(size)]) for size in (2, 300)]
+    few, many = (final_plan(model.assign(rows)) for model in models)
+    assert few.count("zip_with") == many.count("zip_with") > 0
+    assert "from_json" not in many
+
+
 @pytest.mark.parametrize("embeddings", [[], UNUSABLE])
 def test_without_usable_vectors_there_are_no_clusters(spark, embeddings):
     rows = vectors(spark, enumerate(embeddings))
