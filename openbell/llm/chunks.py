@@ -40,14 +40,15 @@ def is_plain_byte_level(description: Mapping) -> bool:
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where the byte-level pattern always splits, and splits either side as it would in the whole text.
 
-    They lie before a space and around a line feed that a visible character follows, and between a
-    letter and a full stop or comma.
+    They lie before a space and around a line feed that a visible character of the same text follows, and
+    between a letter and a full stop or comma.
     """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
     spaces, feeds, stops, commas = (np.flatnonzero(data[:-1] == ord(character)) for character in _CUT_AT)
-    spaces, feeds = (at[_STARTS_VISIBLE[data[at + 1]]] for at in (spaces, feeds))
+    spaces, feeds = (at[_STARTS_VISIBLE[data[at + 1]] & ~is_cut[at + 1]] for at in (spaces, feeds))
     stops, commas = (at[_IS_LETTER[data[at - 1]]] for at in (stops, commas))
-    is_cut = np.zeros(len(data) + 1, bool)
-    for at in (offsets, spaces, feeds, feeds + 1, stops, commas):
+    for at in (spaces, feeds, feeds + 1, stops, commas):
         is_cut[at] = True
     return np.flatnonzero(is_cut)
 

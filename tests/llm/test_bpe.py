@@ -38,6 +38,12 @@ def test_ids_equal_the_library_s(library, vocabulary, texts):
     assert vocabulary.decode(ids).to_pylist() == texts
 
 
+def test_a_text_s_ids_do_not_depend_on_the_next_text(library, vocabulary):
+    endings = [first + second for first in PIECES for second in PIECES]
+    texts = [text for ending in endings for following in PIECES for text in (ending, "", following)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
 @pytest.mark.parametrize("neighbour", ["a", "!"])
 def test_every_code_point_splits_as_in_the_library(library, neighbour):
     text = neighbour.join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
