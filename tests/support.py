@@ -1,8 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+import os
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -75,6 +76,23 @@ def few_trees():
         yield
 
 
+def bytes_stored(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the shuffle files, checkpoints and staged tables that some work leaves on disk."""
+    shuffles = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    folders = [Path(folder) for folder in (*shuffles, spark.conf.get("spark.checkpoint.dir"))]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (Path(at, name) for folder in folders for at, _, names in os.walk(folder) for name in names):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    work()
+    return sum(size for path, size in sizes().items() if path not in before)
+
+
 def moment(hour: int) -> datetime:
     """An hour of one fixed day, for fetch times."""
     return datetime(2025, 1, 1, hour, tzinfo=UTC)
