@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.llm import bpe, quality, secret_scan, simhash
-from openbell.llm.columns import remeasured, use_small_batches, word_count
+from openbell.llm.columns import remeasured, word_count
 from openbell.llm.mixing import Corpus
 from openbell.llm.queries import read_documents, rotating_weights
 from openbell.llm.secret_examples import starter_findings
+from openbell.session import use_small_batches
 from openbell.sources.scratch import stage
 
 

@@ -24,11 +24,12 @@ from openbell.llm import (
     toxicity,
 )
 from openbell.llm.arrays import flat_values
-from openbell.llm.columns import blockwise, text_or_empty, use_small_batches, word_count
+from openbell.llm.columns import blockwise, text_or_empty, word_count
 from openbell.llm.flow import Source
 from openbell.llm.mixing import Corpus
 from openbell.llm.secret_examples import starter_findings
 from openbell.operators.joins import lookup_join
+from openbell.session import use_small_batches
 from openbell.sources.literals import literal_table
 from openbell.sources.scratch import new_folder, stage
 
