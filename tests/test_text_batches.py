@@ -8,6 +8,7 @@ from openbell.functions import markup, words
 from openbell.jobs import ingest
 from openbell.jobs.workspace import Workspace
 from openbell.operators import terms
+from openbell.queries import ingestion
 from tests.support import LISTING, configured, input_folder, moment
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -58,3 +59,8 @@ def test_texts_to_store(spark, inputs, in_small_batches):
     wanted = tables["listings"].selectExpr("ticker", "ipo_date", "ticker as url")
     assert len(ingest._texts_to_store(wanted, tables["filing_documents"]).collect()) == 3 * len(TICKERS)
     assert in_small_batches()
+
+
+def test_filing_sections(spark, inputs, in_small_batches):
+    assert [row.risk_factors for row in ingestion.filing_sections(spark, inputs).collect()] == ["abound."] * 400
+    assert in_small_batches()
