@@ -8,6 +8,7 @@ from openbell.functions import markup, words
 from openbell.jobs import ingest
 from openbell.jobs.workspace import Workspace
 from openbell.operators import terms
+from openbell.plans import features
 from openbell.queries import ingestion
 from tests.support import LISTING, configured, input_folder, moment
 
@@ -64,3 +65,9 @@ def test_texts_to_store(spark, inputs, in_small_batches):
 def test_filing_sections(spark, inputs, in_small_batches):
     assert [row.risk_factors for row in ingestion.filing_sections(spark, inputs).collect()] == ["abound."] * 400
     assert in_small_batches()
+
+
+def test_the_text_features_of_a_study(spark, inputs, in_small_batches):
+    tables = Workspace(spark, inputs).inputs()
+    assert features.measure_texts(tables["listings"], tables).vectors.count() == len(TICKERS)
+    assert in_small_batches()
