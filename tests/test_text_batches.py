@@ -71,3 +71,8 @@ def test_the_text_features_of_a_study(spark, inputs, in_small_batches):
     tables = Workspace(spark, inputs).inputs()
     assert features.measure_texts(tables["listings"], tables).vectors.count() == len(TICKERS)
     assert in_small_batches()
+
+
+def test_filing_plain_text(spark, inputs, in_small_batches):
+    assert [row.plain_text for row in ingestion.filing_plain_text(spark, inputs).collect()] == [BODY.strip()] * 400
+    assert in_small_batches()
