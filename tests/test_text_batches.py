@@ -9,7 +9,7 @@ from openbell.jobs import ingest
 from openbell.jobs.workspace import Workspace
 from openbell.operators import terms
 from openbell.plans import features
-from openbell.queries import ingestion
+from openbell.queries import ingestion, reports
 from tests.support import LISTING, configured, input_folder, moment
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -76,3 +76,8 @@ def test_the_text_features_of_a_study(spark, inputs, in_small_batches):
 def test_filing_plain_text(spark, inputs, in_small_batches):
     assert [row.plain_text for row in ingestion.filing_plain_text(spark, inputs).collect()] == [BODY.strip()] * 400
     assert in_small_batches()
+
+
+def test_tone_decile_curves(spark, inputs, in_small_batches):
+    reports.tone_decile_curves(spark, inputs).collect()
+    assert in_small_batches()
