@@ -47,3 +47,11 @@ def test_the_years_of_a_backtest_share_the_tone_of_earlier_texts(study):
     deals, tables, n_readings = study
     assert robustness.walk_forward(deals, tables, min_training=1).count() == 2
     assert n_readings.value == 1
+
+
+def test_scenarios_share_the_tone_and_fit_each_vocabulary_once(study, monkeypatch):
+    (deals, tables, n_readings), fits, fit = study, [], prospectuses.fit_vocabulary
+    monkeypatch.setattr(prospectuses, "fit_vocabulary", lambda *options: fits.append(options[3]) or fit(*options))
+    scenarios = {name: robustness.SCENARIOS[name] for name in ("default", "lookback", "vocabulary")}
+    assert robustness.sensitivity(deals, tables, scenarios).count() == 3
+    assert (n_readings.value, sorted(fits)) == (1, [1000, 5000])
