@@ -9,7 +9,7 @@ from openbell.jobs import ingest
 from openbell.jobs.workspace import Workspace
 from openbell.operators import terms
 from openbell.plans import features
-from openbell.queries import ingestion, reports
+from openbell.queries import ingestion, reports, texts
 from tests.support import LISTING, configured, input_folder, moment
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -81,3 +81,8 @@ def test_filing_plain_text(spark, inputs, in_small_batches):
 def test_tone_decile_curves(spark, inputs, in_small_batches):
     reports.tone_decile_curves(spark, inputs).collect()
     assert in_small_batches()
+
+
+def test_fog_readability(spark, inputs, in_small_batches):
+    assert [row.n_words for row in texts.fog_readability(spark, inputs).collect()] == [150] * len(TICKERS)
+    assert in_small_batches()
