@@ -98,3 +98,9 @@ def test_only_small_text_tables_are_spread(spark, tiny_dir):
     assert tables["prospectus_files"].rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
         assert SHUFFLE not in final_plan(tables["prospectus_files"])
+
+
+def test_bars_are_not_sorted_again_to_find_the_anchors(scan):
+    deals = master.deals(scan("listings")).select(*prices.LISTING_KEY)
+    plan = final_plan(prices.anchor_bars(deals, scan("price_bars")))
+    assert "HashAggregate(keys=[listing_id" in plan and "SortAggregate(key=[listing_id" not in plan
