@@ -9,7 +9,7 @@ import pytest
 import regex
 
 from openbell.operators import lexicon, terms, uniqueness
-from tests.support import by_key, table
+from tests.support import AS_IF_LARGE, assert_same_rows, by_key, bytes_stored, configured, table
 
 STOP_WORDS = ["the", "of"]
 
@@ -99,3 +99,23 @@ def test_distances(spark, corpus, either_size):
         earlier = [no for no in peers if corpus[no][2] < day]
         assert whole[key] == (len(peers), distance(vector, peers) if len(peers) > 1 else 0)
         assert past[key] == (len(earlier), distance(vector, earlier) if earlier else None)
+
+
+def test_a_day_of_several_blocks_has_one_past(spark, corpus, either_size, monkeypatch):
+    _, documents = vectorised(spark, corpus, 20)
+    whole = uniqueness.distance_from_past(documents, "key", "sector", "day")
+    monkeypatch.setattr(uniqueness, "BLOCK_ROWS", 2)
+    assert_same_rows(uniqueness.distance_from_past(documents, "key", "sector", "day"), whole)
+
+
+def test_the_past_is_joined_to_whole_vectors_and_not_to_each_of_their_terms(spark):
+    documents = spark.range(2000, numPartitions=2).selectExpr(
+        "xxhash64(id) as key",
+        "'Energy' as sector",
+        "date_from_unix_date(int(id % 100)) as day",
+        "sequence(0, 299) as term_nos",
+        "array_repeat(1 / sqrt(300), 300) as weights",
+    )
+    with configured(spark, AS_IF_LARGE):
+        size = bytes_stored(spark, lambda: uniqueness.distance_from_past(documents, "key", "sector", "day").collect())
+    assert size < 6 * 2000 * 300
