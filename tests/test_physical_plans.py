@@ -104,3 +104,8 @@ def test_bars_are_not_sorted_again_to_find_the_anchors(scan):
     deals = master.deals(scan("listings")).select(*prices.LISTING_KEY)
     plan = final_plan(prices.anchor_bars(deals, scan("price_bars")))
     assert "HashAggregate(keys=[listing_id" in plan and "SortAggregate(key=[listing_id" not in plan
+
+
+def test_returns_are_reconciled_without_sorting_the_bars_by_listing(scan):
+    metrics = prices.price_metrics(master.deals(scan("listings")), scan("price_bars"))
+    assert "SortAggregate(key=[listing_id" not in final_plan(prices.reconcile(metrics))
