@@ -86,3 +86,8 @@ def test_tone_decile_curves(spark, inputs, in_small_batches):
 def test_fog_readability(spark, inputs, in_small_batches):
     assert [row.n_words for row in texts.fog_readability(spark, inputs).collect()] == [150] * len(TICKERS)
     assert in_small_batches()
+
+
+def test_sector_uniqueness(spark, inputs, in_small_batches):
+    assert texts.sector_uniqueness(spark, inputs).count() == len(TICKERS)
+    assert in_small_batches()
