@@ -25,7 +25,7 @@ LISTING_COUNTS = {"ipo_date": "date", "n_listings": "bigint", "trailing_count":
 
 def closes_table(spark: SparkSession, path: str) -> MergedTable:
     """The table that ``latest_closes`` keeps."""
-    return MergedTable(spark, path, LATEST_CLOSES, "trade_date", prices.latest_closes)
+    return MergedTable(spark, path, LATEST_CLOSES, "trade_date", prices.latest_closes, key=["ticker", "trade_date"])
 
 
 def latest_closes(bars: DataFrame, table: MergedTable) -> DataStreamWriter:

@@ -9,6 +9,7 @@ from openbell.jobs import ingest
 from openbell.operators import joins, terms
 from openbell.plans import calendar, features, filings, market, master, prices, prospectuses, tone
 from openbell.sources.raw import RawTables
+from openbell.streaming import writers
 from tests.support import LISTING, configured, final_plan, input_folder
 
 SHUFFLE = "- Exchange "
@@ -109,3 +110,12 @@ def test_bars_are_not_sorted_again_to_find_the_anchors(scan):
 def test_returns_are_reconciled_without_sorting_the_bars_by_listing(scan):
     metrics = prices.price_metrics(master.deals(scan("listings")), scan("price_bars"))
     assert "SortAggregate(key=[listing_id" not in final_plan(prices.reconcile(metrics))
+
+
+def test_stored_closes_are_sorted_only_after_their_shuffle(spark, scan, tmp_path):
+    closes, bars = writers.closes_table(spark, str(tmp_path)), scan("price_bars").where("month(trade_date) = 3")
+    closes.upsert(bars)
+    closes.upsert(bars)
+    merging, _, scanning = final_plan(closes.read()).partition(SHUFFLE)
+    assert "Sort" in merging and "Sort" not in scanning
+    assert sorted(closes.read().collect()) == sorted(prices.latest_closes(bars).select(*closes.schema).collect())
