@@ -15,8 +15,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from openbell import plain_sql
-from openbell.learning import journal
-from openbell.learning.boosting import Boosting
+from openbell.learning import journal, stages
+from openbell.learning.boosting import Boosting, mean_validation_maes
 from openbell.learning.forest import Forest
 from openbell.operators.joins import BROADCAST_SETTING
 from openbell.sources.literals import literal_table
@@ -69,10 +69,15 @@ def few_trees():
     """Grow three trees per ensemble, for the tests of what is done with the models and not of how good they are."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(journal, "FOLDER", "fits_of_few_trees")
-        boosting = [(Boosting, name) for name in ("fit", "validation_mae", "errors_by_round")]
+        boosting = [(Boosting, name) for name in ("fit", "fit_each", "validation_mae", "errors_by_round")]
         for learner, name in [(Forest, "fit"), *boosting]:
             grow = getattr(learner, name)
             patch.setattr(learner, name, lambda settings, *rows, grow=grow: grow(replace(settings, n_trees=3), *rows))
+
+        def validate(trials: list[Boosting], *rows: object) -> list[float]:
+            return mean_validation_maes([replace(settings, n_trees=3) for settings in trials], *rows)
+
+        patch.setattr(stages, "mean_validation_maes", validate)
         yield
 
 
