@@ -11,7 +11,7 @@ from openbell.learning.examples import Split, as_examples, rotating_splits, with
 from openbell.learning.importance import permutation_importance
 from openbell.learning.journal import Journal
 from openbell.learning.metrics import error_measures
-from openbell.learning.trees import TreeModel, fit_together, in_parts, vector_table, with_predictions
+from openbell.learning.trees import TreeModel, in_parts, vector_table, with_predictions
 from openbell.operators.encoding import fill_with_medians
 from openbell.operators.quantiles import trim_tails
 from openbell.plans.cleaning import TARGET
@@ -60,8 +60,8 @@ def model_sample(features: DataFrame) -> DataFrame:
     return split.select("listing_id", "fold", "holdout", "target", *FEATURE_SETS["full"])
 
 
-def _fold_scores(settings: Boosting, vectors: DataFrame, split: Split) -> dict:
-    scored = settings.fit(in_parts(vectors, split.training)).transform(in_parts(vectors, split.validation))
+def _fold_scores(model: TreeModel, vectors: DataFrame, split: Split) -> dict:
+    scored = model.transform(in_parts(vectors, split.validation))
     return scored.selectExpr("target as actual", "prediction as predicted").agg(*error_measures()).first().asDict()
 
 
@@ -76,9 +76,9 @@ def cross_validate(
         if n_rows < MIN_ROWS:
             return scores, None
         with vector_table(as_examples(sample, "listing_id", features, "target", F.col("fold"))) as vectors:
-            journal = Journal(vectors)
-            fits = [partial(journal.score, _fold_scores, settings, split) for split in rotating_splits(N_FOLDS)]
-            refitted, *folds = fit_together(vectors, [partial(journal.model, settings), *fits])
+            splits = rotating_splits(N_FOLDS)
+            refitted, *fitted = Journal(vectors).models(settings, [None, *splits])
+            folds = [_fold_scores(model, vectors, split) for model, split in zip(fitted, splits)]
         for measure in ("r2", "mae"):
             if per_fold := [fold[measure] for fold in folds if fold[measure] is not None]:
                 scores |= {f"{measure}_mean": fmean(per_fold), f"{measure}_std": pstdev(per_fold)}
