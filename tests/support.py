@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import replace
@@ -98,6 +99,15 @@ def bytes_stored(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(size for path, size in sizes().items() if path not in before)
 
 
+def peak_bytes(work: Callable[[], object]) -> tuple:
+    """The result of some work, and the most memory that its Python objects and numpy arrays took at a time."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def moment(hour: int) -> datetime:
     """An hour of one fixed day, for fetch times."""
     return datetime(2025, 1, 1, hour, tzinfo=UTC)
