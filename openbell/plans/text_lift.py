@@ -50,14 +50,15 @@ _LIFT = {"feature_set": "string", "n_features": "int", "n_rows": "bigint"} | dic
 def model_sample(features: DataFrame) -> DataFrame:
     """The listings with text and a return in their middle 90%, with gaps filled, folds and a holdout.
 
-    The tails are trimmed because a single extreme return would decide a fold's R2.
+    The tails are trimmed because a single extreme return would decide a fold's R2. The sample is stored, since
+    every fit and every count would otherwise deal it into folds anew.
     """
     with_text = stage(features.select(*SAMPLE_SOURCES).dropna(subset=TEXT_FEATURES))
     values = [F.col(name).cast("double") for name in FEATURE_SETS["full"]]
     kept = trim_tails(with_text, RETURN, 0.05, 0.95).select("listing_id", F.col(TARGET).alias("target"), *values)
     filled = fill_with_medians(kept, BASELINE_FEATURES).fillna(0.0, BASELINE_FEATURES)
     split = with_holdout(with_shuffled_folds(filled, "listing_id", N_FOLDS, SEED), "listing_id", HOLDOUT_ONE_IN, SEED)
-    return split.select("listing_id", "fold", "holdout", "target", *FEATURE_SETS["full"])
+    return stage(split.select("listing_id", "fold", "holdout", "target", *FEATURE_SETS["full"]))
 
 
 def _fold_scores(model: TreeModel, vectors: DataFrame, split: Split) -> dict:
@@ -78,7 +79,8 @@ def cross_validate(
         with vector_table(as_examples(sample, "listing_id", features, "target", F.col("fold"))) as vectors:
             splits = rotating_splits(N_FOLDS)
             refitted, *fitted = Journal(vectors).models(settings, [None, *splits])
-            folds = [_fold_scores(model, vectors, split) for model, split in zip(fitted, splits)]
+            scoring = [partial(_fold_scores, model, vectors, split) for model, split in zip(fitted, splits)]
+            folds = run_together(sample.sparkSession, *scoring)
         for measure in ("r2", "mae"):
             if per_fold := [fold[measure] for fold in folds if fold[measure] is not None]:
                 scores |= {f"{measure}_mean": fmean(per_fold), f"{measure}_std": pstdev(per_fold)}

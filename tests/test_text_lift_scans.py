@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from openbell.learning import boosting, histograms
 from openbell.plans import models, text_lift
+from tests.support import final_plan
 
 
 def test_five_folds_and_the_refit_take_the_scans_of_one_fit(spark, monkeypatch):
@@ -18,3 +19,10 @@ def test_five_folds_and_the_refit_take_the_scans_of_one_fit(spark, monkeypatch):
     assert len(scans) == len(refitted) * (settings.n_trees * settings.max_depth + 1)
     assert [model.nodes[0]["rows"][0] for model in refitted.values()] == [600, 600]
     assert all(row.r2_mean > 0.9 for row in scores.collect())
+
+
+def test_the_sample_is_dealt_into_folds_once_for_all_its_readers(spark):
+    values = {name: F.sin(no * F.col("listing_id")) for no, name in enumerate(text_lift.SAMPLE_SOURCES[1:], 1)}
+    sample = text_lift.model_sample(spark.range(100).toDF("listing_id").withColumns(values))
+    assert "Window" not in final_plan(sample)
+    assert dict(sample.groupBy("fold").count().collect()) == dict.fromkeys(range(1, 6), 18)
