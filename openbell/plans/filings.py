@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from openbell.functions.dates import parse_iso_date
 from openbell.functions.markup import is_json_object, parse_json_object, plain_text
-from openbell.functions.text import section
+from openbell.functions.text import sections
 from openbell.operators.dedup import first_per_key
 from openbell.operators.joins import as_of_lookup, lookup_join
 from openbell.sources.scratch import checkpoint
@@ -110,5 +110,5 @@ def plain_texts(downloads: DataFrame, key: Sequence[str] = ("url",)) -> DataFram
 
 def with_sections(texts: DataFrame) -> DataFrame:
     """Add risk_factors and mda, cut out of plain_text; a section without a heading is empty."""
-    limits = (CONTENTS_CHARS, MIN_SECTION_CHARS)
-    return texts.withColumns({name: section("plain_text", *patterns, *limits) for name, patterns in SECTIONS.items()})
+    cut = texts.withColumn("_sections", sections("plain_text", SECTIONS, CONTENTS_CHARS, MIN_SECTION_CHARS))
+    return cut.withColumns({name: F.col("_sections")[name] for name in SECTIONS}).drop("_sections")

@@ -94,6 +94,12 @@ def test_superseded_downloads_are_never_parsed(scan):
     assert "WindowGroupLimit" in steps_below_python(plan)
 
 
+def test_one_python_worker_decodes_a_filing_once_and_cuts_its_sections(scan):
+    texts = filings.plain_texts(filings.latest_downloads(scan("filing_documents")))
+    plan = final_plan(filings.with_sections(texts).select("url", *filings.SECTIONS))
+    assert plan.count("ArrowEvalPython") == plan.count("regexp_replace") == 1
+
+
 def test_only_small_text_tables_are_spread(spark, tiny_dir):
     tables = RawTables(spark, tiny_dir)
     assert tables["prospectus_files"].rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
