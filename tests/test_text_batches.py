@@ -1,6 +1,7 @@
 """However many texts a task reads, Python is handed only a few of them at a time."""
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from openbell import session
@@ -10,7 +11,7 @@ from openbell.jobs.workspace import Workspace
 from openbell.operators import terms
 from openbell.plans import features
 from openbell.queries import ingestion, reports, texts
-from tests.support import LISTING, configured, input_folder, moment
+from tests.support import LISTING, configured, input_folder, moment, peak_bytes
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A prospectus that is made up for the test.
@@ -91,3 +92,11 @@ def test_fog_readability(spark, inputs, in_small_batches):
 def test_sector_uniqueness(spark, inputs, in_small_batches):
     assert texts.sector_uniqueness(spark, inputs).count() == len(TICKERS)
     assert in_small_batches()
+
+
+def test_only_one_filing_of_a_batch_is_a_python_string_at_a_time():
+    wide = "\N{CHART WITH UPWARDS TREND}"
+    batch = pa.array([None, *[f"\n{BODY}\t &amp;&#32; {wide}\n\n\n&lt;&nbsp;"] * 1000])
+    decoded, size = peak_bytes(lambda: markup._decoded_texts(batch))
+    assert decoded.to_pylist() == [None, *[f"{BODY}& {wide}\n\n<"] * 1000]
+    assert size < 2 * batch.nbytes
