@@ -23,7 +23,7 @@ def permutation_importance(
     """
     scored = examples.selectExpr("key", "features", "target as actual")
     rows = number_rows(predict(scored, F.col("features"), "predicted"), ["key"], "place")
-    base_r2, variance = rows.agg(r_squared(), F.var_pop("actual")).first()
+    base_r2, variance, n_rows = rows.agg(r_squared(), F.var_pop("actual"), F.count("*")).first()
     if base_r2 is None:
         rows = rows.limit(0)
 
@@ -41,10 +41,12 @@ def permutation_importance(
         .repartition(max(rows.rdd.getNumPartitions() * repeats, 1), "place")
         .select("repeat", "features", "actual", "predicted", F.posexplode("lent").alias("position", "borrowed"))
     )
+    # A row that borrows the value it has adds no error. The first stays, so that every feature has a drop.
+    changed = borrowing.where(~F.get("features", "position").eqNullSafe(F.col("borrowed")) | (F.col("place") == 1))
     return (
-        predict(borrowing, mixed, "shuffled")
+        predict(changed, mixed, "shuffled")
         .groupBy("position", "repeat")
-        .agg(F.try_divide(F.avg(extra_error), F.lit(variance)).alias("drop"))
+        .agg(F.try_divide(F.sum(extra_error), n_rows * F.lit(variance)).alias("drop"))
         .groupBy(F.get(F.lit(list(features)), "position").alias("feature"))
         .agg(
             F.lit(base_r2).cast("double").alias("base_r2"),
