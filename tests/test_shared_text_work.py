@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 
 from openbell.functions import words
+from openbell.jobs import analyse, prepare
+from openbell.jobs.workspace import Workspace
 from openbell.operators import terms
 from openbell.plans import master, prospectuses, robustness
 from openbell.sources.raw import RawTables
-from tests.support import LISTING, bytes_stored, input_folder, raw
+from tests.support import LISTING, assert_same_rows, bytes_stored, input_folder, raw
 
 
 @pytest.fixture
@@ -55,3 +57,20 @@ def test_scenarios_share_the_tone_and_fit_each_vocabulary_once(study, monkeypatc
     scenarios = {name: robustness.SCENARIOS[name] for name in ("default", "lookback", "vocabulary")}
     assert robustness.sensitivity(deals, tables, scenarios).count() == 3
     assert (n_readings.value, sorted(fits)) == (1, [1000, 5000])
+
+
+def test_the_two_feature_tables_of_the_hypothesis_tests_share_their_reading(spark, study):
+    _, tables, n_readings = study
+    assert analyse.hypothesis_test_report(spark, tables.folder).count() == 6
+    assert n_readings.value == 1
+
+
+def test_text_features_from_a_shared_reading_equal_those_built_alone(spark, tmp_path):
+    # Prospectuses that are made up for the test.
+    bodies = {"AA": "risk of loss", "BB": "risk of growth", "CC": "growth and loss and loss"}
+    listings = [LISTING | {"listing_id": no, "ticker": ticker} for no, ticker in enumerate([*bodies, "DD"])]
+    files = [{"file_name": f"{ticker}_2021-03-05.txt", "body": body} for ticker, body in bodies.items()]
+    folder = input_folder(tmp_path, listings=listings, prospectus_files=files)
+    _, shared = prepare.stored_feature_tables(Workspace(spark, folder))
+    assert shared.where("prospectus_uniqueness > 0").count() == 3
+    assert_same_rows(shared, prepare.build_text_feature_table(spark, folder))
