@@ -6,11 +6,11 @@ import pytest
 
 from openbell.functions import words
 from openbell.jobs import ingest
-from openbell.operators import joins, terms
+from openbell.operators import joins, terms, uniqueness
 from openbell.plans import calendar, features, filings, market, master, prices, prospectuses, tone
 from openbell.sources.raw import RawTables
 from openbell.streaming import writers
-from tests.support import LISTING, configured, final_plan, input_folder
+from tests.support import LISTING, by_key, configured, final_plan, input_folder, table
 
 SHUFFLE = "- Exchange "
 
@@ -125,3 +125,13 @@ def test_stored_closes_are_sorted_only_after_their_shuffle(spark, scan, tmp_path
     merging, _, scanning = final_plan(closes.read()).partition(SHUFFLE)
     assert "Sort" in merging and "Sort" not in scanning
     assert sorted(closes.read().collect()) == sorted(prices.latest_closes(bars).select(*closes.schema).collect())
+
+
+def test_a_document_meets_its_centre_without_a_row_for_each_term(spark, either_size):
+    rows = [(1, "a", [0, 3, 9], [0.5, 0.5, 0.5]), (2, "a", [], []), (3, "b", [3], [1.0]), (4, None, [3], [1.0])]
+    documents = spark.createDataFrame(rows, "key int, sector string, term_nos array<int>, weights array<double>")
+    entries = [(5, "a", 0.6, 2), (-1, "a", 0.0, 2), (3, "a", 0.8, 2)]
+    centres = table(spark, "term_no int; sector string; centre double; docs bigint", entries)
+    distances = uniqueness.distance_from_centres(documents, centres, "key", "sector")
+    assert "Generate" not in final_plan(distances)
+    assert by_key(distances, "key", "group_docs", "distance") == {1: (2, 0.6), 2: (2, 1), 3: (None, 0), 4: (None, 0)}
