@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.accumulators import AccumulatorParam
 
 from openbell.functions import markup
-from openbell.jobs import ingest
+from openbell.jobs import ingest, predict
 from openbell.jobs.workspace import Workspace
 from tests.support import LISTING, by_key, input_folder, moment, table
 
@@ -59,3 +59,8 @@ def test_rows_keep_their_places_among_missing_and_empty_tables(spark):
     tables = table(spark, "no int; html string", [(1, None), (2, rows), (3, ""), (4, None), (5, "<tr><td>b")])
     decoded = tables.coalesce(1).select("no", markup.row_texts("html", "td").alias("rows"))
     assert by_key(decoded, "no", "rows") == {1: None, 2: [[], ["a", "", "a<"], [], ["a"]], 3: [], 4: None, 5: [["b"]]}
+
+
+def test_the_new_deals_to_score(workspace, workers_per_task):
+    assert by_key(predict._new_deals(workspace), "ticker", "company_name") == SCRAPED
+    assert workers_per_task() == 1
