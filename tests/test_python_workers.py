@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.accumulators import AccumulatorParam
 
 from openbell.functions import markup
-from openbell.jobs import ingest, predict
+from openbell.jobs import ingest, predict, restate
 from openbell.jobs.workspace import Workspace
 from tests.support import LISTING, by_key, input_folder, moment, table
 
@@ -64,3 +64,8 @@ def test_rows_keep_their_places_among_missing_and_empty_tables(spark):
 def test_the_new_deals_to_score(workspace, workers_per_task):
     assert by_key(predict._new_deals(workspace), "ticker", "company_name") == SCRAPED
     assert workers_per_task() == 1
+
+
+def test_the_deals_of_a_restatement(workspace, workers_per_task):
+    assert by_key(restate._deals(workspace.inputs(), "new"), "ticker", "company_name") == SCRAPED | {"AA": None}
+    assert workers_per_task() == 1
